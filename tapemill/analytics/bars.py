@@ -1,6 +1,6 @@
 """Other ways to summarize trading than fixed candles: by day, by volume, without gaps, and weighted by volume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import six_decimals
@@ -8,12 +8,18 @@ from tapemill.functions.times import MINUTE, floor_time, plus_seconds, seconds_b
 from tapemill.operators.candles import PRICES, as_candles, latest_revisions, merge_candles, of_size
 from tapemill.operators.ordered import OrderedGroups, running_sum
 
+_MILLION = 1_000_000
+
+
+def _quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
 
 def _real_trades(ticks: DataFrame) -> DataFrame:
     return ticks.where((F.col("price") > 0) & (F.col("volume") > 0))
 
 
-def _minutes_of_the_day():
+def _minutes_of_the_day() -> WindowSpec:
     """A symbol's whole minutes of one date, of which there are 1,440 at most."""
     return Window.partitionBy("symbol", utc_date("window_start")).orderBy("window_start")
 
@@ -55,11 +61,22 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 def volume_bars(ticks: DataFrame, bar_volume: int = 5_000) -> DataFrame:
     """Bars of about ``bar_volume`` each, in arrival order. A tick is never split, so a large one skips bar numbers."""
-    trades = _real_trades(ticks).select("symbol", "seq", "ts", "price", six_decimals("volume").alias("volume"))
-    summed = OrderedGroups.of(trades, ["symbol"], ["seq"]).running(traded=running_sum("volume")).rows
-    bar_no = F.call_function("div", F.col("traded") - F.col("volume"), F.lit(bar_volume)).alias("bar_no")
-    bars = merge_candles(as_candles(summed), ["symbol", bar_no], F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return bars.select("symbol", "bar_no", *PRICES, F.col("volume").cast("double"), "tick_count", "first_ts", "last_ts")
+    exact = six_decimals("volume")
+    units, millionths = exact.cast("long"), ((exact - exact.cast("long")) * _MILLION).cast("long")
+    # Whole units and millionths are summed apart. That is as exact as a decimal sum and several times faster.
+    trades = _real_trades(ticks).select("symbol", "seq", "ts", "price", units.alias("units"), millionths.alias("millionths"))
+    in_order = OrderedGroups.of(trades, ["symbol"], ["seq"])
+    summed = in_order.running(all_units=running_sum("units"), all_millionths=running_sum("millionths")).rows
+    units_before = F.col("all_units") - F.col("units") + _quotient(F.col("all_millionths") - F.col("millionths"), _MILLION)
+    bars = merge_candles(
+        as_candles(summed.withColumn("volume", F.col("units"))),
+        ["symbol", _quotient(units_before, bar_volume).alias("bar_no")],
+        F.sum("millionths").alias("millionths"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    volume = (F.col("volume") + F.col("millionths") / _MILLION).alias("volume")
+    return bars.select("symbol", "bar_no", *PRICES, volume, "tick_count", "first_ts", "last_ts")
 
 
 def fill_candle_gaps(candle_log: DataFrame) -> DataFrame:

@@ -131,15 +131,21 @@ def price_spikes(ticks: DataFrame, lookback: int = 21, tolerance: Decimal = Deci
     if lookback < 1 or lookback % 2 == 0:
         raise ValueError("The lookback must be a positive odd number, so that the median is one of the prices.")
 
-    def with_median(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        recent = F.sort_array(F.array(*(F.lag("price", back).over(window) for back in range(1, lookback + 1))))
-        median = F.when(F.col("median")[0].isNotNull(), F.col("median")[lookback // 2])
-        return rows.withColumn("median", recent).withColumn("median", median)
-
-    in_order = OrderedGroups.of(ticks.select("seq", "symbol", "ts", "price"), ["symbol"], ["ts", "seq"])
-    price, median = six_decimals("price"), six_decimals("median")
-    # Rounding moves a price by half a millionth at most, so doubles can rule out nearly all ticks beforehand.
-    suspect = F.abs(F.col("price") - F.col("median")) > F.abs("median") * float(tolerance) / 2 - 1e-5
-    is_spike = F.when(suspect, F.abs(price - median) > F.abs(median) * tolerance)
-    spikes = in_order.with_neighbours(with_median, before=lookback).rows.where(is_spike)
-    return spikes.select("seq", "symbol", "ts", "price", median.cast("double").alias("median_price"))
+    earlier = [f"_price_{back}_before" for back in range(1, lookback + 1)]
+
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: F.lag("price", back).over(window) for back, name in enumerate(earlier, 1)})
+
+    # The median lies between the extremes of any majority of the prices. That clears nearly all ticks in plain doubles,
+    # with room to spare for rounding, and only the others need a sort and exact arithmetic.
+    majority = [earlier[0], *earlier[: lookback // 2 + 1]]
+    furthest = F.greatest(F.greatest(*majority) - F.col("price"), F.col("price") - F.least(*majority))
+    suspect = furthest + 1e-5 > F.abs("price") * float(tolerance / (1 + tolerance))
+    median = six_decimals(F.sort_array(F.array(*earlier))[lookback // 2])
+    is_spike = F.abs(six_decimals("price") - median) > F.abs(median) * tolerance
+    return (
+        OrderedGroups.of(ticks.select("seq", "symbol", "ts", "price"), ["symbol"], ["ts", "seq"])
+        .with_neighbours(look_back, before=lookback)
+        .rows.where(F.col(earlier[-1]).isNotNull() & F.when(suspect, is_spike))
+        .select("seq", "symbol", "ts", "price", median.cast("double").alias("median_price"))
+    )

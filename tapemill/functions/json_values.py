@@ -1,63 +1,52 @@
 """Strict reading of untrusted JSON. Every expression gives null, never an error, for input that does not qualify.
 
-Documents are parsed to variants because these remember the JSON type of a value and so can tell 5 from "5".
+Documents are parsed to variants, which keep an odd value from spoiling its neighbours. Single values are then read
+from their ``literal``, the JSON text that still tells 5 from "5".
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import is_finite
+_NUMBER = r"\A(\"?)([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\1\z"
+_EPOCH_MILLIS = r"\A(\"?)([+-]?[0-8]?\d{1,15})\1\z"
+_ISO_INSTANT = r"\A\"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d))\"\z"
 
-_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_INTEGER = r"\A[+-]?\d+\z"
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
-_MAX_EPOCH_MILLIS = (2**63 - 1) // 1_000
+
+def once(value: Column) -> Column:
+    """A value that is computed once per row. Spark would otherwise repeat its expression in each filter that uses it."""
+    return F.explode(F.array(value))
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
     """Add the struct ``name`` with the ``fields`` (a DDL list) of column ``text``; null unless it is one JSON object.
 
     Spark stops reading after the first value, so the text is embedded in a larger object whose last member is only
-    reached if nothing trails the text. The generator keeps later filters from parsing the text again.
+    reached if nothing trails the text.
     """
     embedded = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}')))
     parsed = F.try_variant_get(embedded, "$", f"struct<document: struct<{fields}>, whole: boolean>")
-    with_envelope = rows.withColumn(name, F.explode(F.array(parsed)))
-    return with_envelope.withColumn(name, F.when(F.col(name)["whole"], F.col(name)["document"]))
+    return rows.withColumn(name, once(parsed)).withColumn(name, F.when(F.col(name)["whole"], F.col(name)["document"]))
 
 
-def is_absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def literal(value: Column) -> Column:
+    """The JSON text of a variant, or null if it is absent or null."""
+    return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
 def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_integer(value: Column, data_type: str = "long") -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-
-
-def as_digits(value: Column) -> Column:
-    """A finite JSON number as text, from which it can be rounded without first passing through a double."""
-    is_number = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number & is_finite(value.try_cast("double")), value.cast("string"))
-
-
 def as_instant(value: Column) -> Column:
-    text = as_text(value)
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    """A text that gives date, time and offset in ISO form."""
+    return F.regexp_extract(F.to_json(value), _ISO_INSTANT, 1).try_cast("timestamp")
 
 
 def as_loose_number(value: Column) -> Column:
-    """A finite number, quoted or not."""
-    text = value.cast("string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    """A number, quoted or not. One that is too large for a double is infinite."""
+    return F.regexp_extract(F.to_json(value), _NUMBER, 2).try_cast("double")
 
 
 def as_loose_epoch_millis(value: Column) -> Column:
-    """The instant for an integer count of milliseconds, quoted or not."""
-    text = as_text(value)
-    millis = F.coalesce(as_integer(value), F.when(text.rlike(_INTEGER), text.try_cast("long")))
-    return F.timestamp_millis(F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), millis))
+    """The instant for a whole number of milliseconds, quoted or not, within the range of a timestamp."""
+    return F.timestamp_millis(F.regexp_extract(F.to_json(value), _EPOCH_MILLIS, 2).try_cast("long"))

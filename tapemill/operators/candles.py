@@ -21,6 +21,7 @@ CANDLE_KEY = (*SERIES, "window_start")
 WINDOW = ("window_size", "window_start", "window_end")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 CANDLE_COLUMNS = ("symbol", *WINDOW, *PRICES, "volume")
+MERGED_COLUMNS = (*PRICES, "volume", "tick_count", "opened_by", "closed_by")
 
 
 def as_candles(ticks: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:

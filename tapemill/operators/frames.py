@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json_values import as_loose_epoch_millis, as_loose_number, as_text, with_json_object
+from tapemill.functions.json_values import as_loose_epoch_millis, as_loose_number, as_text, once, with_json_object
+from tapemill.functions.numbers import is_finite
 from tapemill.schemas import INT, LONG, TEXT, record
 
 REJECTED_FRAME_SCHEMA = record(frame_no=LONG, reason=TEXT, element_no=INT, lost_elements=INT, frame_text=TEXT)
@@ -18,7 +19,6 @@ REJECTED_FRAME_SCHEMA = record(frame_no=LONG, reason=TEXT, element_no=INT, lost_
 TRADE, PING, OTHER, UNREADABLE = "trade", "ping", "other", "unreadable"
 
 _FRAME_FIELDS = "type: string, data: array<struct<s: variant, p: variant, v: variant, t: variant>>"
-_TICK_FIELDS = ("symbol", "price", "volume", "ts")
 
 
 def _as_tick(element: Column) -> Column:
@@ -31,8 +31,8 @@ def _as_tick(element: Column) -> Column:
 
 
 def _is_good(tick: Column) -> Column:
-    symbol, price, volume, ts = (tick[field].isNotNull() for field in _TICK_FIELDS)
-    return symbol & price & volume & ts
+    has_numbers = F.coalesce(is_finite(tick["price"]) & is_finite(tick["volume"]), F.lit(False))
+    return tick["symbol"].isNotNull() & tick["ts"].isNotNull() & has_numbers
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
             .when(frame_type.rlike(rf"(?i)\A{PING}\z"), PING)
             .otherwise(OTHER),
         )
-        .withColumn("elements", F.explode(F.array(elements)))
-        .withColumn("first_bad", F.nullif(F.array_position(F.transform("elements", _is_good), False), F.lit(0)) - 1)
+        .withColumn("elements", once(elements))
+        .withColumn("first_bad", F.array_min(F.transform("elements", lambda tick, place: F.when(~_is_good(tick), place))))
         .drop("_frame")
     )
 
@@ -80,8 +80,8 @@ def rejected_frames(parsed: DataFrame) -> DataFrame:
     rejected = parsed.where(reason.isNotNull()).select(
         "frame_no",
         reason.alias("reason"),
-        F.col("first_bad").cast("int").alias("element_no"),
-        (F.array_size("elements") - F.col("first_bad")).cast("int").alias("lost_elements"),
+        F.col("first_bad").alias("element_no"),
+        (F.array_size("elements") - F.col("first_bad")).alias("lost_elements"),
         "frame_text",
     )
     return rejected.dropDuplicates(["frame_no"])

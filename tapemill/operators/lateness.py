@@ -5,14 +5,17 @@ the clock reaches its end plus the grace, and a tick for a closed window is drop
 watermark cannot stand in for this, as it is one clock for all keys and moves only between micro-batches.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import floor_time, plus_seconds, size_seconds, window_end
 from tapemill.operators.candles import (
+    MERGED_COLUMNS,
     PRICES,
     WINDOW,
     WINDOW_SIZES,
@@ -22,6 +25,9 @@ from tapemill.operators.candles import (
     merge_candles,
 )
 from tapemill.operators.ordered import OrderedGroups, running_max
+from tapemill.session import broadcast_if_small, materialize
+
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -48,53 +54,78 @@ class Clock:
 SHARD_CLOCK = Clock()
 
 
-def with_clock(ticks: DataFrame, clock: Clock) -> DataFrame:
-    """Add ``clock``, the reading once the tick has arrived. A tick never closes its own window."""
-    return OrderedGroups.of(ticks, [clock.by], ["seq"]).running(clock=running_max(clock.time_col)).rows
+def _deadline(size: str) -> str:
+    return f"_deadline_{size}"
+
+
+def _with_deadlines(ticks: DataFrame, sizes: Sequence[str], clock: Clock) -> tuple[DataFrame, DataFrame]:
+    """The ticks with a deadline per size, and the final reading of each clock.
+
+    A window's deadline is the ``seq`` of the first tick that closes it, and a tick is late if it comes after that.
+    Deadlines follow from one row per clock and smallest window, so the ticks themselves need not be sorted.
+    """
+    seconds = common_seconds(sizes)
+    start = floor_time(clock.time_col, seconds)
+    closes_until = floor_time(plus_seconds(clock.time_col, -clock.grace_seconds), seconds)
+    marks = materialize(
+        ticks.groupBy(clock.by, start.alias("_start"), closes_until.alias("closes_until")).agg(
+            F.min("seq").alias("seq"), F.max(clock.time_col).alias("clock")
+        )
+    )
+
+    def deadline(size: str) -> Column:
+        latest_first = Window.partitionBy(clock.by).orderBy(-F.unix_seconds(floor_time("_start", size_seconds(size))))
+        closer = F.min(F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
+        return F.coalesce(closer.over(latest_first.rangeBetween(Window.unboundedPreceding, -1)), F.lit(_NEVER))
+
+    deadlines = (
+        marks.withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
+        .select(clock.by, "_start", *(deadline(size).alias(_deadline(size)) for size in sizes))
+        .distinct()
+    )
+    timed = ticks.withColumn("_start", start).join(broadcast_if_small(deadlines, 2 * marks.count()), [clock.by, "_start"])
+    return timed, marks.groupBy(clock.by).agg(F.max("clock").alias("clock"))
 
 
-def final_clocks(ticks: DataFrame, clock: Clock) -> DataFrame:
-    """The reading of each clock after all ticks."""
-    return ticks.groupBy(clock.by).agg(F.max(clock.time_col).alias("clock"))
+def _is_on_time(size: str) -> Column:
+    return F.col("seq") <= F.col(_deadline(size))
 
 
 def drop_late_ticks(ticks: DataFrame, size: str, clock: Clock = SHARD_CLOCK) -> tuple[DataFrame, DataFrame]:
     """Split ticks into those that count for candles of ``size`` and those that come too late."""
-    timed = with_clock(ticks, clock)
-    late = clock.has_closed(window_end(clock.time_col, size_seconds(size)))
-    return timed.where(~late).select(*ticks.columns), timed.where(late).select(*ticks.columns)
+    timed, _ = _with_deadlines(ticks, [size], clock)
+    return timed.where(_is_on_time(size)).select(*ticks.columns), timed.where(~_is_on_time(size)).select(*ticks.columns)
 
 
 def late_ticks(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
-    """One row per tick and size for which it comes too late, with the window it missed and the ``clock``."""
-    behind = with_clock(ticks, clock).where(clock.has_closed(window_end(clock.time_col, common_seconds(sizes))))
+    """One row per tick and size for which it comes too late, with the window it missed and the ``clock`` reading."""
+    timed = OrderedGroups.of(ticks, [clock.by], ["seq"]).running(clock=running_max(clock.time_col)).rows
+    behind = timed.where(clock.has_closed(window_end(clock.time_col, common_seconds(sizes))))
     return in_windows(behind, clock.time_col, sizes).where(clock.has_closed("window_end"))
 
 
-def on_time_candles(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
-    """Mergeable candles, open or closed, of the ticks that came in time, with the number of ``dropped_ticks``.
+def on_time_candles(
+    ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK
+) -> tuple[DataFrame, DataFrame]:
+    """Mergeable candles, open or closed, of the ticks that came in time, and the final reading of each clock.
 
-    Ticks are first merged per smallest window and per stretch of time that had closed when they arrived. That stretch
-    is the same for all punctual ticks, and it is all that is needed to judge lateness for every size.
+    Ticks are first merged per smallest window and per set of sizes for which they count, so nearly all of them combine
+    before the shuffle. ``dropped_ticks`` is the number that a candle leaves out.
     """
-    seconds = common_seconds(sizes)
-    start = floor_time(clock.time_col, seconds)
-    closed_until = F.greatest(start, floor_time(plus_seconds("clock", -clock.grace_seconds), seconds))
-    parts = merge_candles(
-        as_candles(with_clock(ticks, clock)),
-        [*clock.candle_keys, start.alias("_start"), closed_until.alias("_closed_until")],
-    )
-    counts = F.col("window_end") > F.col("_closed_until")
-    counted = {name: F.when(counts, F.col(name)) for name in (*PRICES, "volume", "tick_count", "opened_by", "closed_by")}
+    timed, clocks = _with_deadlines(ticks, sizes, clock)
+    verdicts = [_is_on_time(size).alias(f"_counts_{size}") for size in sizes]
+    parts = merge_candles(as_candles(timed), [*clock.candle_keys, "_start", *verdicts])
+    counts = reduce(operator.or_, ((F.col("window_size") == size) & F.col(f"_counts_{size}") for size in sizes))
+    counted = {name: F.when(counts, F.col(name)) for name in MERGED_COLUMNS}
     judged = in_windows(parts, "_start", sizes).withColumns(
         {**counted, "dropped_ticks": F.when(counts, 0).otherwise(F.col("tick_count"))}
     )
     candles = merge_candles(judged, [*clock.candle_keys, *WINDOW], F.sum("dropped_ticks").alias("dropped_ticks"))
-    return candles.where(F.col("tick_count") > 0)
+    return candles.where(F.col("tick_count") > 0), clocks
 
 
 def closed_candles(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
     """The candles that a live run over these ticks would have emitted. The last windows are still open."""
-    candles = on_time_candles(ticks, sizes, clock).join(final_clocks(ticks, clock), clock.by)
-    closed = candles.where(clock.has_closed("window_end"))
+    candles, clocks = on_time_candles(ticks, sizes, clock)
+    closed = candles.join(clocks, clock.by).where(clock.has_closed("window_end"))
     return closed.select(*clock.candle_keys, *WINDOW, *PRICES, "volume", "dropped_ticks")

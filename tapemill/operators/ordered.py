@@ -18,7 +18,7 @@ from tapemill.session import materialize
 
 # A group is never split below this many rows: a single task sorts them faster than a second pass can start.
 MIN_HOT_ROWS_SETTING = "spark.tapemill.minHotGroupRows"
-DEFAULT_MIN_HOT_ROWS = 500_000
+DEFAULT_MIN_HOT_ROWS = 200_000
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -63,33 +63,42 @@ def _task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _place(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Sample cut points for the groups that exceed half a task's fair share, if there are any.
+    """Choose cut points for the groups that exceed half a task's fair share, if there are any, from a thin sample.
 
     With T tasks there are fewer than 2T such groups and about 10T slices in all, whatever the size of the data. That
     bounds everything which is collected here or broadcast later.
     """
     spark = rows.sparkSession
     tasks = _task_count(spark)
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(4 * tasks).toArrow()
-    counts = largest["count"].to_pylist()
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    limit = max(min_hot_rows, sum(counts) / (2 * tasks))
-    hot_count = sum(count > limit for count in counts)
-    if hot_count == 0:
-        return None
-
-    hot_keys = spark.createDataFrame(largest.slice(0, hot_count).select(keys))
-    slice_rows = max(1, int(limit / _SLICES_PER_HOT_LIMIT))
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("_place")).sample(stride / slice_rows, seed=1)
-    places = F.sort_array(F.collect_list("_place"))
-    cuts = (
-        sample.join(F.broadcast(hot_keys), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("_cuts"))
-        .toArrow()
-    )
+    fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows)
+    sample = rows.select(*keys, _place(order).alias("_place")).sample(fraction, seed=1).persist()
+    try:
+        largest = sample.groupBy(*keys).count().orderBy(F.desc("count")).limit(4 * tasks).toArrow()
+        counts = largest["count"].to_pylist()
+        limit = max(min_hot_rows * fraction, sum(counts) / (2 * tasks))
+        hot_count = sum(count > limit for count in counts)
+        if hot_count == 0:
+            return None
+
+        hot_keys = spark.createDataFrame(largest.slice(0, hot_count).select(keys))
+        per_slice = max(1, int(limit / _SLICES_PER_HOT_LIMIT))
+        stride = min(_SAMPLES_PER_SLICE, per_slice)
+        places = F.sort_array(F.collect_list("_place"))
+        cuts = (
+            sample.sample(stride / per_slice, seed=2)
+            .join(F.broadcast(hot_keys), list(keys), "left_semi")
+            .groupBy(*keys)
+            .agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("_cuts"))
+            .toArrow()
+        )
+    finally:
+        sample.unpersist()
     return _Cuts(spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]), default=0))
 
 
@@ -176,12 +185,13 @@ class OrderedGroups:
         Callers read the result twice, so the outcome of an earlier window is stored rather than computed again.
         """
         hot = materialize(self.hot) if self.windowed else self.hot
-        located = hot.join(F.broadcast(self.cuts.table), list(self.keys)).withColumn(SLICE, F.lit(0))
+        located = hot.join(F.broadcast(self.cuts.table), list(self.keys))
+        located = located.withColumns({"_own_place": _place(self.order), SLICE: F.lit(0)})
         for bit in reversed(range(self.cuts.longest.bit_length())):
             further = F.col(SLICE) + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
+            reached = F.try_element_at("_cuts", further) <= F.col("_own_place")
             located = located.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return located.drop("_cuts")
+        return located.drop("_cuts", "_own_place")
 
     def _window(self, partition: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)

@@ -4,14 +4,18 @@ A change record holds the lot as JSON with the fields id, symbol, quantity, open
 createdAt. Its money is finer than the cents of the table: the price that was just traded is not yet rounded.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tapemill.functions.json_values import as_digits, as_instant, as_integer, as_text, is_absent, with_json_object
-from tapemill.functions.numbers import profit
+from tapemill.functions.json_values import as_instant, as_text, literal, once, with_json_object
+from tapemill.functions.numbers import is_finite, profit
 from tapemill.operators.ledger import realized_pnl
 from tapemill.operators.ordered import OrderedGroups, running_count
-from tapemill.schemas import CENTS, CLOSED, OPEN, PRICE, TRADE_CLOSED, TRADE_OPENED, TRADES
+from tapemill.schemas import CENTS, CLOSED, DOUBLE, OPEN, PRICE, TRADE_CLOSED, TRADE_OPENED, TRADES
 
 MONEY = ("open_price", "close_price", "pnl")
 
@@ -66,27 +70,29 @@ def pending_outbox(outbox: DataFrame, delivered: DataFrame | None = None) -> Dat
 
 
 def decode_payloads(outbox: DataFrame) -> DataFrame:
-    """Add the struct ``image`` with the lot in the payload, or null if that is unreadable. Money stays as digits."""
-    field = {column: F.col("image")[name] for column, name in _PAYLOAD_NAMES.items()}
-    status = as_text(field["status"])
-    value = {
-        "trade_id": as_integer(field["trade_id"]),
-        "symbol": as_text(field["symbol"]),
-        "quantity": as_integer(field["quantity"], "int"),
-        **{column: as_digits(field[column]) for column in MONEY},
-        "status": F.when(status.isin(OPEN, CLOSED), status),
-        "created_at": as_instant(field["created_at"]),
-    }
-    readable = F.lit(True)
-    for column, decoded in value.items():
-        readable &= decoded.isNotNull() | is_absent(field[column]) if column in TRADES.optional else decoded.isNotNull()
-    image = F.struct(*(decoded.alias(column) for column, decoded in value.items()))
+    """Add the struct ``image`` with the lot in the payload, or null if that is unreadable.
+
+    Money stays in its written digits, so that it can be rounded without first passing through a double.
+    """
+    image = F.col("image")
+    field = {column: image[name] for column, name in _PAYLOAD_NAMES.items()}
+    values = F.struct(
+        literal(field["trade_id"]).try_cast("long").alias("trade_id"),
+        as_text(field["symbol"]).alias("symbol"),
+        literal(field["quantity"]).try_cast("int").alias("quantity"),
+        *(literal(field[column]).alias(column) for column in MONEY),
+        as_text(field["status"]).alias("status"),
+        as_instant(field["created_at"]).alias("created_at"),
+    )
+    present = [image[column].isNotNull() for column in _PAYLOAD_NAMES if column not in TRADES.optional]
+    numeric = [image[column].isNull() | is_finite(image[column].try_cast("double")) for column in MONEY]
+    readable = reduce(operator.and_, [*present, *numeric, image["status"].isin(OPEN, CLOSED)])
     fields = ", ".join(f"{name}: variant" for name in _PAYLOAD_NAMES.values())
     parsed = with_json_object(outbox, "image", "payload", fields)
-    return parsed.withColumn("image", F.explode(F.array(F.when(readable, image))))
+    return parsed.withColumn("image", once(values)).withColumn("image", once(F.when(readable, image)))
 
 
-def _lot_columns(money_type) -> list[Column]:
+def _lot_columns(money_type: DataType) -> list[Column]:
     return [
         (F.col("image")[name].try_cast(money_type) if name in MONEY else F.col("image")[name]).alias(name)
         for name in _PAYLOAD_NAMES
@@ -95,7 +101,7 @@ def _lot_columns(money_type) -> list[Column]:
 
 def trade_events(decoded: DataFrame) -> DataFrame:
     """One trade event per readable record, with unrounded money. ``created_at`` is the lot's opening time."""
-    return decoded.where(F.col("image").isNotNull()).select("outbox_id", *_lot_columns("double"))
+    return decoded.where(F.col("image").isNotNull()).select("outbox_id", *_lot_columns(DOUBLE))
 
 
 def storage_fault() -> Column:

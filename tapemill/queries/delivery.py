@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.operators import outbox
 from tapemill.operators.ledger import BY_ARRIVAL
 from tapemill.plans.upserts import TradeBook
-from tapemill.queries.inputs import executed_signals, run_service
+from tapemill.queries.inputs import decoded_outbox, executed_signals, run_service
 from tapemill.schemas import FRAMES, OUTBOX, TRADES, WATCHLIST
-from tapemill.session import scratch_folder
+from tapemill.session import scratch_folder, spread
 from tapemill.sources.stores import save_table
 from tapemill.sources.tables import read_table, table_path
 from tapemill.streaming.consumers import NotificationService, UniqueEventService
@@ -27,7 +27,7 @@ def pending_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable change record, published or not, as a trade event, for replaying the log to a new consumer."""
-    return outbox.trade_events(outbox.decode_payloads(read_table(spark, folder, OUTBOX)))
+    return outbox.trade_events(decoded_outbox(spark, folder))
 
 
 def relay_outbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def relay_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write a table with the current image of every lot, rebuilt from the change log alone."""
-    snapshot = outbox.trade_snapshot(outbox.decode_payloads(read_table(spark, folder, OUTBOX)))
+    snapshot = outbox.trade_snapshot(decoded_outbox(spark, folder))
     return save_table(snapshot, f"{scratch_folder(spark)}/trades")
 
 
@@ -46,7 +46,7 @@ def merge_trade_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the dump of the lot table and bring it up to date by upserting the changes in the outbox."""
     book = TradeBook(spark, scratch_folder(spark))
     book.load(read_table(spark, folder, TRADES))
-    book.merge(read_table(spark, folder, OUTBOX))
+    book.merge(spread(read_table(spark, folder, OUTBOX)))
     return book.trades.read()
 
 

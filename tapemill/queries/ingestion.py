@@ -11,7 +11,7 @@ from tapemill.operators import conform, frames
 from tapemill.plans import archive, exchange
 from tapemill.queries.inputs import run_service
 from tapemill.schemas import EVENT_KINDS, FRAMES, SIGNALS, TICKS, TRADE_EVENTS, WATCHLIST, Kind
-from tapemill.session import concurrently, scratch_folder
+from tapemill.session import concurrently, scratch_folder, spread
 from tapemill.sources import events
 from tapemill.sources.stores import save_table
 from tapemill.sources.tables import read_table, read_valid, stream_files, table_path
@@ -21,7 +21,7 @@ _FRAME_TICK_COLUMNS = ("frame_no", "element_no", "symbol", "price", "volume", "t
 
 
 def _parsed_frames(spark: SparkSession, folder: str) -> DataFrame:
-    return frames.parse_frames(read_table(spark, folder, FRAMES))
+    return frames.parse_frames(spread(read_table(spark, folder, FRAMES)))
 
 
 def _for_each_event_kind(spark: SparkSession, job: Callable[[Kind], DataFrame]) -> DataFrame:

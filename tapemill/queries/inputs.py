@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.operators.candles import corrected_series
 from tapemill.operators.ledger import BY_SIGNAL_TIME, execute_signals, tradable
 from tapemill.operators.ordered import OrderedGroups
-from tapemill.schemas import CANDLES, SIGNALS
-from tapemill.session import scratch_folder
-from tapemill.sources.tables import read_valid, table_path
+from tapemill.operators.outbox import decode_payloads
+from tapemill.schemas import CANDLES, OUTBOX, SIGNALS
+from tapemill.session import scratch_folder, spread
+from tapemill.sources.tables import read_table, read_valid, table_path
 from tapemill.streaming.service import Service
 
 S = TypeVar("S", bound=Service)
@@ -19,6 +20,10 @@ def candle_series(spark: SparkSession, folder: str) -> OrderedGroups:
     return corrected_series(read_valid(spark, folder, CANDLES))
 
 
+def decoded_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_payloads(spread(read_table(spark, folder, OUTBOX)))
+
+
 def tradable_signals(spark: SparkSession, folder: str) -> DataFrame:
     return tradable(read_valid(spark, folder, SIGNALS))
 

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.analytics import audits, feed_quality, traffic
-from tapemill.operators.outbox import decode_payloads
-from tapemill.queries.inputs import run_service
-from tapemill.schemas import CANDLES, FRAMES, OUTBOX, TICKS, TRADE_EVENTS, TRADES, WATCHLIST
+from tapemill.queries.inputs import decoded_outbox, run_service
+from tapemill.schemas import CANDLES, FRAMES, TICKS, TRADE_EVENTS, TRADES, WATCHLIST
+from tapemill.session import spread
 from tapemill.sources.tables import read_table, read_valid
 from tapemill.streaming.sessions import SessionService
 
 
 def outbox_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the outbox with the trade-event log to find changes that are pending, lost or delivered twice."""
-    decoded = decode_payloads(read_table(spark, folder, OUTBOX))
-    return audits.outbox_delivery_audit(decoded, read_table(spark, folder, TRADE_EVENTS))
+    return audits.outbox_delivery_audit(decoded_outbox(spark, folder), read_table(spark, folder, TRADE_EVENTS))
 
 
 def trade_lifecycle_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +32,7 @@ def candle_rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, what the feed sent and how long it fell silent."""
-    return feed_quality.feed_health(read_table(spark, folder, FRAMES))
+    return feed_quality.feed_health(spread(read_table(spark, folder, FRAMES)))
 
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.candles import WINDOW, WINDOW_SIZES, merge_candles
 from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
-from tapemill.operators.lateness import SHARD_CLOCK, Clock, final_clocks, on_time_candles
+from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles
 from tapemill.schemas import CANDLES, LONG, OHLCV, TEXT, TICKS, TIME, record
 from tapemill.session import concurrently, materialize
 from tapemill.streaming.service import Service
@@ -57,11 +57,9 @@ class CandleService(Service):
         """All windows that were open or have begun, with the new ticks merged in and their clock's new reading."""
         by = self.clock.by
         earlier_clocks = open_windows.select(by, "clock").distinct()
-        clocks = final_clocks(ticks, self.clock).union(earlier_clocks).groupBy(by).agg(F.max("clock").alias("clock"))
-        additions = (
-            on_time_candles(ticks, self.sizes, self.clock)
-            .join(earlier_clocks, by, "left")
-            .where(F.col("clock").isNull() | ~self.clock.has_closed("window_end"))
-        )
+        candles, new_clocks = on_time_candles(ticks, self.sizes, self.clock)
+        clocks = new_clocks.union(earlier_clocks).groupBy(by).agg(F.max("clock").alias("clock"))
+        was_open = F.col("clock").isNull() | ~self.clock.has_closed("window_end")
+        additions = candles.join(earlier_clocks, by, "left").where(was_open)
         parts = open_windows.unionByName(additions.select(*open_windows.columns))
         return merge_candles(parts, [*self.clock.candle_keys, *WINDOW]).join(clocks, by)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.frames import REJECTED_FRAME_SCHEMA, parse_frames, parse_ticks, rejected_frames, watchlist_ticks
 from tapemill.schemas import FRAMES, INT, LONG, TICKS, record
-from tapemill.session import concurrently, materialize
+from tapemill.session import concurrently, materialize, spread
 from tapemill.streaming.service import Service
 
 DEFAULT_SHARDS = 12
@@ -37,7 +37,7 @@ class IngestionService(Service):
         self._seen = self._log(self.progress / "seen_frames", record(frame_no=LONG), "frame_no")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_frames(self._seen.unseen(rows, batch)))
+        parsed = materialize(parse_frames(self._seen.unseen(spread(rows), batch)))
         ticks = watchlist_ticks(parse_ticks(parsed), self.symbols).withColumns(
             {"sent_at": F.col("received_at"), "shard_no": F.pmod(F.hash("symbol"), F.lit(self.shards))}
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.outbox import decode_payloads, pending_outbox, trade_events
 from tapemill.schemas import LONG, OUTBOX, TRADE_EVENTS, record
-from tapemill.session import concurrently, materialize
+from tapemill.session import concurrently, materialize, spread
 from tapemill.sources.events import keyed_schema, record_key
 from tapemill.streaming.service import Service
 
@@ -27,7 +27,7 @@ class OutboxRelay(Service):
         self.unreadable_changes = self._log(self.output / "unreadable_changes", OUTBOX.schema, "outbox_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        decoded = materialize(decode_payloads(self.receipts.unseen(pending_outbox(rows), batch)))
+        decoded = materialize(decode_payloads(self.receipts.unseen(spread(pending_outbox(rows)), batch)))
         events = trade_events(decoded).withColumns(
             {"seq": F.col("outbox_id"), "sent_at": F.current_timestamp(), "record_key": record_key(TRADE_EVENTS)}
         )
