@@ -6,6 +6,8 @@ shifts its last average by the difference times decay^n. One row per slice is th
 starting value.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods, crossing
 from tapemill.operators.candles import CANDLE_KEY, SERIES
 from tapemill.operators.ordered import SLICE, OrderedGroups
-from tapemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from tapemill.schemas import DOUBLE, INT, LONG, TEXT, record
 
 _EQUAL_WITHIN = 1e-9
 
@@ -26,7 +28,7 @@ _SLICE_SCHEMA = record(symbol=TEXT, window_size=TEXT, **{SLICE: INT})
 _SUMMARY_SCHEMA = record(_SLICE_SCHEMA, candles=LONG, first_close=DOUBLE, ends=ArrayType(DOUBLE))
 _START_SCHEMA = record(_SLICE_SCHEMA, candles_before=LONG, starts=ArrayType(DOUBLE))
 _SMOOTHED_SCHEMA = record(
-    record(symbol=TEXT, window_size=TEXT, window_start=TIME, close_price=DOUBLE),
+    record(symbol=TEXT, window_size=TEXT, window_start=LONG, close_price=DOUBLE),
     candle_no=LONG,
     ema_short=DOUBLE,
     ema_long=DOUBLE,
@@ -34,6 +36,11 @@ _SMOOTHED_SCHEMA = record(
 )
 
 
+def _columns(convert_time: Callable[[str], Column]) -> list[Column | str]:
+    """Times pass through Python as epoch numbers, which no time zone can touch."""
+    return [convert_time(name).alias(name) if name == "window_start" else name for name in _COLUMNS]
+
+
 def _smooth(start: float, closes: np.ndarray, period: int) -> np.ndarray:
     """``start`` followed by the average after each close."""
     return pd.Series(np.append(start, closes)).ewm(span=period, adjust=False).mean().to_numpy()
@@ -78,11 +85,11 @@ def exponential_averages(series: OrderedGroups, periods: Periods = DEFAULT_PERIO
     def trend(gap: Column) -> Column:
         return F.when(F.abs(gap) > _EQUAL_WITHIN, gap)
 
-    smoothed = series.whole.select(*_COLUMNS).groupBy(*SERIES).applyInArrow(smooth, _SMOOTHED_SCHEMA)
+    smoothed = series.whole.select(*_columns(F.unix_micros)).groupBy(*SERIES).applyInArrow(smooth, _SMOOTHED_SCHEMA)
     if series.hot is not None:
-        slices = series.hot_slices().select(*_COLUMNS, SLICE)
+        slices = series.hot_slices().select(*_columns(F.unix_micros), SLICE)
         seeded = slices.join(F.broadcast(_slice_starts(slices, lengths)), _SLICE_KEY)
         smoothed = smoothed.union(seeded.groupBy(*_SLICE_KEY).applyInArrow(smooth, _SMOOTHED_SCHEMA))
     crossed = crossing(trend(F.col("previous_gap")), trend(F.col("ema_short") - F.col("ema_long")))
     signal_type = F.when(F.col("candle_no") >= periods.long, crossed).alias("signal_type")
-    return smoothed.select(*_COLUMNS, "ema_short", "ema_long", signal_type)
+    return smoothed.select(*_columns(F.timestamp_micros), "ema_short", "ema_long", signal_type)

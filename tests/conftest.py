@@ -5,6 +5,8 @@ import pytest
 
 from tapemill.operators.ordered import MIN_HOT_ROWS_SETTING
 from tapemill.session import build_session
+from tests.odd_tables import ALL_KINDS, write_odd_tables
+from tests.rows import write_table
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,26 @@ def sliced(spark):
 def whole_and_sliced(request):
     if request.param == "sliced":
         request.getfixturevalue("sliced")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for kind in ALL_KINDS:
+        write_table(folder, kind, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_folder(request) -> str:
+    return request.getfixturevalue(f"{request.param}_folder")
