@@ -1,15 +1,16 @@
 """The command line: one command per streaming service and batch job, and ``query`` for the ready-made queries."""
 
-import argparse
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods
 from tapemill.operators.candles import WINDOW_SIZES
+from tapemill.operators.conform import is_valid
 from tapemill.operators.lateness import SHARD_CLOCK, Clock
 from tapemill.operators.ledger import LOT_QUANTITY
 from tapemill.operators.notifications import DEFAULT_LETTERHEAD, Letterhead
@@ -20,6 +21,7 @@ from tapemill.plans.upserts import CandleHistory, TradeBook
 from tapemill.queries import catalog
 from tapemill.schemas import CANDLES, EVENT_KINDS, OUTBOX, TICKS, TRADES, WATCHLIST
 from tapemill.session import build_session
+from tapemill.sources.events import FORMATS, EventSource, write_events
 from tapemill.sources.tables import read_table, read_valid, table_path
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.consumers import NotificationService, PortfolioService, UniqueEventService
@@ -80,7 +82,7 @@ def _lateness(command: ArgumentParser) -> Settings:
 
 def _tick_source(command: ArgumentParser) -> Settings:
     command.add_argument("--ticks", required=True, help="the tick log to follow beside the signals")
-    return lambda _, args: {"tick_source": args.ticks}
+    return lambda _, args: {"tick_source": replace(_source(args), location=args.ticks)}
 
 
 _SERVICES = {
@@ -101,19 +103,35 @@ _SERVICES = {
 }
 
 
-def _add_service(commands, name: str, service: type, summary: str, option_groups: Sequence[Callable]) -> None:
-    command = commands.add_parser(name, help=f"stream {summary}", description=inspect.getdoc(service))
-    command.add_argument("--input", required=True, help="the Parquet file or folder to follow")
-    command.add_argument("--output", required=True, help="the folder for the logs and tables")
+def _option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _stream_command(commands, name: str, summary: str, description: str) -> ArgumentParser:
+    command = commands.add_parser(name, help=summary, description=description)
+    command.add_argument("--input", required=True, help="the file, folder or topic to follow")
+    command.add_argument("--input-format", choices=FORMATS, default="parquet")
+    command.add_argument("--input-options", nargs="+", type=_option, default=[], metavar="NAME=VALUE")
+    command.add_argument("--output", required=True, help="where the results go")
     command.add_argument("--progress", required=True, help="the folder from which a restart resumes")
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--poll-seconds", type=float, help="time between looks for new input (the relay: 60, others: 1)")
     pace.add_argument("--once", action="store_true", help="process the input that is there and stop")
+    return command
+
+
+def _source(args: Namespace) -> EventSource:
+    return EventSource(args.input, args.input_format, dict(args.input_options))
+
+
+def _add_service(commands, name: str, service: type, summary: str, option_groups: Sequence[Callable]) -> None:
+    command = _stream_command(commands, name, f"stream {summary}", inspect.getdoc(service))
     groups = [add_options(command) for add_options in option_groups]
 
     def run(spark: SparkSession, args: Namespace) -> None:
         settings = {key: value for group in groups for key, value in group(spark, args).items()}
-        instance = service(spark, args.input, args.output, args.progress, **settings)
+        instance = service(spark, _source(args), args.output, args.progress, **settings)
         if args.once:
             instance.catch_up()
         else:
@@ -123,6 +141,24 @@ def _add_service(commands, name: str, service: type, summary: str, option_groups
     command.set_defaults(run=run)
 
 
+def _add_forward(commands) -> None:
+    summary = "stream the valid events of a log to files of another format or to a topic"
+    kinds = {kind.name: kind for kind in EVENT_KINDS}
+    command = _stream_command(commands, "forward", summary, summary)
+    command.add_argument("--kind", choices=kinds, required=True)
+    command.add_argument("--output-format", choices=FORMATS, default="avro")
+    command.add_argument("--output-options", nargs="+", type=_option, default=[], metavar="NAME=VALUE")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        kind, poll_seconds = kinds[args.kind], None if args.once else args.poll_seconds or 1
+        events = _source(args).stream(spark, kind).where(is_valid(kind))
+        options = dict(args.output_options)
+        query = write_events(events, kind, args.output, args.output_format, args.progress, poll_seconds, **options)
+        query.awaitTermination()
+
+    command.set_defaults(run=run)
+
+
 def _job(commands, name: str, summary: str) -> ArgumentParser:
     command = commands.add_parser(name, help=summary, description=summary)
     command.add_argument("--input", required=True, help="the folder of the input tables, each named TABLE.parquet")
@@ -201,10 +237,11 @@ def _add_queries(commands) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="tapemill", description="Market-data jobs and services on Spark.")
+    parser = ArgumentParser(prog="tapemill", description="Market-data jobs and services on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, definition in _SERVICES.items():
         _add_service(commands, name, *definition)
+    _add_forward(commands)
     _add_jobs(commands)
     _add_queries(commands)
     args = parser.parse_args(argv)

@@ -5,13 +5,12 @@ With x the squared returns in units of their mean m, the variance is ``m * (1 +
 scored side by side for a grid of parameters, and Spark adds the scores up. The grid then closes in on its best point.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tapemill.analytics.indicators import with_previous_candle
 from tapemill.operators.candles import corrected_series, of_size, priced
@@ -29,50 +28,49 @@ _CHUNK = 4 * _LEAD_IN
 # The points per axis of each search grid. A grid spans the unit square at first, and then one step around the best.
 _GRID_POINTS = (25, 11, 11)
 
-_BEST_SCHEMA = record(symbol=TEXT, u=DOUBLE, v=DOUBLE, alpha=DOUBLE, beta=DOUBLE, loss=DOUBLE, next_variance=DOUBLE)
-_SCORE_SCHEMA = record(symbol=TEXT, chunk=LONG, u=DOUBLE, v=DOUBLE, losses=ArrayType(DOUBLE), memory=ArrayType(DOUBLE))
+_POINT = ("u", "v", "alpha", "beta")
+_SCORE_SCHEMA = record(symbol=TEXT, chunk=LONG, **dict.fromkeys([*_POINT, "loss", "next_variance"], DOUBLE))
 
 
 def _grid(u: float, v: float, reach: float, points: int) -> tuple[np.ndarray, ...]:
-    """The axes around (u, v) with the betas and alphas they stand for, which lie densest near their bounds."""
-    us, vs = (np.linspace(max(center - reach, 0), min(center + reach, 1), points) for center in (u, v))
+    """A square of points around (u, v), and the alpha and beta of each. These lie densest near their bounds."""
+    axes = (np.linspace(max(center - reach, 0), min(center + reach, 1), points) for center in (u, v))
+    us, vs = np.meshgrid(*axes, indexing="ij")
     betas = np.minimum(1 - (1 - MAX_PERSISTENCE) ** us**1.5, MAX_PERSISTENCE)
-    room = (MAX_PERSISTENCE - betas) * (1 - 1e-9)
-    return us, vs, betas, np.outer(room, np.sin(vs * np.pi / 2) ** 2)
+    alphas = (MAX_PERSISTENCE - betas) * np.sin(vs * np.pi / 2) ** 2 * (1 - 1e-9)
+    return us, vs, alphas, betas
 
 
-def _score(batches, reach: float, points: int):
-    """Per chunk, its summed loss at every grid point and the value of s that follows its last return."""
+def _losses(x: np.ndarray, lead_in: int, alphas: np.ndarray, beta: float) -> tuple[np.ndarray, np.ndarray]:
+    """For one beta and each alpha, the summed loss behind the lead-in and the variance that follows the last return."""
+    s = np.append(0, x - 1)
+    # Doubling the distance that each entry looks back solves the recurrence in a logarithmic number of steps.
+    for step in (1 << bit for bit in range(len(x).bit_length())):
+        s[step:] += s[:-step] * beta**step
+    variances = 1 + np.outer(alphas, s[lead_in:-1])
+    return (np.log(variances) + x[lead_in:] / variances).sum(axis=1), 1 + alphas * s[-1]
+
+
+def _score(batches: Iterator[pd.DataFrame], reach: float, points: int) -> Iterator[pd.DataFrame]:
     for chunks in batches:
-        losses, memories = [], []
         for chunk in chunks.itertuples():
-            *_, betas, alphas = _grid(chunk.u, chunk.v, reach, points)
+            us, vs, alphas, betas = _grid(chunk.u, chunk.v, reach, points)
             x = chunk.squares / chunk.mean_square
-            s = np.zeros((len(x) + 1, points))
-            s[1:] = (x - 1)[:, None]
-            # Doubling the distance that each row looks back solves the recurrence in a logarithmic number of steps.
-            for step in (1 << bit for bit in range(len(x).bit_length())):
-                s[step:] += s[:-step] * betas**step
-            own_x, own_s = x[chunk.lead_in :, None], s[chunk.lead_in : -1]
-            variances = (1 + np.outer(own_s[:, row], alphas[row]) for row in range(points))
-            losses.append(np.concatenate([(np.log(h) + own_x / h).sum(axis=0) for h in variances]))
-            memories.append(s[-1].copy())
-        yield chunks[["symbol", "chunk", "u", "v"]].assign(losses=losses, memory=memories)
-
+            scores = zip(*(_losses(x, chunk.lead_in, row, beta) for row, beta in zip(alphas, betas[:, 0])))
+            values = [chunk.symbol, chunk.chunk, *map(np.ravel, (us, vs, alphas, betas, *scores))]
+            yield pd.DataFrame(dict(zip(_SCORE_SCHEMA.names, values)))
 
-def _best_point(scores: pd.DataFrame, reach: float, points: int) -> pd.DataFrame:
-    last = scores.loc[scores["chunk"].idxmax()]
-    us, vs, betas, alphas = _grid(last.u, last.v, reach, points)
-    losses = np.sum(scores["losses"].tolist(), axis=0).reshape(points, points)
-    row, column = np.unravel_index(losses.argmin(), losses.shape)
-    alpha = alphas[row, column]
-    best = (last.symbol, us[row], vs[column], alpha, betas[row], losses.min(), 1 + alpha * last.memory[row])
-    return pd.DataFrame([best], columns=_BEST_SCHEMA.names)
 
-
-def _refine(chunks: DataFrame, reach: float, points: int) -> DataFrame:
-    scores = chunks.mapInPandas(partial(_score, reach=reach, points=points), _SCORE_SCHEMA)
-    return scores.groupBy("symbol").applyInPandas(lambda group: _best_point(group, reach, points), _BEST_SCHEMA)
+def _best_points(chunks: DataFrame, reach: float, points: int) -> DataFrame:
+    """Per symbol, the grid point with the least loss over all of its chunks."""
+    return (
+        chunks.mapInPandas(lambda batches: _score(batches, reach, points), _SCORE_SCHEMA)
+        .groupBy("symbol", *_POINT)
+        .agg(F.sum("loss").alias("loss"), F.max_by("next_variance", "chunk").alias("next_variance"))
+        .groupBy("symbol")
+        .agg(F.min(F.struct("loss", *_POINT, "next_variance")).alias("best"))
+        .select("symbol", "best.*")
+    )
 
 
 def _return_chunks(candles: DataFrame) -> DataFrame:
@@ -106,13 +104,12 @@ def fit_garch(candle_log: DataFrame, size: str = "5m", min_returns: int = 50) ->
     )
     # Scoring is heavy for the few bytes it reads, so the chunks are spread by hand rather than by their size.
     tasks = max(chunks.rdd.getNumPartitions(), candle_log.sparkSession.sparkContext.defaultParallelism)
-    best, reach = None, 0.5
+    fits, reach = series.withColumns({"u": F.lit(0.5), "v": F.lit(0.5)}), 0.5
     for points in _GRID_POINTS:
-        middle = {"u": F.lit(0.5), "v": F.lit(0.5)}
-        centers = series.withColumns(middle) if best is None else series.join(best.select("symbol", "u", "v"), "symbol")
-        best = _refine(chunks.join(centers, "symbol").repartition(tasks, "symbol", "chunk"), reach, points)
+        placed = chunks.join(fits.select("symbol", "mean_square", "u", "v"), "symbol")
+        fits = series.join(_best_points(placed.repartition(tasks, "symbol", "chunk"), reach, points), "symbol")
         reach = 2 * reach / (points - 1)
-    return series.join(best, "symbol").select(
+    return fits.select(
         "symbol",
         "return_count",
         "alpha",

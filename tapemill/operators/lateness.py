@@ -24,10 +24,10 @@ from tapemill.operators.candles import (
     in_windows,
     merge_candles,
 )
+from tapemill.operators.distribution import lookup_table
 from tapemill.operators.ordered import OrderedGroups, running_max
-from tapemill.session import broadcast_if_small, materialize
 
-_NEVER = 2**63 - 1
+_BEFORE_ALL_TICKS = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -54,47 +54,51 @@ class Clock:
 SHARD_CLOCK = Clock()
 
 
-def _deadline(size: str) -> str:
-    return f"_deadline_{size}"
+def window_deadlines(
+    ticks: DataFrame, sizes: Sequence[str], clock: Clock, earlier_clocks: DataFrame | None = None
+) -> DataFrame:
+    """Per clock and smallest window, the final ``clock`` reading and a deadline for each size.
 
-
-def _with_deadlines(ticks: DataFrame, sizes: Sequence[str], clock: Clock) -> tuple[DataFrame, DataFrame]:
-    """The ticks with a deadline per size, and the final reading of each clock.
-
-    A window's deadline is the ``seq`` of the first tick that closes it, and a tick is late if it comes after that.
-    Deadlines follow from one row per clock and smallest window, so the ticks themselves need not be sorted.
+    A window's deadline is the ``seq`` of the first tick that closes it, or null while it is open. Deadlines follow from
+    the first arrival in each later window, so lateness can be judged without ever sorting the ticks themselves.
+    ``earlier_clocks`` are readings from before the first tick.
     """
+    readings = ticks.select(clock.by, F.col(clock.time_col).alias("clock"), "seq")
+    if earlier_clocks is not None:
+        readings = readings.union(earlier_clocks.select(clock.by, "clock", F.lit(_BEFORE_ALL_TICKS)))
     seconds = common_seconds(sizes)
-    start = floor_time(clock.time_col, seconds)
-    closes_until = floor_time(plus_seconds(clock.time_col, -clock.grace_seconds), seconds)
-    marks = materialize(
-        ticks.groupBy(clock.by, start.alias("_start"), closes_until.alias("closes_until")).agg(
-            F.min("seq").alias("seq"), F.max(clock.time_col).alias("clock")
-        )
-    )
+    closes_until = floor_time(plus_seconds("clock", -clock.grace_seconds), seconds)
+    first_closer = F.min(F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
+    same_clock = Window.partitionBy(clock.by)
 
     def deadline(size: str) -> Column:
-        latest_first = Window.partitionBy(clock.by).orderBy(-F.unix_seconds(floor_time("_start", size_seconds(size))))
-        closer = F.min(F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
-        return F.coalesce(closer.over(latest_first.rangeBetween(Window.unboundedPreceding, -1)), F.lit(_NEVER))
-
-    deadlines = (
-        marks.withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
-        .select(clock.by, "_start", *(deadline(size).alias(_deadline(size)) for size in sizes))
+        latest_first = same_clock.orderBy(-F.unix_seconds(floor_time("_start", size_seconds(size))))
+        return first_closer.over(latest_first.rangeBetween(Window.unboundedPreceding, -1)).alias(f"_deadline_{size}")
+
+    return lookup_table(
+        readings.groupBy(clock.by, floor_time("clock", seconds).alias("_start"), closes_until.alias("closes_until"))
+        .agg(F.min("seq").alias("seq"), F.max("clock").alias("clock"))
+        .withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
+        .select(clock.by, "_start", *map(deadline, sizes), F.max("clock").over(same_clock).alias("clock"))
         .distinct()
     )
-    timed = ticks.withColumn("_start", start).join(broadcast_if_small(deadlines, 2 * marks.count()), [clock.by, "_start"])
-    return timed, marks.groupBy(clock.by).agg(F.max("clock").alias("clock"))
+
+
+def _with_deadlines(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
+    start = floor_time(clock.time_col, common_seconds(sizes))
+    return ticks.withColumn("_start", start).join(deadlines, [clock.by, "_start"])
 
 
 def _is_on_time(size: str) -> Column:
-    return F.col("seq") <= F.col(_deadline(size))
+    deadline = F.col(f"_deadline_{size}")
+    return deadline.isNull() | (F.col("seq") < deadline)
 
 
 def drop_late_ticks(ticks: DataFrame, size: str, clock: Clock = SHARD_CLOCK) -> tuple[DataFrame, DataFrame]:
     """Split ticks into those that count for candles of ``size`` and those that come too late."""
-    timed, _ = _with_deadlines(ticks, [size], clock)
-    return timed.where(_is_on_time(size)).select(*ticks.columns), timed.where(~_is_on_time(size)).select(*ticks.columns)
+    timed = _with_deadlines(ticks, window_deadlines(ticks, [size], clock), [size], clock)
+    kept, late = timed.where(_is_on_time(size)), timed.where(~_is_on_time(size))
+    return kept.select(*ticks.columns), late.select(*ticks.columns)
 
 
 def late_ticks(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
@@ -104,28 +108,27 @@ def late_ticks(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clo
     return in_windows(behind, clock.time_col, sizes).where(clock.has_closed("window_end"))
 
 
-def on_time_candles(
-    ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK
-) -> tuple[DataFrame, DataFrame]:
-    """Mergeable candles, open or closed, of the ticks that came in time, and the final reading of each clock.
+def on_time_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
+    """Mergeable candles, open or closed, of the ticks that came in time, with ``dropped_ticks`` and the final ``clock``.
 
     Ticks are first merged per smallest window and per set of sizes for which they count, so nearly all of them combine
-    before the shuffle. ``dropped_ticks`` is the number that a candle leaves out.
+    before the shuffle.
     """
-    timed, clocks = _with_deadlines(ticks, sizes, clock)
+    reading = F.max("clock").alias("clock")
     verdicts = [_is_on_time(size).alias(f"_counts_{size}") for size in sizes]
-    parts = merge_candles(as_candles(timed), [*clock.candle_keys, "_start", *verdicts])
+    timed = as_candles(_with_deadlines(ticks, deadlines, sizes, clock))
+    parts = merge_candles(timed, [*clock.candle_keys, "_start", *verdicts], reading)
+
     counts = reduce(operator.or_, ((F.col("window_size") == size) & F.col(f"_counts_{size}") for size in sizes))
     counted = {name: F.when(counts, F.col(name)) for name in MERGED_COLUMNS}
-    judged = in_windows(parts, "_start", sizes).withColumns(
-        {**counted, "dropped_ticks": F.when(counts, 0).otherwise(F.col("tick_count"))}
-    )
-    candles = merge_candles(judged, [*clock.candle_keys, *WINDOW], F.sum("dropped_ticks").alias("dropped_ticks"))
-    return candles.where(F.col("tick_count") > 0), clocks
+    dropped = F.when(counts, 0).otherwise(F.col("tick_count"))
+    judged = in_windows(parts, "_start", sizes).withColumns({**counted, "dropped": dropped})
+    candles = merge_candles(judged, [*clock.candle_keys, *WINDOW], F.sum("dropped").alias("dropped_ticks"), reading)
+    return candles.where(F.col("tick_count") > 0)
 
 
 def closed_candles(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
     """The candles that a live run over these ticks would have emitted. The last windows are still open."""
-    candles, clocks = on_time_candles(ticks, sizes, clock)
-    closed = candles.join(clocks, clock.by).where(clock.has_closed("window_end"))
+    candles = on_time_candles(ticks, window_deadlines(ticks, sizes, clock), sizes, clock)
+    closed = candles.where(clock.has_closed("window_end"))
     return closed.select(*clock.candle_keys, *WINDOW, *PRICES, "volume", "dropped_ticks")

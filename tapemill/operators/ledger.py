@@ -9,7 +9,7 @@ its level has found nothing to sell. There are no fees and no short positions.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import fits_cents, profit

@@ -8,6 +8,7 @@ candles it spans and however many stretches overlap.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.operators.distribution import broadcast_if_small
 from tapemill.session import materialize
 
 # A cell's number is its time in microseconds without this many low bits. The levels are single candles, 72 minutes
@@ -27,79 +28,83 @@ def _cell(instant: Column, level: int) -> Column:
     return F.shiftright(instant, _DROPPED_BITS[level])
 
 
-def _pyramid(candles: DataFrame) -> DataFrame:
-    """One row per symbol, ``level`` and ``cell`` with its ``parent`` cell, candle count and price extremes."""
-    instant = _instant("window_start")
-    cells = [
-        F.struct(F.lit(level).alias("level"), _cell(instant, level + 1).alias("parent"), _cell(instant, level).alias("cell"))
-        for level in _LEVELS
-    ]
-    return (
-        candles.select("symbol", "low_price", "high_price", F.inline(F.array(*cells)))
-        .groupBy("symbol", "level", "parent", "cell")
-        .agg(F.count("*").alias("candles"), F.min("low_price").alias("low"), F.max("high_price").alias("high"))
+def _pyramid(candles: DataFrame) -> list[DataFrame]:
+    """For each level, one row per symbol and ``_parent`` cell with its sorted ``_children`` of that level."""
+    cells = candles.withColumnsRenamed({"low_price": "low", "high_price": "high"}).withColumns(
+        {"cell": _instant("window_start"), "candles": F.lit(1).cast("long")}
     )
+    levels = []
+    for level in _LEVELS:
+        parent = F.shiftright("cell", _DROPPED_BITS[level + 1] - _DROPPED_BITS[level]).alias("_parent")
+        children = F.sort_array(F.collect_list(F.struct("cell", "candles", "low", "high")))
+        summary = F.sum("candles").alias("candles"), F.min("low").alias("low"), F.max("high").alias("high")
+        families = materialize(cells.groupBy("symbol", parent).agg(children.alias("_children"), *summary))
+        levels.append(broadcast_if_small(families.select("symbol", "_parent", "_children")))
+        cells = families.withColumnRenamed("_parent", "cell").drop("_children")
+    return levels
+
+
+def _with_children(rows: DataFrame, families: DataFrame, parent: Column) -> DataFrame:
+    return rows.withColumn("_parent", parent).join(families, ["symbol", "_parent"], "left")
 
 
 def price_extremes(stretches: DataFrame, candles: DataFrame, start: str, end: str) -> DataFrame:
     """Add ``candle_count``, ``highest_price`` and ``lowest_price`` of the candles that start in each stretch.
 
-    A stretch includes ``start`` and excludes ``end``; a null end is open. The rows of ``stretches`` must be distinct.
+    A stretch includes ``start`` and excludes ``end``; a null end is open. It is covered by the cells that lie wholly
+    inside it while their parent holds one of its ends.
     """
     after, before = _instant(start) - 1, F.coalesce(_instant(end), F.lit(_END_OF_TIME))
 
-    def probe(level: int, edge: Column) -> Column:
+    def add_cover(rows: DataFrame, level: int, parent: Column, wanted: Column) -> DataFrame:
         lower, upper = _cell(after, level), _cell(before, level)
-        bounds = F.struct(
-            F.lit(level).alias("level"), _cell(edge, level + 1).alias("parent"), lower.alias("after"), upper.alias("before")
-        )
-        return F.when(upper - lower > 1, bounds)
-
-    # The cover consists of the cells that lie wholly inside the stretch while their parent holds one of its ends.
-    probes = F.array_distinct(F.array_compact(F.array(*(probe(n, edge) for n in _LEVELS for edge in (after, before)))))
-    cells = _pyramid(candles).withColumnRenamed("symbol", "_symbol")
-    covers = [
-        F.col("symbol") == F.col("_symbol"),
-        F.col("_probe.level") == F.col("level"),
-        F.col("_probe.parent") == F.col("parent"),
-        (F.col("cell") > F.col("_probe.after")) & (F.col("cell") < F.col("_probe.before")),
-    ]
-    return (
-        stretches.withColumn("_probe", F.explode_outer(probes))
-        .join(cells, covers, "left")
-        .groupBy(*stretches.columns)
-        .agg(
-            F.coalesce(F.sum("candles"), F.lit(0)).alias("candle_count"),
-            F.max("high").alias("highest_price"),
-            F.min("low").alias("lowest_price"),
+        inside = F.when(wanted, F.filter("_children", lambda child: (child["cell"] > lower) & (child["cell"] < upper)))
+        count = F.aggregate("_cover.candles", F.col("candle_count"), lambda total, candles: total + candles)
+        return (
+            _with_children(rows, pyramid[level], parent)
+            .withColumn("_cover", inside)
+            .select(
+                *stretches.columns,
+                F.coalesce(count, "candle_count").alias("candle_count"),
+                F.greatest("highest_price", F.array_max("_cover.high")).alias("highest_price"),
+                F.least("lowest_price", F.array_min("_cover.low")).alias("lowest_price"),
+            )
         )
-    )
+
+    pyramid = _pyramid(candles)
+    nothing = {"candle_count": F.lit(0).cast("long"), "highest_price": F.lit(None), "lowest_price": F.lit(None)}
+    covered = stretches.withColumns(nothing)
+    for level in _LEVELS:
+        at_start, at_end = _cell(after, level + 1), _cell(F.coalesce(_instant(end), after), level + 1)
+        covered = add_cover(covered, level, at_start, F.lit(True))
+        if level != _LEVELS[-1]:
+            covered = add_cover(covered, level, at_end, at_end != at_start)
+    return covered
 
 
 def first_breakout(watchers: DataFrame, candles: DataFrame, start: str, floor: str, ceiling: str) -> DataFrame:
     """Add the struct ``breakout``: the first candle from ``start`` on that reaches ``floor`` or ``ceiling``, or null.
 
-    The search climbs from the start until a later cell breaks out, and then descends into that cell. Each step joins a
-    watcher with one row, which holds the sorted children of one cell.
+    The search climbs from the start until a later cell breaks out, and then descends into that cell.
     """
-    children = F.sort_array(F.collect_list(F.struct("cell", "level", "low", "high"))).alias("_children")
-    families = materialize(_pyramid(candles).groupBy("symbol", "level", F.col("parent").alias("_parent")).agg(children))
     after, hit = _instant(start) - 1, F.col("_hit")
 
-    def search(rows: DataFrame, level: int, parent: Column) -> DataFrame:
+    def search(rows: DataFrame, level: int, parent: Column, wanted: Column) -> DataFrame:
         def breaks_out(child: Column) -> Column:
             reaches = (child["low"] <= F.col(floor)) | (child["high"] >= F.col(ceiling))
             return (child["cell"] > _cell(after, level)) & reaches
 
-        family = families.where(F.col("level") == level).drop("level")
-        joined = rows.withColumn("_parent", parent).join(family, ["symbol", "_parent"], "left")
-        return joined.select(*watchers.columns, F.coalesce(F.get(F.filter("_children", breaks_out), 0), hit).alias("_hit"))
+        first = F.get(F.filter("_children", breaks_out), 0).withField("level", F.lit(level))
+        # Rows that sit this step out go along under their own start, so that they do not pile up under one null key.
+        joined = _with_children(rows, pyramid[level], F.when(wanted, parent).otherwise(_cell(after, level + 1)))
+        return joined.select(*watchers.columns, F.when(wanted, first).otherwise(hit).alias("_hit"))
 
+    pyramid = _pyramid(candles)
     found = watchers.withColumn("_hit", F.lit(None))
     for level in _LEVELS:
-        found = search(found, level, F.when(hit.isNull(), _cell(after, level + 1)))
+        found = search(found, level, _cell(after, level + 1), hit.isNull())
     for level in reversed(_LEVELS[:-1]):
-        found = search(found, level, F.when(hit["level"] > level, hit["cell"]))
+        found = search(found, level, hit["cell"], hit["level"] > level)
     candle = F.struct(
         F.timestamp_micros(hit["cell"] - _ORIGIN).alias("window_start"),
         hit["low"].alias("low_price"),

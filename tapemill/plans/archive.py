@@ -16,8 +16,8 @@ from tapemill.sources.stores import Table, staging_folder
 _STORED_SCHEMA = record(TICKS.schema, trade_date=DateType(), load=INT)
 
 
-def _partitions(folder: Folder, column: str) -> list[str]:
-    return [name for name in folder.names() if name.startswith(f"{column}=")]
+def _last_load(day: Folder) -> int:
+    return max(map(int, day.partitions("load")), default=0)
 
 
 class TickArchive:
@@ -43,12 +43,12 @@ class TickArchive:
         self._replace_dates(tick_log.where(is_valid(TICKS) & on_that_day))
 
     def dates(self) -> list[date]:
-        return [date.fromisoformat(name.partition("=")[2]) for name in _partitions(self.folder, "trade_date")]
+        return sorted(map(date.fromisoformat, self.folder.partitions("trade_date")))
 
     def read(self) -> DataFrame:
         """The stored ticks with their ``trade_date``. A filter on it opens only the folders of those dates."""
-        days = [self.folder / name for name in _partitions(self.folder, "trade_date")]
-        current = [(day / load).path for day in days for load in _partitions(day, "load")[-1:]]
+        days = [self.folder / f"trade_date={day}" for day in self.folder.partitions("trade_date")]
+        current = [(day / f"load={load}").path for day in days if (load := _last_load(day))]
         reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.folder.path)
         return (reader.parquet(*current) if current else no_rows(self.spark, _STORED_SCHEMA)).drop("load")
 
@@ -56,11 +56,10 @@ class TickArchive:
         # The log is nearly in time order, so each task holds few dates and no shuffle is needed.
         staging = staging_folder(self.folder)
         ticks.withColumn("trade_date", utc_date("ts")).write.partitionBy("trade_date").parquet(staging.path)
-        for name in _partitions(staging, "trade_date"):
+        for name in (f"trade_date={day}" for day in staging.partitions("trade_date")):
             day = self.folder / name
             day.create()
-            last_load = max((int(load.partition("=")[2]) for load in _partitions(day, "load")), default=0)
-            (staging / name).rename(day / f"load={last_load + 1:06d}")
+            (staging / name).rename(day / f"load={_last_load(day) + 1}")
 
 
 def daily_inventory(archived: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tapemill.operators.candles import (
     multi_resolution_candles,
 )
 from tapemill.operators.conform import dead_letters_or_overflows, is_valid
+from tapemill.operators.distribution import lookup_table
 from tapemill.operators.ledger import LOT_QUANTITY, trade_ledger
 from tapemill.schemas import TICKS
 from tapemill.session import concurrently, materialize
@@ -51,7 +52,7 @@ def warm_start_signals(
     """The signals of new ticks, with each series' averages seeded from the stored candles that precede them."""
     columns = [*CANDLE_KEY, "window_end", "close_price"]
     new = materialize(multi_resolution_candles(ticks, sizes).select(*columns))
-    handovers = new.groupBy(*SERIES).agg(F.min("window_start").alias("handover"))
+    handovers = lookup_table(new.groupBy(*SERIES).agg(F.min("window_start").alias("handover")))
     history = candle_log.join(handovers, list(SERIES)).where(F.col("window_start") < F.col("handover"))
     candles = history.select(*columns, "seq", F.lit(False).alias("is_new")).union(new.select("*", F.lit(0), F.lit(True)))
     return signal_events(sma_crossovers(corrected_series(candles), periods).where("is_new"))

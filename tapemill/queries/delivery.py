@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.operators import outbox
+from tapemill.operators.distribution import spread
 from tapemill.operators.ledger import BY_ARRIVAL
 from tapemill.plans.upserts import TradeBook
 from tapemill.queries.inputs import decoded_outbox, executed_signals, run_service
 from tapemill.schemas import FRAMES, OUTBOX, TRADES, WATCHLIST
-from tapemill.session import scratch_folder, spread
+from tapemill.session import scratch_folder
 from tapemill.sources.stores import save_table
 from tapemill.sources.tables import read_table, table_path
 from tapemill.streaming.consumers import NotificationService, UniqueEventService

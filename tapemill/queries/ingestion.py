@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics import feed_quality
 from tapemill.operators import conform, frames
+from tapemill.operators.distribution import spread
 from tapemill.plans import archive, exchange
 from tapemill.queries.inputs import run_service
 from tapemill.schemas import EVENT_KINDS, FRAMES, SIGNALS, TICKS, TRADE_EVENTS, WATCHLIST, Kind
-from tapemill.session import concurrently, scratch_folder, spread
+from tapemill.session import concurrently, scratch_folder
 from tapemill.sources import events
 from tapemill.sources.stores import save_table
-from tapemill.sources.tables import read_table, read_valid, stream_files, table_path
+from tapemill.sources.tables import read_table, read_valid, table_path
 from tapemill.streaming.ingestion import IngestionService
 
 _FRAME_TICK_COLUMNS = ("frame_no", "element_no", "symbol", "price", "volume", "ts")
@@ -82,21 +83,20 @@ def event_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the valid signals into keyed JSON messages, and return each signal as the messages hold it."""
-    scratch = scratch_folder(spark)
-    signals = stream_files(spark, table_path(folder, SIGNALS), SIGNALS.schema).where(conform.is_valid(SIGNALS))
-    events.write_events(signals, SIGNALS, f"{scratch}/signals", "messages", f"{scratch}/progress").awaitTermination()
-    return conform.without_repeats(events.read_events(spark, SIGNALS, f"{scratch}/signals", "messages"), SIGNALS)
+    """Write the valid signals as keyed JSON messages, and return them as a consumer of those would read them."""
+    target = f"{scratch_folder(spark)}/signals"
+    signals, _ = conform.conform_events(read_table(spark, folder, SIGNALS), SIGNALS)
+    events.write_events(signals, SIGNALS, target, "messages")
+    return events.read_events(spark, SIGNALS, target, "messages")
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow an Avro export of the valid trade events as a typed stream into a table, and return that table."""
+    """Follow the trade-event log as a typed stream from its earliest record, and land the valid events as Avro."""
     scratch, kind = scratch_folder(spark), TRADE_EVENTS
-    valid, _ = conform.conform_events(read_table(spark, folder, kind), kind)
-    events.write_events(valid, kind, f"{scratch}/export")
-    received = events.read_events(spark, kind, f"{scratch}/export", streaming=True)
-    events.write_events(received, kind, f"{scratch}/table", "parquet", f"{scratch}/progress").awaitTermination()
-    return events.read_events(spark, kind, f"{scratch}/table", "parquet")
+    arriving = events.read_events(spark, kind, table_path(folder, kind), "parquet", streaming=True)
+    valid = arriving.where(conform.is_valid(kind))
+    events.write_events(valid, kind, f"{scratch}/landed", progress=f"{scratch}/progress").awaitTermination()
+    return conform.without_repeats(events.read_events(spark, kind, f"{scratch}/landed"), kind)
 
 
 def archive_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.operators.candles import corrected_series
+from tapemill.operators.distribution import spread
 from tapemill.operators.ledger import BY_SIGNAL_TIME, execute_signals, tradable
 from tapemill.operators.ordered import OrderedGroups
 from tapemill.operators.outbox import decode_payloads
 from tapemill.schemas import CANDLES, OUTBOX, SIGNALS
-from tapemill.session import scratch_folder, spread
+from tapemill.session import scratch_folder
 from tapemill.sources.tables import read_table, read_valid, table_path
 from tapemill.streaming.service import Service
 

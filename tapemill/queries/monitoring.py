@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.analytics import audits, feed_quality, traffic
+from tapemill.operators.distribution import spread
 from tapemill.queries.inputs import decoded_outbox, run_service
 from tapemill.schemas import CANDLES, FRAMES, TICKS, TRADE_EVENTS, TRADES, WATCHLIST
-from tapemill.session import spread
 from tapemill.sources.tables import read_table, read_valid
 from tapemill.streaming.sessions import SessionService
 

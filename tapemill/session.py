@@ -16,7 +16,7 @@ from tapemill.sources.folders import Folder
 
 T = TypeVar("T")
 
-MAX_BROADCAST_ROWS = 500_000
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Results do not depend on any of these; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -65,17 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a table of ``count`` narrow rows for broadcast if that is safe. A larger one is left to a shuffle join."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few splits for them, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -5,6 +5,8 @@ Record files are Avro, Parquet, ORC or JSON. Messages are a ``key`` and a JSON `
 """
 
 import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tapemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, Kind, record
 from tapemill.sources.tables import stream_files, trigger_for
 
 MESSAGE_FORMATS = ("messages", "kafka")
+FORMATS = ("parquet", "avro", "orc", "json", *MESSAGE_FORMATS)
 
 # Avro goes by its class name, which also resolves where the short name is not registered.
 _SPARK_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "messages": "parquet"}
@@ -48,7 +51,7 @@ def record_key(kind: Kind) -> Column:
     return F.concat_ws(":", *kind.key)
 
 
-def _fields(kind: Kind, convert_time, within: str = "") -> list[Column]:
+def _fields(kind: Kind, convert_time: Callable[[str], Column], within: str = "") -> list[Column]:
     return [
         (convert_time(within + field.name) if field.dataType == TIME else F.col(within + field.name)).alias(field.name)
         for field in kind.schema
@@ -89,10 +92,17 @@ def write_events(
     return writer.start(checkpointLocation=progress, **options)
 
 
+def decode_messages(messages: DataFrame, kind: Kind) -> DataFrame:
+    """The events in the JSON ``value`` of messages. What cannot be read is null, and so fails validation later."""
+    wire_schema = record(**{field.name: LONG if field.dataType == TIME else field.dataType for field in kind.schema})
+    parsed = messages.select("key", F.from_json(F.col("value").cast("string"), wire_schema).alias("event"))
+    return parsed.select(*_fields(kind, F.timestamp_millis, "event."), F.col("key").cast("string").alias("record_key"))
+
+
 def read_events(
     spark: SparkSession, kind: Kind, source: str, file_format: str = "avro", streaming: bool = False, **options: str
 ) -> DataFrame:
-    """The events in the folder or topic ``source`` with their ``record_key``, from the earliest one on."""
+    """The events in the folder or topic ``source`` from the earliest one on, with their ``record_key`` if stored."""
     spark_format = _SPARK_FORMATS.get(file_format, file_format)
     schema = record(key=TEXT, value=TEXT) if file_format in MESSAGE_FORMATS else keyed_schema(kind)
     if file_format == "kafka":
@@ -101,9 +111,23 @@ def read_events(
     elif streaming:
         stored = stream_files(spark, source, schema, spark_format, **options)
     else:
-        stored = spark.read.format(spark_format).schema(schema).options(**options).load(source)
-    if file_format not in MESSAGE_FORMATS:
-        return stored
-    wire_schema = record(**{field.name: LONG if field.dataType == TIME else field.dataType for field in kind.schema})
-    parsed = stored.select("key", F.from_json(F.col("value").cast("string"), wire_schema).alias("event"))
-    return parsed.select(*_fields(kind, F.timestamp_millis, "event."), F.col("key").cast("string").alias("record_key"))
+        stored = spark.read.format(spark_format).schema(schema).options(**options).load(source).select(*schema.names)
+    return decode_messages(stored, kind) if file_format in MESSAGE_FORMATS else stored
+
+
+@dataclass(frozen=True)
+class EventSource:
+    """A folder or topic for a service to follow, with its format and any options for Spark's reader."""
+
+    location: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] | None = None
+
+    def stream(self, spark: SparkSession, kind: Kind) -> DataFrame:
+        events = read_events(spark, kind, self.location, self.file_format, streaming=True, **(self.options or {}))
+        return events.drop("record_key")
+
+
+def as_source(source: str | EventSource) -> EventSource:
+    """A plain path stands for Parquet files."""
+    return EventSource(source) if isinstance(source, str) else source

@@ -30,10 +30,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries, or none if the folder does not exist."""
+    def partitions(self, column: str) -> list[str]:
+        """The values of the entries that are named ``column=value``, or none if the folder does not exist."""
         entries = self._files.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

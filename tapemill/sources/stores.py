@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapemill.operators.distribution import lookup_table
 from tapemill.session import no_rows
 from tapemill.sources.folders import Folder
 
-_EARLIER_HIGH_WATER = "_earlier_high_water"
-_KEY_COLUMNS = "_key_columns"
+_NOTE = "_note.json"
 _NO_POSITION = -(2**63)
 _UPSERTS_PER_FOLD = 8
 
@@ -30,28 +30,41 @@ def staging_folder(parent: Folder) -> Folder:
 
 
 class Store:
-    """A folder of numbered writes with a declared schema."""
+    """A folder of writes with a declared schema, numbered from 0 without gaps. Each may carry a small JSON note."""
+
+    label: str
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self.folder = Folder(spark, path)
 
-    def writes(self) -> list[str]:
-        """The folder names of the completed writes."""
-        return [name for name in self.folder.names() if not name.startswith(("_", "."))]
+    def writes(self) -> list[int]:
+        """The numbers of the completed writes."""
+        return sorted(map(int, self.folder.partitions(self.label)))
+
+    def has_written(self, number: int) -> bool:
+        return self._folder(number).exists()
+
+    def _folder(self, number: int) -> Folder:
+        return self.folder / f"{self.label}={number}"
+
+    def _note(self, number: int) -> dict:
+        return json.loads(self._folder(number).read_note(_NOTE))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
+        return self.spark.read.schema(self.schema).parquet(*(self._folder(number).path for number in numbers))
 
-    def _stage(self, rows: DataFrame) -> Folder:
+    def _write(self, rows: DataFrame, number: int, note: dict | None) -> None:
         staging = staging_folder(self.folder)
         self._typed(rows).write.parquet(staging.path)
-        return staging
+        if note:
+            staging.write_note(_NOTE, json.dumps(note))
+        staging.rename(self._folder(number))
 
 
 class Log(Store):
@@ -61,6 +74,8 @@ class Log(Store):
     recent positions then opens only the newest batches, however long the log is.
     """
 
+    label = "batch"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, position: str | None = None):
         super().__init__(spark, path, schema)
         self.position = position
@@ -71,27 +86,23 @@ class Log(Store):
     def read_from(self, lowest: int, before: int) -> DataFrame:
         """The rows at or above position ``lowest`` in the batches before ``before``."""
         needed = []
-        for name in reversed(self._batches(before)):
-            needed.append(name)
-            if int((self.folder / name).read_note(_EARLIER_HIGH_WATER)) < lowest:
+        for batch in reversed(range(before)):
+            needed.append(batch)
+            if self._note(batch)["earlier_high_water"] < lowest:
                 break
         return self._read(needed).where(F.col(self.position) >= lowest)
 
     def unseen(self, rows: DataFrame, before: int, identity: Sequence[str] = ()) -> DataFrame:
         """The rows whose ``identity``, by default their position, is in none of the batches before ``before``."""
-        lowest = rows.agg(F.min(self.position)).first()[0] if self._batches(before) else None
+        lowest = rows.agg(F.min(self.position)).first()[0] if before > 0 else None
         if lowest is None:
             return rows
         seen = self.read_from(lowest, before)
         return rows.join(seen, list(identity or [self.position]), "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        target = self.folder / self._name(batch)
-        if not target.exists():
-            staging = self._stage(rows)
-            if self.position:
-                staging.write_note(_EARLIER_HIGH_WATER, str(self._high_water(batch)))
-            staging.rename(target)
+        if not self.has_written(batch):
+            self._write(rows, batch, {"earlier_high_water": self._high_water(batch)} if self.position else None)
 
     def append_unseen(self, rows: DataFrame, batch: int, identity: Sequence[str] = ()) -> None:
         self.append(self.unseen(rows, batch, identity), batch)
@@ -101,31 +112,19 @@ class Log(Store):
         first_free = max(self._high_water(batch), 0) + 1
         self.append(rows.orderBy(*order).withColumn(self.position, F.monotonically_increasing_id() + first_free), batch)
 
-    @staticmethod
-    def _name(batch: int) -> str:
-        return f"batch={batch:010d}"
-
-    def _batches(self, before: int) -> list[str]:
-        return [name for name in self.writes() if name < self._name(before)]
-
     def _high_water(self, before: int) -> int:
-        earlier = self._batches(before)
-        if not earlier:
+        if before == 0:
             return _NO_POSITION
-        noted = int((self.folder / earlier[-1]).read_note(_EARLIER_HIGH_WATER))
-        return self._read(earlier[-1:]).agg(F.greatest(F.max(self.position), F.lit(noted))).first()[0]
+        earlier = F.lit(self._note(before - 1)["earlier_high_water"])
+        return self._read([before - 1]).agg(F.greatest(F.max(self.position), earlier)).first()[0]
 
 
 class _Span(NamedTuple):
-    """A folder that holds the newest row of each key written in versions ``first`` to ``last``."""
+    """The folder of version ``last``, which holds the newest row of each key written since version ``first``."""
 
     first: int
     last: int
 
-    @property
-    def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}"
-
 
 class Table(Store):
     """A table with one current row per ``key``, whose earlier versions stay readable.
@@ -134,67 +133,76 @@ class Table(Store):
     folded together, so the number of folders to read grows only with the logarithm of the number of versions.
     """
 
+    label = "version"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before version ``before``."""
-        oldest, *newer = [self._read([span.name]) for span in self._live(before)] or [self._read([])]
-        if not newer:
-            return oldest
-        changed = self._newest(newer)
-        return oldest.join(changed, self.key, "left_anti").select(*self.schema.names).unionByName(changed)
-
-    def has_version(self, version: int) -> bool:
-        return version < self._next_version()
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table that some job keeps at ``path``, with the schema and key that it was written with."""
+        table = cls(spark, path, StructType())
+        if not (versions := table.writes()):
+            raise FileNotFoundError(f"No table has been written to {path}.")
+        note = table._note(versions[-1])
+        return cls(spark, path, StructType.fromJson(note["schema"]), note["key"])
+
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before version ``before``; optionally only for some keys."""
+        parts = [self._read([span.last]) for span in self._live(before)]
+        if not parts:
+            return self._read([])
+        if keys_of is not None:
+            wanted = lookup_table(keys_of.select(*self.key).distinct())
+            parts = [part.join(wanted, self.key, "left_semi").select(*self.schema.names) for part in parts]
+        if len(parts) == 1:
+            return parts[0]
+        changed = self._newest(parts[1:])
+        return parts[0].join(changed, self.key, "left_anti").select(*self.schema.names).unionByName(changed)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, as ``version`` or else as the next one."""
-        version = self._next_version() if version is None else version
-        if not self.has_version(version):
-            self._commit(rows, _Span(0, version))
+        version = self._or_next(version)
+        if not self.has_written(version):
+            self._write_span(rows, _Span(0, version))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must have distinct keys, or put them in place of the stored rows of those keys."""
         if not self.key:
             raise ValueError("A table without a key can only be replaced.")
-        version = self._next_version() if version is None else version
-        if self.has_version(version):
+        first = version = self._or_next(version)
+        if self.has_written(version):
             return
-        live = self._live()
-        first, folded = live[-1].last + 1 if live else 0, []
-        while len(peers := [span for span in live if span.last - span.first <= version - first]) >= _UPSERTS_PER_FOLD:
-            first = peers[0].first
-            folded = [span for span in live if span.first >= first] + folded
-            live = [span for span in live if span.first < first]
-        merged = self._newest([*(self._read([span.name]) for span in folded), self._typed(rows)])
-        self._commit(merged, _Span(first, version))
+        live = self._live(version)
+        while True:
+            no_wider = [span for span in live if span.last < first and span.last - span.first <= version - first]
+            if len(no_wider) < _UPSERTS_PER_FOLD:
+                break
+            first = no_wider[0].first
+        folded = [self._read([span.last]) for span in live if span.first >= first]
+        self._write_span(self._newest([*folded, self._typed(rows)]), _Span(first, version))
 
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor a replay of it needs, for a retention job to expire."""
-        live = self._live()
-        needed = {span.name for span in live + self._live(live[-1].last)} if live else set()
-        return [(self.folder / name).path for name in self.writes() if name not in needed]
-
-    def _commit(self, rows: DataFrame, span: _Span) -> None:
-        staging = self._stage(rows)
-        staging.write_note(_KEY_COLUMNS, json.dumps(self.key))
-        staging.rename(self.folder / span.name)
-
-    def _live(self, before: int | None = None) -> list[_Span]:
-        """The folders that make up a version, oldest first."""
-        spans = (_Span(*map(int, name.split("-"))) for name in self.writes())
-        live = []
-        for span in sorted(spans, key=lambda span: span.last, reverse=True):
-            if before is None or span.last < before:
-                live.insert(0, span)
-                before = span.first
+        versions = self.writes()
+        needed = {span.last for newest in versions[-2:] for span in self._live(newest + 1)}
+        return [self._folder(version).path for version in versions if version not in needed]
+
+    def _or_next(self, version: int | None) -> int:
+        return max(self.writes(), default=-1) + 1 if version is None else version
+
+    def _write_span(self, rows: DataFrame, span: _Span) -> None:
+        self._write(rows, span.last, {"first": span.first, "key": self.key, "schema": self.schema.jsonValue()})
+
+    def _live(self, before: int | None) -> list[_Span]:
+        """The folders that make up the version before ``before``, oldest first."""
+        live, before = [], self._or_next(before)
+        while before > 0:
+            live.insert(0, _Span(self._note(before - 1)["first"], before - 1))
+            before = live[0].first
         return live
 
-    def _next_version(self) -> int:
-        return max((span.last + 1 for span in self._live()), default=0)
-
     def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
             return oldest_first[0]
@@ -208,13 +216,3 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """The table that some job keeps at ``path``, with the schema and key that it was written with."""
-    folder = Folder(spark, path)
-    versions = [name for name in folder.names() if name[0].isdigit()]
-    if not versions:
-        raise FileNotFoundError(f"No table has been written to {path}.")
-    newest = folder / versions[-1]
-    return Table(spark, path, spark.read.parquet(newest.path).schema, json.loads(newest.read_note(_KEY_COLUMNS)))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.candles import WINDOW, WINDOW_SIZES, merge_candles
 from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
-from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles
+from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles, window_deadlines
 from tapemill.schemas import CANDLES, LONG, OHLCV, TEXT, TICKS, TIME, record
 from tapemill.session import concurrently, materialize
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 
@@ -25,7 +26,7 @@ class CandleService(Service):
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | EventSource,
         output: str,
         progress: str,
         sizes: Sequence[str] = WINDOW_SIZES,
@@ -55,11 +56,8 @@ class CandleService(Service):
 
     def _continue_windows(self, open_windows: DataFrame, ticks: DataFrame) -> DataFrame:
         """All windows that were open or have begun, with the new ticks merged in and their clock's new reading."""
-        by = self.clock.by
-        earlier_clocks = open_windows.select(by, "clock").distinct()
-        candles, new_clocks = on_time_candles(ticks, self.sizes, self.clock)
-        clocks = new_clocks.union(earlier_clocks).groupBy(by).agg(F.max("clock").alias("clock"))
-        was_open = F.col("clock").isNull() | ~self.clock.has_closed("window_end")
-        additions = candles.join(earlier_clocks, by, "left").where(was_open)
-        parts = open_windows.unionByName(additions.select(*open_windows.columns))
-        return merge_candles(parts, [*self.clock.candle_keys, *WINDOW]).join(clocks, by)
+        deadlines = window_deadlines(ticks, self.sizes, self.clock, earlier_clocks=open_windows)
+        additions = on_time_candles(ticks, deadlines, self.sizes, self.clock).select(*open_windows.columns)
+        carried = open_windows.drop("clock").join(deadlines.select(self.clock.by, "clock").distinct(), self.clock.by)
+        keys = [*self.clock.candle_keys, *WINDOW]
+        return merge_candles(additions.unionByName(carried), keys, F.max("clock").alias("clock"))

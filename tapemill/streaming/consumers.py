@@ -9,6 +9,7 @@ from tapemill.operators.notifications import DEFAULT_LETTERHEAD, MESSAGE_SCHEMA,
 from tapemill.operators.outbox import MONEY
 from tapemill.schemas import CLOSED, INT, LONG, OPEN, PRICE, TEXT, TRADE_EVENTS, VALUE, record
 from tapemill.session import concurrently, materialize
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 _LOT_SCHEMA = record(trade_id=LONG, seq=LONG, symbol=TEXT, status=TEXT, quantity=INT, open_price=PRICE, pnl=PRICE)
@@ -23,7 +24,7 @@ class NotificationService(Service):
     reads = TRADE_EVENTS
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, progress: str, letterhead: Letterhead = DEFAULT_LETTERHEAD
+        self, spark: SparkSession, source: str | EventSource, output: str, progress: str, letterhead: Letterhead = DEFAULT_LETTERHEAD
     ):
         super().__init__(spark, source, output, progress)
         self.letterhead = letterhead
@@ -44,7 +45,7 @@ class UniqueEventService(Service):
 
     reads = TRADE_EVENTS
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
         super().__init__(spark, source, output, progress)
         self.unique_events = self._log(self.output / "unique_events", TRADE_EVENTS.schema, "trade_id")
 
@@ -73,7 +74,7 @@ class PortfolioService(Service):
 
     reads = TRADE_EVENTS
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
         super().__init__(spark, source, output, progress)
         self.positions = self._table(self.output / "positions", _POSITION_SCHEMA, ["symbol"])
         self._lots = self._table(self.progress / "lots", _LOT_SCHEMA, ["trade_id"])
@@ -86,11 +87,12 @@ class PortfolioService(Service):
         storable = fits_cents(F.greatest(*map(F.abs, MONEY))) & F.col("status").isin(OPEN, CLOSED)
         event = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in _LOT_SCHEMA))
         new, old = F.col("new"), F.col("old")
+        events = rows.where(is_valid(TRADE_EVENTS) & storable)
+        known = self._lots.read(before=batch, keys_of=events).select("trade_id", F.struct("*").alias("old"))
         changed = materialize(
-            rows.where(is_valid(TRADE_EVENTS) & storable)
-            .groupBy("trade_id")
+            events.groupBy("trade_id")
             .agg(F.max_by(event, _precedence(event)).alias("new"))
-            .join(self._lots.read(before=batch).select("trade_id", F.struct("*").alias("old")), "trade_id", "left")
+            .join(known, "trade_id", "left")
             .where(old.isNull() | (_precedence(new) > _precedence(old)))
         )
         positions = (

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics.signal_quality import FILL_WITHIN_SECONDS, is_directional, signal_fills
 from tapemill.operators.conform import is_valid, without_repeats
+from tapemill.operators.distribution import lookup_table
 from tapemill.schemas import DOUBLE, LONG, SIGNALS, TEXT, TICKS, TIME, record
 from tapemill.session import materialize
-from tapemill.sources.tables import stream_files
+from tapemill.sources.events import EventSource, as_source
 from tapemill.streaming.service import Service
 
 FILL_SCHEMA = record(
@@ -45,33 +46,32 @@ class FillService(Service):
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | EventSource,
         output: str,
         progress: str,
-        tick_source: str,
+        tick_source: str | EventSource,
         within_seconds: int = FILL_WITHIN_SECONDS,
     ):
         super().__init__(spark, source, output, progress)
-        self.tick_source, self.within_seconds = tick_source, within_seconds
+        self.tick_source, self.within_seconds = as_source(tick_source), within_seconds
         self.fills = self._table(self.output / "fills", FILL_SCHEMA, ["signal_seq"])
         self._timeline = self._log(self.progress / "timeline", _TIMELINE_SCHEMA, "bucket")
 
-    def stream(self, **options: str) -> DataFrame:
-        signals = super().stream(**options).where(is_valid(SIGNALS) & is_directional())
-        ticks = stream_files(self.spark, self.tick_source, TICKS.schema, **options)
-        timeline = signals.select("symbol", "ts", "seq", F.col("execute_price").alias("price"), "signal_type").unionByName(
-            ticks.where(is_valid(TICKS) & (F.col("price") > 0)).select("symbol", "ts", "seq", "price"),
-            allowMissingColumns=True,
+    def stream(self) -> DataFrame:
+        signals = super().stream().where(is_valid(SIGNALS) & is_directional())
+        ticks = self.tick_source.stream(self.spark, TICKS).where(is_valid(TICKS) & (F.col("price") > 0))
+        timeline = ticks.select("symbol", "ts", "seq", "price", F.lit(None).alias("signal_type")).union(
+            signals.select("symbol", "ts", "seq", "execute_price", "signal_type")
         )
         return timeline.withColumn("bucket", F.floor(F.unix_seconds("ts") / self.within_seconds))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._timeline.append(rows, batch)
-        touched = materialize(_buckets(rows, and_offset=-1))
+        touched = lookup_table(_buckets(rows, and_offset=-1))
         earliest = touched.agg(F.min("bucket")).first()[0]
-        if earliest is None:
-            return
-        known, is_signal = self._timeline.read_from(earliest, before=batch + 1), F.col("signal_type").isNotNull()
-        signals = without_repeats(known.where(is_signal), SIGNALS).join(touched, _BUCKET, "left_semi")
-        ticks = known.where(~is_signal).join(_buckets(signals, and_offset=1), _BUCKET, "left_semi")
-        self.fills.upsert(signal_fills(signals.withColumnRenamed("price", "execute_price"), ticks, self.within_seconds), batch)
+        known = rows if earliest is None else self._timeline.read_from(earliest, before=batch + 1)
+        is_signal = F.col("signal_type").isNotNull()
+        signals = materialize(without_repeats(known.where(is_signal), SIGNALS).join(touched, _BUCKET, "left_semi"))
+        ticks = known.where(~is_signal).join(lookup_table(_buckets(signals, and_offset=1)), _BUCKET, "left_semi")
+        fills = signal_fills(signals.withColumnRenamed("price", "execute_price"), ticks, self.within_seconds)
+        self.fills.upsert(fills, batch)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.operators.distribution import spread
 from tapemill.operators.frames import REJECTED_FRAME_SCHEMA, parse_frames, parse_ticks, rejected_frames, watchlist_ticks
 from tapemill.schemas import FRAMES, INT, LONG, TICKS, record
-from tapemill.session import concurrently, materialize, spread
+from tapemill.session import concurrently, materialize
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 DEFAULT_SHARDS = 12
@@ -24,7 +26,7 @@ class IngestionService(Service):
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | EventSource,
         output: str,
         progress: str,
         symbols: DataFrame | Sequence[str],

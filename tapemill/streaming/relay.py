@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.operators.distribution import spread
 from tapemill.operators.outbox import decode_payloads, pending_outbox, trade_events
 from tapemill.schemas import LONG, OUTBOX, TRADE_EVENTS, record
-from tapemill.session import concurrently, materialize, spread
-from tapemill.sources.events import keyed_schema, record_key
+from tapemill.session import concurrently, materialize
+from tapemill.sources.events import EventSource, keyed_schema, record_key
 from tapemill.streaming.service import Service
 
 
@@ -20,14 +21,15 @@ class OutboxRelay(Service):
     reads = OUTBOX
     poll_seconds = 60
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
         super().__init__(spark, source, output, progress)
         self.trade_events = self._log(self.output / "trade_events", keyed_schema(TRADE_EVENTS))
         self.receipts = self._log(self.output / "receipts", record(outbox_id=LONG), "outbox_id")
         self.unreadable_changes = self._log(self.output / "unreadable_changes", OUTBOX.schema, "outbox_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        decoded = materialize(decode_payloads(self.receipts.unseen(spread(pending_outbox(rows)), batch)))
+        unsent = self.receipts.unseen(spread(pending_outbox(rows)), batch)
+        decoded = materialize(decode_payloads(unsent).hint("rebalance"))
         events = trade_events(decoded).withColumns(
             {"seq": F.col("outbox_id"), "sent_at": F.current_timestamp(), "record_key": record_key(TRADE_EVENTS)}
         )

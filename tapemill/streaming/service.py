@@ -15,26 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapemill.schemas import Kind
+from tapemill.sources.events import EventSource, as_source
 from tapemill.sources.folders import Folder
 from tapemill.sources.stores import Log, Store, Table
-from tapemill.sources.tables import stream_files, trigger_for
+from tapemill.sources.tables import trigger_for
 
 
 class Service(ABC):
-    """Follows the Parquet files under ``source``, writes under ``output`` and keeps its place in ``progress``."""
+    """Follows ``source``, writes its logs and tables under ``output`` and keeps its place and state in ``progress``."""
 
     reads: Kind
     output_mode = "append"
     poll_seconds: float = 1
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str):
-        self.spark, self.source = spark, source
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
+        self.spark, self.source = spark, as_source(source)
         self.output, self.progress = Folder(spark, output), Folder(spark, progress)
         self._stores: list[Store] = []
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The stream whose micro-batches are processed."""
-        return stream_files(self.spark, self.source, self.reads.schema, **options)
+        return self.source.stream(self.spark, self.reads)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -44,27 +45,23 @@ class Service(ABC):
         """Keep running, and look for new input every ``poll_seconds``."""
         return self._start(self.poll_seconds if poll_seconds is None else poll_seconds)
 
-    def catch_up(self, files_per_batch: int | None = None) -> Self:
-        """Process the input that is there and stop.
-
-        With ``files_per_batch`` files are taken by modification time, which must then be the order of the log.
-        """
-        options = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
-        query = self._start(None, **options)
+    def catch_up(self) -> Self:
+        """Process the input that is there and stop."""
+        query = self._start(None)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self
 
-    def _start(self, poll_seconds: float | None, **options: str) -> StreamingQuery:
+    def _start(self, poll_seconds: float | None) -> StreamingQuery:
         checkpoint = self.progress / "checkpoint"
         if not checkpoint.exists():
             for store in self._stores:
                 if store.writes():
                     raise ValueError(f"{store.path} was written under another progress folder than {self.progress.path}.")
                 store.folder.create()
-        writer = self.stream(**options).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         return writer.trigger(**trigger_for(poll_seconds)).start(checkpointLocation=checkpoint.path)
 
     def _log(self, folder: Folder, schema: StructType, position: str | None = None) -> Log:

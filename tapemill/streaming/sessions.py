@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.times import MINUTE, floor_time, plus_seconds
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import DOUBLE, LONG, TEXT, TICKS, TIME, record
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 SESSION_SCHEMA = record(symbol=TEXT, session_start=TIME, last_sent_at=TIME, tick_count=LONG, volume=DOUBLE)
@@ -31,7 +32,7 @@ class SessionService(Service):
 
     reads = TICKS
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str, gap_seconds: int = 30 * MINUTE):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, gap_seconds: int = 30 * MINUTE):
         super().__init__(spark, source, output, progress)
         self.gap_seconds = gap_seconds
         self.sessions = self._table(self.output / "sessions", SESSION_SCHEMA, _KEY)
@@ -41,12 +42,18 @@ class SessionService(Service):
         return self.sessions.read().where(F.col("tick_count").isNotNull())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stored = self.sessions.read(before=batch).withColumn("is_new", F.lit(False))
+        stored = self._within_reach(rows, batch).withColumn("is_new", F.lit(False))
         stretches = self._with_sessions(self._bursts(rows).withColumn("is_new", F.lit(True)).unionByName(stored))
         changed = _combine(stretches, "joined_start", F.bool_or("is_new").alias("is_new")).where("is_new")
         absorbed = stretches.where(~F.col("is_new") & (F.col("session_start") != F.col("joined_start"))).select(*_KEY)
         self.sessions.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch)
 
+    def _within_reach(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The stored sessions that did not end too long before all of the new ticks to be touched by them."""
+        earliest = rows.agg(F.min(F.unix_micros("sent_at"))).first()[0] if batch > 0 else None
+        reach = F.unix_micros(plus_seconds("last_sent_at", self.gap_seconds))
+        return self.sessions.read(before=batch).where(reach >= F.lit(earliest))
+
     def _bursts(self, rows: DataFrame) -> DataFrame:
         """Ticks in one window as long as the gap are always in one session, so they combine before anything is sorted."""
         ticks = rows.where(is_valid(TICKS)).withColumns(

@@ -10,7 +10,7 @@ from tapemill.operators.conform import dead_letter_schema, dead_letters, is_vali
 from tapemill.operators.ordered import OrderedGroups
 from tapemill.schemas import CANDLES, DOUBLE, SIGNALS, TEXT, record
 from tapemill.session import concurrently
-from tapemill.sources.events import keyed_schema, record_key
+from tapemill.sources.events import EventSource, keyed_schema, record_key
 from tapemill.streaming.service import Service
 
 _ARRIVAL = ("is_new", "seq")
@@ -26,7 +26,7 @@ class SignalService(Service):
     reads = CANDLES
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, progress: str, periods: Periods = DEFAULT_PERIODS
+        self, spark: SparkSession, source: str | EventSource, output: str, progress: str, periods: Periods = DEFAULT_PERIODS
     ):
         super().__init__(spark, source, output, progress)
         self.periods = periods
@@ -37,11 +37,10 @@ class SignalService(Service):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = rows.where(is_valid(CANDLES)).select(*SERIES, F.lit(True).alias("is_new"), "seq", "close_price", "window_end")
-        remembered = (
-            self._recent.read(before=batch)
-            .join(new.select(*SERIES).distinct(), list(SERIES), "left_semi")
-            .select(*SERIES, F.lit(False).alias("is_new"), F.posexplode("closes").alias("seq", "close_price"))
+        valid = rows.where(is_valid(CANDLES))
+        new = valid.select(*SERIES, F.lit(True).alias("is_new"), "seq", "close_price", "window_end")
+        remembered = self._recent.read(before=batch, keys_of=valid).select(
+            *SERIES, F.lit(False).alias("is_new"), F.posexplode("closes").alias("seq", "close_price")
         )
         candles = new.unionByName(remembered, allowMissingColumns=True)
         concurrently(

@@ -12,6 +12,7 @@ from tapemill.operators.averages import DEFAULT_PERIODS, Periods
 from tapemill.operators.lateness import Clock
 from tapemill.operators.notifications import DEFAULT_LETTERHEAD, Letterhead
 from tapemill.schemas import CLOSED, OPEN, TRADE_OPENED
+from tapemill.sources.events import EventSource
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.consumers import NotificationService
 from tapemill.streaming.ingestion import IngestionService
@@ -29,7 +30,7 @@ class LiveSystem:
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | EventSource,
         output: str,
         progress: str,
         symbols: DataFrame | Sequence[str],

@@ -16,6 +16,7 @@ from tapemill.functions.numbers import six_decimals
 from tapemill.operators.candles import as_candles, merge_candles
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import DOUBLE, LONG, OHLCV, TEXT, TICKS, TIME, record
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 
@@ -33,7 +34,7 @@ class TickView(Service):
     schema: StructType
     key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, max_lateness: str | None = None):
         super().__init__(spark, source, output, progress)
         self.max_lateness = max_lateness
         self.table = self._table(self.output / self.name, self.schema, self.key)
@@ -42,12 +43,12 @@ class TickView(Service):
     def aggregate(self, ticks: DataFrame) -> DataFrame:
         """The rows of the table."""
 
-    def stream(self, **options: str) -> DataFrame:
-        ticks = super().stream(**options).where(is_valid(TICKS))
+    def stream(self) -> DataFrame:
+        ticks = super().stream().where(is_valid(TICKS))
         return self.aggregate(ticks if self.max_lateness is None else ticks.withWatermark("ts", self.max_lateness))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has_version(batch):
+        if self.table.has_written(batch):
             # The state store only advances when a batch is read to its end, so a replayed batch must be read too.
             rows.write.format("noop").mode("append").save()
         else:

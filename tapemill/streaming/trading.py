@@ -16,6 +16,7 @@ from tapemill.operators.ledger import (
 from tapemill.operators.outbox import change_records
 from tapemill.schemas import DOUBLE, LONG, OPEN, OUTBOX, SIGNALS, TEXT, TIME, TRADE_OPENED, record
 from tapemill.session import concurrently, materialize
+from tapemill.sources.events import EventSource
 from tapemill.streaming.service import Service
 
 TRADE_SCHEMA = record(trade_id=LONG, **{field.name: field.dataType for field in LEDGER_SCHEMA})
@@ -31,7 +32,7 @@ class TradingService(Service):
 
     reads = SIGNALS
 
-    def __init__(self, spark: SparkSession, source: str, output: str, progress: str, quantity: int = LOT_QUANTITY):
+    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, quantity: int = LOT_QUANTITY):
         super().__init__(spark, source, output, progress)
         self.quantity = quantity
         discarded = record(seq=LONG, symbol=TEXT, window_size=TEXT, execute_price=DOUBLE, ts=TIME)

@@ -3,7 +3,7 @@ import pytest
 from tapemill.cli import main
 from tapemill.queries import catalog
 from tapemill.schemas import TICKS, TRADE_EVENTS
-from tapemill.sources.stores import open_table
+from tapemill.sources.stores import Table
 from tapemill.sources.tables import table_path
 from tests.comparing import as_tuples
 from tests.rows import ticks, write_table
@@ -18,7 +18,7 @@ def test_services_chain_through_their_logs_with_the_given_settings(spark, tmp_pa
     run_once("candles", tmp_path / "ticks", tmp_path, "--sizes", "30s", "--time=ts", "--clock-by=symbol")
     run_once("signals", tmp_path / "out/candles", tmp_path, "--short=1", "--long=2")
     run_once("trades", tmp_path / "out/signals", tmp_path, "--quantity=3")
-    trades = open_table(spark, str(tmp_path / "out/trades")).read()
+    trades = Table.open(spark, str(tmp_path / "out/trades")).read()
     assert as_tuples(trades.select("quantity", "open_price", "close_price", "pnl")) == [(3, 8, 6, -6)]
 
 

@@ -6,7 +6,7 @@ from tapemill.plans.upserts import CandleHistory, TradeBook
 from tapemill.queries.candles_sql import BACKFILL_CANDLES
 from tapemill.queries.delivery_sql import MERGE_TRADE_CHANGES
 from tapemill.schemas import CANDLES, OUTBOX, TICKS, TRADES
-from tapemill.sources.stores import open_table
+from tapemill.sources.stores import Table
 from tapemill.sources.tables import read_table, read_valid
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
 from tests.rows import table, ticks
@@ -18,7 +18,7 @@ def test_a_second_replay_replaces_its_tables_with_the_same_rows(spark, odd_folde
     log = read_table(spark, odd_folder, TICKS)
     for _ in range(2):
         replay_ticks(log, str(tmp_path))
-    stored = {name: open_table(spark, str(tmp_path / name)) for name in ("candles", "signals", "ledger", "invalid_ticks")}
+    stored = {name: Table.open(spark, str(tmp_path / name)) for name in ("candles", "signals", "ledger", "invalid_ticks")}
     for name in ("candles", "signals", "ledger"):
         assert_same_rows(as_tuples(stored[name].read()), as_tuples(stored[name].read(before=1)))
     counted = stored["candles"].read().where("window_size = '1h'").groupBy().sum("tick_count").first()[0]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapemill.schemas import LONG, record
-from tapemill.sources.stores import Log, Table, open_table
+from tapemill.sources.stores import Log, Table
 from tests.comparing import as_tuples
 
 SCHEMA = record(id=LONG, value=LONG)
@@ -50,7 +50,7 @@ def test_upserts_keep_the_newest_row_per_key_in_few_folders(spark, tmp_path):
     for before in (0, 1, 8, 9, 10, 20):
         assert sorted(as_tuples(table.read(before))) == sorted(states[before].items())
     assert len(table.writes()) - len(table.superseded()) == 4
-    assert sorted(as_tuples(open_table(spark, table.path).read())) == sorted(states[-1].items())
+    assert sorted(as_tuples(Table.open(spark, table.path).read())) == sorted(states[-1].items())
 
 
 def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
