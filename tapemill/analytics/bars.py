@@ -1,19 +1,13 @@
 """Other ways to summarize trading than fixed candles: by day, by volume, without gaps, and weighted by volume."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import six_decimals
+from tapemill.functions.fixed_point import FixedPoint
 from tapemill.functions.times import MINUTE, floor_time, plus_seconds, seconds_between, utc_date
 from tapemill.operators.candles import PRICES, as_candles, latest_revisions, merge_candles, of_size
 from tapemill.operators.ordered import OrderedGroups, running_sum
 
-_MILLION = 1_000_000
-
-
-def _quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
 
 def _real_trades(ticks: DataFrame) -> DataFrame:
     return ticks.where((F.col("price") > 0) & (F.col("volume") > 0))
@@ -61,21 +55,17 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 def volume_bars(ticks: DataFrame, bar_volume: int = 5_000) -> DataFrame:
     """Bars of about ``bar_volume`` each, in arrival order. A tick is never split, so a large one skips bar numbers."""
-    exact = six_decimals("volume")
-    units, millionths = exact.cast("long"), ((exact - exact.cast("long")) * _MILLION).cast("long")
-    # Whole units and millionths are summed apart. That is as exact as a decimal sum and several times faster.
-    trades = _real_trades(ticks).select("symbol", "seq", "ts", "price", units.alias("units"), millionths.alias("millionths"))
-    in_order = OrderedGroups.of(trades, ["symbol"], ["seq"])
-    summed = in_order.running(all_units=running_sum("units"), all_millionths=running_sum("millionths")).rows
-    units_before = F.col("all_units") - F.col("units") + _quotient(F.col("all_millionths") - F.col("millionths"), _MILLION)
+    own, so_far = FixedPoint.named("own"), FixedPoint.named("so_far")
+    trades = _real_trades(ticks).withColumns(FixedPoint.rounded("volume").columns("own"))
+    totals = {name: running_sum(part) for name, part in own.columns("so_far").items()}
     bars = merge_candles(
-        as_candles(summed.withColumn("volume", F.col("units"))),
-        ["symbol", _quotient(units_before, bar_volume).alias("bar_no")],
-        F.sum("millionths").alias("millionths"),
+        as_candles(OrderedGroups.of(trades, ["symbol"], ["seq"]).running(**totals).rows),
+        ["symbol", ((so_far - own) // bar_volume).alias("bar_no")],
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        own.each(F.sum).to_double().alias("exact_volume"),
     )
-    volume = (F.col("volume") + F.col("millionths") / _MILLION).alias("volume")
+    volume = F.col("exact_volume").alias("volume")
     return bars.select("symbol", "bar_no", *PRICES, volume, "tick_count", "first_ts", "last_ts")
 
 

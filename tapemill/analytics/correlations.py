@@ -62,11 +62,14 @@ def _correlations(vectors: DataFrame, min_shared_hours: int, symbols_per_tile: i
     members = (
         vectors.withColumn("own_set", F.pmod(F.hash("symbol"), F.lit(sets)))
         .withColumn("partner_set", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
-        .withColumn("tile", F.least("own_set", "partner_set").cast("long") * sets + F.greatest("own_set", "partner_set"))
+        .withColumn("tile", F.sort_array(F.array("own_set", "partner_set")))
     )
     pairs = members.groupBy("tile").applyInPandas(_correlate_tile, _PAIR_SCHEMA)
     return pairs.where(F.col("shared_hours") >= min_shared_hours).select(
-        F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "shared_hours", "correlation"
+        F.least("one", "other").alias("symbol_a"),
+        F.greatest("one", "other").alias("symbol_b"),
+        "shared_hours",
+        "correlation",
     )
 
 

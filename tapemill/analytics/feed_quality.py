@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import six_decimals
+from tapemill.functions.numbers import compare_exactly
 from tapemill.functions.times import HOUR, MINUTE, floor_time, plus_seconds, seconds_between, utc_date
 from tapemill.operators.candles import WINDOW_SIZES
-from tapemill.operators.frames import OTHER, PING, TRADE, UNREADABLE, parse_frames
+from tapemill.operators.frames import OTHER, PING, TRADE, UNREADABLE, classify_frames
 from tapemill.operators.lateness import Clock, late_ticks
 from tapemill.operators.ordered import OrderedGroups
 
@@ -47,10 +47,11 @@ def _longest_silences(frames: DataFrame) -> DataFrame:
 def feed_health(frames: DataFrame) -> DataFrame:
     """Per hour of capture: the frames of each type, the elements they carried and the longest silence."""
     hourly = frames.withColumn("hour_start", floor_time("received_at", HOUR))
-    by_type = [F.count_if(F.col("frame_type") == name).alias(f"{name}_frames") for name in (TRADE, PING, OTHER, UNREADABLE)]
+    types = (TRADE, PING, OTHER, UNREADABLE)
+    by_type = [F.count_if(F.col("frame_type") == name).alias(f"{name}_frames") for name in types]
     counts = (
-        parse_frames(hourly)
-        .select("hour_start", "frame_no", "frame_type", F.coalesce(F.array_size("elements"), F.lit(0)).alias("length"))
+        classify_frames(hourly)
+        .select("hour_start", "frame_no", "frame_type", F.zeroifnull(F.array_size("data")).alias("length"))
         .distinct()
         .groupBy("hour_start")
         .agg(*by_type, F.sum("length").alias("element_count"))
@@ -141,11 +142,11 @@ def price_spikes(ticks: DataFrame, lookback: int = 21, tolerance: Decimal = Deci
     majority = [earlier[0], *earlier[: lookback // 2 + 1]]
     furthest = F.greatest(F.greatest(*majority) - F.col("price"), F.col("price") - F.least(*majority))
     suspect = furthest + 1e-5 > F.abs("price") * float(tolerance / (1 + tolerance))
-    median = six_decimals(F.sort_array(F.array(*earlier))[lookback // 2])
-    is_spike = F.abs(six_decimals("price") - median) > F.abs(median) * tolerance
+    median = F.sort_array(F.array(*earlier))[lookback // 2]
+    is_spike = compare_exactly(lambda own, usual: F.abs(own - usual) > F.abs(usual) * tolerance, F.col("price"), median)
     return (
         OrderedGroups.of(ticks.select("seq", "symbol", "ts", "price"), ["symbol"], ["ts", "seq"])
         .with_neighbours(look_back, before=lookback)
         .rows.where(F.col(earlier[-1]).isNotNull() & F.when(suspect, is_spike))
-        .select("seq", "symbol", "ts", "price", median.cast("double").alias("median_price"))
+        .select("seq", "symbol", "ts", "price", F.round(median, 6).alias("median_price"))
     )

@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import six_decimals
 from tapemill.functions.times import MINUTE, plus_seconds
 from tapemill.operators.asof import asof_join
 from tapemill.operators.candles import latest_revisions, of_size, priced
@@ -61,7 +60,8 @@ def trend_confirmed_signals(
     """For each signal of ``sizes``, the symbol's latest signal of ``trend_size`` and whether the two agree."""
     columns = ["seq", "symbol", "window_size", "signal_type", "ts"]
     trends = of_size(signals, trend_size).select("symbol", "ts", "seq", "signal_type")
-    return asof_join(signals.where(F.col("window_size").isin(*sizes)).select(*columns), "ts", trends, "ts", "trend").select(
+    shorter = signals.where(F.col("window_size").isin(*sizes)).select(*columns)
+    return asof_join(shorter, "ts", trends, "ts", "trend").select(
         *columns,
         F.col("trend.seq").alias("trend_seq"),
         F.col("trend.signal_type").alias("trend_type"),
@@ -88,20 +88,32 @@ def signal_fills(signals: DataFrame, ticks: DataFrame, within_seconds: int = FIL
 def lot_excursions(executions: DataFrame, candle_log: DataFrame) -> DataFrame:
     """For each lot, the highest and lowest price of the 1m candles that started while it was held."""
     holdings = lots(executions).select(
-        F.col("trade_id").alias("open_seq"), "symbol", "created_at", "closed_at", F.col("execute_price").alias("entry_price")
+        F.col("trade_id").alias("open_seq"),
+        "symbol",
+        "created_at",
+        "closed_at",
+        F.col("execute_price").alias("entry_price"),
     )
-    return price_extremes(holdings, latest_revisions(of_size(candle_log, "1m")), "created_at", "closed_at")
+    return price_extremes(holdings, "open_seq", "created_at", "closed_at", latest_revisions(of_size(candle_log, "1m")))
 
 
 def stop_and_target_hits(
     trades: DataFrame, candle_log: DataFrame, stop: Decimal = Decimal("0.02"), target: Decimal = Decimal("0.04")
 ) -> DataFrame:
     """For each lot, the first 1m candle from its opening on that falls by ``stop`` or rises by ``target``."""
+    # Rounded prices and limits have so few digits that their nearest doubles compare exactly as they do.
     candles = latest_revisions(of_size(candle_log, "1m")).withColumns(
-        {price: six_decimals(price) for price in ("low_price", "high_price")}
+        {price: F.round(price, 6) for price in ("low_price", "high_price")}
+    )
+    watchers = trades.select(
+        "trade_id",
+        "symbol",
+        "created_at",
+        (F.col("open_price") * (1 - stop)).cast("double").alias("stop"),
+        (F.col("open_price") * (1 + target)).cast("double").alias("target"),
     )
-    limits = (F.col("open_price") * (1 - stop)).alias("stop"), (F.col("open_price") * (1 + target)).alias("target")
-    watched = first_breakout(trades.select("trade_id", "symbol", "created_at", *limits), candles, "created_at", "stop", "target")
     stopped, reached = F.col("breakout.low_price") <= F.col("stop"), F.col("breakout.high_price") >= F.col("target")
     outcome = F.when(stopped & reached, "both").when(stopped, "stop").when(reached, "target").otherwise("none")
-    return watched.select("trade_id", "symbol", outcome.alias("outcome"), F.col("breakout.window_start").alias("hit_at"))
+    return first_breakout(watchers, "trade_id", "created_at", ("stop", "target"), candles).select(
+        "trade_id", "symbol", outcome.alias("outcome"), F.col("breakout.window_start").alias("hit_at")
+    )

@@ -69,7 +69,7 @@ def _slice_starts(slices: DataFrame, lengths: tuple[int, int]) -> DataFrame:
 
 
 def exponential_averages(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """Both averages for every candle, starting from the first close, and from candle ``periods.long`` their crossings."""
+    """Both averages for every candle, starting at the first close, and their crossings once the long period is full."""
     lengths = (periods.short, periods.long)
 
     def smooth(candles: pa.Table) -> pa.Table:

@@ -52,7 +52,7 @@ def _sizes(command: ArgumentParser) -> Settings:
 
 def _clock(command: ArgumentParser) -> Settings:
     command.add_argument("--time", choices=["sent_at", "ts"], default=SHARD_CLOCK.time_col, help="what windows lie on")
-    command.add_argument("--clock-by", choices=["shard_no", "symbol"], default=SHARD_CLOCK.by, help="who shares a clock")
+    command.add_argument("--clock-by", choices=["shard_no", "symbol"], default=SHARD_CLOCK.by, help="one clock each")
     command.add_argument("--grace-seconds", type=int, default=SHARD_CLOCK.grace_seconds, help="wait for stragglers")
     return lambda _, args: {"clock": Clock(args.time, args.clock_by, args.grace_seconds)}
 

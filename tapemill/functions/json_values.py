@@ -7,13 +7,15 @@ from their ``literal``, the JSON text that still tells 5 from "5".
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.times import from_epoch_millis
+
 _NUMBER = r"\A(\"?)([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\1\z"
-_EPOCH_MILLIS = r"\A(\"?)([+-]?[0-8]?\d{1,15})\1\z"
+_INTEGER = r"\A(\"?)([+-]?\d+)\1\z"
 _ISO_INSTANT = r"\A\"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d))\"\z"
 
 
 def once(value: Column) -> Column:
-    """A value that is computed once per row. Spark would otherwise repeat its expression in each filter that uses it."""
+    """A value that is computed once per row. Spark would otherwise repeat it in each filter that uses it."""
     return F.explode(F.array(value))
 
 
@@ -49,4 +51,4 @@ def as_loose_number(value: Column) -> Column:
 
 def as_loose_epoch_millis(value: Column) -> Column:
     """The instant for a whole number of milliseconds, quoted or not, within the range of a timestamp."""
-    return F.timestamp_millis(F.regexp_extract(F.to_json(value), _EPOCH_MILLIS, 2).try_cast("long"))
+    return from_epoch_millis(F.regexp_extract(F.to_json(value), _INTEGER, 2).try_cast("long"))

@@ -1,5 +1,7 @@
 """Checks, exact rounding and printing of prices, which arrive as doubles but are accounted for as decimals."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -28,12 +30,17 @@ def six_decimals(number: Column | str) -> Column:
     return (F.col(number) if isinstance(number, str) else number).cast(EXACT)
 
 
+def compare_exactly(test: Callable[..., Column], *numbers: Column) -> Column:
+    """Apply ``test`` to doubles at six decimals, or to the doubles themselves if one is too large to have decimals."""
+    return F.coalesce(test(*(number.try_cast(EXACT) for number in numbers)), test(*numbers))
+
+
 def profit(entry_price: Column, exit_price: Column, quantity: Column | int) -> Column:
     """The unrounded profit of a lot, which is booked at its entry price in cents and sold at the exact exit price."""
     return (exit_price - entry_price.cast(CENTS)) * quantity
 
 
-def sum_where(condition: Column, amount: Column, result: DataType) -> Column:
+def sum_where(condition: Column, amount: Column, result: DataType | str) -> Column:
     """The sum of ``amount`` over the rows that meet the condition, or 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0)).cast(result)
 

@@ -39,6 +39,11 @@ def window_end(time: Column | str, seconds: Column | int) -> Column:
     return plus_seconds(floor_time(time, seconds), seconds)
 
 
+def from_epoch_millis(millis: Column | str) -> Column:
+    """The instant for a number of milliseconds, or null if no timestamp can hold it."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1_000)))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 

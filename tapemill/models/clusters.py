@@ -24,7 +24,7 @@ def activity_profiles(ticks: DataFrame, min_ticks: int) -> DataFrame:
     """Per symbol with enough ticks, the ``profile`` of their shares by UTC hour."""
     counts = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
     hours = F.sequence(F.lit(_HOURS[0]), F.lit(_HOURS[-1]))
-    shares = F.transform(hours, lambda hour: F.coalesce(F.try_element_at("counts", hour), F.lit(0)) / F.col("tick_count"))
+    shares = F.transform(hours, lambda hour: F.zeroifnull(F.try_element_at("counts", hour)) / F.col("tick_count"))
     return (
         ticks.groupBy("symbol", utc_hour("ts").alias("hour"))
         .count()
@@ -37,7 +37,8 @@ def activity_profiles(ticks: DataFrame, min_ticks: int) -> DataFrame:
 
 def _squared_distances(centers: list[list[float]]) -> Column:
     def squared_distance(center: Column) -> Column:
-        return F.aggregate(F.zip_with("profile", center, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+        offsets = F.zip_with("profile", center, lambda share, typical: share - typical)
+        return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
 
     return F.transform(F.lit(centers), squared_distance)
 

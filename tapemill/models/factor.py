@@ -99,7 +99,8 @@ def market_factor(returns: DataFrame, min_returns: int = 15) -> DataFrame:
         all_hours, weights = shared.value
         for batch in batches:
             rows, columns, values = _entries(batch, all_hours)
-            fitted = [np.bincount(rows), np.bincount(rows, values * weights[columns]), np.full(len(batch), explained_share)]
+            loadings = np.bincount(rows, values * weights[columns])
+            fitted = [np.bincount(rows), loadings, np.full(len(batch), explained_share)]
             yield pa.record_batch([batch["symbol"], *fitted], names=FACTOR_SCHEMA.names)
 
     return vectors.mapInArrow(load, FACTOR_SCHEMA)

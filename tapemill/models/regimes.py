@@ -48,7 +48,8 @@ def regime_features(series: OrderedGroups, recent: int, usual: int) -> DataFrame
 
 def _learn(features: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The center of each regime, and the spread by which distances along each feature are measured."""
-    cells = materialize(features.groupBy(*(F.round(name, _HISTOGRAM_DECIMALS).alias(name) for name in _FEATURES)).count())
+    cell = [F.round(name, _HISTOGRAM_DECIMALS).alias(name) for name in _FEATURES]
+    cells = materialize(features.groupBy(*cell).count())
 
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("count")) / F.sum("count")
@@ -74,7 +75,8 @@ def market_regimes(series: OrderedGroups, recent: int = 20, usual: int = 100) ->
     centers, spread = _learn(features)
 
     def distance(center: np.ndarray) -> Column:
-        return F.hypot(*((F.col(name) - float(at)) / float(width) for name, at, width in zip(_FEATURES, center, spread)))
+        axes = zip(_FEATURES, center.tolist(), spread.tolist())
+        return F.hypot(*((F.col(name) - at) / width for name, at, width in axes))
 
     nearest = F.least(*(F.struct(distance(center), F.lit(name).alias("regime")) for name, center in centers.items()))
     return features.withColumn("regime", nearest["regime"]).withColumn("trust_signals", F.col("regime") == TRENDING)

@@ -95,7 +95,7 @@ def _return_chunks(candles: DataFrame) -> DataFrame:
 
 
 def fit_garch(candle_log: DataFrame, size: str = "5m", min_returns: int = 50) -> DataFrame:
-    """Per symbol, the ``alpha`` and ``beta`` of least Gaussian ``loss``, and the variance forecast for the next candle."""
+    """Per symbol, the ``alpha`` and ``beta`` of least Gaussian ``loss``, and the next candle's variance."""
     chunks = materialize(_return_chunks(priced(of_size(candle_log, size))))
     series = (
         chunks.groupBy("symbol")

@@ -1,6 +1,6 @@
 """Simple moving averages of candle closes and the signals raised where they cross.
 
-Averages count candles, not time. Closes are rounded to six decimals and summed as decimals, and the averages are
+Averages count candles, not time. Closes are rounded to six decimals and summed exactly, and the averages are
 compared by cross-multiplying their sums: with doubles, a flat series would cross itself through rounding noise.
 """
 
@@ -10,12 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import six_decimals
+from tapemill.functions.fixed_point import FixedPoint
 from tapemill.operators.ordered import OrderedGroups, running_count
 from tapemill.schemas import BUY, SELL
 
-_MILLIONTHS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Periods:
@@ -38,25 +36,36 @@ DEFAULT_PERIODS = Periods()
 
 
 def with_trailing_sums(candles: DataFrame, window: WindowSpec, lengths: Iterable[int]) -> DataFrame:
-    """Add ``_place`` in the window and the struct ``_sums`` with the exact sum of the last closes for each length.
+    """Add ``_place`` in the window and, for each length, the exact sum of that many last closes, or 0 if too few.
 
     Each sum is the difference of two running totals, so its cost does not depend on its length.
     """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {"_place": F.row_number().over(window), "_total": F.sum(six_decimals("close_price")).over(so_far)}
-    sums = [(F.col("_total") - F.lag("_total", length, 0).over(window)).alias(f"last_{length}") for length in lengths]
-    return candles.withColumns(totals).withColumn("_sums", F.struct(*sums)).drop("_total")
+    running_total = FixedPoint.rounded("close_price").each(lambda part: F.sum(part).over(so_far))
+
+    def trailing_sum(length: int) -> dict[str, Column]:
+        def since(total: Column) -> Column:
+            return F.when(F.col("_place") >= length, total - F.lag(total, length, 0).over(window)).otherwise(0)
+
+        return FixedPoint.named("_total").each(since).columns(f"_last_{length}")
+
+    sums = {name: column for length in lengths for name, column in trailing_sum(length).items()}
+    totals = {"_place": F.row_number().over(window), **running_total.columns("_total")}
+    return candles.withColumns(totals).withColumns(sums)
 
 
-def _trailing_sum(length: int, periods: Periods) -> Column:
-    full = F.when(F.col("_place") >= length, F.col(f"_sums.last_{length}"))
-    return full.otherwise(0) if periods.zero_warm_up else full
+def _last(length: int) -> FixedPoint:
+    return FixedPoint.named(f"_last_{length}")
+
+
+def _once_warm(value: Column, length: int, periods: Periods) -> Column:
+    return value if periods.zero_warm_up else F.when(F.col("_place") >= length, value)
 
 
 def trend(periods: Periods) -> Column:
     """1, 0 or -1 as the short average is above, equal to or below the long one. Needs ``with_trailing_sums``."""
-    short, long = _trailing_sum(periods.short, periods), _trailing_sum(periods.long, periods)
-    return F.signum(short * periods.long - long * periods.short).cast("int")
+    lead = _last(periods.short) * periods.long - _last(periods.long) * periods.short
+    return _once_warm(F.signum(lead.to_double()).cast("int"), periods.long, periods)
 
 
 def crossing(previous_trend: Column, current_trend: Column) -> Column:
@@ -66,12 +75,13 @@ def crossing(previous_trend: Column, current_trend: Column) -> Column:
 
 
 def _with_averages(candles: DataFrame, window: WindowSpec, periods: Periods) -> DataFrame:
-    def mean(length: int) -> Column:
-        # Dividing whole numbers rounds only once, so equal averages are equal doubles.
-        return (_trailing_sum(length, periods) * _MILLIONTHS).cast("double") / (length * _MILLIONTHS)
-
-    averages = {"sma_short": mean(periods.short), "sma_long": mean(periods.long), "trend": trend(periods)}
-    return with_trailing_sums(candles, window, [periods.short, periods.long]).withColumns(averages).drop("_sums")
+    return with_trailing_sums(candles, window, [periods.short, periods.long]).select(
+        *candles.columns,
+        "_place",
+        _once_warm(_last(periods.short) / periods.short, periods.short, periods).alias("sma_short"),
+        _once_warm(_last(periods.long) / periods.long, periods.long, periods).alias("sma_long"),
+        trend(periods).alias("trend"),
+    )
 
 
 def moving_averages(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.times import floor_time, plus_seconds, size_seconds
 from tapemill.operators.ordered import OrderedGroups
+from tapemill.schemas import OHLCV, TEXT, TIME, record
 
 WINDOW_SIZES = ("1m", "5m", "1h")
 
@@ -20,7 +21,8 @@ SERIES = ("symbol", "window_size")
 CANDLE_KEY = (*SERIES, "window_start")
 WINDOW = ("window_size", "window_start", "window_end")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
-CANDLE_COLUMNS = ("symbol", *WINDOW, *PRICES, "volume")
+CANDLE_SCHEMA = record(symbol=TEXT, window_size=TEXT, window_start=TIME, window_end=TIME, **OHLCV)
+CANDLE_COLUMNS = tuple(CANDLE_SCHEMA.names)
 MERGED_COLUMNS = (*PRICES, "volume", "tick_count", "opened_by", "closed_by")
 
 
@@ -74,7 +76,8 @@ def ohlcv_candles(ticks: DataFrame, size: str, time_col: str = "ts", order: Sequ
 def multi_resolution_candles(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, time_col: str = "ts") -> DataFrame:
     """Candles of all ``sizes`` from one pass over the ticks; open and close follow arrival order."""
     smallest = merge_candles(as_candles(ticks), ["symbol", floor_time(time_col, common_seconds(sizes)).alias("_start")])
-    return merge_candles(in_windows(smallest, "_start", sizes), ["symbol", *WINDOW]).select(*CANDLE_COLUMNS, "tick_count")
+    candles = merge_candles(in_windows(smallest, "_start", sizes), ["symbol", *WINDOW])
+    return candles.select(*CANDLE_COLUMNS, "tick_count")
 
 
 def latest_revisions(candles: DataFrame) -> DataFrame:

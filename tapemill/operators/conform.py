@@ -1,6 +1,7 @@
 """Record validation: required fields must be present and floating-point values finite. Nothing else is judged."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,9 +55,11 @@ def dead_letters(rows: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def dead_letters_or_overflows(rows: DataFrame, kind: Kind, price: str) -> DataFrame:
-    """The dead letters of a job that trades at ``price``, which also has to fit the stored money type."""
-    overflowing = without_repeats(rows.where(is_valid(kind) & ~fits_cents(price)), kind)
+def dead_letters_or_overflows(
+    rows: DataFrame, kind: Kind, price: str, fits: Callable[[str], Column] = fits_cents
+) -> DataFrame:
+    """The dead letters of a job that computes exactly with ``price``, which therefore also has to fit its type."""
+    overflowing = without_repeats(rows.where(is_valid(kind) & ~fits(price)), kind)
     fault = {"field_name": F.lit(price), "reason": F.lit("money_overflow"), "bad_fields": F.lit(1)}
     return dead_letters(rows, kind).unionByName(overflowing.withColumns(fault))
 
@@ -67,10 +70,6 @@ def conform_events(rows: DataFrame, kind: Kind) -> tuple[DataFrame, DataFrame]:
     A value that cannot be converted to its declared type counts as missing.
     """
     require_columns(rows.columns, kind)
-    typed = rows.select(
-        *(
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in kind.schema
-        )
-    )
+    complete = rows.withColumns({name: F.lit(None) for name in kind.optional if name not in rows.columns})
+    typed = complete.select(*(F.col(field.name).try_cast(field.dataType) for field in kind.schema))
     return without_repeats(typed.where(is_valid(kind)), kind), dead_letters(typed, kind)

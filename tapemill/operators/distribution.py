@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -16,6 +16,11 @@ _BYTES_PER_VALUE = 16
 _MAX_TASKS_PER_SPLIT = 8
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session is set up to divide a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _size(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return reduce(operator.add, (_size(value[field.name], field.dataType) for field in data_type))

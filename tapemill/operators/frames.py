@@ -35,27 +35,28 @@ def _is_good(tick: Column) -> Column:
     return tick["symbol"].isNotNull() & tick["ts"].isNotNull() & has_numbers
 
 
+def classify_frames(frames: DataFrame) -> DataFrame:
+    """Add ``frame_type`` and, for a trade frame with an array of data, that ``data``."""
+    stated = F.col("_frame.type")
+    frame_type = (
+        F.when(stated.isNull(), UNREADABLE)
+        .when(stated.rlike(rf"(?i)\A{TRADE}\z"), TRADE)
+        .when(stated.rlike(rf"(?i)\A{PING}\z"), PING)
+        .otherwise(OTHER)
+    )
+    classified = with_json_object(frames, "_frame", "frame_text", _FRAME_FIELDS).withColumn("frame_type", frame_type)
+    return classified.withColumn("data", F.when(F.col("frame_type") == TRADE, F.col("_frame.data"))).drop("_frame")
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add ``frame_type``, a trade frame's ``elements`` as ticks, and ``first_bad``, the place of the first bad one."""
-    frame_type = F.col("_frame.type")
-    elements = F.when(F.col("frame_type") == TRADE, F.transform("_frame.data", _as_tick))
-    return (
-        with_json_object(frames, "_frame", "frame_text", _FRAME_FIELDS)
-        .withColumn(
-            "frame_type",
-            F.when(frame_type.isNull(), UNREADABLE)
-            .when(frame_type.rlike(rf"(?i)\A{TRADE}\z"), TRADE)
-            .when(frame_type.rlike(rf"(?i)\A{PING}\z"), PING)
-            .otherwise(OTHER),
-        )
-        .withColumn("elements", once(elements))
-        .withColumn("first_bad", F.array_min(F.transform("elements", lambda tick, place: F.when(~_is_good(tick), place))))
-        .drop("_frame")
-    )
+    with_ticks = classify_frames(frames).withColumn("elements", once(F.transform("data", _as_tick))).drop("data")
+    bad_places = F.transform("elements", lambda tick, place: F.when(~_is_good(tick), place))
+    return with_ticks.withColumn("first_bad", F.array_min(bad_places))
 
 
 def _ticks_where(parsed: DataFrame, wanted: Column) -> DataFrame:
-    elements = parsed.select("frame_no", "received_at", "first_bad", F.posexplode("elements").alias("element_no", "tick"))
+    elements = parsed.select("*", F.posexplode("elements").alias("element_no", "tick"))
     ticks = elements.where(wanted).select("frame_no", "element_no", "tick.*", "received_at")
     return ticks.distinct()
 

@@ -109,7 +109,7 @@ def late_ticks(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clo
 
 
 def on_time_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
-    """Mergeable candles, open or closed, of the ticks that came in time, with ``dropped_ticks`` and the final ``clock``.
+    """Mergeable candles, open or closed, of the punctual ticks, with ``dropped_ticks`` and the final ``clock``.
 
     Ticks are first merged per smallest window and per set of sizes for which they count, so nearly all of them combine
     before the shuffle.

@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapemill.operators.distribution import task_count
 from tapemill.session import materialize
 
 # A group is never split below this many rows: a single task sorts them faster than a second pass can start.
@@ -59,10 +60,6 @@ class _Cuts:
     longest: int
 
 
-def _task_count(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
@@ -74,7 +71,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     bounds everything which is collected here or broadcast later.
     """
     spark = rows.sparkSession
-    tasks = _task_count(spark)
+    tasks = task_count(spark)
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows)
     sample = rows.select(*keys, _place(order).alias("_place")).sample(fraction, seed=1).persist()
@@ -148,7 +145,8 @@ class OrderedGroups:
 
         slices, slice_key = self.hot_slices(), [*self.keys, SLICE]
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        totals = slices.groupBy(*slice_key).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
+        per_slice = [run.aggregate(run.value).alias(name) for name, run in columns.items()]
+        totals = slices.groupBy(*slice_key).agg(*per_slice)
         carried = F.struct(*(run.aggregate(name).over(earlier).alias(name) for name, run in columns.items()))
         hot = (
             accumulate(slices, slice_key)

@@ -1,113 +1,138 @@
 """Questions about all candles of a symbol in a stretch of time, answered without joining each candle to each stretch.
 
-Candles are summarized in a small pyramid of time cells. A stretch is covered by a few cells per level: coarse ones in
-its middle and finer ones towards its ends. Each stretch therefore meets a few hundred cells at most, however many
-candles it spans and however many stretches overlap.
+A symbol's candles are numbered and stacked into a pyramid: a cell of level 0 is one candle, and a cell of the next
+level holds the extremes of a block of 64 cells. A stretch is covered by parts of at most two blocks per level, so the
+work for it grows only with the logarithm of the series, however long it is and however many stretches overlap.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.distribution import broadcast_if_small
+from tapemill.operators.ordered import OrderedGroups, running_count
 from tapemill.session import materialize
 
-# A cell's number is its time in microseconds without this many low bits. The levels are single candles, 72 minutes
-# and 3 days; the last entry makes one parent for all cells of the coarsest level.
-_DROPPED_BITS = (0, 32, 38, 63)
-_LEVELS = range(len(_DROPPED_BITS) - 1)
-
-# Shifting by 2^62 microseconds keeps the times before 1970 positive, and the end of time within a long.
-_ORIGIN, _END_OF_TIME = 2**62, 2**63 - 1
-
-
-def _instant(time: Column | str) -> Column:
-    return F.unix_micros(time) + _ORIGIN
-
-
-def _cell(instant: Column, level: int) -> Column:
-    return F.shiftright(instant, _DROPPED_BITS[level])
-
-
-def _pyramid(candles: DataFrame) -> list[DataFrame]:
-    """For each level, one row per symbol and ``_parent`` cell with its sorted ``_children`` of that level."""
-    cells = candles.withColumnsRenamed({"low_price": "low", "high_price": "high"}).withColumns(
-        {"cell": _instant("window_start"), "candles": F.lit(1).cast("long")}
+BLOCK_BITS = 6
+
+_END_OF_TIME = 2**63 - 1
+
+
+class _Pyramid:
+    """Per level, one row for each symbol and ``_block`` with the ``_starts``, ``_lows`` and ``_highs`` of its cells."""
+
+    def __init__(self, candles: DataFrame, block_bits: int):
+        self.block_bits, self.blocks = block_bits, []
+        longest = candles.agg(F.max("_candles")).first()[0] or 1
+        cells = candles.select("symbol", (F.col("_candles") - 1).alias("cell"), "_at", "low_price", "high_price")
+        block = F.sort_array(F.collect_list(F.struct("cell", "_at", "low_price", "high_price")))
+        arrays = block["_at"].alias("_starts"), block["low_price"].alias("_lows"), block["high_price"].alias("_highs")
+        for _ in range(0, longest.bit_length(), block_bits):
+            blocks = materialize(cells.groupBy("symbol", self.cell(F.col("cell"), 1).alias("_block")).agg(*arrays))
+            self.blocks.append(broadcast_if_small(blocks))
+            summary = F.array_min("_starts"), F.array_min("_lows"), F.array_max("_highs")
+            cells = blocks.select("symbol", "_block", *summary).toDF(*cells.columns)
+        self.levels = range(len(self.blocks))
+
+    def cell(self, candle_no: Column, level: int) -> Column:
+        """The number of the cell that holds a candle, which is also the number of its block one level down."""
+        return F.shiftright(candle_no, level * self.block_bits)
+
+    def with_block(self, rows: DataFrame, level: int, block: Column) -> DataFrame:
+        """Add the arrays of a block and the number of its ``_first`` cell."""
+        joined = rows.withColumn("_block", block).join(self.blocks[level], ["symbol", "_block"], "left")
+        return joined.withColumn("_first", F.shiftleft("_block", self.block_bits))
+
+
+def _number_candles(rows: DataFrame, key: str, instants: Sequence[Column], candles: DataFrame) -> DataFrame:
+    """A timeline of the candles and of each ``_row`` at its instants, with the number of ``_candles`` so far."""
+    marks = rows.select(
+        "symbol",
+        F.posexplode(F.array(*instants)).alias("_instant_no", "_at"),
+        F.lit(False).alias("_is_candle"),
+        F.col(key).alias("_key"),
+        F.struct("*").alias("_row"),
     )
-    levels = []
-    for level in _LEVELS:
-        parent = F.shiftright("cell", _DROPPED_BITS[level + 1] - _DROPPED_BITS[level]).alias("_parent")
-        children = F.sort_array(F.collect_list(F.struct("cell", "candles", "low", "high")))
-        summary = F.sum("candles").alias("candles"), F.min("low").alias("low"), F.max("high").alias("high")
-        families = materialize(cells.groupBy("symbol", parent).agg(children.alias("_children"), *summary))
-        levels.append(broadcast_if_small(families.select("symbol", "_parent", "_children")))
-        cells = families.withColumnRenamed("_parent", "cell").drop("_children")
-    return levels
-
+    prices = candles.select("symbol", F.unix_micros("window_start").alias("_at"), "low_price", "high_price")
+    placed = prices.withColumns({"_is_candle": F.lit(True), "_key": F.lit(0)})
+    timeline = materialize(marks.unionByName(placed, allowMissingColumns=True))
+    in_order = OrderedGroups.of(timeline, ["symbol"], ["_at", "_is_candle", "_key"])
+    return materialize(in_order.running(_candles=running_count(F.col("_is_candle"))).rows)
 
-def _with_children(rows: DataFrame, families: DataFrame, parent: Column) -> DataFrame:
-    return rows.withColumn("_parent", parent).join(families, ["symbol", "_parent"], "left")
 
-
-def price_extremes(stretches: DataFrame, candles: DataFrame, start: str, end: str) -> DataFrame:
+def price_extremes(
+    stretches: DataFrame, key: str, start: str, end: str, candles: DataFrame, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Add ``candle_count``, ``highest_price`` and ``lowest_price`` of the candles that start in each stretch.
 
-    A stretch includes ``start`` and excludes ``end``; a null end is open. It is covered by the cells that lie wholly
-    inside it while their parent holds one of its ends.
+    ``key`` is a stretch's unique number. It includes ``start`` and excludes ``end``; a null end is open. Its cover is
+    the cells that lie wholly inside it while their block holds the candle just before or just after it.
     """
-    after, before = _instant(start) - 1, F.coalesce(_instant(end), F.lit(_END_OF_TIME))
-
-    def add_cover(rows: DataFrame, level: int, parent: Column, wanted: Column) -> DataFrame:
-        lower, upper = _cell(after, level), _cell(before, level)
-        inside = F.when(wanted, F.filter("_children", lambda child: (child["cell"] > lower) & (child["cell"] < upper)))
-        count = F.aggregate("_cover.candles", F.col("candle_count"), lambda total, candles: total + candles)
+    instants = [F.unix_micros(start), F.coalesce(F.unix_micros(end), F.lit(_END_OF_TIME))]
+    timeline = _number_candles(stretches, key, instants, candles)
+    pyramid = _Pyramid(timeline.where("_is_candle"), block_bits)
+    at_start, at_end = (F.max(F.when(F.col("_instant_no") == number, F.col("_candles"))) for number in (0, 1))
+    covered = (
+        timeline.where(~F.col("_is_candle"))
+        .groupBy("symbol", "_key")
+        .agg(F.first("_row").alias("_row"), (at_start - 1).alias("_before"), at_end.alias("_after"))
+        .withColumns({"highest_price": F.lit(None), "lowest_price": F.lit(None)})
+    )
+    for level in pyramid.levels:
+        skipped = F.greatest(pyramid.cell(F.col("_before"), level) + 1 - F.col("_first"), F.lit(0))
+        until = F.least(pyramid.cell(F.col("_after"), level) - F.col("_first"), F.lit(1 << block_bits))
+        inside = (skipped + 1).cast("int"), F.greatest(until - skipped, F.lit(0)).cast("int")
+        extremes = {
+            "highest_price": F.greatest("highest_price", F.array_max(F.slice("_highs", *inside))),
+            "lowest_price": F.least("lowest_price", F.array_min(F.slice("_lows", *inside))),
+        }
+        for edge in ("_before", "_after"):
+            with_block = pyramid.with_block(covered, level, pyramid.cell(F.col(edge), level + 1))
+            covered = with_block.withColumns(extremes).select(*covered.columns)
+    candle_count = F.greatest(F.col("_after") - F.col("_before") - 1, F.lit(0))
+    return covered.select("_row.*", candle_count.alias("candle_count"), "highest_price", "lowest_price")
+
+
+def first_breakout(
+    watchers: DataFrame, key: str, start: str, limits: tuple[str, str], candles: DataFrame, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Add the struct ``breakout``: the first candle from ``start`` on that reaches the lower or upper limit, or null.
+
+    ``key`` is a watcher's unique number. The search climbs from the start until a cell breaks out, and then descends
+    into that cell.
+    """
+    timeline = _number_candles(watchers, key, [F.unix_micros(start)], candles)
+    pyramid = _Pyramid(timeline.where("_is_candle"), block_bits)
+    floor, ceiling = (F.col("_row")[limit] for limit in limits)
+    hit, offset = F.col("breakout"), F.col("_offset")
+
+    def search(rows: DataFrame, level: int, wanted: Column, block: Column | None = None) -> DataFrame:
+        # Above the candles, the cell that holds the start has already been searched from the start on.
+        from_offset = pyramid.cell(F.col("_candles"), level) + min(level, 1) - F.col("_first")
+
+        def if_breaks_out(low: Column, place: Column) -> Column:
+            return F.when((place >= from_offset) & ((low <= floor) | (F.col("_highs")[place] >= ceiling)), place)
+
+        cell = F.struct(
+            F.lit(level).alias("level"),
+            (F.col("_first") + offset).alias("cell"),
+            F.timestamp_micros(F.col("_starts")[offset]).alias("window_start"),
+            F.col("_lows")[offset].alias("low_price"),
+            F.col("_highs")[offset].alias("high_price"),
+        )
+        # Rows that sit this step out go along under their own start, so that they do not pile up under one null key.
+        own_block = pyramid.cell(F.col("_candles"), level + 1)
         return (
-            _with_children(rows, pyramid[level], parent)
-            .withColumn("_cover", inside)
-            .select(
-                *stretches.columns,
-                F.coalesce(count, "candle_count").alias("candle_count"),
-                F.greatest("highest_price", F.array_max("_cover.high")).alias("highest_price"),
-                F.least("lowest_price", F.array_min("_cover.low")).alias("lowest_price"),
-            )
+            pyramid.with_block(rows, level, own_block if block is None else F.when(wanted, block).otherwise(own_block))
+            .withColumn("_offset", F.when(wanted, F.array_min(F.transform("_lows", if_breaks_out))))
+            .withColumn("breakout", F.when(offset.isNotNull(), cell).otherwise(hit))
+            .select("symbol", "_row", "_candles", "breakout")
         )
 
-    pyramid = _pyramid(candles)
-    nothing = {"candle_count": F.lit(0).cast("long"), "highest_price": F.lit(None), "lowest_price": F.lit(None)}
-    covered = stretches.withColumns(nothing)
-    for level in _LEVELS:
-        at_start, at_end = _cell(after, level + 1), _cell(F.coalesce(_instant(end), after), level + 1)
-        covered = add_cover(covered, level, at_start, F.lit(True))
-        if level != _LEVELS[-1]:
-            covered = add_cover(covered, level, at_end, at_end != at_start)
-    return covered
-
-
-def first_breakout(watchers: DataFrame, candles: DataFrame, start: str, floor: str, ceiling: str) -> DataFrame:
-    """Add the struct ``breakout``: the first candle from ``start`` on that reaches ``floor`` or ``ceiling``, or null.
-
-    The search climbs from the start until a later cell breaks out, and then descends into that cell.
-    """
-    after, hit = _instant(start) - 1, F.col("_hit")
-
-    def search(rows: DataFrame, level: int, parent: Column, wanted: Column) -> DataFrame:
-        def breaks_out(child: Column) -> Column:
-            reaches = (child["low"] <= F.col(floor)) | (child["high"] >= F.col(ceiling))
-            return (child["cell"] > _cell(after, level)) & reaches
-
-        first = F.get(F.filter("_children", breaks_out), 0).withField("level", F.lit(level))
-        # Rows that sit this step out go along under their own start, so that they do not pile up under one null key.
-        joined = _with_children(rows, pyramid[level], F.when(wanted, parent).otherwise(_cell(after, level + 1)))
-        return joined.select(*watchers.columns, F.when(wanted, first).otherwise(hit).alias("_hit"))
-
-    pyramid = _pyramid(candles)
-    found = watchers.withColumn("_hit", F.lit(None))
-    for level in _LEVELS:
-        found = search(found, level, _cell(after, level + 1), hit.isNull())
-    for level in reversed(_LEVELS[:-1]):
-        found = search(found, level, hit["cell"], hit["level"] > level)
-    candle = F.struct(
-        F.timestamp_micros(hit["cell"] - _ORIGIN).alias("window_start"),
-        hit["low"].alias("low_price"),
-        hit["high"].alias("high_price"),
-    )
-    return found.select(*watchers.columns, F.when(hit.isNotNull(), candle).alias("breakout"))
+    found = timeline.where(~F.col("_is_candle")).withColumn("breakout", F.lit(None))
+    for level in pyramid.levels:
+        found = search(found, level, hit.isNull())
+    for level in reversed(pyramid.levels[:-1]):
+        found = search(found, level, hit["level"] > level, block=hit["cell"])
+    return found.select("_row.*", "breakout")

@@ -54,5 +54,7 @@ def warm_start_signals(
     new = materialize(multi_resolution_candles(ticks, sizes).select(*columns))
     handovers = lookup_table(new.groupBy(*SERIES).agg(F.min("window_start").alias("handover")))
     history = candle_log.join(handovers, list(SERIES)).where(F.col("window_start") < F.col("handover"))
-    candles = history.select(*columns, "seq", F.lit(False).alias("is_new")).union(new.select("*", F.lit(0), F.lit(True)))
+    candles = history.select(*columns, "seq", F.lit(False).alias("is_new")).unionByName(
+        new.withColumns({"seq": F.lit(0), "is_new": F.lit(True)})
+    )
     return signal_events(sma_crossovers(corrected_series(candles), periods).where("is_new"))

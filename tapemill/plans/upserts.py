@@ -9,9 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.operators.candles import CANDLE_KEY, WINDOW_SIZES, latest_revisions, multi_resolution_candles
+from tapemill.operators.candles import (
+    CANDLE_KEY,
+    CANDLE_SCHEMA,
+    WINDOW_SIZES,
+    latest_revisions,
+    multi_resolution_candles,
+)
 from tapemill.operators.outbox import decode_payloads, storage_fault, trade_snapshot
-from tapemill.schemas import CLOSED, OHLCV, OPEN, OUTBOX, TEXT, TIME, TRADES, record
+from tapemill.schemas import CLOSED, OPEN, OUTBOX, TEXT, TRADES, record
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Table
 
@@ -35,8 +41,7 @@ class CandleHistory:
     """A stored table with one candle per symbol, size and window."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = record(symbol=TEXT, window_size=TEXT, window_start=TIME, window_end=TIME, **OHLCV, merge_action=TEXT)
-        self.candles = Table(spark, f"{path}/candles", schema, CANDLE_KEY)
+        self.candles = Table(spark, f"{path}/candles", record(CANDLE_SCHEMA, merge_action=TEXT), CANDLE_KEY)
 
     def load(self, candle_log: DataFrame) -> None:
         """Start from the latest revision of each valid candle."""
@@ -53,7 +58,8 @@ class TradeBook:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.trades = Table(spark, f"{path}/trades", record(TRADES.schema, merge_action=TEXT), ["trade_id"])
-        self.skipped_changes = Table(spark, f"{path}/skipped_changes", record(OUTBOX.schema, reason=TEXT), ["outbox_id"])
+        with_reason = record(OUTBOX.schema, reason=TEXT)
+        self.skipped_changes = Table(spark, f"{path}/skipped_changes", with_reason, ["outbox_id"])
 
     def load(self, dump: DataFrame) -> None:
         _load(self.trades, dump)

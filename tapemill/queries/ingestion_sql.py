@@ -41,7 +41,8 @@ _FIELD_FAULTS = " union ".join(
 )
 
 CONFORM_EVENTS = f"""
-select kind, seq, arg_min(field_name, place) as field_name, arg_min(reason, place) as reason, count(*)::int as bad_fields
+select kind, seq, arg_min(field_name, place) as field_name, arg_min(reason, place) as reason,
+    count(*)::int as bad_fields
 from ({_FIELD_FAULTS}) group by kind, seq"""
 
 EVENT_FILES_ROUND_TRIP = f"""with {VALID_TICKS}, {VALID_CANDLES}, {VALID_SIGNALS}, {VALID_TRADE_EVENTS},

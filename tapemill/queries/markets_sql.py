@@ -49,7 +49,8 @@ carried as (
 )
 select symbol, minute_start as window_start, if(filled, close_price, open_price) as open_price,
     if(filled, close_price, high_price) as high_price, if(filled, close_price, low_price) as low_price, close_price,
-    if(filled, 0, volume) as volume, filled, date_diff('minute', carried.window_start, minute_start)::int as stale_minutes
+    if(filled, 0, volume) as volume, filled,
+    date_diff('minute', carried.window_start, minute_start)::int as stale_minutes
 from carried"""
 
 STREAM_LATEST_PRICES = f"""with {VALID_TICKS}
@@ -78,26 +79,30 @@ moves as (
         ln(close_price / lag(close_price) over (partition by symbol, trade_date order by window_start)) as move
     from kept_candles
 )
-select symbol, trade_date, count(*) as return_count, sqrt(sum(move * move)) as volatility, max(abs(move)) as largest_move
+select symbol, trade_date, count(*) as return_count, sqrt(sum(move * move)) as volatility,
+    max(abs(move)) as largest_move
 from moves where move is not null group by all"""
 
 TOP_MOVERS = f"""with {kept_candles("window_size = '1h' and close_price > 0")},
 ratios as (select *, close_price / open_price as price_ratio from kept_candles where open_price > 0),
 ranked as (
-    select *, 'up' as direction, row_number() over (partition by window_start order by price_ratio desc, symbol) as place
+    select *, 'up' as direction,
+        row_number() over (partition by window_start order by price_ratio desc, symbol) as place
     from ratios where price_ratio > 1
     union all
     select *, 'down', row_number() over (partition by window_start order by price_ratio, symbol)
     from ratios where price_ratio < 1
 )
-select window_start, direction, place::int as place, symbol, price_ratio, close_price, volume from ranked where place <= 5"""
+select window_start, direction, place::int as place, symbol, price_ratio, close_price, volume
+from ranked where place <= 5"""
 
 WATCHLIST_CORRELATIONS = f"""with {HOURLY_RETURNS},
 subscribed as (select * from hourly_returns where symbol in (select symbol from watchlist))
 select a.symbol as symbol_a, b.symbol as symbol_b, count(*) as shared_hours,
     corr(a.log_return, b.log_return) as correlation
 from subscribed a join subscribed b on a.window_start = b.window_start and a.symbol < b.symbol
-group by all having count(*) >= 15 and min(a.log_return) < max(a.log_return) and min(b.log_return) < max(b.log_return)"""
+group by all
+having count(*) >= 15 and min(a.log_return) < max(a.log_return) and min(b.log_return) < max(b.log_return)"""
 
 CORRELATED_SYMBOL_GROUPS = f"""with recursive {HOURLY_RETURNS},
 links as (

@@ -12,7 +12,9 @@ from tapemill.queries.inputs_sql import (
 )
 
 OUTBOX_DELIVERY_AUDIT = f"""with {LOT_IMAGES},
-recorded as (select trade_id, status, count(*) as written, count(*) filter (published) as marked from images group by all),
+recorded as (
+    select trade_id, status, count(*) as written, count(*) filter (published) as marked from images group by all
+),
 received as (
     select trade_id, status, count(distinct seq) as arrived
     from trade_events where trade_id is not null and status is not null group by all
@@ -26,7 +28,8 @@ from recorded full join received using (trade_id, status)"""
 
 TRADE_LIFECYCLE_AUDIT = """
 with histories as (
-    select trade_id, string_agg(status[1], '' order by seq) as story, min(seq) filter (status = 'OPEN') as first_open_seq,
+    select trade_id, string_agg(status[1], '' order by seq) as story,
+        min(seq) filter (status = 'OPEN') as first_open_seq,
         min(seq) filter (status = 'CLOSED') as first_close_seq, arg_max(status, seq) as last_status,
         count(*) as event_count
     from (select distinct * from trade_events) where trade_id is not null and status in ('OPEN', 'CLOSED') group by all
@@ -38,7 +41,8 @@ select trade_id,
 from histories where problem is not null"""
 
 REALIZED_PNL_AUDIT = """
-select trade_id, symbol, status, pnl, ((close_price - open_price)::decimal(28,2) * quantity)::decimal(28,2) as expected_pnl,
+select trade_id, symbol, status, pnl,
+    ((close_price - open_price)::decimal(28,2) * quantity)::decimal(28,2) as expected_pnl,
     case when status not in ('OPEN', 'CLOSED') then 'unknown_status'
         when status = 'OPEN' and coalesce(close_price, pnl) is not null then 'open_with_result'
         when status = 'CLOSED' and (close_price is null or pnl is null) then 'closed_without_result'
@@ -64,7 +68,8 @@ where problem is not null"""
 
 FEED_HEALTH = f"""with {FRAME_ELEMENTS},
 spaced as (
-    select *, epoch_us(received_at) - lag(epoch_us(received_at)) over (order by received_at, frame_no) as gap from frames
+    select *, epoch_us(received_at) - lag(epoch_us(received_at)) over (order by received_at, frame_no) as gap
+    from frames
 )
 select {floor_time("received_at", 3600)} as hour_start, count(*) filter (frame_type = 'trade') as trade_frames,
     count(*) filter (frame_type = 'ping') as ping_frames,
@@ -82,7 +87,8 @@ full join (select distinct symbol from watchlist) w on w.symbol = t.symbol
 group by all"""
 
 GRACE_PERIOD_LOSSES = f"""with {timed_ticks("ts", "symbol")}
-select choices.window_size, grace_seconds, (select count(*) from valid_ticks) as total_ticks, count(seq) as dropped_ticks,
+select choices.window_size, grace_seconds, (select count(*) from valid_ticks) as total_ticks,
+    count(seq) as dropped_ticks,
     count(distinct (symbol, window_start)) filter (seq is not null) as affected_candles
 from (select window_size, unnest([0, 1, 5, 30, 300, 3600]) as grace_seconds from sizes) choices
 left join windowed on windowed.window_size = choices.window_size
@@ -97,7 +103,8 @@ by_trade as (
     from placed group by all
 ),
 by_record as (
-    select symbol, recorded as window_start, count(*) as ticks, arg_max(price, seq) as last_price from placed group by all
+    select symbol, recorded as window_start, count(*) as ticks, arg_max(price, seq) as last_price
+    from placed group by all
 )
 select symbol, window_start, coalesce(t.ticks, 0) as trade_time_ticks, coalesce(r.ticks, 0) as record_time_ticks,
     coalesce(shared, 0) as shared_ticks, t.last_price as trade_time_close, r.last_price as record_time_close
@@ -118,10 +125,14 @@ spaced as (
     select *, sent_at > lag(sent_at) over (partition by symbol order by sent_at, seq) + interval 30 minutes as resumes
     from valid_ticks
 ),
-numbered as (select *, count(*) filter (resumes) over (partition by symbol order by sent_at, seq) as session_no from spaced)
-select symbol, min(sent_at) as session_start, max(sent_at) as last_sent_at, count(*) as tick_count, sum(volume) as volume
+numbered as (
+    select *, count(*) filter (resumes) over (partition by symbol order by sent_at, seq) as session_no from spaced
+)
+select symbol, min(sent_at) as session_start, max(sent_at) as last_sent_at, count(*) as tick_count,
+    sum(volume) as volume
 from numbered group by symbol, session_no"""
 
 HOT_SYMBOLS_PER_SHARD = """
-select shard_no, symbol, (sum(count(*)) over (partition by shard_no))::bigint as shard_ticks, count(*) as estimated_ticks
+select shard_no, symbol, (sum(count(*)) over (partition by shard_no))::bigint as shard_ticks,
+    count(*) as estimated_ticks
 from ticks where symbol is not null group by shard_no, symbol qualify estimated_ticks * 20 >= shard_ticks"""

@@ -90,7 +90,8 @@ moves as (
     union all select closing.ts, closing.seq, -1, open_price from lots where status = 'CLOSED'
 ),
 levels as (
-    select *, (sum(step * 10 * open_price) over history)::decimal(28,2) as capital, (sum(step) over history)::bigint as held
+    select *, (sum(step * 10 * open_price) over history)::decimal(28,2) as capital,
+        (sum(step) over history)::bigint as held
     from moves window history as (order by ts, seq)
 )
 select {utc_date("ts")} as trade_date, max(capital) as peak_capital, first(ts order by capital desc, ts) as peak_at,
@@ -125,7 +126,7 @@ from grid_lots group by all"""
 
 WALK_FORWARD_SELECTION = f"""with {_MINUTE_CANDLES}, {_GRID_LOTS},
 weeks as (
-    select distinct symbol, date_trunc('week', {utc_date("window_start")})::date as week_start, short_period, long_period
+    select distinct symbol, date_trunc('week', {utc_date("window_start")})::date as week_start, grid.*
     from kept_candles, grid
 ),
 profits as (

@@ -26,7 +26,8 @@ def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
 def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     """All crossover signals of the corrected candle history, marking those that only stem from warming up."""
     crossovers = averages.sma_crossovers(candle_series(spark, folder))
-    return averages.signal_events(crossovers, ["window_start", "warm_up"]).select(*CANDLE_KEY, *_SIGNAL_VALUES, "warm_up")
+    signals = averages.signal_events(crossovers, ["window_start", "warm_up"])
+    return signals.select(*CANDLE_KEY, *_SIGNAL_VALUES, "warm_up")
 
 
 def signal_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ def trade_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def realized_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """For each SELL that closes a lot, in signal-time order, which lot that is and the profit that it realizes."""
     closings = ledger.realized_pnl(executed_signals(spark, folder).rows.where(F.col("action") == TRADE_CLOSED))
-    return closings.select("seq", "symbol", "trade_id", "quantity", "open_price", "exit_price", F.col("pnl").cast(PROFIT))
+    pnl = F.col("pnl").cast(PROFIT)
+    return closings.select("seq", "symbol", "trade_id", "quantity", "open_price", "exit_price", pnl)
 
 
 def discarded_sells(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def discarded_sells(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the signals through the trading service and return its lot table."""
-    return run_service(spark, folder, TradingService).trades.read()
+    return run_service(spark, folder, TradingService).current()
 
 
 def latest_open_trade(spark: SparkSession, folder: str) -> DataFrame:

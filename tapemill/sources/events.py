@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from tapemill.functions.times import from_epoch_millis
 from tapemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, Kind, record
 from tapemill.sources.tables import stream_files, trigger_for
 
@@ -96,7 +97,7 @@ def decode_messages(messages: DataFrame, kind: Kind) -> DataFrame:
     """The events in the JSON ``value`` of messages. What cannot be read is null, and so fails validation later."""
     wire_schema = record(**{field.name: LONG if field.dataType == TIME else field.dataType for field in kind.schema})
     parsed = messages.select("key", F.from_json(F.col("value").cast("string"), wire_schema).alias("event"))
-    return parsed.select(*_fields(kind, F.timestamp_millis, "event."), F.col("key").cast("string").alias("record_key"))
+    return parsed.select(*_fields(kind, from_epoch_millis, "event."), F.col("key").cast("string").alias("record_key"))
 
 
 def read_events(

@@ -1,19 +1,23 @@
 """The candle service: ticks in, each candle out once its window has closed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.candles import WINDOW, WINDOW_SIZES, merge_candles
+from tapemill.operators.candles import CANDLE_SCHEMA, WINDOW, WINDOW_SIZES, merge_candles
 from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
 from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles, window_deadlines
-from tapemill.schemas import CANDLES, LONG, OHLCV, TEXT, TICKS, TIME, record
+from tapemill.schemas import CANDLES, LONG, TICKS, TIME, record
 from tapemill.session import concurrently, materialize
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
 
+_OPEN_WINDOW_SCHEMA = record(CANDLE_SCHEMA, tick_count=LONG, opened_by=LONG, closed_by=LONG, clock=TIME)
 
+
+@dataclass
 class CandleService(Service):
     """Appends to ``candles``, by window end and smaller sizes first, and to ``invalid_ticks``.
 
@@ -23,25 +27,14 @@ class CandleService(Service):
 
     reads = TICKS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str | EventSource,
-        output: str,
-        progress: str,
-        sizes: Sequence[str] = WINDOW_SIZES,
-        clock: Clock = SHARD_CLOCK,
-    ):
-        super().__init__(spark, source, output, progress)
-        self.sizes, self.clock = sizes, clock
-        keys = {name: TICKS.schema[name].dataType for name in clock.candle_keys}
-        window = record(**keys, window_size=TEXT, window_start=TIME, window_end=TIME, **OHLCV)
-        extra_keys = {name: data_type for name, data_type in keys.items() if name != "symbol"}
-        self.candles = self._log(self.output / "candles", record(CANDLES.schema, **extra_keys), "seq")
-        self.invalid_ticks = self._log(self.output / "invalid_ticks", dead_letter_schema(TICKS))
-        self._open = self._table(
-            self.progress / "open_windows", record(window, tick_count=LONG, opened_by=LONG, closed_by=LONG, clock=TIME)
-        )
+    sizes: Sequence[str] = WINDOW_SIZES
+    clock: Clock = SHARD_CLOCK
+
+    def __post_init__(self) -> None:
+        clock_key = {self.clock.by: TICKS.schema[self.clock.by].dataType} if self.clock.by != "symbol" else {}
+        self.candles = Log(self.spark, f"{self.output}/candles", record(CANDLES.schema, **clock_key), "seq")
+        self.invalid_ticks = Log(self.spark, f"{self.output}/invalid_ticks", dead_letter_schema(TICKS))
+        self._open = Table(self.spark, f"{self.progress}/open_windows", record(_OPEN_WINDOW_SCHEMA, **clock_key))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         candles = materialize(self._continue_windows(self._open.read(before=batch), rows.where(is_valid(TICKS))))

@@ -1,6 +1,8 @@
 """Consumers of trade events, which may be delivered more than once and out of order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import fits_cents
@@ -9,7 +11,7 @@ from tapemill.operators.notifications import DEFAULT_LETTERHEAD, MESSAGE_SCHEMA,
 from tapemill.operators.outbox import MONEY
 from tapemill.schemas import CLOSED, INT, LONG, OPEN, PRICE, TEXT, TRADE_EVENTS, VALUE, record
 from tapemill.session import concurrently, materialize
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
 
 _LOT_SCHEMA = record(trade_id=LONG, seq=LONG, symbol=TEXT, status=TEXT, quantity=INT, open_price=PRICE, pnl=PRICE)
@@ -18,18 +20,17 @@ _POSITION_SCHEMA = record(
 )
 
 
+@dataclass
 class NotificationService(Service):
     """Appends one message per ``seq`` to ``messages``, and the events it cannot render to ``invalid_events``."""
 
     reads = TRADE_EVENTS
 
-    def __init__(
-        self, spark: SparkSession, source: str | EventSource, output: str, progress: str, letterhead: Letterhead = DEFAULT_LETTERHEAD
-    ):
-        super().__init__(spark, source, output, progress)
-        self.letterhead = letterhead
-        self.messages = self._log(self.output / "messages", MESSAGE_SCHEMA, "seq")
-        self.invalid_events = self._log(self.output / "invalid_events", dead_letter_schema(TRADE_EVENTS), "seq")
+    letterhead: Letterhead = DEFAULT_LETTERHEAD
+
+    def __post_init__(self) -> None:
+        self.messages = Log(self.spark, f"{self.output}/messages", MESSAGE_SCHEMA, "seq")
+        self.invalid_events = Log(self.spark, f"{self.output}/invalid_events", dead_letter_schema(TRADE_EVENTS), "seq")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         events, invalid = conform_events(rows, TRADE_EVENTS)
@@ -40,14 +41,14 @@ class NotificationService(Service):
         )
 
 
+@dataclass
 class UniqueEventService(Service):
     """Appends the first delivery of each lot's opening and closing to ``unique_events``, which is also its memory."""
 
     reads = TRADE_EVENTS
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
-        super().__init__(spark, source, output, progress)
-        self.unique_events = self._log(self.output / "unique_events", TRADE_EVENTS.schema, "trade_id")
+    def __post_init__(self) -> None:
+        self.unique_events = Log(self.spark, f"{self.output}/unique_events", TRADE_EVENTS.schema, "trade_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         identity = ["trade_id", "status"]
@@ -69,15 +70,15 @@ def _contribution(lot: Column, sign: int) -> list[Column]:
     return [lot["symbol"], if_open, quantity, quantity * lot["open_price"], if_closed, realized]
 
 
+@dataclass
 class PortfolioService(Service):
     """Keeps ``positions`` per symbol by taking back what a changed lot had contributed and adding what it does now."""
 
     reads = TRADE_EVENTS
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
-        super().__init__(spark, source, output, progress)
-        self.positions = self._table(self.output / "positions", _POSITION_SCHEMA, ["symbol"])
-        self._lots = self._table(self.progress / "lots", _LOT_SCHEMA, ["trade_id"])
+    def __post_init__(self) -> None:
+        self.positions = Table(self.spark, f"{self.output}/positions", _POSITION_SCHEMA, ["symbol"])
+        self._lots = Table(self.spark, f"{self.progress}/lots", _LOT_SCHEMA, ["trade_id"])
 
     def current(self) -> DataFrame:
         """The positions, without those whose lots have all been corrected to other symbols."""
@@ -101,7 +102,7 @@ class PortfolioService(Service):
             .union(changed.select(*_contribution(new, 1), F.lit(True)))
             .union(changed.where(old.isNotNull()).select(*_contribution(old, -1), F.lit(True)))
             .groupBy("symbol")
-            .agg(*(F.sum(name).alias(name) for name in _POSITION_SCHEMA.names[1:]), F.bool_or("is_change").alias("changed"))
+            .agg(F.bool_or("is_change").alias("changed"), *(F.sum(n).alias(n) for n in _POSITION_SCHEMA.names[1:]))
         )
         concurrently(
             self.spark,

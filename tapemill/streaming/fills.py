@@ -5,7 +5,9 @@ when an earlier tick arrives late. Instead both streams are kept in time buckets
 for just the buckets that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.analytics.signal_quality import FILL_WITHIN_SECONDS, is_directional, signal_fills
@@ -14,6 +16,7 @@ from tapemill.operators.distribution import lookup_table
 from tapemill.schemas import DOUBLE, LONG, SIGNALS, TEXT, TICKS, TIME, record
 from tapemill.session import materialize
 from tapemill.sources.events import EventSource, as_source
+from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
 
 FILL_SCHEMA = record(
@@ -38,28 +41,22 @@ def _buckets(rows: DataFrame, and_offset: int) -> DataFrame:
     return rows.select("symbol", F.explode(F.array(bucket, bucket + and_offset)).alias("bucket")).distinct()
 
 
+@dataclass
 class FillService(Service):
     """Keeps ``fills``, one per signal from ``source`` that has a tick from ``tick_source`` in ``within_seconds``."""
 
     reads = SIGNALS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str | EventSource,
-        output: str,
-        progress: str,
-        tick_source: str | EventSource,
-        within_seconds: int = FILL_WITHIN_SECONDS,
-    ):
-        super().__init__(spark, source, output, progress)
-        self.tick_source, self.within_seconds = as_source(tick_source), within_seconds
-        self.fills = self._table(self.output / "fills", FILL_SCHEMA, ["signal_seq"])
-        self._timeline = self._log(self.progress / "timeline", _TIMELINE_SCHEMA, "bucket")
+    tick_source: str | EventSource
+    within_seconds: int = FILL_WITHIN_SECONDS
+
+    def __post_init__(self) -> None:
+        self.fills = Table(self.spark, f"{self.output}/fills", FILL_SCHEMA, ["signal_seq"])
+        self._timeline = Log(self.spark, f"{self.progress}/timeline", _TIMELINE_SCHEMA, "bucket")
 
     def stream(self) -> DataFrame:
         signals = super().stream().where(is_valid(SIGNALS) & is_directional())
-        ticks = self.tick_source.stream(self.spark, TICKS).where(is_valid(TICKS) & (F.col("price") > 0))
+        ticks = as_source(self.tick_source).stream(self.spark, TICKS).where(is_valid(TICKS) & (F.col("price") > 0))
         timeline = ticks.select("symbol", "ts", "seq", "price", F.lit(None).alias("signal_type")).union(
             signals.select("symbol", "ts", "seq", "execute_price", "signal_type")
         )

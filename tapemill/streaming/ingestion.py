@@ -1,20 +1,22 @@
 """The ingestion service: raw feed frames in, ticks of the subscribed symbols out."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.distribution import spread
 from tapemill.operators.frames import REJECTED_FRAME_SCHEMA, parse_frames, parse_ticks, rejected_frames, watchlist_ticks
 from tapemill.schemas import FRAMES, INT, LONG, TICKS, record
 from tapemill.session import concurrently, materialize
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Log
 from tapemill.streaming.service import Service
 
 DEFAULT_SHARDS = 12
 
 
+@dataclass
 class IngestionService(Service):
     """Appends to ``ticks`` in arrival order and to ``rejected_frames``. A repeated frame counts once, however late.
 
@@ -23,20 +25,13 @@ class IngestionService(Service):
 
     reads = FRAMES
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str | EventSource,
-        output: str,
-        progress: str,
-        symbols: DataFrame | Sequence[str],
-        shards: int = DEFAULT_SHARDS,
-    ):
-        super().__init__(spark, source, output, progress)
-        self.symbols, self.shards = symbols, shards
-        self.ticks = self._log(self.output / "ticks", record(TICKS.schema, frame_no=LONG, element_no=INT), "seq")
-        self.rejected_frames = self._log(self.output / "rejected_frames", REJECTED_FRAME_SCHEMA)
-        self._seen = self._log(self.progress / "seen_frames", record(frame_no=LONG), "frame_no")
+    symbols: DataFrame | Sequence[str]
+    shards: int = DEFAULT_SHARDS
+
+    def __post_init__(self) -> None:
+        self.ticks = Log(self.spark, f"{self.output}/ticks", record(TICKS.schema, frame_no=LONG, element_no=INT), "seq")
+        self.rejected_frames = Log(self.spark, f"{self.output}/rejected_frames", REJECTED_FRAME_SCHEMA)
+        self._seen = Log(self.spark, f"{self.progress}/seen_frames", record(frame_no=LONG), "frame_no")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(parse_frames(self._seen.unseen(spread(rows), batch)))

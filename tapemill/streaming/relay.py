@@ -1,16 +1,20 @@
 """The outbox relay: unpublished change records in, trade events out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.distribution import spread
 from tapemill.operators.outbox import decode_payloads, pending_outbox, trade_events
 from tapemill.schemas import LONG, OUTBOX, TRADE_EVENTS, record
 from tapemill.session import concurrently, materialize
-from tapemill.sources.events import EventSource, keyed_schema, record_key
+from tapemill.sources.events import keyed_schema, record_key
+from tapemill.sources.stores import Log
 from tapemill.streaming.service import Service
 
 
+@dataclass
 class OutboxRelay(Service):
     """Appends to ``trade_events`` (``seq`` is the outbox id), ``receipts`` and ``unreadable_changes``.
 
@@ -19,13 +23,12 @@ class OutboxRelay(Service):
     """
 
     reads = OUTBOX
-    poll_seconds = 60
+    default_poll_seconds = 60
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
-        super().__init__(spark, source, output, progress)
-        self.trade_events = self._log(self.output / "trade_events", keyed_schema(TRADE_EVENTS))
-        self.receipts = self._log(self.output / "receipts", record(outbox_id=LONG), "outbox_id")
-        self.unreadable_changes = self._log(self.output / "unreadable_changes", OUTBOX.schema, "outbox_id")
+    def __post_init__(self) -> None:
+        self.trade_events = Log(self.spark, f"{self.output}/trade_events", keyed_schema(TRADE_EVENTS))
+        self.receipts = Log(self.spark, f"{self.output}/receipts", record(outbox_id=LONG), "outbox_id")
+        self.unreadable_changes = Log(self.spark, f"{self.output}/unreadable_changes", OUTBOX.schema, "outbox_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         unsent = self.receipts.unseen(spread(pending_outbox(rows)), batch)

@@ -7,35 +7,35 @@ batch jobs, including their handling of hot keys.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import Self
+from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tapemill.schemas import Kind
 from tapemill.sources.events import EventSource, as_source
 from tapemill.sources.folders import Folder
-from tapemill.sources.stores import Log, Store, Table
+from tapemill.sources.stores import Store
 from tapemill.sources.tables import trigger_for
 
 
+@dataclass
 class Service(ABC):
     """Follows ``source``, writes its logs and tables under ``output`` and keeps its place and state in ``progress``."""
 
-    reads: Kind
-    output_mode = "append"
-    poll_seconds: float = 1
+    spark: SparkSession
+    source: str | EventSource
+    output: str
+    progress: str
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str):
-        self.spark, self.source = spark, as_source(source)
-        self.output, self.progress = Folder(spark, output), Folder(spark, progress)
-        self._stores: list[Store] = []
+    reads: ClassVar[Kind]
+    output_mode: ClassVar[str] = "append"
+    default_poll_seconds: ClassVar[float] = 1
 
     def stream(self) -> DataFrame:
         """The stream whose micro-batches are processed."""
-        return self.source.stream(self.spark, self.reads)
+        return as_source(self.source).stream(self.spark, self.reads)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -43,7 +43,7 @@ class Service(ABC):
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Keep running, and look for new input every ``poll_seconds``."""
-        return self._start(self.poll_seconds if poll_seconds is None else poll_seconds)
+        return self._start(self.default_poll_seconds if poll_seconds is None else poll_seconds)
 
     def catch_up(self) -> Self:
         """Process the input that is there and stop."""
@@ -54,20 +54,17 @@ class Service(ABC):
             query.stop()
         return self
 
+    def stores(self) -> list[Store]:
+        """The logs and tables that the service writes, its state included."""
+        return [value for value in vars(self).values() if isinstance(value, Store)]
+
     def _start(self, poll_seconds: float | None) -> StreamingQuery:
-        checkpoint = self.progress / "checkpoint"
+        checkpoint = Folder(self.spark, self.progress) / "checkpoint"
         if not checkpoint.exists():
-            for store in self._stores:
+            for store in self.stores():
+                # Batch numbers start again at 0, so writes would be skipped as if they had been made already.
                 if store.writes():
-                    raise ValueError(f"{store.path} was written under another progress folder than {self.progress.path}.")
+                    raise ValueError(f"{store.path} was written under another progress folder than {self.progress}.")
                 store.folder.create()
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         return writer.trigger(**trigger_for(poll_seconds)).start(checkpointLocation=checkpoint.path)
-
-    def _log(self, folder: Folder, schema: StructType, position: str | None = None) -> Log:
-        self._stores.append(log := Log(self.spark, folder.path, schema, position))
-        return log
-
-    def _table(self, folder: Folder, schema: StructType, key: Sequence[str] = ()) -> Table:
-        self._stores.append(table := Table(self.spark, folder.path, schema, key))
-        return table

@@ -4,13 +4,15 @@ Spark's session windows emit a session only once a watermark has passed it, and
 are served while they last, and a tick of any age may still extend one or join two.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import MINUTE, floor_time, plus_seconds
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import DOUBLE, LONG, TEXT, TICKS, TIME, record
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Table
 from tapemill.streaming.service import Service
 
 SESSION_SCHEMA = record(symbol=TEXT, session_start=TIME, last_sent_at=TIME, tick_count=LONG, volume=DOUBLE)
@@ -27,15 +29,16 @@ def _combine(stretches: DataFrame, group: Column | str, *extra: Column) -> DataF
     )
 
 
+@dataclass
 class SessionService(Service):
     """Keeps ``sessions``. A silence of more than ``gap_seconds`` in ``sent_at`` ends a session."""
 
     reads = TICKS
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, gap_seconds: int = 30 * MINUTE):
-        super().__init__(spark, source, output, progress)
-        self.gap_seconds = gap_seconds
-        self.sessions = self._table(self.output / "sessions", SESSION_SCHEMA, _KEY)
+    gap_seconds: int = 30 * MINUTE
+
+    def __post_init__(self) -> None:
+        self.sessions = Table(self.spark, f"{self.output}/sessions", SESSION_SCHEMA, _KEY)
 
     def current(self) -> DataFrame:
         """The sessions, without the emptied rows of those that became part of another."""
@@ -55,14 +58,14 @@ class SessionService(Service):
         return self.sessions.read(before=batch).where(reach >= F.lit(earliest))
 
     def _bursts(self, rows: DataFrame) -> DataFrame:
-        """Ticks in one window as long as the gap are always in one session, so they combine before anything is sorted."""
+        """Ticks in a window as long as the gap are always in one session, so they combine before any sort."""
         ticks = rows.where(is_valid(TICKS)).withColumns(
             {"session_start": F.col("sent_at"), "last_sent_at": F.col("sent_at"), "tick_count": F.lit(1)}
         )
         return _combine(ticks, floor_time("sent_at", self.gap_seconds)).select(*SESSION_SCHEMA.names)
 
     def _with_sessions(self, stretches: DataFrame) -> DataFrame:
-        """Add ``joined_start``, the start of the session of each stretch. A symbol has two stretches per gap at most."""
+        """Add ``joined_start``, the start of each stretch's session. A symbol has two stretches per gap at most."""
         in_order = Window.partitionBy("symbol").orderBy("session_start", "is_new")
         active_until = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("session_start") <= plus_seconds(active_until, self.gap_seconds)

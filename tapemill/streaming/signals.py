@@ -1,21 +1,27 @@
 """The moving-average service: candles in, crossover signals out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tapemill.functions.fixed_point import fits_fixed_point
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods, signal_events, sma_crossovers
 from tapemill.operators.candles import SERIES
-from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
+from tapemill.operators.conform import dead_letter_schema, dead_letters_or_overflows, is_valid
 from tapemill.operators.ordered import OrderedGroups
 from tapemill.schemas import CANDLES, DOUBLE, SIGNALS, TEXT, record
 from tapemill.session import concurrently
-from tapemill.sources.events import EventSource, keyed_schema, record_key
+from tapemill.sources.events import keyed_schema, record_key
+from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
 
 _ARRIVAL = ("is_new", "seq")
+_RECENT_SCHEMA = record(symbol=TEXT, window_size=TEXT, closes=ArrayType(DOUBLE))
 
 
+@dataclass
 class SignalService(Service):
     """Appends to ``signals``, each under the ``seq`` of the candle that raised it, and to ``invalid_candles``.
 
@@ -25,19 +31,16 @@ class SignalService(Service):
 
     reads = CANDLES
 
-    def __init__(
-        self, spark: SparkSession, source: str | EventSource, output: str, progress: str, periods: Periods = DEFAULT_PERIODS
-    ):
-        super().__init__(spark, source, output, progress)
-        self.periods = periods
-        self.signals = self._log(self.output / "signals", keyed_schema(SIGNALS))
-        self.invalid_candles = self._log(self.output / "invalid_candles", dead_letter_schema(CANDLES))
-        self._recent = self._table(
-            self.progress / "recent_closes", record(symbol=TEXT, window_size=TEXT, closes=ArrayType(DOUBLE)), SERIES
-        )
+    periods: Periods = DEFAULT_PERIODS
+
+    def __post_init__(self) -> None:
+        self.signals = Log(self.spark, f"{self.output}/signals", keyed_schema(SIGNALS))
+        self.invalid_candles = Log(self.spark, f"{self.output}/invalid_candles", dead_letter_schema(CANDLES))
+        self._recent = Table(self.spark, f"{self.progress}/recent_closes", _RECENT_SCHEMA, SERIES)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        valid = rows.where(is_valid(CANDLES))
+        valid = rows.where(is_valid(CANDLES) & fits_fixed_point("close_price"))
+        invalid = dead_letters_or_overflows(rows, CANDLES, "close_price", fits_fixed_point)
         new = valid.select(*SERIES, F.lit(True).alias("is_new"), "seq", "close_price", "window_end")
         remembered = self._recent.read(before=batch, keys_of=valid).select(
             *SERIES, F.lit(False).alias("is_new"), F.posexplode("closes").alias("seq", "close_price")
@@ -47,7 +50,7 @@ class SignalService(Service):
             self.spark,
             lambda: self.signals.append(self._new_signals(candles), batch),
             lambda: self._recent.upsert(self._last_closes(candles), batch),
-            lambda: self.invalid_candles.append(dead_letters(rows, CANDLES), batch),
+            lambda: self.invalid_candles.append(invalid, batch),
         )
 
     def _new_signals(self, candles: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ class LiveSystem:
         letterhead: Letterhead = DEFAULT_LETTERHEAD,
     ):
         self.ingestion = IngestionService(spark, source, output, f"{progress}/ingestion", symbols)
-        self.candles = CandleService(spark, self.ingestion.ticks.path, output, f"{progress}/candles", clock=SYMBOL_CLOCK)
+        self.candles = CandleService(
+            spark, self.ingestion.ticks.path, output, f"{progress}/candles", clock=SYMBOL_CLOCK
+        )
         self.signals = SignalService(spark, self.candles.candles.path, output, f"{progress}/signals", periods)
         self.trading = TradingService(spark, self.signals.signals.path, output, f"{progress}/trading")
         self.relay = OutboxRelay(spark, self.trading.outbox.path, output, f"{progress}/relay")

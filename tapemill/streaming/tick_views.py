@@ -6,20 +6,23 @@ before the shuffle, so a hot symbol reaches the state store as one row per task.
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapemill.functions.numbers import six_decimals
+from tapemill.functions.numbers import compare_exactly
 from tapemill.operators.candles import as_candles, merge_candles
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import DOUBLE, LONG, OHLCV, TEXT, TICKS, TIME, record
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Table
 from tapemill.streaming.service import Service
 
 
+@dataclass
 class TickView(Service):
     """Keeps ``table`` in step with an aggregation of the valid ticks.
 
@@ -30,14 +33,14 @@ class TickView(Service):
     reads = TICKS
     output_mode = "update"
 
-    name: str
-    schema: StructType
-    key: Sequence[str]
+    name: ClassVar[str]
+    schema: ClassVar[StructType]
+    key: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, max_lateness: str | None = None):
-        super().__init__(spark, source, output, progress)
-        self.max_lateness = max_lateness
-        self.table = self._table(self.output / self.name, self.schema, self.key)
+    max_lateness: str | None = None
+
+    def __post_init__(self) -> None:
+        self.table = Table(self.spark, f"{self.output}/{self.name}", self.schema, self.key)
 
     @abstractmethod
     def aggregate(self, ticks: DataFrame) -> DataFrame:
@@ -68,13 +71,15 @@ class LatestPrices(TickView):
         return prices.select("symbol", "latest.*", "tick_count")
 
 
+@dataclass
 class RevisedCandles(TickView):
     """Trade-time candles that are served while they form and revised by every late tick."""
 
     name = "revised_candles"
     schema = record(symbol=TEXT, window_start=TIME, **OHLCV, tick_count=LONG, last_seq=LONG)
     key = ("symbol", "window_start")
-    duration = "5 minutes"
+
+    duration: str = "5 minutes"
 
     def aggregate(self, ticks: DataFrame) -> DataFrame:
         windows = ["symbol", F.window("ts", self.duration)]
@@ -82,20 +87,30 @@ class RevisedCandles(TickView):
         return candles.withColumn("window_start", F.col("window.start"))
 
 
+@dataclass
 class PriceAlerts(TickView):
     """Sliding windows in which a symbol's price spans ``min_span`` or more. A span only widens, so alerts stand."""
 
     name = "price_alerts"
-    schema = record(symbol=TEXT, window_start=TIME, window_end=TIME, low_price=DOUBLE, high_price=DOUBLE, tick_count=LONG)
+    schema = record(
+        symbol=TEXT, window_start=TIME, window_end=TIME, low_price=DOUBLE, high_price=DOUBLE, tick_count=LONG
+    )
     key = ("symbol", "window_start")
-    duration, slide = "15 minutes", "5 minutes"
-    min_span = Decimal("0.01")
+
+    duration: str = "15 minutes"
+    slide: str = "5 minutes"
+    min_span: Decimal = Decimal("0.01")
 
     def aggregate(self, ticks: DataFrame) -> DataFrame:
+        low, high = F.col("low_price"), F.col("high_price")
         return (
             ticks.where(F.col("price") > 0)
             .groupBy("symbol", F.window("ts", self.duration, self.slide))
-            .agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"), F.count("*").alias("tick_count"))
-            .where(six_decimals("high_price") >= six_decimals("low_price") * (1 + self.min_span))
+            .agg(
+                F.min("price").alias("low_price"),
+                F.max("price").alias("high_price"),
+                F.count("*").alias("tick_count"),
+            )
+            .where(compare_exactly(lambda least, most: most >= least * (1 + self.min_span), low, high))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )

@@ -1,6 +1,8 @@
 """The trading service: signals in, an up-to-date lot table and its change log out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators.conform import dead_letter_schema, dead_letters_or_overflows, is_valid
@@ -16,12 +18,16 @@ from tapemill.operators.ledger import (
 from tapemill.operators.outbox import change_records
 from tapemill.schemas import DOUBLE, LONG, OPEN, OUTBOX, SIGNALS, TEXT, TIME, TRADE_OPENED, record
 from tapemill.session import concurrently, materialize
-from tapemill.sources.events import EventSource
+from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
 
 TRADE_SCHEMA = record(trade_id=LONG, **{field.name: field.dataType for field in LEDGER_SCHEMA})
+_OUTBOX_SCHEMA = record(OUTBOX.schema, symbol=TEXT, lot_no=LONG)
+_SIGNAL_SCHEMA = record(seq=LONG, symbol=TEXT, window_size=TEXT, execute_price=DOUBLE, ts=TIME)
+_LOT_COUNT_SCHEMA = record(symbol=TEXT, lots_so_far=LONG)
 
 
+@dataclass
 class TradingService(Service):
     """Keeps ``trades`` and appends to ``outbox``, ``discarded_sells`` and ``invalid_signals``.
 
@@ -32,19 +38,23 @@ class TradingService(Service):
 
     reads = SIGNALS
 
-    def __init__(self, spark: SparkSession, source: str | EventSource, output: str, progress: str, quantity: int = LOT_QUANTITY):
-        super().__init__(spark, source, output, progress)
-        self.quantity = quantity
-        discarded = record(seq=LONG, symbol=TEXT, window_size=TEXT, execute_price=DOUBLE, ts=TIME)
-        self.trades = self._table(self.output / "trades", TRADE_SCHEMA, ["trade_id"])
-        self.outbox = self._log(self.output / "outbox", record(OUTBOX.schema, symbol=TEXT, lot_no=LONG), "outbox_id")
-        self.discarded_sells = self._log(self.output / "discarded_sells", discarded, "seq")
-        self.invalid_signals = self._log(self.output / "invalid_signals", dead_letter_schema(SIGNALS), "seq")
-        self._open_lots = self._table(self.progress / "open_lots", TRADE_SCHEMA)
-        self._lot_counts = self._table(self.progress / "lot_counts", record(symbol=TEXT, lots_so_far=LONG), ["symbol"])
+    quantity: int = LOT_QUANTITY
+
+    def __post_init__(self) -> None:
+        self.trades = Table(self.spark, f"{self.output}/trades", TRADE_SCHEMA, ["trade_id"])
+        self.outbox = Log(self.spark, f"{self.output}/outbox", _OUTBOX_SCHEMA, "outbox_id")
+        self.discarded_sells = Log(self.spark, f"{self.output}/discarded_sells", _SIGNAL_SCHEMA, "seq")
+        self.invalid_signals = Log(self.spark, f"{self.output}/invalid_signals", dead_letter_schema(SIGNALS), "seq")
+        self._open_lots = Table(self.spark, f"{self.progress}/open_lots", TRADE_SCHEMA)
+        self._lot_counts = Table(self.spark, f"{self.progress}/lot_counts", _LOT_COUNT_SCHEMA, ["symbol"])
+
+    def current(self) -> DataFrame:
+        """The lot table as far as the outbox has recorded it, so that the two agree even right after a failure."""
+        return self.trades.read(before=max(self.outbox.writes(), default=-1) + 1)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        executions = materialize(self._execute(self._unapplied(tradable(rows.where(is_valid(SIGNALS))), batch), batch))
+        signals = tradable(rows.where(is_valid(SIGNALS))).drop("sma_short", "sma_long")
+        executions = materialize(self._execute(self._unapplied(signals, batch), batch))
         book = lots(executions)
         is_new, is_open = F.col("action") == TRADE_OPENED, F.col("status") == OPEN
         changes = change_records(executions).withColumns({"outbox_id": F.col("seq"), "created_at": F.col("changed_at")})
@@ -73,4 +83,6 @@ class TradingService(Service):
         executions = execute_signals(signals, BY_ARRIVAL, self.quantity, held=self._open_lots.read(before=batch)).rows
         earlier_lots = F.when(F.col("opening.is_new"), F.coalesce("lots_so_far", F.lit(0))).otherwise(0)
         renumbered = F.col("opening").withField("lot_no", F.col("opening.lot_no") + earlier_lots)
-        return executions.join(self._lot_counts.read(before=batch), "symbol", "left").withColumn("opening", renumbered)
+        return executions.join(self._lot_counts.read(before=batch, keys_of=signals), "symbol", "left").select(
+            *_SIGNAL_SCHEMA.names, "action", renumbered.alias("opening"), "closing"
+        )

@@ -57,7 +57,8 @@ def _candles(rng: random.Random) -> list[dict]:
     rows = []
     for seq in _positions(rng, 5_000):
         size, minutes, reach = rng.choice([("1m", 1, 400)] * 4 + [("5m", 5, 150), ("1h", 60, 35), ("1M", 1, 50)])
-        offset = timedelta(minutes=minutes * rng.randint(-reach, reach), microseconds=rng.choice([0] * 30 + [1, 7_000_000]))
+        misalignment = timedelta(microseconds=rng.choice([0] * 30 + [1, 7_000_000]))
+        offset = timedelta(minutes=minutes * rng.randint(-reach, reach)) + misalignment
         start = START + offset - timedelta(days=rng.choice([0] * 9 + [8, 400]))
         prices = {name: _price(rng) for name in ("open_price", "high_price", "low_price", "close_price")}
         symbol = rng.choice(SYMBOLS)
@@ -162,14 +163,16 @@ def _trade_events(rng: random.Random) -> list[dict]:
 def _frames(rng: random.Random) -> list[dict]:
     def element():
         price = 100 + rng.randint(-300, 300) / 100
-        good = {"s": rng.choice(SYMBOLS), "p": rng.choice([price, str(price)]), "v": 3, "t": rng.choice([17, "1742848368633"])}
+        time = rng.choice([17, "1742848368633"])
+        good = {"s": rng.choice(SYMBOLS), "p": rng.choice([price, str(price)]), "v": 3, "t": time}
         spoiled = {**good, rng.choice("spvt"): rng.choice([None, "n/a", "NaN", True, [1], 1.5])}
         return rng.choice([good] * 25 + [{**good, "tags": []}, spoiled, spoiled, None, 5, {}])
 
     rows = []
     for number, frame_no in enumerate(_positions(rng, 1_500)):
         data = rng.choice([[element() for _ in range(rng.randint(0, 5))]] * 30 + [None, {}, "x"])
-        text = json.dumps({"data": data, "type": rng.choice(["trade"] * 20 + ["TRADE", "trade ", "Ping", "quote", 5, None])})
+        frame_type = rng.choice(["trade"] * 20 + ["TRADE", "trade ", "Ping", "quote", 5, None])
+        text = json.dumps({"data": data, "type": frame_type})
         row = {
             "frame_no": frame_no,
             "received_at": START + timedelta(seconds=20 * number - rng.choice([0] * 9 + [20, 100, 5_000])),

@@ -82,6 +82,6 @@ def frames(*texts: str, first_no: int = 1) -> list[dict]:
 
 def changes(*payloads: str, published: bool = False, first_id: int = 1) -> list[dict]:
     return [
-        {"outbox_id": no, "event_type": "TRADE_OPENED", "payload": payload, "published": published, "created_at": at(no)}
-        for no, payload in enumerate(payloads, first_id)
+        {"outbox_id": no, "event_type": "TRADE_OPENED", "payload": text, "published": published, "created_at": at(no)}
+        for no, text in enumerate(payloads, first_id)
     ]

@@ -53,7 +53,7 @@ def test_equal_closes_give_exactly_equal_averages(spark):
 @given(st.lists(st.integers(-2, 4), min_size=40, max_size=200), st.integers(1, 3), st.integers(4, 9))
 def test_crossovers_equal_a_candle_by_candle_run(spark, whole_and_sliced, tenths, short, long):
     def gap(count):
-        short_mean, long_mean = (Fraction(sum(tenths[count - n : count]), n) if count >= n else 0 for n in (short, long))
+        short_mean, long_mean = (Fraction(sum(tenths[:count][-n:]), n) if count >= n else 0 for n in (short, long))
         return short_mean - long_mean
 
     expected = [(n, "BUY" if gap(n) > 0 else "SELL") for n in range(long, len(tenths) + 1) if gap(n) * gap(n - 1) < 0]

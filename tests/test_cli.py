@@ -22,6 +22,15 @@ def test_services_chain_through_their_logs_with_the_given_settings(spark, tmp_pa
     assert as_tuples(trades.select("quantity", "open_price", "close_price", "pnl")) == [(3, 8, 6, -6)]
 
 
+def test_a_service_follows_a_log_that_was_forwarded_as_messages(spark, tmp_path):
+    write_table(tmp_path / "ticks", TICKS, ticks((0, 1, 1), (1, 2, 1), (2, float("nan"), 1)))
+    run_once("forward", tmp_path / "ticks", tmp_path / "relayed", "--kind=tick", "--output-format=messages")
+    options = ["--input-format=messages", "--input-options", "maxFilesPerTrigger=1"]
+    run_once("latest-prices", tmp_path / "relayed/out", tmp_path, *options)
+    prices = Table.open(spark, str(tmp_path / "out/latest_prices")).read()
+    assert as_tuples(prices.select("price", "tick_count")) == [(2, 2)]
+
+
 def test_notifications_take_their_letterhead_from_the_command_line(spark, odd_folder, tmp_path):
     # The addresses are made up for the test.
     options = ["--subject-prefix=Desk", "--sender=a@example.invalid", "--recipient=b@example.invalid"]

@@ -34,10 +34,12 @@ def test_delay_quantiles(spark, any_folder):
 def test_return_quantiles(spark, any_folder, whole_and_sliced):
     sql = f"""with {kept_candles()},
         moves as (
-            select *, close_price / lag(close_price) over (partition by symbol, window_size order by window_start) - 1 as r
+            select *,
+                close_price / lag(close_price) over (partition by symbol, window_size order by window_start) - 1 as r
             from kept_candles where close_price > 0
         )
-        select symbol, window_size, list_sort(list(r)) from moves where r is not null group by all having count(*) >= 50"""
+        select symbol, window_size, list_sort(list(r))
+        from moves where r is not null group by all having count(*) >= 50"""
     exact, estimated = by_first_two(run_sql(sql, any_folder)), by_first_two(return_tail_quantiles(spark, any_folder))
     assert estimated.keys() == exact.keys()
     for key, (count, worst, *quantiles) in estimated.items():

@@ -15,7 +15,8 @@ def test_every_position_is_either_valid_or_a_dead_letter(spark, odd_folder, tmp_
     log = read_table(spark, odd_folder, kind)
     valid, invalid = sort_out(log, kind, str(tmp_path))
     assert set(kind.schema.names) < set(invalid.columns)
-    assert_same_rows(as_tuples(valid.select("seq").union(invalid.select("seq"))), as_tuples(log.select("seq").distinct()))
+    placed = valid.select("seq").union(invalid.select("seq"))
+    assert_same_rows(as_tuples(placed), as_tuples(log.select("seq").distinct()))
 
 
 def test_a_missing_required_column_is_refused_and_a_missing_optional_one_is_null(spark, odd_folder):

@@ -30,7 +30,8 @@ def test_other_types_and_empty_frames_are_neither_ticks_nor_rejects(spark):
 
 
 def test_reasons_for_rejecting_a_whole_frame(spark):
-    unreadable = ['{"type":"tra', "", "null", "{'type':'trade'}", f"[{trade(GOOD)}]", f"{trade(GOOD)}}}", '{"type":null}']
+    not_json = ['{"type":"tra', "", "{'type':'trade'}", trade(GOOD) + "}"]
+    unreadable = [*not_json, "null", f"[{trade(GOOD)}]", '{"type":null}']
     no_data = ['{"type":"trade"}', '{"type":"trade","data":null}', '{"type":"trade","data":{"s":"ACME"}}']
     rejected = rejected_frames(parse(spark, *unreadable, *no_data)).orderBy("frame_no").drop("frame_no")
     expected = [("unreadable", None, None, text) for text in unreadable] + [("no_data", None, None, t) for t in no_data]
@@ -38,7 +39,8 @@ def test_reasons_for_rejecting_a_whole_frame(spark):
 
 
 def test_a_bad_element_ends_its_frame_and_the_rest_can_be_recovered(spark):
-    spoiled = [{"p": None}, {"s": 5}, {"p": "1.5d"}, {"p": "1e999"}, {"v": "NaN"}, {"v": True}, {"t": 1.5}, {"t": 10**18}]
+    bad_numbers = [{"p": None}, {"p": "1.5d"}, {"p": "1e999"}, {"v": "NaN"}, {"v": True}]
+    spoiled = [*bad_numbers, {"s": 5}, {"t": 1.5}, {"t": 10**18}]
     bad = [None, 5, "text", [GOOD], {}, *({**GOOD, **change} for change in spoiled)]
     parsed = parse(spark, *(trade(GOOD, element, GOOD, element, GOOD) for element in bad))
     numbers = range(1, len(bad) + 1)
@@ -46,10 +48,11 @@ def test_a_bad_element_ends_its_frame_and_the_rest_can_be_recovered(spark):
     assert sorted(as_tuples(lost_ticks(parsed).select("frame_no", "element_no"))) == [
         (no, place) for no in numbers for place in (2, 4)
     ]
-    assert sorted(as_tuples(rejected_frames(parsed).drop("frame_text"))) == [(no, "bad_element", 1, 4) for no in numbers]
+    rejected = rejected_frames(parsed).drop("frame_text")
+    assert sorted(as_tuples(rejected)) == [(no, "bad_element", 1, 4) for no in numbers]
 
 
 def test_subscriptions_match_exactly_whether_listed_or_stored(spark):
-    arriving = table(spark, TICKS, [row for symbol in ["ACME", "acme", "ACME ", "B"] for row in ticks((0, 1, 1), symbol=symbol)])
+    arriving = table(spark, TICKS, [ticks((0, 1, 1), symbol=symbol)[0] for symbol in ["ACME", "acme", "ACME ", "B"]])
     for symbols in (["ACME", "ACME"], table(spark, WATCHLIST, [{"symbol": "ACME"}] * 2)):
         assert as_tuples(watchlist_ticks(arriving, symbols).select("symbol")) == [("ACME",)]

@@ -18,7 +18,8 @@ def money(*amounts):
 
 
 def ledger_of(spark, rows):
-    return as_tuples(trade_ledger(table(spark, SIGNALS, rows)).orderBy("lot_no").select("open_price", "close_price", "pnl"))
+    ledger = trade_ledger(table(spark, SIGNALS, rows))
+    return as_tuples(ledger.orderBy("lot_no").select("open_price", "close_price", "pnl"))
 
 
 @pytest.mark.parametrize(
@@ -46,7 +47,8 @@ def test_the_newest_lot_closes_first_and_a_surplus_sell_is_discarded(spark):
 
 
 def test_all_window_sizes_share_one_stack(spark):
-    assert ledger_of(spark, signals(("BUY", 100), size="1h") + signals(("SELL", 110), first_seq=2)) == [money(100, 110, 100)]
+    rows = signals(("BUY", 100), size="1h") + signals(("SELL", 110), size="1m", first_seq=2)
+    assert ledger_of(spark, rows) == [money(100, 110, 100)]
 
 
 def test_the_latest_open_trade_is_the_one_opened_last(spark):
@@ -83,13 +85,14 @@ def test_change_records_show_the_price_just_traded_unrounded(spark):
         (1, "TRADE_OPENED", False),
         (2, "TRADE_CLOSED", False),
     ]
-    assert json.loads(opened.payload) == {**lot, "openPrice": 100.005, "closePrice": None, "pnl": None, "status": "OPEN"}
-    assert json.loads(closed.payload) == {**lot, "openPrice": 100.01, "closePrice": 100.014, "pnl": 0.04, "status": "CLOSED"}
+    assert json.loads(opened.payload) == dict(lot, openPrice=100.005, closePrice=None, pnl=None, status="OPEN")
+    assert json.loads(closed.payload) == dict(lot, openPrice=100.01, closePrice=100.014, pnl=0.04, status="CLOSED")
 
 
 def test_the_snapshot_of_the_change_log_is_the_ledger(spark, sample_folder):
     stored = read_valid(spark, sample_folder, SIGNALS).where("execute_price < 1e6")
-    log = trade_outbox(execute_signals(stored)).selectExpr("change_no as outbox_id", "payload", "changed_at as created_at")
+    records = trade_outbox(execute_signals(stored))
+    log = records.selectExpr("change_no as outbox_id", "payload", "changed_at as created_at")
     ledger = trade_ledger(stored).drop("lot_no")
     assert_same_rows(as_tuples(trade_snapshot(decode_payloads(log)).select(*ledger.columns)), as_tuples(ledger))
 
@@ -98,7 +101,8 @@ def test_payload_money_is_rounded_from_its_written_digits(spark):
     template = '{"id":%d,"symbol":"A","quantity":1,"openPrice":%s,"status":"OPEN","createdAt":"2025-01-01T00:00:00Z"}'
     written = ["1.005", "1.00499999999999999999", "1005e-3", '"1.005"']
     decoded = decode_payloads(table(spark, OUTBOX, changes(*(template % pair for pair in enumerate(written)))))
-    assert [row.open_price for row in trade_snapshot(decoded).orderBy("trade_id").collect()] == [*money("1.01", 1, "1.01")]
+    snapshot = trade_snapshot(decoded).orderBy("trade_id")
+    assert tuple(row.open_price for row in snapshot.collect()) == money("1.01", 1, "1.01")
     assert [row.open_price for row in trade_events(decoded).collect()] == [1.005] * 3
 
 

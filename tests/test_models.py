@@ -56,7 +56,8 @@ def assert_best_garch_fit(fit, returns):
 
 
 def test_garch_fits_are_as_good_as_an_exhaustive_search(spark, any_folder):
-    sql = f"with {FIVE_MINUTE_CANDLES} select symbol, list(close_price order by window_start) from kept_candles group by 1"
+    sql = f"""with {FIVE_MINUTE_CANDLES}
+        select symbol, list(close_price order by window_start) from kept_candles group by symbol"""
     series = {symbol: np.diff(np.log(closes)) for symbol, closes in as_tuples(run_sql(sql, any_folder))}
     fits = models.volatility_model_fit(spark, any_folder).collect()
     assert sorted(fit.symbol for fit in fits) == sorted(s for s, r in series.items() if len(r) >= 50 and r.any())
@@ -141,7 +142,7 @@ def test_activity_clusters_are_a_repeatable_fixed_point(spark, any_folder):
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     hours = {"A": 1, "B": 0, "C": 1, "D": 0}
     rows = [row for symbol, hour in hours.items() for row in ticks(*[(3_600 * hour, 1, 1)] * 50, symbol=symbol)]
-    result = clusters.activity_profile_clusters(table(spark, TICKS, rows)).select("symbol", "cluster_no", "center_distance")
+    result = clusters.activity_profile_clusters(table(spark, TICKS, rows)).drop("tick_count")
     assert sorted(as_tuples(result)) == [("A", 1, 0), ("B", 2, 0), ("C", 1, 0), ("D", 2, 0)]
 
 
@@ -207,7 +208,8 @@ def test_range_forecasts_beat_simple_rules_on_later_candles(spark, sample_folder
     ranges = run_sql(CANDLE_RANGES, sample_folder).to_pandas()
     later = frame(models.candle_range_forecast(spark, sample_folder)).merge(ranges.drop(columns="actual_range"))
     past_mean = ranges.loc[ranges["window_start"] < "2025-03-17", "actual_range"].mean()
-    model, *rules = (np.mean((later["actual_range"] - guess) ** 2) for guess in (later["forecast_range"], later["previous"], past_mean))
+    guesses = later["forecast_range"], later["previous"], past_mean
+    model, *rules = (np.mean((later["actual_range"] - guess) ** 2) for guess in guesses)
     assert model < 0.9 * min(rules)
 
 
@@ -224,13 +226,13 @@ def test_regimes_find_the_phases_that_were_planted(spark, whole_and_sliced):
         "trending": lambda: rng.normal(0.0009, 0.0004, 60),
         "turbulent": lambda: np.diff(rng.normal(0, 0.004, 31)),
     }
-    planted = [(name, place, move) for _ in range(4) for name, draw in phases.items() for place, move in enumerate(draw())]
+    planted = [(name, *step) for _ in range(4) for name, draw in phases.items() for step in enumerate(draw())]
     series = corrected_series(candles_from_returns(spark, {"ACME": [move for *_, move in planted]}, 1))
     found = frame(regimes.market_regimes(series)).sort_values("window_start")
     assert len(found) == len(planted) - 19
     assert (found["trust_signals"] == (found["regime"] == "trending")).all()
     for phase in phases:
-        labels = [label for label, (name, place, _) in zip(found["regime"], planted[19:]) if name == phase and place >= 20]
+        labels = found.loc[[name == phase and place >= 20 for name, place, _ in planted[19:]], "regime"].tolist()
         assert labels.count(phase) > 0.9 * len(labels)
 
 

@@ -1,6 +1,3 @@
-from pyspark.sql import functions as F
-
-from tapemill.functions.numbers import shortest_text
 from tapemill.operators.notifications import Letterhead, trade_notifications
 from tapemill.schemas import TRADE_EVENTS
 from tests.rows import table
@@ -24,11 +21,3 @@ def test_a_closing_shows_its_price_and_profit_under_the_given_letterhead(spark):
     assert (message.sender, message.recipient) == (letterhead.sender, letterhead.recipient)
     assert message.subject == "100% desk: %s $1 position closed"
     assert "Close price: $225.0\nPnL: $145.0\n" in message.body
-
-
-def test_amounts_print_in_the_fewest_digits(spark):
-    plain = ["0.0", "-0.5", "0.001", "0.002", "9999999.99", "0.30000000000000004"]
-    scientific = ["5.0E-4", "1.0E7", "-1.25E7", "1.0E10", "2.0E23", "2.82879384806159E17", "1.7976931348623157E308"]
-    texts = spark.createDataFrame([(text,) for text in plain + scientific], "text string")
-    printed = texts.select(shortest_text(F.col("text").cast("double")))
-    assert [row[0] for row in printed.collect()] == plain + scientific

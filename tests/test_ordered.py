@@ -24,7 +24,7 @@ FEW_EXAMPLES = settings(max_examples=4, deadline=None, database=None, suppress_h
 
 
 def grouped(spark, rows):
-    numbered = spark.createDataFrame([(key, n, value) for n, (key, value) in enumerate(rows)], "key string, n int, v int")
+    numbered = spark.createDataFrame([(key, n, v) for n, (key, v) in enumerate(rows)], "key string, n int, v int")
     return OrderedGroups.of(numbered, ["key"], ["n"])
 
 
@@ -92,7 +92,7 @@ def test_asof_join_equals_a_search_through_all_facts(spark, whole_and_sliced, fo
 
 @pytest.fixture
 def scattered():
-    """Candles and stretches from microseconds to years apart, before and after 1970, many on the edges of cells."""
+    """Candles and stretches from microseconds to years apart, before and after 1970, often at the same instant."""
     rng = random.Random(5)
 
     def moment():
@@ -108,24 +108,30 @@ CANDLE_FIELDS = "symbol string, window_start long, low_price double, high_price
 STRETCH_FIELDS = "n int, symbol string, start long, end long"
 
 
-def test_price_extremes_equal_a_scan_of_all_candles(spark, scattered):
+@pytest.mark.parametrize("block_bits", [2, 6])
+def test_price_extremes_equal_a_scan_of_all_candles(spark, scattered, sliced, block_bits):
     candles, stretches = scattered
     asked = timed(spark, stretches, STRETCH_FIELDS, "start", "end")
-    result = price_extremes(asked, timed(spark, candles, CANDLE_FIELDS, "window_start"), "start", "end")
+    prices = timed(spark, candles, CANDLE_FIELDS, "window_start")
+    result = price_extremes(asked, "n", "start", "end", prices, block_bits)
     expected = []
     for n, symbol, start, end in stretches:
         inside = [c for c in candles if c[0] == symbol and start <= c[1] and (end is None or c[1] < end)]
-        expected.append((n, len(inside), max((c[3] for c in inside), default=None), min((c[2] for c in inside), default=None)))
+        highest, lowest = max((c[3] for c in inside), default=None), min((c[2] for c in inside), default=None)
+        expected.append((n, len(inside), highest, lowest))
     assert_same_rows(as_tuples(result.select("n", "candle_count", "highest_price", "lowest_price")), expected)
 
 
-def test_first_breakout_equals_a_scan_of_all_candles(spark, scattered):
+@pytest.mark.parametrize("block_bits", [2, 6])
+def test_first_breakout_equals_a_scan_of_all_candles(spark, scattered, block_bits):
     candles, stretches = scattered
     watchers = timed(spark, stretches, STRETCH_FIELDS, "start").selectExpr("*", "-(n % 7) as floor", "n % 9 as ceiling")
-    result = first_breakout(watchers, timed(spark, candles, CANDLE_FIELDS, "window_start"), "start", "floor", "ceiling")
+    prices = timed(spark, candles, CANDLE_FIELDS, "window_start")
+    result = first_breakout(watchers, "n", "start", ("floor", "ceiling"), prices, block_bits)
     expected = []
     for n, symbol, start, _ in stretches:
-        hits = [at for s, at, low, high in candles if s == symbol and at >= start and (low <= -(n % 7) or high >= n % 9)]
+        later = [candle[1:] for candle in candles if candle[0] == symbol and candle[1] >= start]
+        hits = [at for at, low, high in later if low <= -(n % 7) or high >= n % 9]
         expected.append((n, min(hits, default=None)))
     assert_same_rows(as_tuples(result.select("n", F.unix_micros("breakout.window_start"))), expected)
 

@@ -18,7 +18,7 @@ def test_a_second_replay_replaces_its_tables_with_the_same_rows(spark, odd_folde
     log = read_table(spark, odd_folder, TICKS)
     for _ in range(2):
         replay_ticks(log, str(tmp_path))
-    stored = {name: Table.open(spark, str(tmp_path / name)) for name in ("candles", "signals", "ledger", "invalid_ticks")}
+    stored = {folder.name: Table.open(spark, str(folder)) for folder in tmp_path.iterdir()}
     for name in ("candles", "signals", "ledger"):
         assert_same_rows(as_tuples(stored[name].read()), as_tuples(stored[name].read(before=1)))
     counted = stored["candles"].read().where("window_size = '1h'").groupBy().sum("tick_count").first()[0]
@@ -30,7 +30,8 @@ def test_reloading_a_date_replaces_it_and_leaves_the_other_files_alone(spark, tm
     archive.load(table(spark, TICKS, ticks((0, 1, 1), (DAY, 2, 1), (DAY, 3, 1), (DAY, float("nan"), 1))))
     first_day_files = {file for file in archive.read().inputFiles() if "2024-01-01" in file}
     archive.reload(table(spark, TICKS, ticks((0, 8, 1), (DAY, 9, 1))), date(2024, 1, 2))
-    assert sorted(as_tuples(archive.read().select("trade_date", "price"))) == [(date(2024, 1, 1), 1), (date(2024, 1, 2), 9)]
+    stored = as_tuples(archive.read().select("trade_date", "price"))
+    assert sorted(stored) == [(date(2024, 1, 1), 1), (date(2024, 1, 2), 9)]
     assert first_day_files and first_day_files < set(archive.read().inputFiles())
     assert as_tuples(archive.invalid_ticks.read().select("seq", "reason")) == [(4, "not_finite")]
 

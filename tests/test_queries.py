@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING
 from tapemill.queries import catalog
 from tests.comparing import assert_matches_sql
 
@@ -56,6 +57,18 @@ def test_slicing_hot_groups_changes_nothing(spark, odd_folder, sliced, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), sql_of(name), odd_folder)
 
 
+@pytest.mark.parametrize("name", ["closed_candles", "warm_start_signals", "lot_excursions", "stop_and_target_hits"])
+def test_lookups_beyond_the_broadcast_limit_are_shuffled_instead(spark, odd_folder, capsys, name):
+    spark.conf.set(MAX_BROADCAST_BYTES_SETTING, "100")
+    try:
+        result = QUERIES[name](spark, odd_folder)
+    finally:
+        spark.conf.unset(MAX_BROADCAST_BYTES_SETTING)
+    result.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_matches_sql(result, sql_of(name), odd_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)

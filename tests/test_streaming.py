@@ -7,9 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapemill.operators.averages import Periods
-from tapemill.queries import candles_sql, delivery_sql, ingestion_sql, markets_sql, monitoring_sql, portfolio_sql
-from tapemill.queries import signals_sql, trading_sql
-from tapemill.schemas import FRAMES, OUTBOX, SIGNALS, TICKS, WATCHLIST
+from tapemill.queries import (
+    candles_sql,
+    delivery_sql,
+    ingestion_sql,
+    markets_sql,
+    monitoring_sql,
+    portfolio_sql,
+    signals_sql,
+    trading_sql,
+)
+from tapemill.schemas import CANDLES, FRAMES, OUTBOX, SIGNALS, TICKS, WATCHLIST
 from tapemill.sources.folders import Folder
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.consumers import NotificationService, PortfolioService, UniqueEventService
@@ -23,12 +31,16 @@ from tapemill.streaming.tick_views import LatestPrices, PriceAlerts, RevisedCand
 from tapemill.streaming.trading import TradingService
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.odd_tables import odd_rows
-from tests.rows import frames, ticks, write_table
+from tests.rows import candles, frames, signals, ticks, write_table
 
 LOGS = odd_rows(seed=1)
 SYMBOLS = [row["symbol"] for row in LOGS[WATCHLIST.table]]
 
 
+def folders_in(parent):
+    return [str(parent / name) for name in ("input", "output", "progress")]
+
+
 def instalments(kind):
     """The log in three parts. Where rows can repeat, each part delivers the end of the one before it again."""
     rows, overlap = LOGS[kind.table], 20 if kind.repeats else 0
@@ -56,7 +68,7 @@ def run_interrupted(spark, tmp_path, monkeypatch):
 
     def run(service_type, failing_store, parts=None, kind=None, **settings):
         kind = kind or service_type.reads
-        folders = [str(tmp_path / name) for name in ("input", "output", "progress")]
+        folders = folders_in(tmp_path)
         for number, part in enumerate(parts or instalments(kind)):
             write_table(tmp_path / "input", kind, part, f"part-{number}")
             if number == 1:
@@ -112,6 +124,15 @@ def test_trading_keeps_table_and_outbox_in_agreement(run_interrupted, check, who
     assert accounted == len({row["seq"] for row in LOGS[SIGNALS.table]})
 
 
+def test_a_lot_shows_only_once_its_change_is_in_the_outbox(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "input", SIGNALS, signals(("BUY", 210.5)))
+    service = TradingService(spark, *folders_in(tmp_path))
+    fail_after_writing(monkeypatch, service, "trades")
+    assert (service.current().count(), service.outbox.read().count()) == (0, 0)
+    service.catch_up()
+    assert (service.current().count(), service.outbox.read().count()) == (1, 1)
+
+
 def test_the_relay_sends_nothing_twice_when_the_outbox_is_exported_again(run_interrupted, check):
     outbox = LOGS[OUTBOX.table]
     service = run_interrupted(OutboxRelay, "trade_events", parts=[outbox[:100], outbox[:300], outbox, outbox])
@@ -127,7 +148,8 @@ def test_notifications(run_interrupted, check):
 
 
 def test_unique_events(run_interrupted, check):
-    check(run_interrupted(UniqueEventService, "unique_events").unique_events.read(), delivery_sql.STREAM_UNIQUE_TRADE_EVENTS)
+    service = run_interrupted(UniqueEventService, "unique_events")
+    check(service.unique_events.read(), delivery_sql.STREAM_UNIQUE_TRADE_EVENTS)
 
 
 def interleaved(kind):
@@ -164,7 +186,7 @@ def test_fills_are_revised_by_late_rows_of_either_stream(run_interrupted, check,
             write_table(tmp_path / "ticks", TICKS, tick_part, f"part-{number}")
             yield signal_part
 
-    service = run_interrupted(FillService, "timeline", parts=signals_beside_ticks(), tick_source=str(tmp_path / "ticks"))
+    service = run_interrupted(FillService, "timeline", signals_beside_ticks(), tick_source=str(tmp_path / "ticks"))
     check(service.fills.read(), signals_sql.STREAM_SIGNAL_FILLS)
 
 
@@ -175,8 +197,7 @@ def test_the_whole_system_resumes_every_stage(run_interrupted, check):
 
 def test_the_running_system_turns_new_frames_into_messages(spark, tmp_path):
     (tmp_path / "input").mkdir()
-    folders = [str(tmp_path / name) for name in ("input", "output", "progress")]
-    system = LiveSystem(spark, *folders, ["ACME"], Periods(1, 2))
+    system = LiveSystem(spark, *folders_in(tmp_path), ["ACME"], Periods(1, 2))
     running = system.start(poll_seconds=0.2)
     try:
         text = '{"type":"trade","data":[{"s":"ACME","p":%d,"v":1,"t":0}]}'
@@ -193,6 +214,25 @@ def test_the_running_system_turns_new_frames_into_messages(spark, tmp_path):
     assert as_tuples(announced) == [("OPEN", 8), ("CLOSED", 6)]
 
 
+def test_an_absurd_close_is_quarantined_instead_of_stopping_the_signals(spark, tmp_path):
+    write_table(tmp_path / "input", CANDLES, candles([9, 5, 1e300, 8]))
+    service = SignalService(spark, *folders_in(tmp_path), Periods(1, 2)).catch_up()
+    assert as_tuples(service.invalid_candles.read().select("seq", "reason")) == [(3, "money_overflow")]
+    assert sorted(as_tuples(service.signals.read().select("seq", "signal_type"))) == [(2, "SELL"), (4, "BUY")]
+
+
+def test_an_absurd_price_raises_alerts_instead_of_stopping_them(spark, tmp_path):
+    write_table(tmp_path / "input", TICKS, ticks((0, 1, 1), (1, 1e300, 1)))
+    assert PriceAlerts(spark, *folders_in(tmp_path)).catch_up().table.read().count() == 3
+
+
+def test_a_view_with_a_maximum_lateness_ignores_older_ticks(spark, tmp_path):
+    for number, second in enumerate([0, 7_200, 1]):
+        write_table(tmp_path / "input", TICKS, ticks((second, 1, 1), first_seq=number), f"part-{number}")
+        view = RevisedCandles(spark, *folders_in(tmp_path), max_lateness="1 hour").catch_up()
+    assert as_tuples(view.table.read().select("tick_count")) == [(1,), (1,)]
+
+
 def test_a_service_refuses_outputs_that_another_run_has_written(spark, tmp_path):
     write_table(tmp_path / "input", TICKS, ticks((0, 1, 1)))
     source, output = str(tmp_path / "input"), str(tmp_path / "output")
