@@ -1,82 +1,126 @@
-"""Market regimes: whether a series is trending, moving sideways or turbulent at each candle.
+"""Market regimes: whether a series is trending, moving sideways or turbulent, and how its signals fare in each phase.
 
 Two scale-free features describe the recent past, so one model serves all symbols and sizes. ``efficiency`` is the net
-move over the length of the path, from 0 (going nowhere) to 1 (a straight line). ``turbulence`` is the recent volatility
-over the usual one. k-means learns three centers from a histogram of the two, whose size is fixed however many candles
-there are.
+move over the length of the path, from 0 (going nowhere) to 1 (a straight line). ``turbulence`` counts how many times
+the series' typical volatility has doubled, from -1 (half or less) to 3. k-means learns three centers from a histogram
+of the two, which has about 40,000 cells at most however many candles there are.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.operators.candles import CANDLE_KEY, priced
+from tapemill.operators.averages import Periods, with_crossovers
+from tapemill.operators.candles import CANDLE_KEY, SERIES, priced
+from tapemill.operators.distribution import lookup_table
 from tapemill.operators.ordered import OrderedGroups
+from tapemill.schemas import BUY
 from tapemill.session import materialize
 
 TRENDING, SIDEWAYS, TURBULENT = "trending", "sideways", "turbulent"
 
+TRUE_CROSSINGS = Periods(zero_warm_up=False)
+
+_REPORTED = (*CANDLE_KEY, "close_price", "signal_type", "drift")
 _FEATURES = ("efficiency", "turbulence")
-_HISTOGRAM_DECIMALS = 2
+_FEATURE_DECIMALS = 2
+_LEAST_TURBULENCE, _MOST_TURBULENCE = -1, 3
+
+
+@dataclass(frozen=True)
+class RegimeModel:
+    """The center of each regime, and the spread in which distances along each feature are measured."""
+
+    centers: dict[str, list[float]]
+    spread: list[float]
+
+    def regime(self) -> Column:
+        def candidate(name: str) -> Column:
+            axes = zip(_FEATURES, self.centers[name], self.spread)
+            distance = F.hypot(*((F.col(feature) - center) / width for feature, center, width in axes))
+            return F.struct(distance, F.lit(name).alias("regime"))
+
+        return F.least(*map(candidate, self.centers))["regime"]
+
 
-# Where too little varies to learn three centers, these typical ones are used.
-_TYPICAL_CENTERS = {SIDEWAYS: (0.1, 0.8), TRENDING: (0.6, 0.9), TURBULENT: (0.2, 1.4)}
+# Used where too little varies to learn three centers.
+_TYPICAL_MODEL = RegimeModel({SIDEWAYS: [0.15, -0.3], TRENDING: [0.6, 0.0], TURBULENT: [0.15, 1.0]}, [0.2, 0.6])
 
 
-def regime_features(series: OrderedGroups, recent: int, usual: int) -> DataFrame:
-    """Both features for every candle with ``recent`` returns up to it; ``usual`` returns at most set the norm."""
+def regime_features(series: OrderedGroups, recent: int, periods: Periods) -> DataFrame:
+    """Both features for each candle with ``recent`` returns, and whether its signal was right as many candles later."""
+    close, move = F.col("close_price"), F.col("move")
 
     def describe(candles: DataFrame, window: WindowSpec) -> DataFrame:
-        move = F.col("move")
-        lately, usually = (window.rowsBetween(1 - count, Window.currentRow) for count in (recent, usual))
-        efficiency = F.try_divide(F.abs(F.sum(move).over(lately)), F.sum(F.abs(move)).over(lately))
-        turbulence = F.sqrt(F.try_divide(F.avg(move * move).over(lately), F.avg(move * move).over(usually)))
-        return candles.withColumn("move", F.log(F.col("close_price") / F.lag("close_price").over(window))).withColumns(
-            {
-                "is_full": F.row_number().over(window) > recent,
-                "drift": F.sum(move).over(lately),
-                "efficiency": F.coalesce(efficiency, F.lit(0.0)),
-                "turbulence": F.coalesce(turbulence, F.lit(0.0)),
-            }
-        )
-
-    described = series.transform(priced).with_neighbours(describe, before=max(recent, usual)).rows
-    return described.where("is_full").select(*CANDLE_KEY, "close_price", "drift", *_FEATURES)
-
-
-def _learn(features: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The center of each regime, and the spread by which distances along each feature are measured."""
-    cell = [F.round(name, _HISTOGRAM_DECIMALS).alias(name) for name in _FEATURES]
-    cells = materialize(features.groupBy(*cell).count())
+        lately = window.rowsBetween(1 - recent, Window.currentRow)
+        gain = (F.lead(close, recent).over(window) - close) * F.when(F.col("signal_type") == BUY, 1).otherwise(-1)
+        steps = {
+            "move": F.log(close / F.lag(close).over(window)),
+            "was_right": F.when(F.col("signal_type").isNotNull(), gain > 0),
+            "is_full": F.row_number().over(window) > recent,
+        }
+        sums = {"drift": F.sum(move), "path": F.sum(F.abs(move)), "energy": F.avg(move * move)}
+        return candles.withColumns(steps).withColumns({name: total.over(lately) for name, total in sums.items()})
+
+    described = materialize(
+        with_crossovers(series.transform(priced), periods)
+        .with_neighbours(describe, before=recent, after=recent)
+        .rows.where("is_full")
+        .select(*_REPORTED, "was_right", "path", (F.log2("energy") / 2).alias("log_volatility"))
+    )
+    typical = lookup_table(described.groupBy(*SERIES).agg(F.avg("log_volatility").alias("typical")))
+    doublings = F.greatest(F.col("log_volatility") - F.col("typical"), F.lit(_LEAST_TURBULENCE))
+    return described.join(typical, list(SERIES)).select(
+        *_REPORTED,
+        F.round(F.zeroifnull(F.try_divide(F.abs("drift"), "path")), _FEATURE_DECIMALS).alias("efficiency"),
+        F.round(F.least(doublings, F.lit(_MOST_TURBULENCE)), _FEATURE_DECIMALS).alias("turbulence"),
+        "was_right",
+    )
+
+
+def learn_regimes(histogram: DataFrame) -> RegimeModel:
+    """The most volatile of three centers is turbulent; of the others, the more efficient one is trending."""
 
     def mean(value: Column) -> Column:
-        return F.sum(value * F.col("count")) / F.sum("count")
+        return F.sum(value * F.col("candles")) / F.sum("candles")
 
     variances = (mean(F.col(name) ** 2) - mean(F.col(name)) ** 2 for name in _FEATURES)
-    cell_count, *variance = cells.agg(F.count("*"), *variances).first()
-    if cell_count >= len(_TYPICAL_CENTERS):
-        spread = np.sqrt(np.maximum(variance, 10.0 ** (-2 * _HISTOGRAM_DECIMALS)))
-        scaled = F.array(*(F.col(name) / float(width) for name, width in zip(_FEATURES, spread)))
-        # Seeding draws per partition, so the small histogram gets one fixed order to make runs repeatable.
-        points = cells.coalesce(1).sortWithinPartitions(*_FEATURES).withColumn("features", array_to_vector(scaled))
-        centers = KMeans(k=3, weightCol="count", seed=1, tol=1e-2).fit(points).clusterCenters()
-        if len(centers) == len(_TYPICAL_CENTERS):
-            *calm, turbulent = sorted(centers, key=lambda center: center[1])
-            sideways, trending = sorted(calm, key=lambda center: center[0])
-            return {SIDEWAYS: sideways * spread, TRENDING: trending * spread, TURBULENT: turbulent * spread}, spread
-    return {name: np.array(center) for name, center in _TYPICAL_CENTERS.items()}, np.ones(len(_FEATURES))
-
-
-def market_regimes(series: OrderedGroups, recent: int = 20, usual: int = 100) -> DataFrame:
-    """Each candle's ``regime``. Crossovers follow trends, so ``trust_signals`` holds only in a trending phase."""
-    features = materialize(regime_features(series, recent, usual))
-    centers, spread = _learn(features)
-
-    def distance(center: np.ndarray) -> Column:
-        axes = zip(_FEATURES, center.tolist(), spread.tolist())
-        return F.hypot(*((F.col(name) - at) / width for name, at, width in axes))
-
-    nearest = F.least(*(F.struct(distance(center), F.lit(name).alias("regime")) for name, center in centers.items()))
-    return features.withColumn("regime", nearest["regime"]).withColumn("trust_signals", F.col("regime") == TRENDING)
+    cells, *variance = histogram.agg(F.count("*"), *variances).first()
+    if cells < len(_TYPICAL_MODEL.centers):
+        return _TYPICAL_MODEL
+    spread = np.sqrt(np.maximum(variance, 10.0 ** (-2 * _FEATURE_DECIMALS))).tolist()
+    scaled = F.array(*(F.col(name) / width for name, width in zip(_FEATURES, spread)))
+    # Seeding draws per partition, so the small histogram gets one fixed order to make runs repeatable.
+    points = histogram.coalesce(1).sortWithinPartitions(*_FEATURES).withColumn("features", array_to_vector(scaled))
+    fitted = KMeans(k=len(_TYPICAL_MODEL.centers), weightCol="candles", seed=1, tol=1e-2).fit(points)
+    centers = [(center * spread).tolist() for center in fitted.clusterCenters()]
+    if len(centers) < len(_TYPICAL_MODEL.centers):
+        return _TYPICAL_MODEL
+    *calmer, turbulent = sorted(centers, key=lambda center: center[1])
+    sideways, trending = sorted(calmer)
+    return RegimeModel({SIDEWAYS: sideways, TRENDING: trending, TURBULENT: turbulent}, spread)
+
+
+def market_regimes(series: OrderedGroups, recent: int = 20, periods: Periods = TRUE_CROSSINGS) -> DataFrame:
+    """Each candle's ``regime`` and any signal on it, with the share of right signals in that regime over all history.
+
+    ``trust_signals`` holds in the regimes whose ``regime_hit_rate`` is above that of all signals together.
+    """
+    features = regime_features(series, recent, periods)
+    counts = F.count("*").alias("candles"), F.count("was_right").alias("signals"), F.count_if("was_right").alias("hits")
+    histogram = materialize(features.groupBy(*_FEATURES).agg(*counts))
+    regime = learn_regimes(histogram).regime()
+
+    by_regime_and_overall = histogram.withColumn("regime", regime).rollup("regime")
+    hit_rates = dict(by_regime_and_overall.agg(F.try_divide(F.sum("hits"), F.sum("signals"))).collect())
+    hit_rate = F.coalesce(*(F.when(F.col("regime") == name, hit_rates.get(name)) for name in _TYPICAL_MODEL.centers))
+    return (
+        features.drop("was_right")
+        .withColumn("regime", regime)
+        .withColumn("regime_hit_rate", hit_rate.cast("double"))
+        .withColumn("trust_signals", F.coalesce(F.col("regime_hit_rate") > F.lit(hit_rates.get(None)), F.lit(False)))
+    )

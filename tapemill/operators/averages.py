@@ -92,7 +92,7 @@ def moving_averages(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -
     return averaged.rows.withColumn("trend", F.when(F.col("candle_no") >= periods.long, F.col("trend")))
 
 
-def sma_crossovers(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+def with_crossovers(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -> OrderedGroups:
     """Add both averages and ``signal_type``, which is null on candles where they do not cross.
 
     ``warm_up`` marks the candle that fills the long average, where a signal is no true crossing.
@@ -103,7 +103,12 @@ def sma_crossovers(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) ->
         marks = {"signal_type": F.when(place >= periods.long, crossed), "warm_up": place == periods.long}
         return _with_averages(candles, window, periods).withColumns(marks).drop("_place", "trend")
 
-    return series.with_neighbours(mark, before=periods.long).rows
+    return series.with_neighbours(mark, before=periods.long)
+
+
+def sma_crossovers(series: OrderedGroups, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """All candles with their averages and crossings."""
+    return with_crossovers(series, periods).rows
 
 
 def signal_events(crossovers: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

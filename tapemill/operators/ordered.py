@@ -1,7 +1,7 @@
 """Window functions that stay parallel when one key holds a large share of the rows.
 
 A plain window sorts all rows of a key in one task, and market data always has a key that is too large for that.
-``OrderedGroups`` counts the groups first. Ordinary groups get a plain window. Hot groups are cut along their order
+``OrderedGroups`` sizes the groups first. Ordinary groups get a plain window. Hot groups are cut along their order
 into slices that are processed side by side, and each slice is handed what it needs from the others: one carried value
 for a running aggregate, or a few borrowed rows for ``lag``, ``lead`` and trailing frames. The cuts only balance the
 work; results are the same wherever they fall.
@@ -23,7 +23,10 @@ DEFAULT_MIN_HOT_ROWS = 200_000
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
-_SLICES_PER_HOT_LIMIT = 4
+
+# A group is hot from this many times the rows of an average task, and is then cut into much smaller slices.
+_HOT_FAIR_SHARES = 1.5
+_SLICES_PER_HOT_LIMIT = 8
 _SAMPLES_PER_SLICE = 16
 
 
@@ -65,31 +68,30 @@ def _place(order: Sequence[str]) -> Column:
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Choose cut points for the groups that exceed half a task's fair share, if there are any, from a thin sample.
+    """Choose cut points for the groups that clearly exceed a task's fair share, if there are any, from a thin sample.
 
-    With T tasks there are fewer than 2T such groups and about 10T slices in all, whatever the size of the data. That
+    With T tasks there are fewer than T such groups and about 6T slices in all, whatever the size of the data. That
     bounds everything which is collected here or broadcast later.
     """
     spark = rows.sparkSession
-    tasks = task_count(spark)
     min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows)
     sample = rows.select(*keys, _place(order).alias("_place")).sample(fraction, seed=1).persist()
     try:
-        largest = sample.groupBy(*keys).count().orderBy(F.desc("count")).limit(4 * tasks).toArrow()
-        counts = largest["count"].to_pylist()
-        limit = max(min_hot_rows * fraction, sum(counts) / (2 * tasks))
-        hot_count = sum(count > limit for count in counts)
-        if hot_count == 0:
+        sampled = sample.count()
+        hot_limit = max(min_hot_rows * fraction, _HOT_FAIR_SHARES * sampled / task_count(spark))
+        if sampled <= hot_limit:
+            return None
+        hot_keys = sample.groupBy(*keys).count().where(F.col("count") > hot_limit).drop("count").toArrow()
+        if len(hot_keys) == 0:
             return None
 
-        hot_keys = spark.createDataFrame(largest.slice(0, hot_count).select(keys))
-        per_slice = max(1, int(limit / _SLICES_PER_HOT_LIMIT))
+        per_slice = max(1, int(hot_limit / _SLICES_PER_HOT_LIMIT))
         stride = min(_SAMPLES_PER_SLICE, per_slice)
         places = F.sort_array(F.collect_list("_place"))
         cuts = (
             sample.sample(stride / per_slice, seed=2)
-            .join(F.broadcast(hot_keys), list(keys), "left_semi")
+            .join(F.broadcast(spark.createDataFrame(hot_keys)), list(keys), "left_semi")
             .groupBy(*keys)
             .agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("_cuts"))
             .toArrow()
@@ -116,7 +118,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Count the groups of ``rows``, which should be cheap to scan; apply costly steps with ``transform``."""
+        """Size the groups of ``rows``, which should be cheap to scan; apply costly steps with ``transform``."""
         cuts = _find_cuts(rows, keys, order)
         if cuts is None:
             return cls(tuple(keys), tuple(order), rows.repartition(*keys))

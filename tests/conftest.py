@@ -31,8 +31,11 @@ def data_root() -> Path:
 @pytest.fixture
 def sliced(spark):
     """Treat even tiny groups as hot, so that small inputs take the path of very large ones."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
     spark.conf.set(MIN_HOT_ROWS_SETTING, "4")
     yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 

@@ -230,12 +230,22 @@ def test_regimes_find_the_phases_that_were_planted(spark, whole_and_sliced):
     series = corrected_series(candles_from_returns(spark, {"ACME": [move for *_, move in planted]}, 1))
     found = frame(regimes.market_regimes(series)).sort_values("window_start")
     assert len(found) == len(planted) - 19
-    assert (found["trust_signals"] == (found["regime"] == "trending")).all()
     for phase in phases:
         labels = found.loc[[name == phase and place >= 20 for name, place, _ in planted[19:]], "regime"].tolist()
         assert labels.count(phase) > 0.9 * len(labels)
 
 
+def test_trust_follows_how_often_the_signals_of_a_regime_were_right(spark, any_folder):
+    found = frame(models.market_regimes(spark, any_folder)).sort_values("window_start")
+    later_close = found.groupby(["symbol", "window_size"])["close_price"].shift(-20)
+    gain = (later_close - found["close_price"]) * found["signal_type"].map({"BUY": 1, "SELL": -1})
+    was_right = gain.dropna() > 0
+    expected = found["regime"].map(was_right.groupby(found["regime"]).mean())
+    assert set(found["regime"]) == {"trending", "sideways", "turbulent"}
+    assert found["regime_hit_rate"].to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
+    assert (found["trust_signals"] == (expected > was_right.mean())).all()
+
+
 def test_a_series_that_never_moves_is_sideways(spark):
     found = regimes.market_regimes(corrected_series(table(spark, CANDLES, candles([0.1] * 30))))
     assert as_tuples(found.select("regime")) == [("sideways",)] * 10
