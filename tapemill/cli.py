@@ -1,11 +1,13 @@
 """The command line: one command per streaming service and batch job, and ``query`` for the ready-made queries."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods
@@ -28,6 +30,7 @@ from tapemill.streaming.consumers import NotificationService, PortfolioService,
 from tapemill.streaming.fills import FillService
 from tapemill.streaming.ingestion import IngestionService
 from tapemill.streaming.relay import OutboxRelay
+from tapemill.streaming.service import Service
 from tapemill.streaming.sessions import SessionService
 from tapemill.streaming.signals import SignalService
 from tapemill.streaming.system import LiveSystem
@@ -116,7 +119,7 @@ def _stream_command(commands, name: str, summary: str, description: str) -> Argu
     command.add_argument("--output", required=True, help="where the results go")
     command.add_argument("--progress", required=True, help="the folder from which a restart resumes")
     pace = command.add_mutually_exclusive_group()
-    pace.add_argument("--poll-seconds", type=float, help="time between looks for new input (the relay: 60, others: 1)")
+    pace.add_argument("--poll-seconds", type=float, help="time between looks for new input (the relay: 60, others: 5)")
     pace.add_argument("--once", action="store_true", help="process the input that is there and stop")
     return command
 
@@ -131,6 +134,7 @@ def _add_service(commands, name: str, service: type, summary: str, option_groups
 
     def run(spark: SparkSession, args: Namespace) -> None:
         settings = {key: value for group in groups for key, value in group(spark, args).items()}
+        _source(args).check_columns(spark, service.reads)
         instance = service(spark, _source(args), args.output, args.progress, **settings)
         if args.once:
             instance.catch_up()
@@ -150,7 +154,8 @@ def _add_forward(commands) -> None:
     command.add_argument("--output-options", nargs="+", type=_option, default=[], metavar="NAME=VALUE")
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        kind, poll_seconds = kinds[args.kind], None if args.once else args.poll_seconds or 1
+        kind = kinds[args.kind]
+        poll_seconds = None if args.once else args.poll_seconds or Service.default_poll_seconds
         events = _source(args).stream(spark, kind).where(is_valid(kind))
         options = dict(args.output_options)
         query = write_events(events, kind, args.output, args.output_format, args.progress, poll_seconds, **options)
@@ -245,4 +250,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     _add_jobs(commands)
     _add_queries(commands)
     args = parser.parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapemill").setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, AnalysisException) as refusal:
+        parser.exit(1, f"tapemill: {refusal}\n")

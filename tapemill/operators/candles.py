@@ -49,8 +49,15 @@ def merge_candles(parts: DataFrame, keys: Sequence[Column | str], *extra: Column
     )
 
 
+def check_sizes(sizes: Sequence[str]) -> None:
+    """Refuse unknown labels, and repeated sizes, which would count each tick twice."""
+    if not sizes or len({size_seconds(size) for size in sizes}) < len(sizes):
+        raise ValueError(f"Give one or more different window sizes, not {list(sizes)}.")
+
+
 def common_seconds(sizes: Sequence[str]) -> int:
     """The longest window from which windows of all ``sizes`` can be put together."""
+    check_sizes(sizes)
     return math.gcd(*map(size_seconds, sizes))
 
 

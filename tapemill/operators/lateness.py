@@ -54,33 +54,43 @@ class Clock:
 SHARD_CLOCK = Clock()
 
 
+def _first_closers(readings: DataFrame, seconds: int, clock: Clock) -> DataFrame:
+    """A few rows per clock and window ``_start``; ``closer`` is the first ``seq`` to close all windows before it."""
+    start = floor_time("clock", seconds).alias("_start")
+    closes_until = floor_time(plus_seconds("clock", -clock.grace_seconds), seconds).alias("closes_until")
+    return (
+        readings.groupBy(clock.by, start, closes_until)
+        .agg(F.min("seq").alias("seq"), F.max("clock").alias("clock"))
+        .withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
+        .withColumn("closer", F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
+    )
+
+
 def window_deadlines(
     ticks: DataFrame, sizes: Sequence[str], clock: Clock, earlier_clocks: DataFrame | None = None
 ) -> DataFrame:
     """Per clock and smallest window, the final ``clock`` reading and a deadline for each size.
 
     A window's deadline is the ``seq`` of the first tick that closes it, or null while it is open. Deadlines follow from
-    the first arrival in each later window, so lateness can be judged without ever sorting the ticks themselves.
+    the first arrival in each later window, so only windows are sorted and never the ticks themselves.
     ``earlier_clocks`` are readings from before the first tick.
     """
     readings = ticks.select(clock.by, F.col(clock.time_col).alias("clock"), "seq")
     if earlier_clocks is not None:
         readings = readings.union(earlier_clocks.select(clock.by, "clock", F.lit(_BEFORE_ALL_TICKS)))
-    seconds = common_seconds(sizes)
-    closes_until = floor_time(plus_seconds("clock", -clock.grace_seconds), seconds)
-    first_closer = F.min(F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
-    same_clock = Window.partitionBy(clock.by)
+    latest_first = Window.partitionBy(clock.by).orderBy(F.desc("_start"), F.desc("clock"))
+    later, this_and_later = (latest_first.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
 
     def deadline(size: str) -> Column:
-        latest_first = same_clock.orderBy(-F.unix_seconds(floor_time("_start", size_seconds(size))))
-        return first_closer.over(latest_first.rangeBetween(Window.unboundedPreceding, -1)).alias(f"_deadline_{size}")
+        is_last_of_window = F.col("next_start") >= window_end("_start", size_seconds(size))
+        return F.min(F.when(is_last_of_window, F.col("later_closer"))).over(this_and_later).alias(f"_deadline_{size}")
 
+    outlook = {"next_start": F.lag("_start").over(latest_first), "later_closer": F.min("closer").over(later)}
     return lookup_table(
-        readings.groupBy(clock.by, floor_time("clock", seconds).alias("_start"), closes_until.alias("closes_until"))
-        .agg(F.min("seq").alias("seq"), F.max("clock").alias("clock"))
-        .withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
-        .select(clock.by, "_start", *map(deadline, sizes), F.max("clock").over(same_clock).alias("clock"))
-        .distinct()
+        _first_closers(readings, common_seconds(sizes), clock)
+        .withColumns(outlook)
+        .where(~F.col("_start").eqNullSafe(F.col("next_start")))
+        .select(clock.by, "_start", *map(deadline, sizes), F.max("clock").over(this_and_later).alias("clock"))
     )
 
 

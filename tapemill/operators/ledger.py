@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tapemill.functions.numbers import fits_cents, profit
 from tapemill.operators.ordered import OrderedGroups, running_count, running_min, running_sum
 from tapemill.schemas import (
+    BOOLEAN,
     CENTS,
     CLOSED,
+    DOUBLE,
     INT,
     LONG,
     OPEN,
@@ -50,6 +52,9 @@ LEDGER_SCHEMA = record(
     closed_at=TIME,
 )
 
+# What a lot remembers of the signals on its two sides. ``is_new`` is false for the opening of a held lot.
+_SIDE_SCHEMA = record(seq=LONG, ts=TIME, execute_price=DOUBLE, quantity=INT, lot_no=LONG, is_new=BOOLEAN)
+
 
 def tradable(signals: DataFrame) -> DataFrame:
     """The signals whose price can be stored as money."""
@@ -98,8 +103,8 @@ def _with_slots(queue: OrderedGroups, rule: str) -> OrderedGroups:
 
 
 def _pair(orders: DataFrame, slot: WindowSpec) -> DataFrame:
-    sells, lot_no = F.col("_sells"), F.coalesce("lot_no", "_new_lots").alias("lot_no")
-    own = F.struct("seq", "ts", "execute_price", "quantity", lot_no, F.col("_is_new").alias("is_new"))
+    sells, lot_no = F.col("_sells"), F.coalesce("lot_no", "_new_lots")
+    own = F.struct("seq", "ts", "execute_price", "quantity", lot_no, "_is_new").cast(_SIDE_SCHEMA)
     paired = orders.withColumns(
         {
             "opening": F.when(sells, F.lag(F.when(~sells, own)).over(slot)).otherwise(own),

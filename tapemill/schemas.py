@@ -19,7 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, LONG, DOUBLE, TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
+TEXT, BOOLEAN, TIME = StringType(), BooleanType(), TimestampType()
+INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 # Money is stored in cents and traded at six decimals.
 CENTS = DecimalType(10, 2)
@@ -119,7 +120,7 @@ TRADES = Kind(
 OUTBOX = Kind(
     "change",
     "outbox",
-    record(outbox_id=LONG, event_type=TEXT, payload=TEXT, published=BooleanType(), created_at=TIME),
+    record(outbox_id=LONG, event_type=TEXT, payload=TEXT, published=BOOLEAN, created_at=TIME),
     key=("outbox_id",),
     position="outbox_id",
 )

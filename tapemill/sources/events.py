@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from tapemill.functions.times import from_epoch_millis
+from tapemill.operators.conform import require_columns
 from tapemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, Kind, record
 from tapemill.sources.tables import stream_files, trigger_for
 
@@ -124,6 +125,13 @@ class EventSource:
     file_format: str = "parquet"
     options: Mapping[str, str] | None = None
 
+    def check_columns(self, spark: SparkSession, kind: Kind) -> None:
+        """Refuse Parquet files that hold another kind of record, whose every row would become a dead letter."""
+        if self.file_format == "parquet":
+            files = spark.read.schema(kind.schema).parquet(self.location, recursiveFileLookup=True).inputFiles()
+            if files:
+                require_columns(spark.read.parquet(self.location, recursiveFileLookup=True).columns, kind)
+
     def stream(self, spark: SparkSession, kind: Kind) -> DataFrame:
         events = read_events(spark, kind, self.location, self.file_format, streaming=True, **(self.options or {}))
         return events.drop("record_key")

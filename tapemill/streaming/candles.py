@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.candles import CANDLE_SCHEMA, WINDOW, WINDOW_SIZES, merge_candles
+from tapemill.operators.candles import CANDLE_SCHEMA, WINDOW, WINDOW_SIZES, check_sizes, merge_candles
 from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
 from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles, window_deadlines
 from tapemill.schemas import CANDLES, LONG, TICKS, TIME, record
@@ -26,11 +26,13 @@ class CandleService(Service):
     """
 
     reads = TICKS
+    fixed_settings = ("sizes", "clock")
 
     sizes: Sequence[str] = WINDOW_SIZES
     clock: Clock = SHARD_CLOCK
 
     def __post_init__(self) -> None:
+        check_sizes(self.sizes)
         clock_key = {self.clock.by: TICKS.schema[self.clock.by].dataType} if self.clock.by != "symbol" else {}
         self.candles = Log(self.spark, f"{self.output}/candles", record(CANDLES.schema, **clock_key), "seq")
         self.invalid_ticks = Log(self.spark, f"{self.output}/invalid_ticks", dead_letter_schema(TICKS))

@@ -46,6 +46,7 @@ class FillService(Service):
     """Keeps ``fills``, one per signal from ``source`` that has a tick from ``tick_source`` in ``within_seconds``."""
 
     reads = SIGNALS
+    fixed_settings = ("within_seconds",)
 
     tick_source: str | EventSource
     within_seconds: int = FILL_WITHIN_SECONDS

@@ -24,6 +24,7 @@ class IngestionService(Service):
     """
 
     reads = FRAMES
+    fixed_settings = ("shards",)
 
     symbols: DataFrame | Sequence[str]
     shards: int = DEFAULT_SHARDS

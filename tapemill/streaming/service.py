@@ -6,6 +6,9 @@ that had finished and makes the others. Because a micro-batch is an ordinary tab
 batch jobs, including their handling of hot keys.
 """
 
+import json
+import logging
+import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -19,6 +22,10 @@ from tapemill.sources.folders import Folder
 from tapemill.sources.stores import Store
 from tapemill.sources.tables import trigger_for
 
+_log = logging.getLogger(__name__)
+
+_IDENTITY = "service.json"
+
 
 @dataclass
 class Service(ABC):
@@ -31,7 +38,9 @@ class Service(ABC):
 
     reads: ClassVar[Kind]
     output_mode: ClassVar[str] = "append"
-    default_poll_seconds: ClassVar[float] = 1
+    default_poll_seconds: ClassVar[float] = 5
+    # The settings that give the stored state its meaning, and so cannot change across a restart.
+    fixed_settings: ClassVar[tuple[str, ...]] = ()
 
     def stream(self) -> DataFrame:
         """The stream whose micro-batches are processed."""
@@ -59,12 +68,26 @@ class Service(ABC):
         return [value for value in vars(self).values() if isinstance(value, Store)]
 
     def _start(self, poll_seconds: float | None) -> StreamingQuery:
-        checkpoint = Folder(self.spark, self.progress) / "checkpoint"
-        if not checkpoint.exists():
+        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        self._claim_folders()
+        return writer.trigger(**trigger_for(poll_seconds)).start(checkpointLocation=f"{self.progress}/checkpoint")
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        started = time.monotonic()
+        self.process(rows, batch)
+        _log.info("%s finished batch %d in %.1f s", type(self).__name__, batch, time.monotonic() - started)
+
+    def _claim_folders(self) -> None:
+        """Refuse to start afresh on used outputs, or to resume under other settings. Both would corrupt results."""
+        progress = Folder(self.spark, self.progress)
+        if not (progress / "checkpoint").exists():
             for store in self.stores():
-                # Batch numbers start again at 0, so writes would be skipped as if they had been made already.
                 if store.writes():
                     raise ValueError(f"{store.path} was written under another progress folder than {self.progress}.")
                 store.folder.create()
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return writer.trigger(**trigger_for(poll_seconds)).start(checkpointLocation=checkpoint.path)
+        settings = {name: getattr(self, name) for name in self.fixed_settings}
+        identity = json.dumps({"service": type(self).__name__, **settings}, default=repr)
+        if not (progress / _IDENTITY).exists():
+            progress.write_note(_IDENTITY, identity)
+        elif (earlier := progress.read_note(_IDENTITY)) != identity:
+            raise ValueError(f"{self.progress} holds the state of {earlier}, which {identity} cannot continue.")

@@ -34,6 +34,7 @@ class SessionService(Service):
     """Keeps ``sessions``. A silence of more than ``gap_seconds`` in ``sent_at`` ends a session."""
 
     reads = TICKS
+    fixed_settings = ("gap_seconds",)
 
     gap_seconds: int = 30 * MINUTE
 

@@ -30,6 +30,7 @@ class SignalService(Service):
     """
 
     reads = CANDLES
+    fixed_settings = ("periods",)
 
     periods: Periods = DEFAULT_PERIODS
 

@@ -27,6 +27,8 @@ SYMBOL_CLOCK = Clock("sent_at", by="symbol")
 class LiveSystem:
     """Six services that share one ``output`` folder. Each follows the log of the one before and restarts on its own."""
 
+    reads = IngestionService.reads
+
     def __init__(
         self,
         spark: SparkSession,

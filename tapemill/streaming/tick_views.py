@@ -78,6 +78,7 @@ class RevisedCandles(TickView):
     name = "revised_candles"
     schema = record(symbol=TEXT, window_start=TIME, **OHLCV, tick_count=LONG, last_seq=LONG)
     key = ("symbol", "window_start")
+    fixed_settings = ("duration",)
 
     duration: str = "5 minutes"
 
@@ -96,6 +97,7 @@ class PriceAlerts(TickView):
         symbol=TEXT, window_start=TIME, window_end=TIME, low_price=DOUBLE, high_price=DOUBLE, tick_count=LONG
     )
     key = ("symbol", "window_start")
+    fixed_settings = ("duration", "slide", "min_span")
 
     duration: str = "15 minutes"
     slide: str = "5 minutes"

@@ -56,6 +56,21 @@ def test_batch_commands_write_their_results(spark, data_root, tmp_path, command,
     assert list((tmp_path / "out" / written).rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(
+    ("kind", "options", "message"),
+    [
+        (TICKS, ["--sizes", "1M"], "'1M' is not a window size"),
+        (TICKS, ["--sizes", "1m", "60s"], "different window sizes"),
+        (TRADE_EVENTS, [], "lacks the required columns price, volume, ts, shard_no"),
+    ],
+)
+def test_a_mistake_is_explained_before_anything_is_written(spark, odd_folder, tmp_path, capsys, kind, options, message):
+    with pytest.raises(SystemExit, match="1"):
+        run_once("candles", table_path(odd_folder, kind), tmp_path, *options)
+    assert message in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

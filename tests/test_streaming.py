@@ -239,3 +239,10 @@ def test_a_service_refuses_outputs_that_another_run_has_written(spark, tmp_path)
     LatestPrices(spark, source, output, str(tmp_path / "first")).catch_up()
     with pytest.raises(ValueError, match="another progress folder"):
         LatestPrices(spark, source, output, str(tmp_path / "second")).catch_up()
+
+
+def test_a_service_refuses_to_resume_under_settings_that_do_not_fit_its_state(spark, tmp_path):
+    write_table(tmp_path / "input", CANDLES, candles([1, 2, 3]))
+    SignalService(spark, *folders_in(tmp_path), Periods(1, 2)).catch_up()
+    with pytest.raises(ValueError, match="cannot continue"):
+        SignalService(spark, *folders_in(tmp_path), Periods(1, 3)).catch_up()
