@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import compare_exactly
@@ -27,21 +27,22 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     return trades.select("seq", *TRADE_IDENTITY, "sent_at", "copies")
 
 
-def _longest_silences(frames: DataFrame) -> DataFrame:
-    """Gaps inside an hour are measured per hour; the gap that leads into it comes from the one row per hour."""
+def _with_gaps(stretches: DataFrame, window: WindowSpec) -> DataFrame:
+    return stretches.withColumn("gap", seconds_between(F.lag("last").over(window), "first"))
 
-    def with_gap(arrivals: DataFrame, window: WindowSpec) -> DataFrame:
-        return arrivals.withColumn("gap", seconds_between(F.lag("received_at").over(window), "received_at"))
 
-    arrivals = OrderedGroups.of(frames.select("hour_start", "received_at"), ["hour_start"], ["received_at"])
+def _longest_silences(frames: DataFrame) -> DataFrame:
+    """Gaps inside an hour are measured per hour; the gap that leads into it comes from the one row per hour."""
+    instants = frames.select("hour_start", F.col("received_at").alias("first"), F.col("received_at").alias("last"))
     hours = (
-        arrivals.transform(DataFrame.distinct)
-        .with_neighbours(with_gap, before=1)
+        OrderedGroups.of(instants, ["hour_start"], ["first"])
+        .transform(lambda rows: rows.distinct())
+        .with_neighbours(_with_gaps, before=1)
         .rows.groupBy("hour_start")
-        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.max("gap").alias("inner_gap"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("inner_gap"))
     )
-    leading_gap = seconds_between(F.lag("last").over(Window.orderBy("hour_start")), "first")
-    return hours.select("hour_start", F.greatest("inner_gap", leading_gap, F.lit(0.0)).alias("longest_gap_seconds"))
+    in_sequence = OrderedGroups.single(hours, ["hour_start"]).with_neighbours(_with_gaps, before=1).rows
+    return in_sequence.select("hour_start", F.greatest("inner_gap", "gap", F.lit(0.0)).alias("longest_gap_seconds"))
 
 
 def feed_health(frames: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from tapemill.operators.candles import (
     in_windows,
     merge_candles,
 )
-from tapemill.operators.distribution import lookup_table
+from tapemill.operators.distribution import broadcast_if_small
 from tapemill.operators.ordered import OrderedGroups, running_max
+from tapemill.session import materialize
 
 _BEFORE_ALL_TICKS = -(2**63)
 
@@ -86,7 +87,7 @@ def window_deadlines(
         return F.min(F.when(is_last_of_window, F.col("later_closer"))).over(this_and_later).alias(f"_deadline_{size}")
 
     outlook = {"next_start": F.lag("_start").over(latest_first), "later_closer": F.min("closer").over(later)}
-    return lookup_table(
+    return materialize(
         _first_closers(readings, common_seconds(sizes), clock)
         .withColumns(outlook)
         .where(~F.col("_start").eqNullSafe(F.col("next_start")))
@@ -96,7 +97,7 @@ def window_deadlines(
 
 def _with_deadlines(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
     start = floor_time(clock.time_col, common_seconds(sizes))
-    return ticks.withColumn("_start", start).join(deadlines, [clock.by, "_start"])
+    return ticks.withColumn("_start", start).join(broadcast_if_small(deadlines), [clock.by, "_start"])
 
 
 def _is_on_time(size: str) -> Column:

@@ -23,6 +23,7 @@ DEFAULT_MIN_HOT_ROWS = 200_000
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
+_ONLY_GROUP = "_only_group"
 
 # A group is hot from this many times the rows of an average task, and is then cut into much smaller slices.
 _HOT_FAIR_SHARES = 1.5
@@ -126,9 +127,14 @@ class OrderedGroups:
         whole, hot = (rows.join(hot_keys, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
         return cls(tuple(keys), tuple(order), whole.repartition(*keys), hot, cuts)
 
+    @classmethod
+    def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
+        """All rows as one group, which is sliced like any other once it is too large for a task."""
+        return cls.of(materialize(rows.withColumn(_ONLY_GROUP, F.lit(0))), [_ONLY_GROUP], order)
+
     @property
     def rows(self) -> DataFrame:
-        return self.whole if self.hot is None else self.whole.unionByName(self.hot)
+        return (self.whole if self.hot is None else self.whole.unionByName(self.hot)).drop(_ONLY_GROUP)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Apply a step that needs no order, stays within groups and keeps the key and order columns."""

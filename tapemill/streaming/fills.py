@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics.signal_quality import FILL_WITHIN_SECONDS, is_directional, signal_fills
 from tapemill.operators.conform import is_valid, without_repeats
-from tapemill.operators.distribution import lookup_table
+from tapemill.operators.distribution import broadcast_if_small, lookup_table
 from tapemill.schemas import DOUBLE, LONG, SIGNALS, TEXT, TICKS, TIME, record
 from tapemill.session import materialize
 from tapemill.sources.events import EventSource, as_source
@@ -65,11 +65,12 @@ class FillService(Service):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._timeline.append(rows, batch)
-        touched = lookup_table(_buckets(rows, and_offset=-1))
+        touched = materialize(_buckets(rows, and_offset=-1))
         earliest = touched.agg(F.min("bucket")).first()[0]
         known = rows if earliest is None else self._timeline.read_from(earliest, before=batch + 1)
         is_signal = F.col("signal_type").isNotNull()
-        signals = materialize(without_repeats(known.where(is_signal), SIGNALS).join(touched, _BUCKET, "left_semi"))
+        affected = known.where(is_signal).join(broadcast_if_small(touched), _BUCKET, "left_semi")
+        signals = materialize(without_repeats(affected, SIGNALS))
         ticks = known.where(~is_signal).join(lookup_table(_buckets(signals, and_offset=1)), _BUCKET, "left_semi")
         fills = signal_fills(signals.withColumnRenamed("price", "execute_price"), ticks, self.within_seconds)
         self.fills.upsert(fills, batch)
