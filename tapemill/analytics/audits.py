@@ -8,7 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.candles import CANDLE_KEY, PRICES, in_windows, latest_revisions, merge_candles, of_size
+from tapemill.functions.times import HOUR, floor_time, seconds_between
+from tapemill.operators.averages import DEFAULT_PERIODS, Periods, signal_events, sma_crossovers
+from tapemill.operators.candles import (
+    CANDLE_KEY,
+    PRICES,
+    arrival_series,
+    corrected_series,
+    in_windows,
+    latest_revisions,
+    merge_candles,
+    of_size,
+)
+from tapemill.operators.ordered import OrderedGroups
 from tapemill.schemas import CLOSED, OPEN, TOTAL
 
 _HALF_CENT = Decimal("0.005")
@@ -40,6 +52,49 @@ def outbox_delivery_audit(decoded_outbox: DataFrame, events: DataFrame) -> DataF
     return counted.withColumn("verdict", verdict)
 
 
+def relay_delays(decoded_outbox: DataFrame, events: DataFrame, poll_seconds: int = 60) -> DataFrame:
+    """Per hour of change, how long the delivered changes waited for their first delivery.
+
+    A healthy relay sends every change within one poll, so those that waited longer count as ``overdue``.
+    """
+    change = ["trade_id", "status"]
+    recorded = decoded_outbox.groupBy("image.trade_id", "image.status").agg(F.min("created_at").alias("changed_at"))
+    delivered = events.groupBy(*change).agg(F.min("sent_at").alias("sent_at"))
+    delay = seconds_between("changed_at", "sent_at")
+    return (
+        recorded.join(delivered, change)
+        .groupBy(floor_time("changed_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(delay > poll_seconds).alias("overdue"),
+            F.avg(delay).alias("mean_seconds"),
+            F.max(delay).alias("longest_seconds"),
+        )
+    )
+
+
+def signal_replay_audit(candle_log: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """The signals on which live trading and a backtest disagree because candles were re-sent, revised or late.
+
+    Live, candles count as they arrive; a backtest sees the corrected history. A signal is ``spurious`` if only the
+    first raises it, ``missed`` if only the second does, and ``repeated`` if it was raised live more than once.
+    """
+
+    def raised(series: OrderedGroups, is_live: bool) -> DataFrame:
+        signals = signal_events(sma_crossovers(series, periods), keep=["window_start"])
+        return signals.select(*CANDLE_KEY, "signal_type", F.lit(is_live).alias("is_live"))
+
+    live, replayed = F.col("live_signals"), F.col("replayed_signals")
+    return (
+        raised(arrival_series(candle_log), True)
+        .union(raised(corrected_series(candle_log), False))
+        .groupBy(*CANDLE_KEY, "signal_type")
+        .agg(F.count_if("is_live").alias("live_signals"), F.count_if(~F.col("is_live")).alias("replayed_signals"))
+        .where(live != replayed)
+        .withColumn("problem", F.when(replayed == 0, "spurious").when(live == 0, "missed").otherwise("repeated"))
+    )
+
+
 def trade_lifecycle_audit(events: DataFrame) -> DataFrame:
     """The closed lots whose opening event is missing, comes after the closing, or is delivered again after it."""
     status = F.col("status")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.times import from_epoch_millis
 
+_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _NUMBER = r"\A(\"?)([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\1\z"
 _INTEGER = r"\A(\"?)([+-]?\d+)\1\z"
 _ISO_INSTANT = r"\A\"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d))\"\z"
@@ -23,10 +25,13 @@ def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> Data
     """Add the struct ``name`` with the ``fields`` (a DDL list) of column ``text``; null unless it is one JSON object.
 
     Spark stops reading after the first value, so the text is embedded in a larger object whose last member is only
-    reached if nothing trails the text.
+    reached if nothing trails the text. Variants cannot hold a repeated key, so what they refuse is read once more by
+    ``from_json``, for which the last value counts.
     """
-    embedded = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}')))
-    parsed = F.try_variant_get(embedded, "$", f"struct<document: struct<{fields}>, whole: boolean>")
+    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
+    schema = f"struct<document: struct<{fields}>, whole: boolean>"
+    as_variant = F.try_variant_get(F.try_parse_json(embedded), "$", schema)
+    parsed = F.coalesce(as_variant, F.from_json(embedded, schema, _STANDARD_JSON_ONLY))
     return rows.withColumn(name, once(parsed)).withColumn(name, F.when(F.col(name)["whole"], F.col(name)["document"]))
 
 

@@ -4,7 +4,11 @@ This is Lloyd's algorithm written as one aggregation per step. Unlike MLlib's k-
 symbols and not from their partitioning, so a second run gives the same clusters, and it never leaves one empty.
 """
 
+import json
+
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,8 +18,6 @@ from tapemill.session import materialize, no_rows
 
 CLUSTER_SCHEMA = record(symbol=TEXT, tick_count=LONG, cluster_no=INT, center_distance=DOUBLE)
 
-_HOURS = range(24)
-
 # Once no center moves further than this, no symbol is nearer to another center by more than twice as much.
 _SETTLED = 4e-5
 
@@ -23,7 +25,7 @@ _SETTLED = 4e-5
 def activity_profiles(ticks: DataFrame, min_ticks: int) -> DataFrame:
     """Per symbol with enough ticks, the ``profile`` of their shares by UTC hour."""
     counts = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    hours = F.sequence(F.lit(_HOURS[0]), F.lit(_HOURS[-1]))
+    hours = F.sequence(F.lit(0), F.lit(23))
     shares = F.transform(hours, lambda hour: F.zeroifnull(F.try_element_at("counts", hour)) / F.col("tick_count"))
     return (
         ticks.groupBy("symbol", utc_hour("ts").alias("hour"))
@@ -40,7 +42,8 @@ def _squared_distances(centers: list[list[float]]) -> Column:
         offsets = F.zip_with("profile", center, lambda share, typical: share - typical)
         return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
 
-    return F.transform(F.lit(centers), squared_distance)
+    # One JSON text reaches Spark much faster than a literal per number.
+    return F.transform(F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"), squared_distance)
 
 
 def _nearest(centers: list[list[float]]) -> Column:
@@ -63,7 +66,7 @@ def _seeded(profiles: DataFrame, centers: list[list[float]], wanted: int) -> lis
 
 def _clusters_around(profiles: DataFrame, centers: list[list[float]]) -> list[Row]:
     """The ``mean`` and ``first_symbol`` of each center's members, in the order of the centers that have any."""
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
     clusters = profiles.groupBy(_nearest(centers).alias("cluster"))
     return sorted(clusters.agg(mean.alias("mean"), F.min("symbol").alias("first_symbol")).collect())
 

@@ -110,3 +110,8 @@ def in_time_order(candles: DataFrame) -> OrderedGroups:
 def corrected_series(candle_log: DataFrame) -> OrderedGroups:
     """One series per symbol and window size, made of the latest revision of each candle."""
     return in_time_order(candle_log).transform(latest_revisions)
+
+
+def arrival_series(candle_log: DataFrame) -> OrderedGroups:
+    """One series per symbol and window size as a live consumer sees it: every candle counts where it arrived."""
+    return OrderedGroups.of(candle_log, SERIES, ["seq"])

@@ -73,8 +73,8 @@ def window_deadlines(
     """Per clock and smallest window, the final ``clock`` reading and a deadline for each size.
 
     A window's deadline is the ``seq`` of the first tick that closes it, or null while it is open. Deadlines follow from
-    the first arrival in each later window, so only windows are sorted and never the ticks themselves.
-    ``earlier_clocks`` are readings from before the first tick.
+    the first arrival in each later window, so the ticks are never sorted; a clock's sort holds three rows per smallest
+    window at most, however busy it is. ``earlier_clocks`` are readings from before the first tick.
     """
     readings = ticks.select(clock.by, F.col(clock.time_col).alias("clock"), "seq")
     if earlier_clocks is not None:

@@ -15,6 +15,16 @@ def outbox_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.outbox_delivery_audit(decoded_outbox(spark, folder), read_table(spark, folder, TRADE_EVENTS))
 
 
+def relay_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how long lot changes waited in the outbox and how many missed the relay's 60-second poll."""
+    return audits.relay_delays(decoded_outbox(spark, folder), read_table(spark, folder, TRADE_EVENTS))
+
+
+def signal_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The signals that re-sent, revised or late candles added to live trading or hid from it."""
+    return audits.signal_replay_audit(read_valid(spark, folder, CANDLES))
+
+
 def trade_lifecycle_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The lots whose trade events reached consumers incomplete or in a misleading order."""
     return audits.trade_lifecycle_audit(read_table(spark, folder, TRADE_EVENTS))

@@ -10,6 +10,7 @@ from tapemill.queries.inputs_sql import (
     kept_candles,
     utc_date,
 )
+from tapemill.queries.signals_sql import SIGNAL_EVENTS, SMA_CROSSOVERS
 
 OUTBOX_DELIVERY_AUDIT = f"""with {LOT_IMAGES},
 recorded as (
@@ -26,6 +27,26 @@ select trade_id, status, coalesce(written, 0) as outbox_rows, coalesce(marked, 0
         else 'delivered' end as verdict
 from recorded full join received using (trade_id, status)"""
 
+RELAY_DELAYS = f"""with {LOT_IMAGES},
+waits as (
+    select min(changed_at) as since, (epoch_us(min(sent_at)) - epoch_us(min(changed_at))) / 1000000 as waited
+    from images join trade_events using (trade_id, status) group by trade_id, status
+)
+select {floor_time("since", 3600)} as hour_start, count(*) as changes, count(*) filter (waited > 60) as overdue,
+    avg(waited) as mean_seconds, max(waited) as longest_seconds
+from waits group by all"""
+
+SIGNAL_REPLAY_AUDIT = f"""
+with live as (
+    select s.symbol, s.window_size, window_start, signal_type, count(*) as raised
+    from ({SIGNAL_EVENTS}) s join candles using (seq) group by all
+)
+select symbol, window_size, window_start, signal_type, coalesce(raised, 0) as live_signals,
+    (ts is not null)::bigint as replayed_signals,
+    case when ts is null then 'spurious' when raised is null then 'missed' else 'repeated' end as problem
+from live full join ({SMA_CROSSOVERS}) using (symbol, window_size, window_start, signal_type)
+where live_signals <> replayed_signals"""
+
 TRADE_LIFECYCLE_AUDIT = """
 with histories as (
     select trade_id, string_agg(status[1], '' order by seq) as story,

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics import signal_quality, smoothing
 from tapemill.operators import averages
-from tapemill.operators.candles import CANDLE_KEY, SERIES
-from tapemill.operators.ordered import OrderedGroups
+from tapemill.operators.candles import CANDLE_KEY, SERIES, arrival_series
 from tapemill.plans import replay
 from tapemill.queries.inputs import candle_series, run_service
 from tapemill.schemas import CANDLES, SIGNALS, TICKS
@@ -32,7 +31,7 @@ def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the signal log in batch from the candle log as it arrived, with its re-sent and late candles."""
-    as_arrived = OrderedGroups.of(read_valid(spark, folder, CANDLES), SERIES, ["seq"])
+    as_arrived = arrival_series(read_valid(spark, folder, CANDLES))
     return averages.signal_events(averages.sma_crossovers(as_arrived), ["seq"])
 
 

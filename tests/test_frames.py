@@ -24,6 +24,11 @@ def test_trade_frames_of_any_letter_case_give_one_tick_per_element(spark):
     assert sorted(as_tuples(found)) == [(*place, "ACME", 1.5, 2.0, T0) for place in [(1, 0), (1, 1), (2, 0)]]
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    text = '{"type":"ping","type":"trade","data":[{"s":"ACME","p":1,"p":2,"v":3,"t":4}]}'
+    assert as_tuples(parse_ticks(parse(spark, text)).select("price")) == [(2,)]
+
+
 def test_other_types_and_empty_frames_are_neither_ticks_nor_rejects(spark):
     parsed = parse(spark, '{"type":"ping"}', trade(GOOD, frame_type="trade "), trade(GOOD, frame_type=7), trade())
     assert parse_ticks(parsed).isEmpty() and rejected_frames(parsed).isEmpty()
