@@ -52,10 +52,10 @@ def feed_health(frames: DataFrame) -> DataFrame:
     by_type = [F.count_if(F.col("frame_type") == name).alias(f"{name}_frames") for name in types]
     counts = (
         classify_frames(hourly)
-        .select("hour_start", "frame_no", "frame_type", F.zeroifnull(F.array_size("data")).alias("length"))
+        .select("hour_start", "frame_no", "frame_type", "element_count")
         .distinct()
         .groupBy("hour_start")
-        .agg(*by_type, F.sum("length").alias("element_count"))
+        .agg(*by_type, F.sum("element_count").alias("element_count"))
     )
     return counts.join(_longest_silences(hourly), "hour_start")
 

@@ -1,19 +1,17 @@
 """Strict reading of untrusted JSON. Every expression gives null, never an error, for input that does not qualify.
 
-Documents are parsed to variants, which keep an odd value from spoiling its neighbours. Single values are then read
-from their ``literal``, the JSON text that still tells 5 from "5".
+Fields whose JSON type matters are read as variants, since Spark's other types cannot all tell 5 from "5".
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from tapemill.functions.times import from_epoch_millis
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_NUMBER = r"\A(\"?)([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\1\z"
-_INTEGER = r"\A(\"?)([+-]?\d+)\1\z"
-_ISO_INSTANT = r"\A\"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d))\"\z"
+_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 
 
 def once(value: Column) -> Column:
@@ -21,18 +19,36 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the struct ``name`` with the ``fields`` (a DDL list) of column ``text``; null unless it is one JSON object.
+def _read_whole(
+    text: str, fields: str, parse: Callable[[Column, str], Column], extract: Callable[[Column], Column]
+) -> Column:
+    # Spark stops reading after the first value, so the text is embedded in a larger object whose last member is only
+    # reached if nothing trails the text. Passing the result through a lambda lets it be used twice but parsed once.
+    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
+    parsed = parse(embedded, f"struct<document: struct<{fields}>, whole: boolean>")
+    return F.transform(F.array(parsed), lambda outer: F.when(outer["whole"], extract(outer["document"])))[0]
+
+
+def _parse_typed(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STANDARD_JSON_ONLY)
+
+
+def _parse_mixed(text: Column, schema: str) -> Column:
+    # A variant cannot hold a repeated key; the typed parser takes its last value.
+    return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", schema), _parse_typed(text, schema))
 
-    Spark stops reading after the first value, so the text is embedded in a larger object whose last member is only
-    reached if nothing trails the text. Variants cannot hold a repeated key, so what they refuse is read once more by
-    ``from_json``, for which the last value counts.
+
+def read_object(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
+    """Apply ``extract`` to the ``fields`` (a DDL list) of column ``text``, if that is exactly one JSON value.
+
+    A value of the wrong type is null, and so is a whole array that holds an element of the wrong type.
     """
-    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    schema = f"struct<document: struct<{fields}>, whole: boolean>"
-    as_variant = F.try_variant_get(F.try_parse_json(embedded), "$", schema)
-    parsed = F.coalesce(as_variant, F.from_json(embedded, schema, _STANDARD_JSON_ONLY))
-    return rows.withColumn(name, once(parsed)).withColumn(name, F.when(F.col(name)["whole"], F.col(name)["document"]))
+    return _read_whole(text, fields, _parse_typed, extract)
+
+
+def read_mixed_object(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
+    """Like ``read_object`` but slower, and an array element of the wrong type spoils only itself."""
+    return _read_whole(text, fields, _parse_mixed, extract)
 
 
 def literal(value: Column) -> Column:
@@ -44,16 +60,11 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_instant(value: Column) -> Column:
-    """A text that gives date, time and offset in ISO form."""
-    return F.regexp_extract(F.to_json(value), _ISO_INSTANT, 1).try_cast("timestamp")
-
-
-def as_loose_number(value: Column) -> Column:
-    """A number, quoted or not. One that is too large for a double is infinite."""
-    return F.regexp_extract(F.to_json(value), _NUMBER, 2).try_cast("double")
+def as_instant(text: Column) -> Column:
+    """A string that gives date, time and offset in ISO form."""
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def as_loose_epoch_millis(value: Column) -> Column:
-    """The instant for a whole number of milliseconds, quoted or not, within the range of a timestamp."""
-    return from_epoch_millis(F.regexp_extract(F.to_json(value), _INTEGER, 2).try_cast("long"))
+def as_number(text: Column) -> Column:
+    """A string that spells a number, without the suffixes and hexadecimal forms that a cast would accept."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))

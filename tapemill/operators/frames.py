@@ -2,7 +2,7 @@
 
 A trade frame is ``{"type": "trade", "data": [{"s": symbol, "p": price, "v": volume, "t": epoch milliseconds}, ...]}``.
 Ingestion takes its elements in order and gives up at the first bad one, so the ticks before it are delivered and those
-behind it are lost. ``parse_frames`` reads each frame once; the other functions select from its result.
+behind it are lost. ``parse_frames`` does the reading; the other functions select from its result.
 """
 
 from collections.abc import Sequence
@@ -10,23 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json_values import as_loose_epoch_millis, as_loose_number, as_text, once, with_json_object
+from tapemill.functions.json_values import as_number, as_text, once, read_mixed_object, read_object
 from tapemill.functions.numbers import is_finite
+from tapemill.functions.times import from_epoch_millis
 from tapemill.schemas import INT, LONG, TEXT, record
 
 REJECTED_FRAME_SCHEMA = record(frame_no=LONG, reason=TEXT, element_no=INT, lost_elements=INT, frame_text=TEXT)
 
 TRADE, PING, OTHER, UNREADABLE = "trade", "ping", "other", "unreadable"
 
-_FRAME_FIELDS = "type: string, data: array<struct<s: variant, p: variant, v: variant, t: variant>>"
+# Numbers are read as strings, so that they count whether quoted or not.
+_FRAME_FIELDS = "type: string, data: array<struct<s: variant, p: string, v: string, t: string>>"
 
 
 def _as_tick(element: Column) -> Column:
     return F.struct(
         as_text(element["s"]).alias("symbol"),
-        as_loose_number(element["p"]).alias("price"),
-        as_loose_number(element["v"]).alias("volume"),
-        as_loose_epoch_millis(element["t"]).alias("ts"),
+        as_number(element["p"]).alias("price"),
+        as_number(element["v"]).alias("volume"),
+        from_epoch_millis(element["t"].try_cast("long")).alias("ts"),
     )
 
 
@@ -35,24 +37,49 @@ def _is_good(tick: Column) -> Column:
     return tick["symbol"].isNotNull() & tick["ts"].isNotNull() & has_numbers
 
 
+def _frame_type(frame: Column) -> Column:
+    is_trade, is_ping = (frame["type"].rlike(rf"(?i)\A{name}\z") for name in (TRADE, PING))
+    return F.when(is_trade, TRADE).when(is_ping, PING).when(frame["type"].isNotNull(), OTHER)
+
+
+def _content(frame: Column) -> Column:
+    elements = F.when(_frame_type(frame) == TRADE, F.transform(frame["data"], _as_tick))
+    return F.struct(_frame_type(frame).alias("frame_type"), elements.alias("elements"))
+
+
 def classify_frames(frames: DataFrame) -> DataFrame:
-    """Add ``frame_type`` and, for a trade frame with an array of data, that ``data``."""
-    stated = F.col("_frame.type")
-    frame_type = (
-        F.when(stated.isNull(), UNREADABLE)
-        .when(stated.rlike(rf"(?i)\A{TRADE}\z"), TRADE)
-        .when(stated.rlike(rf"(?i)\A{PING}\z"), PING)
-        .otherwise(OTHER)
+    """Add ``frame_type`` and a trade frame's ``element_count``, without looking into the elements."""
+
+    def outline(frame: Column) -> Column:
+        length = F.when(_frame_type(frame) == TRADE, F.array_size(frame["data"]))
+        return F.struct(_frame_type(frame).alias("frame_type"), length.alias("element_count"))
+
+    outlined = read_object("frame_text", "type: string, data: array<variant>", outline)
+    return frames.withColumn("_outline", once(outlined)).select(
+        *frames.columns,
+        F.coalesce("_outline.frame_type", F.lit(UNREADABLE)).alias("frame_type"),
+        F.zeroifnull("_outline.element_count").alias("element_count"),
     )
-    classified = with_json_object(frames, "_frame", "frame_text", _FRAME_FIELDS).withColumn("frame_type", frame_type)
-    return classified.withColumn("data", F.when(F.col("frame_type") == TRADE, F.col("_frame.data"))).drop("_frame")
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``frame_type``, a trade frame's ``elements`` as ticks, and ``first_bad``, the place of the first bad one."""
-    with_ticks = classify_frames(frames).withColumn("elements", once(F.transform("data", _as_tick))).drop("data")
-    bad_places = F.transform("elements", lambda tick, place: F.when(~_is_good(tick), place))
-    return with_ticks.withColumn("first_bad", F.array_min(bad_places))
+    """Add ``frame_type``, a trade frame's ``elements`` as ticks, and ``first_bad``, the place of the first bad one.
+
+    The quick reader gives up on an array with an element that is no object, so those rare frames are read again.
+    """
+    content = F.col("_content")
+    frame_type, elements = content["frame_type"], content["elements"]
+    quick, thorough = (read("frame_text", _FRAME_FIELDS, _content) for read in (read_object, read_mixed_object))
+    return (
+        frames.withColumn("_content", once(quick))
+        .withColumn("_content", once(F.when((frame_type == TRADE) & elements.isNull(), thorough).otherwise(content)))
+        .select(
+            *frames.columns,
+            F.coalesce(frame_type, F.lit(UNREADABLE)).alias("frame_type"),
+            elements.alias("elements"),
+            F.array_min(F.transform(elements, lambda tick, place: F.when(~_is_good(tick), place))).alias("first_bad"),
+        )
+    )
 
 
 def _ticks_where(parsed: DataFrame, wanted: Column) -> DataFrame:

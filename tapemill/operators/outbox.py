@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tapemill.functions.json_values import as_instant, as_text, literal, once, with_json_object
+from tapemill.functions.json_values import as_instant, as_text, literal, once, read_object
 from tapemill.functions.numbers import is_finite, profit
 from tapemill.operators.ledger import realized_pnl
 from tapemill.operators.ordered import OrderedGroups, running_count
@@ -30,6 +30,10 @@ _PAYLOAD_NAMES = {
     "status": "status",
     "created_at": "createdAt",
 }
+_PAYLOAD_FIELDS = (
+    "id: long, symbol: variant, quantity: int, openPrice: variant, closePrice: variant, pnl: variant, status: string, "
+    "createdAt: string"
+)
 _PAYLOAD_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -69,27 +73,24 @@ def pending_outbox(outbox: DataFrame, delivered: DataFrame | None = None) -> Dat
     return pending if delivered is None else pending.join(delivered, "outbox_id", "left_anti")
 
 
+def _image(payload: Column) -> Column:
+    readers = {"symbol": as_text, "created_at": as_instant, **dict.fromkeys(MONEY, literal)}
+    values = {column: payload[name] for column, name in _PAYLOAD_NAMES.items()}
+    values |= {column: read(values[column]) for column, read in readers.items()}
+    return F.struct(*(value.alias(column) for column, value in values.items()))
+
+
 def decode_payloads(outbox: DataFrame) -> DataFrame:
     """Add the struct ``image`` with the lot in the payload, or null if that is unreadable.
 
     Money stays in its written digits, so that it can be rounded without first passing through a double.
     """
     image = F.col("image")
-    field = {column: image[name] for column, name in _PAYLOAD_NAMES.items()}
-    values = F.struct(
-        literal(field["trade_id"]).try_cast("long").alias("trade_id"),
-        as_text(field["symbol"]).alias("symbol"),
-        literal(field["quantity"]).try_cast("int").alias("quantity"),
-        *(literal(field[column]).alias(column) for column in MONEY),
-        as_text(field["status"]).alias("status"),
-        as_instant(field["created_at"]).alias("created_at"),
-    )
     present = [image[column].isNotNull() for column in _PAYLOAD_NAMES if column not in TRADES.optional]
     numeric = [image[column].isNull() | is_finite(image[column].try_cast("double")) for column in MONEY]
     readable = reduce(operator.and_, [*present, *numeric, image["status"].isin(OPEN, CLOSED)])
-    fields = ", ".join(f"{name}: variant" for name in _PAYLOAD_NAMES.values())
-    parsed = with_json_object(outbox, "image", "payload", fields)
-    return parsed.withColumn("image", once(values)).withColumn("image", once(F.when(readable, image)))
+    parsed = outbox.withColumn("image", once(read_object("payload", _PAYLOAD_FIELDS, _image)))
+    return parsed.withColumn("image", once(F.when(readable, image)))
 
 
 def _lot_columns(money_type: DataType) -> list[Column]:
