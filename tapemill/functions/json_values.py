@@ -8,9 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_PARSING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 
 
@@ -19,36 +23,36 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _read_whole(
-    text: str, fields: str, parse: Callable[[Column, str], Column], extract: Callable[[Column], Column]
-) -> Column:
-    # Spark stops reading after the first value, so the text is embedded in a larger object whose last member is only
-    # reached if nothing trails the text. Passing the result through a lambda lets it be used twice but parsed once.
+def _embed(text: str, fields: str) -> tuple[Column, str]:
+    """Spark stops reading after the first value. In this larger object, ``whole`` is reached only if nothing trails."""
     embedded = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    parsed = parse(embedded, f"struct<document: struct<{fields}>, whole: boolean>")
-    return F.transform(F.array(parsed), lambda outer: F.when(outer["whole"], extract(outer["document"])))[0]
+    return embedded, f"struct<document: struct<{fields}>, whole: boolean, fault: string>"
 
 
-def _parse_typed(text: Column, schema: str) -> Column:
-    return F.from_json(text, schema, _STANDARD_JSON_ONLY)
+def _if_sound(parsed: Column, extract: Callable[[Column], Column]) -> Column:
+    def check(outer: Column) -> Column:
+        return F.when(outer["whole"] & outer["fault"].isNull(), extract(outer["document"]))
 
-
-def _parse_mixed(text: Column, schema: str) -> Column:
-    # A variant cannot hold a repeated key; the typed parser takes its last value.
-    return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", schema), _parse_typed(text, schema))
+    # Passing the result through a lambda lets it be used several times but parsed once.
+    return F.transform(F.array(parsed), check)[0]
 
 
 def read_object(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
-    """Apply ``extract`` to the ``fields`` (a DDL list) of column ``text``, if that is exactly one JSON value.
+    """Apply ``extract`` to column ``text`` if it is exactly one JSON object whose ``fields`` (a DDL list) fit.
 
-    A value of the wrong type is null, and so is a whole array that holds an element of the wrong type.
+    Spark's parser carries on after some syntax errors, so its result is used only if it reports no fault at all.
     """
-    return _read_whole(text, fields, _parse_typed, extract)
+    return _if_sound(F.from_json(*_embed(text, fields), _STRICT_PARSING), extract)
+
 
+def read_object_loosely(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
+    """Like ``read_object``, but a value of another type is cast, or becomes null without spoiling its neighbours.
 
-def read_mixed_object(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
-    """Like ``read_object`` but slower, and an array element of the wrong type spoils only itself."""
-    return _read_whole(text, fields, _parse_mixed, extract)
+    Only the rare texts that need it are read a second time, by the slower variant parser.
+    """
+    embedded, schema = _embed(text, fields)
+    as_variant = F.try_variant_get(F.try_parse_json(embedded), "$", schema)
+    return F.coalesce(read_object(text, fields, extract), _if_sound(as_variant, extract))
 
 
 def literal(value: Column) -> Column:

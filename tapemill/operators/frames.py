@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json_values import as_number, as_text, once, read_mixed_object, read_object
+from tapemill.functions.json_values import as_number, as_text, once, read_object_loosely
 from tapemill.functions.numbers import is_finite
 from tapemill.functions.times import from_epoch_millis
 from tapemill.schemas import INT, LONG, TEXT, record
@@ -42,11 +42,6 @@ def _frame_type(frame: Column) -> Column:
     return F.when(is_trade, TRADE).when(is_ping, PING).when(frame["type"].isNotNull(), OTHER)
 
 
-def _content(frame: Column) -> Column:
-    elements = F.when(_frame_type(frame) == TRADE, F.transform(frame["data"], _as_tick))
-    return F.struct(_frame_type(frame).alias("frame_type"), elements.alias("elements"))
-
-
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Add ``frame_type`` and a trade frame's ``element_count``, without looking into the elements."""
 
@@ -54,7 +49,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         length = F.when(_frame_type(frame) == TRADE, F.array_size(frame["data"]))
         return F.struct(_frame_type(frame).alias("frame_type"), length.alias("element_count"))
 
-    outlined = read_object("frame_text", "type: string, data: array<variant>", outline)
+    outlined = read_object_loosely("frame_text", "type: string, data: array<variant>", outline)
     return frames.withColumn("_outline", once(outlined)).select(
         *frames.columns,
         F.coalesce("_outline.frame_type", F.lit(UNREADABLE)).alias("frame_type"),
@@ -63,22 +58,18 @@ def classify_frames(frames: DataFrame) -> DataFrame:
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``frame_type``, a trade frame's ``elements`` as ticks, and ``first_bad``, the place of the first bad one.
-
-    The quick reader gives up on an array with an element that is no object, so those rare frames are read again.
-    """
-    content = F.col("_content")
-    frame_type, elements = content["frame_type"], content["elements"]
-    quick, thorough = (read("frame_text", _FRAME_FIELDS, _content) for read in (read_object, read_mixed_object))
-    return (
-        frames.withColumn("_content", once(quick))
-        .withColumn("_content", once(F.when((frame_type == TRADE) & elements.isNull(), thorough).otherwise(content)))
-        .select(
-            *frames.columns,
-            F.coalesce(frame_type, F.lit(UNREADABLE)).alias("frame_type"),
-            elements.alias("elements"),
-            F.array_min(F.transform(elements, lambda tick, place: F.when(~_is_good(tick), place))).alias("first_bad"),
-        )
+    """Add ``frame_type``, a trade frame's ``elements`` as ticks, and ``first_bad``, the place of the first bad one."""
+
+    def content(frame: Column) -> Column:
+        elements = F.when(_frame_type(frame) == TRADE, F.transform(frame["data"], _as_tick))
+        return F.struct(_frame_type(frame).alias("frame_type"), elements.alias("elements"))
+
+    bad_places = F.transform("_content.elements", lambda tick, place: F.when(~_is_good(tick), place))
+    return frames.withColumn("_content", once(read_object_loosely("frame_text", _FRAME_FIELDS, content))).select(
+        *frames.columns,
+        F.coalesce("_content.frame_type", F.lit(UNREADABLE)).alias("frame_type"),
+        "_content.elements",
+        F.array_min(bad_places).alias("first_bad"),
     )
 
 
