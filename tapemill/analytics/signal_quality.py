@@ -13,6 +13,7 @@ from tapemill.operators.conform import without_repeats
 from tapemill.operators.ledger import lots
 from tapemill.operators.ranges import first_breakout, price_extremes
 from tapemill.schemas import BUY, SELL, SIGNALS
+from tapemill.session import materialize
 
 HORIZON_MINUTES = (5, 30, 120)
 FILL_WITHIN_SECONDS = 5 * MINUTE
@@ -24,8 +25,8 @@ def is_directional() -> Column:
 
 
 def directional(signals: DataFrame) -> DataFrame:
-    """The directional signals, once each."""
-    return without_repeats(signals.where(is_directional()), SIGNALS)
+    """The directional signals, once each. They are stored, as ordering them reads them more than once."""
+    return materialize(without_repeats(signals.where(is_directional()), SIGNALS))
 
 
 def _signed_return(later_price: str) -> Column:

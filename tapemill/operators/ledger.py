@@ -32,6 +32,7 @@ from tapemill.schemas import (
     TRADE_OPENED,
     record,
 )
+from tapemill.session import materialize
 
 LOT_QUANTITY = 10
 
@@ -186,7 +187,7 @@ def discarded_sells(executions: DataFrame) -> DataFrame:
 def stack_open_trades(trades: DataFrame) -> DataFrame:
     """The open trades of a dump with a ``lot_no`` that stacks each symbol's from oldest to newest."""
     by_age = OrderedGroups.of(trades.where(F.col("status") == OPEN), ["symbol"], ["created_at", "trade_id"])
-    return by_age.running(lot_no=running_count()).rows
+    return materialize(by_age.running(lot_no=running_count()).rows)
 
 
 def resume_ledger(trades: DataFrame, signals: DataFrame, quantity: int = LOT_QUANTITY) -> DataFrame:

@@ -147,7 +147,7 @@ spaced as (
     from valid_ticks
 ),
 numbered as (
-    select *, count(*) filter (resumes) over (partition by symbol order by sent_at, seq) as session_no from spaced
+    select *, sum(if(resumes, 1, 0)) over (partition by symbol order by sent_at, seq) as session_no from spaced
 )
 select symbol, min(sent_at) as session_start, max(sent_at) as last_sent_at, count(*) as tick_count,
     sum(volume) as volume

@@ -71,7 +71,7 @@ closings as (
     qualify seq = min(seq) over (partition by trade_id)
 ),
 curve as (
-    select *, sum(gain) over history as equity, count(*) filter (gain >= 0) over history as streak_no
+    select *, sum(gain) over history as equity, sum(if(gain >= 0, 1, 0)) over history as streak_no
     from closings window history as (partition by symbol order by seq)
 ),
 falls as (
