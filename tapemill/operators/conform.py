@@ -1,4 +1,4 @@
-"""Record validation: required fields must be present and floating-point values finite. Nothing else is judged."""
+"""Record validation: required fields must be present and floating-point values finite. Nothing else is checked."""
 
 import operator
 from collections.abc import Callable

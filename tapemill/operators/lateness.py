@@ -133,8 +133,8 @@ def on_time_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str]
     counts = reduce(operator.or_, ((F.col("window_size") == size) & F.col(f"_counts_{size}") for size in sizes))
     counted = {name: F.when(counts, F.col(name)) for name in MERGED_COLUMNS}
     dropped = F.when(counts, 0).otherwise(F.col("tick_count"))
-    judged = in_windows(parts, "_start", sizes).withColumns({**counted, "dropped": dropped})
-    candles = merge_candles(judged, [*clock.candle_keys, *WINDOW], F.sum("dropped").alias("dropped_ticks"), reading)
+    sized = in_windows(parts, "_start", sizes).withColumns({**counted, "dropped": dropped})
+    candles = merge_candles(sized, [*clock.candle_keys, *WINDOW], F.sum("dropped").alias("dropped_ticks"), reading)
     return candles.where(F.col("tick_count") > 0)
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tapemill.operators.distribution import task_count
 from tapemill.session import materialize
 
-# A group is never split below this many rows: a single task sorts them faster than a second pass can start.
+# A group is never split below this many rows: one task handles them in seconds, which the extra passes cannot beat.
 MIN_HOT_ROWS_SETTING = "spark.tapemill.minHotGroupRows"
-DEFAULT_MIN_HOT_ROWS = 200_000
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"

@@ -22,14 +22,14 @@ timed as (
 
 def _closed_candles(time: str, by: str, grace: int) -> str:
     return f"""with {timed_ticks(time, by)},
-judged as (
+flagged as (
     select *, coalesce(window_end + to_seconds({grace}) <= clock, false) as late,
         count(*) filter (late) over (partition by {by}, symbol, window_size, window_start) as dropped
     from windowed where window_end + to_seconds({grace}) <= final_clock
 )
 select {"" if by == "symbol" else f"{by},"} symbol, window_size, window_start, window_end, {OHLCV_BY_ARRIVAL},
     max(dropped) as dropped_ticks
-from judged where not late group by all"""
+from flagged where not late group by all"""
 
 
 MULTI_RESOLUTION_CANDLES = f"""with {VALID_TICKS}, {windowed("valid_ticks", "ts")}
