@@ -29,7 +29,7 @@ _BASE64 = re.compile(
     rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?=M[A-I][A-Za-z0-9+/]{{38}}|b3BlbnNzaC1rZXktdjEA)"
     rf"((?:[A-Za-z0-9+/]{{40,}}+{_LINE_BREAK})*+)[A-Za-z0-9+/]*+={{0,2}}"
 )
-_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
+_HEX = re.compile(r"(?<![0-9a-f])(?:30|6f70656e737368)[0-9a-f]{40,}", re.ASCII | re.IGNORECASE)
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{12,}+\.[\w-]*+\.[\w-]{40,}", re.ASCII)
 
 # Matches every text with a candidate of any kind. It runs over whole batches in linear time and spares the rest.
