@@ -1,6 +1,6 @@
 """Checks, exact rounding and printing of prices, which arrive as doubles but are accounted for as decimals."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +35,14 @@ def compare_exactly(test: Callable[..., Column], *numbers: Column) -> Column:
     return F.coalesce(test(*(number.try_cast(EXACT) for number in numbers)), test(*numbers))
 
 
-def profit(entry_price: Column, exit_price: Column, quantity: Column | int) -> Column:
+def profit(entry_price: Column, exit_price: Column, quantity: Column | int, cents: DataType = CENTS) -> Column:
     """The unrounded profit of a lot, which is booked at its entry price in cents and sold at the exact exit price."""
-    return (exit_price - entry_price.cast(CENTS)) * quantity
+    return (exit_price - entry_price.cast(cents)) * quantity
+
+
+def constant_array(numbers: Iterable[float], element_type: str) -> Column:
+    """One or more numbers as a single literal, which is much cheaper to build and plan than a literal for each."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
 
 
 def sum_where(condition: Column, amount: Column, result: DataType | str) -> Column:

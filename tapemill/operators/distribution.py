@@ -1,12 +1,16 @@
-"""Getting rows to the right tasks: broadcasting behind a size check, and spreading inputs that have few splits."""
+"""Moving and reading few rows: broadcasts behind a size check, filters ahead of joins, and numbering in place."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from tapemill.functions.numbers import constant_array
 from tapemill.session import materialize
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tapemill.maxBroadcastBytes"
@@ -14,6 +18,14 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_VALUE = 16
 _MAX_TASKS_PER_SPLIT = 8
+_MAX_LISTED_VALUES = 500
+
+# A Bloom filter of 64-bit words. With more keys to a word than this, it would let most rows pass.
+_MIN_FILTER_WORDS = 2**16
+_MAX_KEYS_PER_WORD = 32
+
+# monotonically_increasing_id() holds a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def task_count(spark: SparkSession) -> int:
@@ -33,11 +45,18 @@ def _size(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure rows that are cheap to read, and mark them for broadcast only if they are within the limit."""
-    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Measure rows that are cheap to read, and tell whether they are within the limit for a broadcast."""
     size = stored.agg(F.sum(_size(F.struct("*"), stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return size <= _broadcast_limit(stored.sparkSession)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -49,6 +68,55 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def sparse_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_anti"] = "inner"
+) -> DataFrame:
+    """Join a scan with a stored table in which few of its rows have a partner, and shuffle only about those few.
+
+    A table that is too large to broadcast is represented by a Bloom filter of its keys that is not. Rows that the
+    filter rules out bypass the join. The key columns must have the same types on both sides.
+    """
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    words = max(_broadcast_limit(rows.sparkSession) // (2 * _BYTES_PER_VALUE), _MIN_FILTER_WORDS)
+    if stored.count() > words * _MAX_KEYS_PER_WORD:
+        return rows.join(stored.hint("merge"), list(keys), how)
+
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, used).bitwiseAND(63).cast("int") for used in (0, 6, 12)]
+    bits = reduce(lambda both, bit: both.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    bloom = stored.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    tested = rows.join(F.broadcast(bloom), word == bloom["_filter_word"], "left")
+    may_match = bloom["_filter_bits"].bitwiseAND(bits).eqNullSafe(bits)
+    added = [bloom[name] for name in bloom.columns]
+    likely, others = tested.where(may_match).drop(*added), tested.where(~may_match).drop(*added)
+    joined = likely.join(stored.hint("merge"), list(keys), how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def near_values_of(stored: DataFrame, column: str) -> Column:
+    """A filter that Parquet scans can skip data by: the column's values if they are few, and else their range."""
+    values = stored.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).toArrow()[column].to_pylist()
+    if len(values) <= _MAX_LISTED_VALUES:
+        return F.col(column).isin(values)
+    least, greatest = (bound[0].as_py() for bound in stored.agg(F.min(column), F.max(column)).toArrow())
+    return F.col(column).between(least, greatest)
+
+
+def number_in_place(stored: DataFrame, name: str, first: int = 0) -> tuple[DataFrame, int]:
+    """Number rows without gaps in the order in which they are stored, and count them.
+
+    Only one count per partition is collected. The rows are read twice and must come in the same order both times.
+    """
+    marked = stored.withColumn(name, F.monotonically_increasing_id())
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    counts = dict(marked.select(partition.alias("partition")).groupBy("partition").count().collect())
+    starts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0) + 1)), initial=first))
+    number = constant_array(starts, "long")[partition] + F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    return marked.withColumn(name, number), starts[-1] - first
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to more tasks if it has too few splits for the cores, ahead of costly parsing."""
     splits = scan.rdd.getNumPartitions()

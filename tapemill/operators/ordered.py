@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapemill.operators.distribution import task_count
@@ -64,6 +64,10 @@ class _Cuts:
     longest: int
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
@@ -75,12 +79,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     bounds everything which is collected here or broadcast later.
     """
     spark = rows.sparkSession
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows)
+    fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows(spark))
     sample = rows.select(*keys, _place(order).alias("_place")).sample(fraction, seed=1).persist()
     try:
         sampled = sample.count()
-        hot_limit = max(min_hot_rows * fraction, _HOT_FAIR_SHARES * sampled / task_count(spark))
+        hot_limit = max(min_hot_rows(spark) * fraction, _HOT_FAIR_SHARES * sampled / task_count(spark))
         if sampled <= hot_limit:
             return None
         hot_keys = sample.groupBy(*keys).count().where(F.col("count") > hot_limit).drop("count").toArrow()
@@ -119,13 +122,16 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Size the groups of ``rows``, which should be cheap to scan; apply costly steps with ``transform``."""
+        """Size the groups of ``rows``, which should be cheap to scan; apply costly steps with ``transform``.
+
+        Each step reads the rows of hot groups several times, so those are picked out and stored once.
+        """
         cuts = _find_cuts(rows, keys, order)
         if cuts is None:
             return cls(tuple(keys), tuple(order), rows.repartition(*keys))
         hot_keys = F.broadcast(cuts.table.select(*keys))
         whole, hot = (rows.join(hot_keys, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-        return cls(tuple(keys), tuple(order), whole.repartition(*keys), hot, cuts)
+        return cls(tuple(keys), tuple(order), whole.repartition(*keys), materialize(hot), cuts)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":

@@ -30,6 +30,22 @@ PRICE = DecimalType(18, 6)
 EXACT = DecimalType(28, 6)
 VALUE = DecimalType(32, 6)
 
+
+@dataclass(frozen=True)
+class Money:
+    """The types in which a book of lots stores and trades money, and whether it refuses prices that overflow them."""
+
+    cents: DecimalType
+    price: DecimalType
+    profit: DecimalType
+    refuses_overflow: bool
+
+
+BOOK_MONEY = Money(CENTS, PRICE, PROFIT, refuses_overflow=True)
+
+# Trades at any finite price. From 10^21 on, amounts are null in the lot table and are announced as doubles.
+WIDE_MONEY = Money(DecimalType(24, 2), DecimalType(27, 6), DecimalType(35, 2), refuses_overflow=False)
+
 # Signal types, lot statuses and change types as they appear in the data.
 BUY, SELL = "BUY", "SELL"
 OPEN, CLOSED = "OPEN", "CLOSED"
@@ -145,3 +161,13 @@ TRADE_EVENTS = Kind(
 )
 
 EVENT_KINDS = (TICKS, CANDLES, SIGNALS, TRADE_EVENTS)
+
+# Records as Spark's Kafka source presents them, with the event as JSON in ``value``.
+BROKER_RECORDS = Kind(
+    "broker record",
+    "broker_records",
+    record(topic=TEXT, partition=INT, offset=LONG, timestamp=TIME, value=TEXT),
+    key=("topic", "partition"),
+    optional=("timestamp",),
+    position="offset",
+)

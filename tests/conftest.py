@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING
 from tapemill.operators.ordered import MIN_HOT_ROWS_SETTING
 from tapemill.session import build_session
 from tests.odd_tables import ALL_KINDS, write_odd_tables
@@ -27,9 +28,22 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Take the plans for lookup tables that are too large to broadcast."""
+    settings = (MAX_BROADCAST_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture
 def sliced(spark):
     """Treat even tiny groups as hot, so that small inputs take the path of very large ones."""

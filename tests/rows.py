@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,3 +86,22 @@ def changes(*payloads: str, published: bool = False, first_id: int = 1) -> list[
         {"outbox_id": no, "event_type": "TRADE_OPENED", "payload": text, "published": published, "created_at": at(no)}
         for no, text in enumerate(payloads, first_id)
     ]
+
+
+def trades(*lots: tuple[str, float | None, float | None], symbol: str = "ACME") -> list[dict]:
+    """Lots of 10 that were bought at 1, from (status, closing price, profit)."""
+    bought = {"symbol": symbol, "quantity": 10, "open_price": 1, "created_at": T0}
+    return [
+        {"trade_id": number, "status": status, **bought}
+        | {name: Decimal(str(amount)) for name, amount in zip(("close_price", "pnl"), amounts) if amount is not None}
+        for number, (status, *amounts) in enumerate(lots, 1)
+    ]
+
+
+def trade_events(*events: tuple[int, str, float | None]) -> list[dict]:
+    """Events in arrival order from (trade id, status, profit)."""
+    bought = {"symbol": "ACME", "quantity": 10, "open_price": 1.0, "created_at": T0, "sent_at": T0}
+    return [
+        {"seq": seq, "trade_id": trade_id, "status": status, "pnl": pnl, **bought}
+        for seq, (trade_id, status, pnl) in enumerate(events, 1)
+    ]
