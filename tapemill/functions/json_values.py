@@ -23,36 +23,36 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _embed(text: str, fields: str) -> tuple[Column, str]:
-    """Spark stops reading after the first value. In this larger object, ``whole`` is reached only if nothing trails."""
-    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    return embedded, f"struct<document: struct<{fields}>, whole: boolean, fault: string>"
+def read_object(text: Column | str, fields: str, extract: Callable[[Column], Column] = lambda found: found) -> Column:
+    """Apply ``extract`` to ``text`` if that is exactly one JSON object whose ``fields`` (a DDL list) fit.
 
+    Spark stops reading after the first value, so the text is parsed as the first of two entries of a map. Their keys
+    hold the text's own hash, which no text can spell: one that adds entries or closes the map early is found out.
+    The parser also carries on after some syntax errors, so its result is used only if it reports no fault at all.
+    """
+    first_key = F.xxhash64(text).cast("string")
+    last_key = F.concat(first_key, F.lit("."))
+    sealed = F.concat(F.lit('{"entries":{"'), first_key, F.lit('":'), text, F.lit(',"'), last_key, F.lit('":null}}'))
+    parsed = F.from_json(sealed, f"entries map<string, struct<{fields}>>, fault string", _STRICT_PARSING)
 
-def _if_sound(parsed: Column, extract: Callable[[Column], Column]) -> Column:
     def check(outer: Column) -> Column:
-        return F.when(outer["whole"] & outer["fault"].isNull(), extract(outer["document"]))
+        is_sealed = F.map_keys(outer["entries"]) == F.array(first_key, last_key)
+        document = F.get(F.map_values(outer["entries"]), 0)
+        return F.when(outer["fault"].isNull() & is_sealed & document.isNotNull(), extract(document))
 
     # Passing the result through a lambda lets it be used several times but parsed once.
     return F.transform(F.array(parsed), check)[0]
 
 
-def read_object(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
-    """Apply ``extract`` to column ``text`` if it is exactly one JSON object whose ``fields`` (a DDL list) fit.
-
-    Spark's parser carries on after some syntax errors, so its result is used only if it reports no fault at all.
-    """
-    return _if_sound(F.from_json(*_embed(text, fields), _STRICT_PARSING), extract)
+def read_objects_in(text: Column | str, name: str, fields: str) -> Column:
+    """The array ``name`` of a JSON object, read one element at a time, so that only those that do not fit are null."""
 
+    def elements(source: Column | str) -> Column:
+        return read_object(source, f"{name}: array<string>")[name]
 
-def read_object_loosely(text: str, fields: str, extract: Callable[[Column], Column]) -> Column:
-    """Like ``read_object``, but a value of another type is cast, or becomes null without spoiling its neighbours.
-
-    Only the rare texts that need it are read a second time, by the slower variant parser.
-    """
-    embedded, schema = _embed(text, fields)
-    as_variant = F.try_variant_get(F.try_parse_json(embedded), "$", schema)
-    return F.coalesce(read_object(text, fields, extract), _if_sound(as_variant, extract))
+    # A string comes back without its quotes and could pose as an object. Without escapes it cannot hold any.
+    unescaped = elements(F.regexp_replace(text, r'\\(?:["\\]|u0022)', "_"))
+    return F.zip_with(elements(text), unescaped, lambda own, bare: F.when(bare.contains('"'), read_object(own, fields)))
 
 
 def literal(value: Column) -> Column:

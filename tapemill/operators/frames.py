@@ -5,12 +5,12 @@ Ingestion takes its elements in order and gives up at the first bad one, so the
 behind it are lost. ``parse_frames`` does the reading; the other functions select from its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json_values import as_number, as_text, once, read_object_loosely
+from tapemill.functions.json_values import as_number, as_text, once, read_object, read_objects_in
 from tapemill.functions.numbers import is_finite
 from tapemill.functions.times import from_epoch_millis
 from tapemill.schemas import INT, LONG, TEXT, record
@@ -20,7 +20,14 @@ REJECTED_FRAME_SCHEMA = record(frame_no=LONG, reason=TEXT, element_no=INT, lost_
 TRADE, PING, OTHER, UNREADABLE = "trade", "ping", "other", "unreadable"
 
 # Numbers are read as strings, so that they count whether quoted or not.
-_FRAME_FIELDS = "type: string, data: array<struct<s: variant, p: string, v: string, t: string>>"
+_ELEMENT_FIELDS = "s: variant, p: string, v: string, t: string"
+
+
+def _read_frame(element_type: str, piecemeal: Column, extract: Callable[[Column], Column]) -> Column:
+    """Apply ``extract`` to the ``type`` and ``data`` of a frame. If not all data fits, it is ``piecemeal`` instead."""
+    at_once = read_object("frame_text", f"type: string, data: array<{element_type}>")
+    otherwise = read_object("frame_text", "type: string", lambda frame: frame.withField("data", piecemeal))
+    return once(F.transform(F.array(F.coalesce(at_once, otherwise)), extract)[0])
 
 
 def _as_tick(element: Column) -> Column:
@@ -49,8 +56,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         length = F.when(_frame_type(frame) == TRADE, F.array_size(frame["data"]))
         return F.struct(_frame_type(frame).alias("frame_type"), length.alias("element_count"))
 
-    outlined = read_object_loosely("frame_text", "type: string, data: array<variant>", outline)
-    return frames.withColumn("_outline", once(outlined)).select(
+    return frames.withColumn("_outline", _read_frame("string", F.lit(None), outline)).select(
         *frames.columns,
         F.coalesce("_outline.frame_type", F.lit(UNREADABLE)).alias("frame_type"),
         F.zeroifnull("_outline.element_count").alias("element_count"),
@@ -65,7 +71,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         return F.struct(_frame_type(frame).alias("frame_type"), elements.alias("elements"))
 
     bad_places = F.transform("_content.elements", lambda tick, place: F.when(~_is_good(tick), place))
-    return frames.withColumn("_content", once(read_object_loosely("frame_text", _FRAME_FIELDS, content))).select(
+    one_by_one = read_objects_in("frame_text", "data", _ELEMENT_FIELDS)
+    return frames.withColumn("_content", _read_frame(f"struct<{_ELEMENT_FIELDS}>", one_by_one, content)).select(
         *frames.columns,
         F.coalesce("_content.frame_type", F.lit(UNREADABLE)).alias("frame_type"),
         "_content.elements",
@@ -75,30 +82,38 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 def _ticks_where(parsed: DataFrame, wanted: Column) -> DataFrame:
     elements = parsed.select("*", F.posexplode("elements").alias("element_no", "tick"))
-    ticks = elements.where(wanted).select("frame_no", "element_no", "tick.*", "received_at")
-    return ticks.distinct()
+    return elements.where(wanted).select("frame_no", "element_no", "tick.*", "received_at")
+
+
+def delivered_ticks(parsed: DataFrame) -> DataFrame:
+    """The ticks before each frame's first bad element, in the order of the frames and without a shuffle."""
+    return _ticks_where(parsed, F.col("first_bad").isNull() | (F.col("element_no") < F.col("first_bad")))
 
 
 def parse_ticks(parsed: DataFrame) -> DataFrame:
     """The ticks that ingestion delivers, once per ``frame_no`` and ``element_no``."""
-    return _ticks_where(parsed, F.col("first_bad").isNull() | (F.col("element_no") < F.col("first_bad")))
+    return delivered_ticks(parsed).distinct()
 
 
 def lost_ticks(parsed: DataFrame) -> DataFrame:
     """The good ticks that ingestion does not deliver because they stand behind a bad element."""
-    return _ticks_where(parsed, (F.col("element_no") > F.col("first_bad")) & _is_good(F.col("tick")))
+    return _ticks_where(parsed, (F.col("element_no") > F.col("first_bad")) & _is_good(F.col("tick"))).distinct()
 
 
-def rejected_frames(parsed: DataFrame) -> DataFrame:
-    """The frames that ingestion abandons, once each, with the reason and the number of elements lost."""
-    reason = (
+def rejection_reason() -> Column:
+    """Why ingestion abandons a parsed frame, or null if it does not."""
+    return (
         F.when(F.col("frame_type") == UNREADABLE, "unreadable")
         .when((F.col("frame_type") == TRADE) & F.col("elements").isNull(), "no_data")
         .when(F.col("first_bad").isNotNull(), "bad_element")
     )
-    rejected = parsed.where(reason.isNotNull()).select(
+
+
+def rejected_frames(parsed: DataFrame) -> DataFrame:
+    """The frames that ingestion abandons, once each, with the reason and the number of elements lost."""
+    rejected = parsed.where(rejection_reason().isNotNull()).select(
         "frame_no",
-        reason.alias("reason"),
+        rejection_reason().alias("reason"),
         F.col("first_bad").alias("element_no"),
         (F.array_size("elements") - F.col("first_bad")).alias("lost_elements"),
         "frame_text",

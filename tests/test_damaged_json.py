@@ -16,9 +16,35 @@ PAYLOAD = (
     '{"id":1,"symbol":"A","quantity":2,"status":"OPEN","createdAt":"2025-01-01T00:00:00Z","openPrice":3.5,"pnl":4.5}'
 )
 
+# Endings that would be valid JSON inside some larger value.
+BREAKOUTS = [
+    *(',"x":1', ',"x":null', ",{}", "]", "}}"),
+    *(',"whole":true} junk', ',"x":null}} junk', '},"entries":{"x":null'),
+]
+
+GOOD = '{"p":1,"s":"A","t":1742848368633,"v":2}'
+ODD_ELEMENTS = [
+    "7",
+    "null",
+    f"[{GOOD}]",
+    json.dumps(GOOD),
+    json.dumps(GOOD).replace('\\"', "\\u0022"),
+    GOOD.replace("633", "633.0"),
+    GOOD.replace("1742848368633", "17e3"),
+    GOOD.replace("{", '{"x":1,"x":{"y":1,"y":2},'),
+    GOOD.replace('"A"', '{"y":1,"y":2}'),
+    GOOD.replace('"A"', json.dumps('A"\\')),
+    GOOD.replace('"p":1', '"p":1e999'),
+]
+ODD_FRAMES = [
+    '{"k":1,"k":2,"type":"trade","data":%s}' % data
+    for odd in ODD_ELEMENTS
+    for data in (odd, f"[{odd}]", f"[{odd},7]", f"[{GOOD},{odd}]", json.dumps(f"[{odd}]"))
+]
+
 
 def damaged(text):
-    versions = set()
+    versions = {text + ending for ending in BREAKOUTS} | {'null},"entries":{"x":' + text, f"{text},{text}", f"[{text}]"}
     for place in range(len(text) + 1):
         head, tail = text[:place], text[place:]
         versions |= {head, tail, head + tail[1:], *(head + extra + tail for extra in '{}[],:"x\\')}
@@ -51,7 +77,8 @@ def expected_reading(text):
 
 
 def test_damaged_frames(spark):
-    expected = {text: expected_reading(text) for original in FRAME_TEXTS for text in damaged(original)}
+    texts = [*ODD_FRAMES, *(text for original in FRAME_TEXTS for text in damaged(original))]
+    expected = {text: expected_reading(text) for text in texts}
     captured = table(spark, FRAMES, frames(*expected))
     length = "zeroifnull(array_size(elements))"
     parsed = parse_frames(captured).selectExpr("frame_text", "frame_type", length, "first_bad")
