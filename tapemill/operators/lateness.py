@@ -24,8 +24,8 @@ from tapemill.operators.candles import (
     in_windows,
     merge_candles,
 )
-from tapemill.operators.distribution import broadcast_if_small
-from tapemill.operators.ordered import OrderedGroups, running_max
+from tapemill.operators.distribution import broadcast_if_small, is_small, sparse_join
+from tapemill.operators.ordered import OrderedGroups, min_hot_rows, running_max
 from tapemill.session import materialize
 
 _BEFORE_ALL_TICKS = -(2**63)
@@ -47,6 +47,15 @@ class Clock:
     def candle_keys(self) -> list[str]:
         return list(dict.fromkeys([self.by, "symbol"]))
 
+    @property
+    def part_keys(self) -> list[str]:
+        """What the ticks of one symbol's smallest window have in common."""
+        return [*self.candle_keys, "_start"]
+
+    def closes_until(self, reading: str, seconds: int) -> Column:
+        """The start of the oldest window that is still open when the clock shows ``reading``."""
+        return floor_time(plus_seconds(reading, -self.grace_seconds), seconds).alias("closes_until")
+
     def has_closed(self, end: Column | str, reading: Column | str = "clock") -> Column:
         """Whether a window that ends at ``end`` is closed when the clock shows ``reading``."""
         return F.unix_micros(plus_seconds(end, self.grace_seconds)) <= F.unix_micros(reading)
@@ -58,9 +67,8 @@ SHARD_CLOCK = Clock()
 def _first_closers(readings: DataFrame, seconds: int, clock: Clock) -> DataFrame:
     """A few rows per clock and window ``_start``; ``closer`` is the first ``seq`` to close all windows before it."""
     start = floor_time("clock", seconds).alias("_start")
-    closes_until = floor_time(plus_seconds("clock", -clock.grace_seconds), seconds).alias("closes_until")
     return (
-        readings.groupBy(clock.by, start, closes_until)
+        readings.groupBy(clock.by, start, clock.closes_until("clock", seconds))
         .agg(F.min("seq").alias("seq"), F.max("clock").alias("clock"))
         .withColumn("_start", F.explode(F.array_distinct(F.array("_start", "closes_until"))))
         .withColumn("closer", F.when(F.col("closes_until") == F.col("_start"), F.col("seq")))
@@ -95,30 +103,94 @@ def window_deadlines(
     )
 
 
-def _with_deadlines(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
-    start = floor_time(clock.time_col, common_seconds(sizes))
-    return ticks.withColumn("_start", start).join(broadcast_if_small(deadlines), [clock.by, "_start"])
+def _with_start(ticks: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
+    return ticks.withColumn("_start", floor_time(clock.time_col, common_seconds(sizes)))
 
 
-def _is_on_time(size: str) -> Column:
+def _is_on_time(size: str, position: str = "seq") -> Column:
     deadline = F.col(f"_deadline_{size}")
-    return deadline.isNull() | (F.col("seq") < deadline)
+    return deadline.isNull() | (F.col(position) < deadline)
+
+
+def _timed_parts(placed: DataFrame, deadlines: DataFrame, clock: Clock) -> DataFrame:
+    """The ticks of each symbol's smallest window, merged before they are shuffled to meet their deadlines."""
+    return merge_candles(as_candles(placed), clock.part_keys).join(deadlines.hint("merge"), [clock.by, "_start"])
 
 
 def drop_late_ticks(ticks: DataFrame, size: str, clock: Clock = SHARD_CLOCK) -> tuple[DataFrame, DataFrame]:
-    """Split ticks into those that count for candles of ``size`` and those that come too late."""
-    timed = _with_deadlines(ticks, window_deadlines(ticks, [size], clock), [size], clock)
+    """Split ticks into those that count for candles of ``size`` and those that come too late.
+
+    If the deadlines are too many to broadcast, only those that some tick has missed are joined to the ticks.
+    """
+    placed, deadlines = _with_start(ticks, [size], clock), window_deadlines(ticks, [size], clock)
+    if is_small(deadlines):
+        timed = placed.join(F.broadcast(deadlines), [clock.by, "_start"])
+    else:
+        missed = _timed_parts(placed, deadlines, clock).where(~_is_on_time(size, "closed_by"))
+        timed = sparse_join(placed, materialize(missed.drop(*MERGED_COLUMNS)), clock.part_keys, "left")
     kept, late = timed.where(_is_on_time(size)), timed.where(~_is_on_time(size))
     return kept.select(*ticks.columns), late.select(*ticks.columns)
 
 
+def _with_clock(ticks: DataFrame, readings: DataFrame, clock: Clock) -> DataFrame:
+    """Add ``clock``: the greatest time among the ``readings`` that arrived before each tick."""
+    marks = readings.select(clock.by, "seq", F.col(clock.time_col).alias("_reading"))
+    timeline = OrderedGroups.of(materialize(ticks.unionByName(marks, allowMissingColumns=True)), [clock.by], ["seq"])
+    return timeline.running(clock=running_max("_reading")).rows.where(F.col("_reading").isNull()).drop("_reading")
+
+
+def _stragglers(ticks: DataFrame, seconds: int, clock: Clock) -> DataFrame:
+    """The ticks that miss their window of that length, with the ``clock`` reading, found without sorting the others.
+
+    One summary per window gives the deadlines, and tells in which window the clock stood when a straggler arrived.
+    Only that window's ticks can have set it, and those of them that precede all of its stragglers count as one.
+    """
+    size, latest = f"{seconds}s", F.max(clock.time_col).alias(clock.time_col)
+    placed, window = _with_start(ticks, [size], clock), [clock.by, "_start"]
+    by_part = placed.groupBy(*clock.part_keys, clock.closes_until(clock.time_col, seconds))
+    spans = materialize(by_part.agg(F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), latest))
+    timed = spans.join(broadcast_if_small(window_deadlines(spans, [size], clock)), window)
+    missed = timed.where(~_is_on_time(size, "last_seq")).select(*clock.part_keys, f"_deadline_{size}").distinct()
+    suspects = sparse_join(placed, materialize(missed), clock.part_keys)
+    late = materialize(suspects.where(~_is_on_time(size)).select(*ticks.columns))
+
+    roughly = _with_clock(late.select(clock.by, "seq"), spans, clock).withColumn("_start", floor_time("clock", seconds))
+    current = materialize(roughly.groupBy(*window).agg(F.min("seq").alias("_first"), F.max("seq").alias("_last")))
+    setters = sparse_join(placed, current, window).where(F.col("seq") < F.col("_last"))
+    readings = setters.groupBy(clock.by, F.greatest("seq", F.col("_first") - 1).alias("seq")).agg(latest)
+    return _with_clock(late, readings, clock)
+
+
 def late_ticks(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, clock: Clock = SHARD_CLOCK) -> DataFrame:
-    """One row per tick and size for which it comes too late, with the window it missed and the ``clock`` reading."""
-    timed = OrderedGroups.of(ticks, [clock.by], ["seq"]).running(clock=running_max(clock.time_col)).rows
-    behind = timed.where(clock.has_closed(window_end(clock.time_col, common_seconds(sizes))))
+    """One row per tick and size for which it comes too late, with the window it missed and the ``clock`` reading.
+
+    A log that one task could hold is simply sorted, which is quicker than the several passes that avoid it.
+    """
+    seconds = common_seconds(sizes)
+    if ticks.count() > min_hot_rows(ticks.sparkSession):
+        behind = _stragglers(ticks, seconds, clock)
+    else:
+        timed = ticks.withColumn("clock", F.max(clock.time_col).over(Window.partitionBy(clock.by).orderBy("seq")))
+        behind = timed.where(clock.has_closed(window_end(clock.time_col, seconds)))
     return in_windows(behind, clock.time_col, sizes).where(clock.has_closed("window_end"))
 
 
+def _timed_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
+    """Mergeable candles with their deadlines, each of ticks that lie on the same side of every one of those.
+
+    Deadlines that can be broadcast come to the ticks. Otherwise the ticks are merged first, and are taken one by one
+    only in the few windows that straddle a deadline.
+    """
+    placed = _with_start(ticks, sizes, clock)
+    if is_small(deadlines):
+        return as_candles(placed.join(F.broadcast(deadlines), [clock.by, "_start"]))
+    parts = materialize(_timed_parts(placed, deadlines, clock))
+    sides = (_is_on_time(size, "opened_by") != _is_on_time(size, "closed_by") for size in sizes)
+    straddles = reduce(operator.or_, sides)
+    singles = as_candles(sparse_join(placed, parts.where(straddles).drop(*MERGED_COLUMNS), clock.part_keys))
+    return parts.where(~straddles).union(singles.select(*parts.columns))
+
+
 def on_time_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str], clock: Clock) -> DataFrame:
     """Mergeable candles, open or closed, of the punctual ticks, with ``dropped_ticks`` and the final ``clock``.
 
@@ -126,9 +198,8 @@ def on_time_candles(ticks: DataFrame, deadlines: DataFrame, sizes: Sequence[str]
     before the shuffle.
     """
     reading = F.max("clock").alias("clock")
-    verdicts = [_is_on_time(size).alias(f"_counts_{size}") for size in sizes]
-    timed = as_candles(_with_deadlines(ticks, deadlines, sizes, clock))
-    parts = merge_candles(timed, [*clock.candle_keys, "_start", *verdicts], reading)
+    verdicts = [_is_on_time(size, "closed_by").alias(f"_counts_{size}") for size in sizes]
+    parts = merge_candles(_timed_candles(ticks, deadlines, sizes, clock), [*clock.part_keys, *verdicts], reading)
 
     counts = reduce(operator.or_, ((F.col("window_size") == size) & F.col(f"_counts_{size}") for size in sizes))
     counted = {name: F.when(counts, F.col(name)) for name in MERGED_COLUMNS}
