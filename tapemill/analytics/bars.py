@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.fixed_point import FixedPoint
 from tapemill.functions.times import MINUTE, floor_time, plus_seconds, seconds_between, utc_date
-from tapemill.operators.candles import PRICES, as_candles, latest_revisions, merge_candles, of_size
+from tapemill.operators.candles import PRICES, as_candles, by_trade_time, latest_revisions, merge_candles, of_size
 from tapemill.operators.ordered import OrderedGroups, running_sum
 
 
@@ -21,9 +21,7 @@ def _minutes_of_the_day() -> WindowSpec:
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and date in trade-time order, with its volume-weighted price and the close before it."""
     turnover = F.sum(F.col("price") * F.col("volume")).alias("turnover")
-    days = merge_candles(
-        as_candles(_real_trades(ticks), ["ts", "seq"]), ["symbol", utc_date("ts").alias("trade_date")], turnover
-    )
+    days = merge_candles(by_trade_time(_real_trades(ticks)), ["symbol", utc_date("ts").alias("trade_date")], turnover)
     return days.select(
         "symbol",
         "trade_date",
@@ -54,7 +52,10 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 
 def volume_bars(ticks: DataFrame, bar_volume: int = 5_000) -> DataFrame:
-    """Bars of about ``bar_volume`` each, in arrival order. A tick is never split, so a large one skips bar numbers."""
+    """Bars of about ``bar_volume`` each, in arrival order. A tick is never split, so a large one skips bar numbers.
+
+    The numbers end at the largest long, which takes all ticks after some 10^22 units of volume.
+    """
     own, so_far = FixedPoint.named("own"), FixedPoint.named("so_far")
     trades = _real_trades(ticks).withColumns(FixedPoint.rounded("volume").columns("own"))
     totals = {name: running_sum(part) for name, part in own.columns("so_far").items()}

@@ -1,70 +1,102 @@
 """Exact six-decimal arithmetic on longs, for sums over every tick or candle.
 
 Spark's wide decimals allocate objects in each step, and a single long of millionths overflows on long series. Keeping
-whole units and millionths in a long each is as exact as the former and nearly as fast as the latter.
+whole units and millionths in a long each is as exact as the former and nearly as fast as the latter. The rare number
+that is too large for this goes into a part of its own, so that every finite double can be summed: a decimal up to
+10^22, and beyond that a double, whose sums round as usual.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapemill.functions.numbers import six_decimals
+from tapemill.schemas import EXACT
 
 _MILLION = 1_000_000
+_LARGEST_LONG = 2**63 - 1
 
-# Below this magnitude a double differs from its printed digits by less than a hundredth of a millionth.
-_FINE_ENOUGH = 1e8
+# Below this magnitude a double differs from its printed digits by less than a hundredth of a millionth, and a long
+# holds the sum of ninety billion.
+_ORDINARY_BELOW = 1e8
 
+# The largest numbers are counted in this unit, so that their sums stay finite.
+_HUGE_UNIT = 2.0**64
 
-def fits_fixed_point(number: Column | str) -> Column:
-    """Whether a double leaves room in a long for a few thousand like it. Sums that overflow raise an error."""
-    return F.abs(number) < 1e15
+
+def _minus(one: Column, other: Column) -> Column:
+    return F.coalesce(one - other, one, -other)
 
 
 @dataclass(frozen=True)
 class FixedPoint:
-    """The number ``units + millionths / 1,000,000``. Sums may leave more than a unit in ``millionths``."""
+    """The number ``units + millionths / 1,000,000 + wide + huge * 2^64``.
+
+    Sums may leave more than a unit in ``millionths``. The last two parts are null unless a large number is involved.
+    """
 
     units: Column
     millionths: Column
+    wide: Column
+    huge: Column
 
     @classmethod
     def rounded(cls, column: str) -> "FixedPoint":
         """A double rounded as by ``six_decimals``, which is consulted only near a half, where the digits decide."""
-        number, units = F.col(column), F.col(column).cast("long")
+        number = F.col(column)
+        is_ordinary, units = F.abs(number) < _ORDINARY_BELOW, number.try_cast("long")
         fraction = (number - units) * _MILLION
-        is_clear = (F.abs(number) < _FINE_ENOUGH) & (F.abs(fraction - F.rint(fraction)) < 0.45)
+        is_clear = F.abs(fraction - F.rint(fraction)) < 0.45
         by_digits = ((six_decimals(number) - units) * _MILLION).cast("long")
-        return cls(units, F.when(is_clear, F.rint(fraction).cast("long")).otherwise(by_digits))
+        return cls(
+            F.when(is_ordinary, units).otherwise(0),
+            F.when(~is_ordinary, 0).when(is_clear, F.rint(fraction).cast("long")).otherwise(by_digits),
+            F.when(~is_ordinary, number.try_cast(EXACT)),
+            F.when(~is_ordinary & number.try_cast(EXACT).isNull(), number / _HUGE_UNIT),
+        )
 
     @classmethod
     def named(cls, name: str) -> "FixedPoint":
         """The number that was added to a DataFrame as ``columns(name)``."""
-        return cls(F.col(f"{name}_units"), F.col(f"{name}_millionths"))
+        return cls(*(F.col(f"{name}_{part.name}") for part in fields(cls)))
 
     def columns(self, name: str) -> dict[str, Column]:
-        return {f"{name}_units": self.units, f"{name}_millionths": self.millionths}
+        return {f"{name}_{part}": value for part, value in vars(self).items()}
 
-    def each(self, linear: Callable[[Column], Column]) -> "FixedPoint":
-        """Apply an operation that distributes over the two parts, such as a sum or a lag."""
-        return FixedPoint(linear(self.units), linear(self.millionths))
+    def each(
+        self, linear: Callable[[Column], Column], for_large: Callable[[Column], Column] | None = None
+    ) -> "FixedPoint":
+        """Apply an operation that distributes over the parts, such as a sum; to the last two ``for_large`` if given."""
+        for_large = for_large or linear
+        return FixedPoint(linear(self.units), linear(self.millionths), for_large(self.wide), for_large(self.huge))
 
     def __sub__(self, other: "FixedPoint") -> "FixedPoint":
-        return FixedPoint(self.units - other.units, self.millionths - other.millionths)
+        large = _minus(self.wide, other.wide), _minus(self.huge, other.huge)
+        return FixedPoint(self.units - other.units, self.millionths - other.millionths, *large)
 
     def __mul__(self, factor: int) -> "FixedPoint":
         return self.each(lambda part: part * factor)
 
+    def _with_wide(self) -> Column:
+        return self.wide + self.units + self.millionths.cast("decimal(19,0)") / _MILLION
+
     def __truediv__(self, divisor: int) -> Column:
         """A double. Whole numbers are divided and so rounded only once, which makes equal quotients equal doubles."""
-        return (self.units * float(_MILLION) + self.millionths) / (divisor * _MILLION)
+        ordinary = (self.units * float(_MILLION) + self.millionths) / (divisor * _MILLION)
+        below_huge = F.coalesce(self._with_wide().cast("double") / divisor, ordinary)
+        return below_huge + F.coalesce(self.huge / divisor * _HUGE_UNIT, F.lit(0.0))
 
     def __floordiv__(self, divisor: int) -> Column:
-        """The exact whole quotient of a number that is not negative."""
+        """The whole quotient of a number that is not negative, or the largest long if it is beyond that."""
         whole_units = self.units + F.call_function("div", self.millionths, F.lit(_MILLION))
-        return F.call_function("div", whole_units, F.lit(divisor))
+        return (
+            F.when(self.wide.isNull() & self.huge.isNull(), F.call_function("div", whole_units, F.lit(divisor)))
+            .when(self / divisor > 0.999_999 * _LARGEST_LONG, _LARGEST_LONG)
+            .when(self.huge > 0, (self / divisor).cast("long"))
+            .otherwise(F.call_function("div", F.coalesce(self._with_wide(), whole_units), F.lit(divisor)))
+        )
 
     def to_double(self) -> Column:
         return self / 1

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS_PER_SECOND = 1_000_000
 
+# About 160,000 years.
+_FURTHEST_ORDERED_MICROS = 5 * 10**18
+
 _UNIT_SECONDS = {"s": 1, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
@@ -48,6 +52,15 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
+def time_order(time: Column | str, position: Column | str) -> Column:
+    """One number that sorts like a time and then a log position.
+
+    Unlike a struct it has a fixed width, so Spark can aggregate by it in a hash table instead of sorting the rows.
+    """
+    micros = F.greatest(F.least(F.unix_micros(time), F.lit(_FURTHEST_ORDERED_MICROS)), F.lit(-_FURTHEST_ORDERED_MICROS))
+    return F.try_add(micros * F.lit(Decimal(2**64)), position)
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 

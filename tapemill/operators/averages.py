@@ -38,16 +38,18 @@ DEFAULT_PERIODS = Periods()
 def with_trailing_sums(candles: DataFrame, window: WindowSpec, lengths: Iterable[int]) -> DataFrame:
     """Add ``_place`` in the window and, for each length, the exact sum of that many last closes, or 0 if too few.
 
-    Each sum is the difference of two running totals, so its cost does not depend on its length.
+    Each sum is the difference of two running totals, so its cost hardly depends on its length. Only closes that are too
+    large for those totals are summed frame by frame, which keeps them out of all later frames.
     """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_total = FixedPoint.rounded("close_price").each(lambda part: F.sum(part).over(so_far))
+    running_total = FixedPoint.rounded("close_price").each(lambda part: F.sum(part).over(so_far), lambda own: own)
 
     def trailing_sum(length: int) -> dict[str, Column]:
-        def since(total: Column) -> Column:
-            return F.when(F.col("_place") >= length, total - F.lag(total, length, 0).over(window)).otherwise(0)
-
-        return FixedPoint.named("_total").each(since).columns(f"_last_{length}")
+        is_full, frame = F.col("_place") >= length, window.rowsBetween(1 - length, Window.currentRow)
+        return FixedPoint.named("_total").each(
+            lambda total: F.when(is_full, total - F.lag(total, length, 0).over(window)).otherwise(0),
+            lambda own: F.when(is_full, F.sum(own).over(frame)),
+        ).columns(f"_last_{length}")
 
     sums = {name: column for length in lengths for name, column in trailing_sum(length).items()}
     totals = {"_place": F.row_number().over(window), **running_total.columns("_total")}

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.times import floor_time, plus_seconds, size_seconds
+from tapemill.functions.times import floor_time, plus_seconds, size_seconds, time_order
 from tapemill.operators.ordered import OrderedGroups
 from tapemill.schemas import OHLCV, TEXT, TIME, record
 
@@ -34,6 +34,11 @@ def as_candles(ticks: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     )
 
 
+def by_trade_time(ticks: DataFrame) -> DataFrame:
+    """One-tick candles that merge by trade time and then arrival, so that a late tick takes its true place."""
+    return as_candles(ticks.withColumn("_order", time_order("ts", "seq")), ["_order"])
+
+
 def merge_candles(parts: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Merge the candles that share ``keys`` into one, along with any ``extra`` aggregates."""
     return parts.groupBy(*keys).agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.numbers import fits_cents, profit
 from tapemill.operators.ordered import OrderedGroups, running_count, running_min, running_sum
 from tapemill.schemas import (
+    BOOK_MONEY,
     BOOLEAN,
     CENTS,
     CLOSED,
@@ -22,7 +23,6 @@ from tapemill.schemas import (
     INT,
     LONG,
     OPEN,
-    PRICE,
     PROFIT,
     SELL,
     TEXT,
@@ -30,6 +30,7 @@ from tapemill.schemas import (
     TOTAL,
     TRADE_CLOSED,
     TRADE_OPENED,
+    Money,
     record,
 )
 from tapemill.session import materialize
@@ -87,7 +88,7 @@ def _orders(signals: DataFrame, quantity: int, held: DataFrame | None) -> DataFr
 
 
 def _with_slots(queue: OrderedGroups, rule: str) -> OrderedGroups:
-    """Add ``_slot``, within which each opening is directly followed by the SELL that closes it."""
+    """Add ``slot``, within which each opening is directly followed by the SELL that closes it."""
     sells, opened, net = F.col("_sells"), F.col("_opened"), F.col("_net")
     counted = queue.running(
         _net=running_sum(F.when(sells, -1).otherwise(1)),
@@ -95,11 +96,11 @@ def _with_slots(queue: OrderedGroups, rule: str) -> OrderedGroups:
         _new_lots=running_count(~sells & F.col("_is_new")),
     )
     if rule == "lifo":
-        return counted.transform(lambda orders: orders.withColumn("_slot", net + sells.cast("int")))
+        return counted.transform(lambda orders: orders.withColumn("slot", net + sells.cast("int")))
     if rule == "fifo":
         still_open = net - F.least(F.col("_lowest_net"), F.lit(0))
         turn = F.when(sells, opened - still_open).otherwise(opened)
-        return counted.running(_lowest_net=running_min(net)).transform(lambda orders: orders.withColumn("_slot", turn))
+        return counted.running(_lowest_net=running_min(net)).transform(lambda orders: orders.withColumn("slot", turn))
     raise ValueError(f"Unknown matching rule {rule!r}; use 'lifo' or 'fifo'.")
 
 
@@ -132,7 +133,7 @@ def execute_signals(
     """Apply signals in ``order`` and tell what each one did.
 
     Repeated rows count once. Each signal gets an ``action`` (TRADE_OPENED, TRADE_CLOSED or DISCARDED) and the structs
-    ``opening`` and ``closing`` of its lot.
+    ``opening`` and ``closing`` of its lot. Under "lifo", an opening's ``slot`` is the openings so far less the SELLs.
 
     ``held`` are trades that were open beforehand, stacked by their ``lot_no``. They come back with the action HELD and
     keep their numbers, while new lots are numbered from 1 in each book.
@@ -141,16 +142,16 @@ def execute_signals(
     if held is not None:
         orders, order = orders.withColumn("_held_no", F.coalesce("lot_no", F.lit(0))), ["_is_new", "_held_no", *order]
     queue = OrderedGroups.of(orders, book_by, order).transform(lambda rows: rows.dropDuplicates([*book_by, *order]))
-    return _with_slots(queue, rule).with_neighbours(_pair, before=1, after=1, within=["_slot"])
+    return _with_slots(queue, rule).with_neighbours(_pair, before=1, after=1, within=["slot"])
 
 
-def realized_pnl(executions: DataFrame) -> DataFrame:
+def realized_pnl(executions: DataFrame, money: Money = BOOK_MONEY) -> DataFrame:
     """Spell out each execution's lot with its status and ``pnl``, which is null while the lot is open.
 
     ``entry_price`` and ``exit_price`` have six decimals; all other money is in cents, halves rounded away from zero.
     ``trade_id`` is the position of the opening signal, which is unique and does not change when a job is run again.
     """
-    entry_price, exit_price = (F.col(f"{side}.execute_price").cast(PRICE) for side in ("opening", "closing"))
+    entry_price, exit_price = (F.col(side)["execute_price"].try_cast(money.price) for side in ("opening", "closing"))
     return executions.withColumns(
         {
             "trade_id": F.col("opening.seq"),
@@ -158,9 +159,9 @@ def realized_pnl(executions: DataFrame) -> DataFrame:
             "quantity": F.col("opening.quantity"),
             "entry_price": entry_price,
             "exit_price": exit_price,
-            "open_price": entry_price.cast(CENTS),
-            "close_price": exit_price.cast(CENTS),
-            "pnl": F.round(profit(entry_price, exit_price, F.col("opening.quantity")), 2),
+            "open_price": entry_price.cast(money.cents),
+            "close_price": exit_price.cast(money.cents),
+            "pnl": F.round(profit(entry_price, exit_price, F.col("opening.quantity"), money.cents), 2),
             "status": F.when(F.col("closing").isNull(), OPEN).otherwise(CLOSED),
             "created_at": F.col("opening.ts"),
             "closed_at": F.col("closing.ts"),

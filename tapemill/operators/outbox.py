@@ -15,7 +15,7 @@ from tapemill.functions.json_values import as_instant, as_text, literal, once, r
 from tapemill.functions.numbers import is_finite, profit
 from tapemill.operators.ledger import realized_pnl
 from tapemill.operators.ordered import OrderedGroups, running_count
-from tapemill.schemas import CENTS, CLOSED, DOUBLE, OPEN, PRICE, TRADE_CLOSED, TRADE_OPENED, TRADES
+from tapemill.schemas import BOOK_MONEY, CENTS, CLOSED, DOUBLE, OPEN, TRADE_CLOSED, TRADE_OPENED, TRADES, Money
 
 MONEY = ("open_price", "close_price", "pnl")
 
@@ -41,16 +41,25 @@ def is_change() -> Column:
     return F.col("action").isin(TRADE_OPENED, TRADE_CLOSED)
 
 
-def change_records(executions: DataFrame) -> DataFrame:
-    """One unpublished record per opening or closing, showing the lot as it was at that moment."""
-    closes = F.col("action") == TRADE_CLOSED
-    entry_price, exit_price = F.col("entry_price"), F.col("exit_price")
-    image = {
-        "open_price": F.when(closes, F.col("open_price")).otherwise(entry_price).cast(PRICE),
+def _announced_amounts(closes: Column, money: Money) -> dict[str, Column]:
+    entry_price, exit_price, quantity = F.col("entry_price"), F.col("exit_price"), F.col("quantity")
+    exact = {
+        "open_price": F.when(closes, F.col("open_price")).otherwise(entry_price),
         "close_price": F.when(closes, exit_price),
-        "pnl": F.when(closes, profit(entry_price, exit_price, F.col("quantity"))).cast(PRICE),
-        "status": F.when(closes, CLOSED).otherwise(OPEN),
+        "pnl": F.when(closes, profit(entry_price, exit_price, quantity, money.cents)),
     }
+    if money.refuses_overflow:
+        return {name: amount.cast(money.price) for name, amount in exact.items()}
+    bought, sold = F.col("opening.execute_price"), F.when(closes, F.col("closing.execute_price"))
+    gain = (sold - bought) * quantity
+    rough = {"open_price": bought, "close_price": sold, "pnl": F.when(is_finite(gain), gain)}
+    return {name: F.coalesce(amount.cast(DOUBLE), rough[name]) for name, amount in exact.items()}
+
+
+def change_records(executions: DataFrame, money: Money = BOOK_MONEY) -> DataFrame:
+    """One unpublished record per opening or closing, showing the lot as it was at that moment."""
+    closes = F.col("action") == TRADE_CLOSED
+    image = {**_announced_amounts(closes, money), "status": F.when(closes, CLOSED).otherwise(OPEN)}
     payload = F.struct(*(F.col(column).alias(field) for column, field in _PAYLOAD_NAMES.items()))
     envelope = {
         "event_type": F.col("action"),
@@ -58,7 +67,7 @@ def change_records(executions: DataFrame) -> DataFrame:
         "published": F.lit(False),
         "payload": F.to_json(payload, _PAYLOAD_FORMAT),
     }
-    return realized_pnl(executions.where(is_change())).withColumns(image).withColumns(envelope)
+    return realized_pnl(executions.where(is_change()), money).withColumns(image).withColumns(envelope)
 
 
 def trade_outbox(executions: OrderedGroups) -> DataFrame:

@@ -6,7 +6,9 @@ overwritten or deleted. Like streaming checkpoints, this needs a file system wit
 """
 
 import json
+import operator
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -15,14 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapemill.operators.distribution import lookup_table
-from tapemill.session import no_rows
+from tapemill.operators.distribution import broadcast_if_small, near_values_of, number_in_place
+from tapemill.session import materialize, no_rows
 from tapemill.sources.folders import Folder
 
 _NOTE = "_note.json"
 _NO_POSITION = -(2**63)
 _UPSERTS_PER_FOLD = 8
 
+# Parquet skips data page by page, so looking up a key reads about this many rows of a file that is sorted by it.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def staging_folder(parent: Folder) -> Folder:
     """A fresh path inside ``parent`` that Spark's readers ignore."""
@@ -61,7 +66,7 @@ class Store:
 
     def _write(self, rows: DataFrame, number: int, note: dict | None) -> None:
         staging = staging_folder(self.folder)
-        self._typed(rows).write.parquet(staging.path)
+        self._typed(rows).write.options(**_SMALL_PAGES).parquet(staging.path)
         if note:
             staging.write_note(_NOTE, json.dumps(note))
         staging.rename(self._folder(number))
@@ -85,32 +90,32 @@ class Log(Store):
 
     def read_from(self, lowest: int, before: int) -> DataFrame:
         """The rows at or above position ``lowest`` in the batches before ``before``."""
-        needed = []
-        for batch in reversed(range(before)):
-            needed.append(batch)
-            if self._note(batch)["earlier_high_water"] < lowest:
-                break
-        return self._read(needed).where(F.col(self.position) >= lowest)
+        reached = bisect_left(range(before), lowest, key=lambda batch: self._note(batch)["earlier_high_water"])
+        return self._read(range(max(reached - 1, 0), before)).where(F.col(self.position) >= lowest)
 
-    def unseen(self, rows: DataFrame, before: int, identity: Sequence[str] = ()) -> DataFrame:
-        """The rows whose ``identity``, by default their position, is in none of the batches before ``before``."""
-        lowest = rows.agg(F.min(self.position)).first()[0] if before > 0 else None
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows whose position is in none of the batches before ``before``."""
+        lowest, highest = rows.agg(F.min(self.position), F.max(self.position)).first() if before > 0 else (None, None)
         if lowest is None:
             return rows
-        seen = self.read_from(lowest, before)
-        return rows.join(seen, list(identity or [self.position]), "left_anti").select(*rows.columns)
+        seen = self.read_from(lowest, before).where(F.col(self.position) <= highest)
+        return rows.join(seen, self.position, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has_written(batch):
             self._write(rows, batch, {"earlier_high_water": self._high_water(batch)} if self.position else None)
 
-    def append_unseen(self, rows: DataFrame, batch: int, identity: Sequence[str] = ()) -> None:
-        self.append(self.unseen(rows, batch, identity), batch)
+    def append_unseen(self, rows: DataFrame, batch: int) -> None:
+        self.append(self.unseen(rows, batch), batch)
+
+    def with_new_positions(self, stored: DataFrame, batch: int) -> DataFrame:
+        """Give rows the next free positions, in the order in which they are stored."""
+        numbered, _ = number_in_place(stored, self.position, first=max(self._high_water(batch), 0) + 1)
+        return numbered
 
     def append_in_order(self, rows: DataFrame, batch: int, order: Sequence[Column | str]) -> None:
-        """Append sorted rows under new positions, which rise with that order but may have gaps."""
-        first_free = max(self._high_water(batch), 0) + 1
-        self.append(rows.orderBy(*order).withColumn(self.position, F.monotonically_increasing_id() + first_free), batch)
+        """Append sorted rows under consecutive new positions."""
+        self.append(self.with_new_positions(materialize(rows.orderBy(*order)), batch), batch)
 
     def _high_water(self, before: int) -> int:
         if before == 0:
@@ -154,8 +159,10 @@ class Table(Store):
         if not parts:
             return self._read([])
         if keys_of is not None:
-            wanted = lookup_table(keys_of.select(*self.key).distinct())
-            parts = [part.join(wanted, self.key, "left_semi").select(*self.schema.names) for part in parts]
+            wanted = materialize(keys_of.select(*self.key).distinct())
+            is_near = reduce(operator.and_, (near_values_of(wanted, column) for column in self.key))
+            wanted = broadcast_if_small(wanted)
+            parts = [part.where(is_near).join(wanted, self.key, "left_semi").select(*part.columns) for part in parts]
         if len(parts) == 1:
             return parts[0]
         changed = self._newest(parts[1:])
@@ -193,6 +200,7 @@ class Table(Store):
         return max(self.writes(), default=-1) + 1 if version is None else version
 
     def _write_span(self, rows: DataFrame, span: _Span) -> None:
+        rows = rows.sortWithinPartitions(*self.key) if self.key else rows
         self._write(rows, span.last, {"first": span.first, "key": self.key, "schema": self.schema.jsonValue()})
 
     def _live(self, before: int | None) -> list[_Span]:

@@ -12,7 +12,7 @@ from tapemill.operators.lateness import SHARD_CLOCK, Clock, on_time_candles, win
 from tapemill.schemas import CANDLES, LONG, TICKS, TIME, record
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Log, Table
-from tapemill.streaming.service import Service
+from tapemill.streaming.service import Service, require_log_order
 
 _OPEN_WINDOW_SCHEMA = record(CANDLE_SCHEMA, tick_count=LONG, opened_by=LONG, closed_by=LONG, clock=TIME)
 
@@ -39,7 +39,10 @@ class CandleService(Service):
         self._open = Table(self.spark, f"{self.progress}/open_windows", record(_OPEN_WINDOW_SCHEMA, **clock_key))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        candles = materialize(self._continue_windows(self._open.read(before=batch), rows.where(is_valid(TICKS))))
+        open_windows, ticks = self._open.read(before=batch), rows.where(is_valid(TICKS))
+        last_counted = open_windows.groupBy(self.clock.by).agg(F.max("closed_by").alias("last_seq"))
+        require_log_order(ticks, last_counted, [self.clock.by])
+        candles = materialize(self._continue_windows(open_windows, ticks))
         has_closed = self.clock.has_closed("window_end")
         emission_order = ["window_end", F.desc("window_start"), *self.clock.candle_keys]
         concurrently(

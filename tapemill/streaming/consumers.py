@@ -12,7 +12,7 @@ from tapemill.operators.outbox import MONEY
 from tapemill.schemas import CLOSED, INT, LONG, OPEN, PRICE, TEXT, TRADE_EVENTS, VALUE, record
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Log, Table
-from tapemill.streaming.service import Service
+from tapemill.streaming.service import Service, advance_state
 
 _LOT_SCHEMA = record(trade_id=LONG, seq=LONG, symbol=TEXT, status=TEXT, quantity=INT, open_price=PRICE, pnl=PRICE)
 _POSITION_SCHEMA = record(
@@ -43,18 +43,30 @@ class NotificationService(Service):
 
 @dataclass
 class UniqueEventService(Service):
-    """Appends the first delivery of each lot's opening and closing to ``unique_events``, which is also its memory."""
+    """Appends the first delivery of each lot's opening and closing to ``unique_events``.
+
+    Spark's state store remembers which changes have been seen. It would pick any of a batch's deliveries, so it only
+    marks the changes that are new, and the batch then picks the one with the lowest ``seq``.
+    """
 
     reads = TRADE_EVENTS
+    fixed_settings = ("identity",)
+    identity = ("trade_id", "status")
 
     def __post_init__(self) -> None:
-        self.unique_events = Log(self.spark, f"{self.output}/unique_events", TRADE_EVENTS.schema, "trade_id")
+        self.unique_events = Log(self.spark, f"{self.output}/unique_events", TRADE_EVENTS.schema)
+
+    def stream(self) -> DataFrame:
+        events = super().stream().where(is_valid(TRADE_EVENTS))
+        marks = events.select(*self.identity).dropDuplicates().withColumn("is_new", F.lit(True))
+        return events.unionByName(marks, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        identity = ["trade_id", "status"]
-        first = F.min_by(F.struct(*rows.columns), "seq").alias("first")
-        firsts = rows.where(is_valid(TRADE_EVENTS)).groupBy(*identity).agg(first).select("first.*")
-        self.unique_events.append_unseen(firsts, batch, identity)
+        if self.unique_events.has_written(batch):
+            return advance_state(rows)
+        first = F.min_by(F.struct(*TRADE_EVENTS.schema.names), "seq").alias("first")
+        changes = rows.groupBy(*self.identity).agg(first, F.bool_or("is_new").alias("is_new"))
+        self.unique_events.append(changes.where("is_new").select("first.*"), batch)
 
 
 def _precedence(lot: Column) -> Column:
@@ -96,16 +108,12 @@ class PortfolioService(Service):
             .join(known, "trade_id", "left")
             .where(old.isNull() | (_precedence(new) > _precedence(old)))
         )
-        positions = (
-            self.positions.read(before=batch)
-            .withColumn("is_change", F.lit(False))
-            .union(changed.select(*_contribution(new, 1), F.lit(True)))
-            .union(changed.where(old.isNotNull()).select(*_contribution(old, -1), F.lit(True)))
-            .groupBy("symbol")
-            .agg(F.bool_or("is_change").alias("changed"), *(F.sum(n).alias(n) for n in _POSITION_SCHEMA.names[1:]))
-        )
+        added, taken_back = changed.select(*_contribution(new, 1)), changed.where(old.isNotNull())
+        changes = added.union(taken_back.select(*_contribution(old, -1))).toDF(*_POSITION_SCHEMA.names)
+        totals = (F.sum(name).alias(name) for name in _POSITION_SCHEMA.names[1:])
+        positions = self.positions.read(before=batch, keys_of=changes).union(changes).groupBy("symbol").agg(*totals)
         concurrently(
             self.spark,
-            lambda: self.positions.upsert(positions.where("changed"), batch),
+            lambda: self.positions.upsert(positions, batch),
             lambda: self._lots.upsert(changed.select("new.*"), batch),
         )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics.signal_quality import FILL_WITHIN_SECONDS, is_directional, signal_fills
 from tapemill.operators.conform import is_valid, without_repeats
-from tapemill.operators.distribution import broadcast_if_small, lookup_table
+from tapemill.operators.distribution import broadcast_if_small, near_values_of
 from tapemill.schemas import DOUBLE, LONG, SIGNALS, TEXT, TICKS, TIME, record
-from tapemill.session import materialize
+from tapemill.session import materialize, no_rows
 from tapemill.sources.events import EventSource, as_source
 from tapemill.sources.stores import Log, Table
 from tapemill.streaming.service import Service
@@ -64,13 +64,20 @@ class FillService(Service):
         return timeline.withColumn("bucket", F.floor(F.unix_seconds("ts") / self.within_seconds))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._timeline.append(rows, batch)
-        touched = materialize(_buckets(rows, and_offset=-1))
-        earliest = touched.agg(F.min("bucket")).first()[0]
-        known = rows if earliest is None else self._timeline.read_from(earliest, before=batch + 1)
+        self._timeline.append(rows.sortWithinPartitions("bucket", "symbol"), batch)
         is_signal = F.col("signal_type").isNotNull()
-        affected = known.where(is_signal).join(broadcast_if_small(touched), _BUCKET, "left_semi")
+        affected = self._rows_in(_buckets(rows, and_offset=-1), batch).where(is_signal)
         signals = materialize(without_repeats(affected, SIGNALS))
-        ticks = known.where(~is_signal).join(lookup_table(_buckets(signals, and_offset=1)), _BUCKET, "left_semi")
+        ticks = self._rows_in(_buckets(signals, and_offset=1), batch).where(~is_signal)
         fills = signal_fills(signals.withColumnRenamed("price", "execute_price"), ticks, self.within_seconds)
         self.fills.upsert(fills, batch)
+
+    def _rows_in(self, buckets: DataFrame, batch: int) -> DataFrame:
+        """What the timeline holds in these buckets. Those between a late tick and the present are skipped."""
+        buckets = materialize(buckets)
+        earliest = buckets.agg(F.min("bucket")).first()[0]
+        if earliest is None:
+            return no_rows(self.spark, _TIMELINE_SCHEMA)
+        since = self._timeline.read_from(earliest, before=batch + 1)
+        near = since.where(near_values_of(buckets, "bucket") & near_values_of(buckets, "symbol"))
+        return near.join(broadcast_if_small(buckets), _BUCKET, "left_semi")

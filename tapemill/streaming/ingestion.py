@@ -6,8 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.distribution import spread
-from tapemill.operators.frames import REJECTED_FRAME_SCHEMA, parse_frames, parse_ticks, rejected_frames, watchlist_ticks
+from tapemill.operators.frames import (
+    REJECTED_FRAME_SCHEMA,
+    delivered_ticks,
+    parse_frames,
+    rejected_frames,
+    rejection_reason,
+    watchlist_ticks,
+)
 from tapemill.schemas import FRAMES, INT, LONG, TICKS, record
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Log
@@ -35,13 +41,19 @@ class IngestionService(Service):
         self._seen = Log(self.spark, f"{self.progress}/seen_frames", record(frame_no=LONG), "frame_no")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_frames(self._seen.unseen(spread(rows), batch)))
-        ticks = watchlist_ticks(parse_ticks(parsed), self.symbols).withColumns(
-            {"sent_at": F.col("received_at"), "shard_no": F.pmod(F.hash("symbol"), F.lit(self.shards))}
-        )
+        # The one shuffle both brings repeats together and puts the frames in order. Ticks are numbered where they lie.
+        frames = self._seen.unseen(rows, batch).repartitionByRange("frame_no").dropDuplicates(["frame_no"])
+        text_if_rejected = F.when(rejection_reason().isNotNull(), F.col("frame_text"))
+        parsed = parse_frames(frames.sortWithinPartitions("frame_no")).withColumn("frame_text", text_if_rejected)
+        parsed = materialize(parsed)
         concurrently(
             self.spark,
-            lambda: self.ticks.append_in_order(ticks, batch, ["frame_no", "element_no"]),
+            lambda: self.ticks.append(self._subscribed_ticks(parsed, batch), batch),
             lambda: self.rejected_frames.append(rejected_frames(parsed), batch),
-            lambda: self._seen.append(parsed.select("frame_no").distinct(), batch),
+            lambda: self._seen.append(parsed.select("frame_no"), batch),
         )
+
+    def _subscribed_ticks(self, parsed: DataFrame, batch: int) -> DataFrame:
+        ticks = watchlist_ticks(self.ticks.with_new_positions(delivered_ticks(parsed), batch), self.symbols)
+        shard = F.pmod(F.hash("symbol"), F.lit(self.shards))
+        return ticks.withColumns({"sent_at": F.col("received_at"), "shard_no": shard})

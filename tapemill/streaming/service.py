@@ -10,10 +10,12 @@ import json
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.schemas import Kind
@@ -27,6 +29,23 @@ _log = logging.getLogger(__name__)
 _IDENTITY = "service.json"
 
 
+def require_log_order(rows: DataFrame, state: DataFrame, keys: Sequence[str]) -> None:
+    """Stop before any write if a new row's ``seq`` is not above the ``last_seq`` that its key has in ``state``."""
+    firsts = rows.groupBy(*keys).agg(F.min("seq").alias("seq"))
+    behind = firsts.join(state.select(*keys, "last_seq"), list(keys)).where(F.col("seq") <= F.col("last_seq")).first()
+    if behind is not None:
+        key = ", ".join(f"{name} {behind[name]!r}" for name in keys)
+        raise ValueError(
+            f"The input is out of log order: seq {behind.seq} arrived after seq {behind.last_seq} for {key}. "
+            "Files are read by modification time; deliver them in log order to new output and progress folders."
+        )
+
+
+def advance_state(rows: DataFrame) -> None:
+    """Spark's state store only advances when a batch is read to its end, so a replayed batch must be read too."""
+    rows.write.format("noop").mode("append").save()
+
+
 @dataclass
 class Service(ABC):
     """Follows ``source``, writes its logs and tables under ``output`` and keeps its place and state in ``progress``."""

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tapemill.functions.fixed_point import fits_fixed_point
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods, signal_events, sma_crossovers
 from tapemill.operators.candles import SERIES
-from tapemill.operators.conform import dead_letter_schema, dead_letters_or_overflows, is_valid
+from tapemill.operators.conform import dead_letter_schema, dead_letters, is_valid
 from tapemill.operators.ordered import OrderedGroups
-from tapemill.schemas import CANDLES, DOUBLE, SIGNALS, TEXT, record
+from tapemill.schemas import CANDLES, DOUBLE, LONG, SIGNALS, TEXT, record
 from tapemill.session import concurrently
 from tapemill.sources.events import keyed_schema, record_key
 from tapemill.sources.stores import Log, Table
-from tapemill.streaming.service import Service
+from tapemill.streaming.service import Service, require_log_order
 
 _ARRIVAL = ("is_new", "seq")
-_RECENT_SCHEMA = record(symbol=TEXT, window_size=TEXT, closes=ArrayType(DOUBLE))
+_RECENT_SCHEMA = record(symbol=TEXT, window_size=TEXT, closes=ArrayType(DOUBLE), last_seq=LONG)
 
 
 @dataclass
@@ -40,10 +39,11 @@ class SignalService(Service):
         self._recent = Table(self.spark, f"{self.progress}/recent_closes", _RECENT_SCHEMA, SERIES)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        valid = rows.where(is_valid(CANDLES) & fits_fixed_point("close_price"))
-        invalid = dead_letters_or_overflows(rows, CANDLES, "close_price", fits_fixed_point)
+        valid = rows.where(is_valid(CANDLES))
+        recent = self._recent.read(before=batch, keys_of=valid)
+        require_log_order(valid, recent, SERIES)
         new = valid.select(*SERIES, F.lit(True).alias("is_new"), "seq", "close_price", "window_end")
-        remembered = self._recent.read(before=batch, keys_of=valid).select(
+        remembered = recent.select(
             *SERIES, F.lit(False).alias("is_new"), F.posexplode("closes").alias("seq", "close_price")
         )
         candles = new.unionByName(remembered, allowMissingColumns=True)
@@ -51,7 +51,7 @@ class SignalService(Service):
             self.spark,
             lambda: self.signals.append(self._new_signals(candles), batch),
             lambda: self._recent.upsert(self._last_closes(candles), batch),
-            lambda: self.invalid_candles.append(invalid, batch),
+            lambda: self.invalid_candles.append(dead_letters(rows, CANDLES), batch),
         )
 
     def _new_signals(self, candles: DataFrame) -> DataFrame:
@@ -62,4 +62,5 @@ class SignalService(Service):
         age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, _ARRIVAL)))
         closes = F.sort_array(F.collect_list(F.struct(*_ARRIVAL, "close_price")))["close_price"]
         recent = candles.withColumn("age", age).where(F.col("age") <= self.periods.long)
-        return recent.groupBy(*SERIES).agg(closes.alias("closes"))
+        last_seq = F.max(F.when(F.col("is_new"), F.col("seq")))
+        return recent.groupBy(*SERIES).agg(closes.alias("closes"), last_seq.alias("last_seq"))

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.functions.numbers import six_decimals
 from tapemill.operators.averages import DEFAULT_PERIODS, Periods
 from tapemill.operators.lateness import Clock
 from tapemill.operators.notifications import DEFAULT_LETTERHEAD, Letterhead
-from tapemill.schemas import CLOSED, OPEN, TRADE_OPENED
+from tapemill.schemas import CLOSED, EXACT, OPEN, TRADE_OPENED, WIDE_MONEY
 from tapemill.sources.events import EventSource
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.consumers import NotificationService
@@ -44,7 +43,7 @@ class LiveSystem:
             spark, self.ingestion.ticks.path, output, f"{progress}/candles", clock=SYMBOL_CLOCK
         )
         self.signals = SignalService(spark, self.candles.candles.path, output, f"{progress}/signals", periods)
-        self.trading = TradingService(spark, self.signals.signals.path, output, f"{progress}/trading")
+        self.trading = TradingService(spark, self.signals.signals.path, output, f"{progress}/trading", money=WIDE_MONEY)
         self.relay = OutboxRelay(spark, self.trading.outbox.path, output, f"{progress}/relay")
         self.notifications = NotificationService(
             spark, self.relay.trade_events.path, output, f"{progress}/notifications", letterhead
@@ -64,6 +63,7 @@ class LiveSystem:
     def announced_changes(self) -> DataFrame:
         """Each message with the lot that it is about and the signal that caused it."""
         changes = self.trading.outbox.read().select(F.col("outbox_id").alias("seq"), "lot_no", "event_type")
+        price = F.col("execute_price")
         return (
             self.notifications.messages.read()
             .join(changes, "seq")
@@ -73,7 +73,7 @@ class LiveSystem:
                 "lot_no",
                 F.when(F.col("event_type") == TRADE_OPENED, OPEN).otherwise(CLOSED).alias("status"),
                 "window_size",
-                six_decimals("execute_price").cast("double").alias("execute_price"),
+                F.coalesce(price.try_cast(EXACT).cast("double"), price).alias("execute_price"),
                 "ts",
                 "subject",
                 "body",

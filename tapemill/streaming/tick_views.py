@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill.functions.numbers import compare_exactly
-from tapemill.operators.candles import as_candles, merge_candles
+from tapemill.functions.times import time_order
+from tapemill.operators.candles import by_trade_time, merge_candles
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import DOUBLE, LONG, OHLCV, TEXT, TICKS, TIME, record
 from tapemill.sources.stores import Table
-from tapemill.streaming.service import Service
+from tapemill.streaming.service import Service, advance_state
 
 
 @dataclass
@@ -52,8 +53,7 @@ class TickView(Service):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_written(batch):
-            # The state store only advances when a batch is read to its end, so a replayed batch must be read too.
-            rows.write.format("noop").mode("append").save()
+            advance_state(rows)
         else:
             self.table.upsert(rows, batch)
 
@@ -66,9 +66,8 @@ class LatestPrices(TickView):
     key = ("symbol",)
 
     def aggregate(self, ticks: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("ts", "seq", "price", "volume")).alias("latest")
-        prices = ticks.where(F.col("price") > 0).groupBy("symbol").agg(latest, F.count("*").alias("tick_count"))
-        return prices.select("symbol", "latest.*", "tick_count")
+        latest = [F.max_by(name, time_order("ts", "seq")).alias(name) for name in ("seq", "ts", "price", "volume")]
+        return ticks.where(F.col("price") > 0).groupBy("symbol").agg(*latest, F.count("*").alias("tick_count"))
 
 
 @dataclass
@@ -84,7 +83,7 @@ class RevisedCandles(TickView):
 
     def aggregate(self, ticks: DataFrame) -> DataFrame:
         windows = ["symbol", F.window("ts", self.duration)]
-        candles = merge_candles(as_candles(ticks, ["ts", "seq"]), windows, F.max("seq").alias("last_seq"))
+        candles = merge_candles(by_trade_time(ticks), windows, F.max("seq").alias("last_seq"))
         return candles.withColumn("window_start", F.col("window.start"))
 
 

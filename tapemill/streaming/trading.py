@@ -2,29 +2,76 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tapemill.operators.conform import dead_letter_schema, dead_letters_or_overflows, is_valid
+from tapemill.operators.conform import dead_letter_schema, dead_letters, dead_letters_or_overflows, is_valid
 from tapemill.operators.ledger import (
     BY_ARRIVAL,
+    DISCARDED,
     LEDGER_SCHEMA,
     LOT_QUANTITY,
     discarded_sells,
     execute_signals,
-    lots,
+    realized_pnl,
     tradable,
 )
 from tapemill.operators.outbox import change_records
-from tapemill.schemas import DOUBLE, LONG, OPEN, OUTBOX, SIGNALS, TEXT, TIME, TRADE_OPENED, record
+from tapemill.schemas import (
+    BOOK_MONEY,
+    DOUBLE,
+    INT,
+    LONG,
+    OUTBOX,
+    SELL,
+    SIGNALS,
+    TEXT,
+    TIME,
+    TRADE_CLOSED,
+    TRADE_OPENED,
+    Money,
+    record,
+)
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Log, Table
-from tapemill.streaming.service import Service
+from tapemill.streaming.service import Service, require_log_order
 
-TRADE_SCHEMA = record(trade_id=LONG, **{field.name: field.dataType for field in LEDGER_SCHEMA})
 _OUTBOX_SCHEMA = record(OUTBOX.schema, symbol=TEXT, lot_no=LONG)
 _SIGNAL_SCHEMA = record(seq=LONG, symbol=TEXT, window_size=TEXT, execute_price=DOUBLE, ts=TIME)
-_LOT_COUNT_SCHEMA = record(symbol=TEXT, lots_so_far=LONG)
+_BOOK_SCHEMA = record(symbol=TEXT, open_lots=LONG, lots_so_far=LONG, last_seq=LONG)
+_STACK_SCHEMA = record(
+    symbol=TEXT, level=LONG, trade_id=LONG, lot_no=LONG, quantity=INT, open_price=DOUBLE, created_at=TIME
+)
+
+
+def _trade_schema(money: Money) -> StructType:
+    columns = {field.name: field.dataType for field in LEDGER_SCHEMA}
+    amounts = {"open_price": money.cents, "close_price": money.cents, "pnl": money.profit}
+    return record(trade_id=LONG, **columns | amounts)
+
+
+def _opens_a_lasting_lot() -> Column:
+    return (F.col("action") == TRADE_OPENED) & F.col("closing").isNull()
+
+
+def _new_levels(executions: DataFrame) -> DataFrame:
+    """The lots that a batch adds to the stacks. Its discarded SELLs all precede them and have lowered their slots."""
+    discarded = executions.groupBy("symbol").agg(F.count_if(F.col("action") == DISCARDED).alias("discarded"))
+    return (
+        executions.where(_opens_a_lasting_lot())
+        .join(discarded, "symbol")
+        .select("symbol", (F.col("out_of_reach") + F.col("slot") + F.col("discarded")).alias("level"), "opening.*")
+        .withColumnsRenamed({"seq": "trade_id", "execute_price": "open_price", "ts": "created_at"})
+    )
+
+
+def _new_books(executions: DataFrame) -> DataFrame:
+    return executions.groupBy("symbol").agg(
+        (F.max("out_of_reach") + F.count_if(F.col("closing").isNull())).alias("open_lots"),
+        (F.max("lots_so_far") + F.count_if(F.col("action") == TRADE_OPENED)).alias("lots_so_far"),
+        F.max("seq").alias("last_seq"),
+    )
 
 
 @dataclass
@@ -34,42 +81,46 @@ class TradingService(Service):
     A lot's ``trade_id`` and a change's ``outbox_id`` are the ``seq`` of the signal behind them, so the logs themselves
     tell which signals have been applied. The outbox is written after the table: no change is announced before it is
     stored, and a failure between the two is made good when the batch is replayed.
+
+    The state holds each symbol's open lots by their level in its stack, and the stack's height. A batch reads only as
+    many lots from the top as it has SELLs, and writes only the lots that it leaves open.
     """
 
     reads = SIGNALS
+    fixed_settings = ("money",)
 
     quantity: int = LOT_QUANTITY
+    money: Money = BOOK_MONEY
 
     def __post_init__(self) -> None:
-        self.trades = Table(self.spark, f"{self.output}/trades", TRADE_SCHEMA, ["trade_id"])
+        self.trades = Table(self.spark, f"{self.output}/trades", _trade_schema(self.money), ["trade_id"])
         self.outbox = Log(self.spark, f"{self.output}/outbox", _OUTBOX_SCHEMA, "outbox_id")
         self.discarded_sells = Log(self.spark, f"{self.output}/discarded_sells", _SIGNAL_SCHEMA, "seq")
         self.invalid_signals = Log(self.spark, f"{self.output}/invalid_signals", dead_letter_schema(SIGNALS), "seq")
-        self._open_lots = Table(self.spark, f"{self.progress}/open_lots", TRADE_SCHEMA)
-        self._lot_counts = Table(self.spark, f"{self.progress}/lot_counts", _LOT_COUNT_SCHEMA, ["symbol"])
+        self._stacks = Table(self.spark, f"{self.progress}/stacks", _STACK_SCHEMA, ["symbol", "level"])
+        self._books = Table(self.spark, f"{self.progress}/books", _BOOK_SCHEMA, ["symbol"])
 
     def current(self) -> DataFrame:
         """The lot table as far as the outbox has recorded it, so that the two agree even right after a failure."""
         return self.trades.read(before=max(self.outbox.writes(), default=-1) + 1)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        signals = tradable(rows.where(is_valid(SIGNALS))).drop("sma_short", "sma_long")
+        signals, invalid = rows.where(is_valid(SIGNALS)).drop("sma_short", "sma_long"), dead_letters(rows, SIGNALS)
+        if self.money.refuses_overflow:
+            signals, invalid = tradable(signals), dead_letters_or_overflows(rows, SIGNALS, "execute_price")
         executions = materialize(self._execute(self._unapplied(signals, batch), batch))
-        book = lots(executions)
-        is_new, is_open = F.col("action") == TRADE_OPENED, F.col("status") == OPEN
-        changes = change_records(executions).withColumns({"outbox_id": F.col("seq"), "created_at": F.col("changed_at")})
-        lot_counts = book.where(is_new).groupBy("symbol").agg(F.max("lot_no").alias("lots_so_far"))
-        invalid = dead_letters_or_overflows(rows, SIGNALS, "execute_price")
+        changed = realized_pnl(executions.where(_opens_a_lasting_lot() | (F.col("action") == TRADE_CLOSED)), self.money)
+        envelope = {"outbox_id": F.col("seq"), "created_at": F.col("changed_at")}
 
         def store_then_announce() -> None:
-            self.trades.upsert(book.where(is_new | ~is_open), batch)
-            self.outbox.append(changes, batch)
+            self.trades.upsert(changed, batch)
+            self.outbox.append(change_records(executions, self.money).withColumns(envelope), batch)
 
         concurrently(
             self.spark,
             store_then_announce,
-            lambda: self._open_lots.replace(book.where(is_open), batch),
-            lambda: self._lot_counts.upsert(lot_counts, batch),
+            lambda: self._stacks.upsert(_new_levels(executions), batch),
+            lambda: self._books.upsert(_new_books(executions), batch),
             lambda: self.discarded_sells.append(discarded_sells(executions), batch),
             lambda: self.invalid_signals.append_unseen(invalid, batch),
         )
@@ -78,11 +129,28 @@ class TradingService(Service):
         without_change = self.outbox.unseen(signals.withColumn("outbox_id", F.col("seq")), batch).drop("outbox_id")
         return self.discarded_sells.unseen(without_change, batch)
 
+    def _books_of(self, signals: DataFrame, batch: int) -> DataFrame:
+        """The stored books of the signals' symbols, with the number of lots ``out_of_reach`` of their SELLs."""
+        books = self._books.read(before=batch, keys_of=signals)
+        require_log_order(signals, books, ["symbol"])
+        sells = signals.groupBy("symbol").agg(F.count_if(F.col("signal_type") == SELL).alias("sells"))
+        out_of_reach = F.greatest(F.col("open_lots") - F.col("sells"), F.lit(0))
+        return materialize(books.join(sells, "symbol").withColumn("out_of_reach", out_of_reach))
+
     def _execute(self, signals: DataFrame, batch: int) -> DataFrame:
-        """Apply signals to the stored open lots, and number new lots on from each symbol's earlier ones."""
-        executions = execute_signals(signals, BY_ARRIVAL, self.quantity, held=self._open_lots.read(before=batch)).rows
-        earlier_lots = F.when(F.col("opening.is_new"), F.coalesce("lots_so_far", F.lit(0))).otherwise(0)
-        renumbered = F.col("opening").withField("lot_no", F.col("opening.lot_no") + earlier_lots)
-        return executions.join(self._lot_counts.read(before=batch, keys_of=signals), "symbol", "left").select(
-            *_SIGNAL_SCHEMA.names, "action", renumbered.alias("opening"), "closing"
-        )
+        """Apply signals to the open lots within their reach, and number new lots on from each symbol's earlier ones."""
+        counts = ["lots_so_far", "out_of_reach"]
+        if batch == 0:
+            executions = execute_signals(signals, BY_ARRIVAL, self.quantity).rows
+            executions = executions.withColumns(dict.fromkeys(counts, F.lit(0)))
+        else:
+            signals = materialize(signals)
+            books = self._books_of(signals, batch)
+            levels = F.explode(F.sequence(F.col("out_of_reach") + 1, "open_lots")).alias("level")
+            within_reach = books.where(F.col("out_of_reach") < F.col("open_lots")).select("symbol", levels)
+            held = self._stacks.read(before=batch, keys_of=within_reach)
+            executions = execute_signals(signals, BY_ARRIVAL, self.quantity, held).rows
+            executions = executions.join(books.select("symbol", *counts), "symbol", "left").fillna(0, counts)
+        earlier_lots = F.when(F.col("opening.is_new"), F.col("lots_so_far")).otherwise(0)
+        opening = F.col("opening").withField("lot_no", F.col("opening.lot_no") + earlier_lots).alias("opening")
+        return executions.select(*_SIGNAL_SCHEMA.names, "action", opening, "closing", "slot", *counts)

@@ -16,10 +16,10 @@ SEVEN_DECIMALS = st.integers(-(10**16), 10**16).map(lambda digits: digits / 10**
 def test_both_kinds_of_rounding_follow_the_printed_digits(spark, numbers):
     fixed = FixedPoint.rounded("number")
     rows = spark.createDataFrame([(number,) for number in numbers], "number double")
-    found = rows.select(six_decimals("number"), fixed.units, fixed.millionths).collect()
+    found = rows.select(six_decimals("number"), fixed.units, fixed.millionths, fixed.wide).collect()
     expected = [Decimal(repr(number)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for number in numbers]
-    assert [decimal for decimal, _, _ in found] == expected
-    assert [units + Decimal(millionths) / 10**6 for _, units, millionths in found] == expected
+    assert [decimal for decimal, *_ in found] == expected
+    assert [units + Decimal(millionths) / 10**6 + (wide or 0) for _, units, millionths, wide in found] == expected
 
 
 def test_amounts_print_in_the_fewest_digits(spark):

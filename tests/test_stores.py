@@ -32,12 +32,12 @@ def test_lookups_open_only_the_batches_that_can_hold_the_position(spark, tmp_pat
     assert len({Path(file).parent for file in recent.inputFiles()}) == 2
 
 
-def test_new_positions_rise_with_the_order_and_from_batch_to_batch(spark, tmp_path):
+def test_new_positions_count_the_rows_in_order_and_from_batch_to_batch(spark, tmp_path):
     log = Log(spark, str(tmp_path), SCHEMA, "value")
     for batch, (start, end) in enumerate([(0, 50), (0, 0), (50, 90)]):
         log.append_in_order(spark.range(start, end).repartition(4), batch, ["id"])
     positions = [row.value for row in log.read().orderBy("id").collect()]
-    assert len(positions) == 90 and positions == sorted(set(positions))
+    assert positions == list(range(1, 91))
 
 
 def test_upserts_keep_the_newest_row_per_key_in_few_folders(spark, tmp_path):

@@ -214,11 +214,35 @@ def test_the_running_system_turns_new_frames_into_messages(spark, tmp_path):
     assert as_tuples(announced) == [("OPEN", 8), ("CLOSED", 6)]
 
 
-def test_an_absurd_close_is_quarantined_instead_of_stopping_the_signals(spark, tmp_path):
+def test_an_absurd_close_counts_like_any_other(spark, tmp_path):
     write_table(tmp_path / "input", CANDLES, candles([9, 5, 1e300, 8]))
     service = SignalService(spark, *folders_in(tmp_path), Periods(1, 2)).catch_up()
-    assert as_tuples(service.invalid_candles.read().select("seq", "reason")) == [(3, "money_overflow")]
-    assert sorted(as_tuples(service.signals.read().select("seq", "signal_type"))) == [(2, "SELL"), (4, "BUY")]
+    assert service.invalid_candles.read().isEmpty()
+    raised = sorted(as_tuples(service.signals.read().select("seq", "signal_type")))
+    assert raised == [(2, "SELL"), (3, "BUY"), (4, "SELL")]
+
+
+@pytest.mark.parametrize("service_type", [CandleService, SignalService, TradingService])
+def test_files_out_of_log_order_stop_a_service_before_it_writes(spark, tmp_path, service_type):
+    earlier, _, later = instalments(service_type.reads)
+    write_table(tmp_path / "input", service_type.reads, later, "first")
+    service = service_type(spark, *folders_in(tmp_path)).catch_up()
+    write_table(tmp_path / "input", service_type.reads, earlier, "second")
+    with pytest.raises(StreamingQueryException, match="out of log order"):
+        service.catch_up()
+    assert all(store.writes() == [0] for store in service.stores())
+
+
+def test_lots_are_found_again_under_discarded_sells_and_later_lots(run_interrupted):
+    types = "SELL BUY BUY SELL BUY BUY SELL SELL SELL SELL".split()
+    orders = signals(*((signal_type, price) for price, signal_type in enumerate(types)))
+    service = run_interrupted(TradingService, "stacks", parts=[orders[:3], orders[3:6], orders[6:]])
+    assert sorted(as_tuples(service.trades.read().select("lot_no", "open_price", "close_price"))) == [
+        (1, 1, 8),
+        (2, 2, 3),
+        (3, 4, 7),
+        (4, 5, 6),
+    ]
 
 
 def test_an_absurd_price_raises_alerts_instead_of_stopping_them(spark, tmp_path):
