@@ -1,4 +1,4 @@
-"""Capacity figures of the tick log. Each takes one pass, and only counts and fixed-size sketches are shuffled."""
+"""Capacity figures of the tick log. Ticks combine as they are read, so only counts and sketches are shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tapemill.analytics.feed_quality import TRADE_IDENTITY
 from tapemill.functions.times import utc_date
 
-# Quantiles are off by at most 1/2000 in rank; sketches of 2^14 buckets have a standard error below 1%.
+# Quantiles are off by at most 1/2000 in rank, and distinct counts have a standard error below 1%.
 QUANTILE_ACCURACY = 2_000
-_SKETCH_BITS = 14
+_COUNT_ERROR = 0.01
 
 
 def feed_delay_quantiles(ticks: DataFrame) -> DataFrame:
@@ -28,25 +28,26 @@ def feed_delay_quantiles(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_activity_estimates(ticks: DataFrame) -> DataFrame:
-    """Per day, estimates of its distinct trades and symbols and of the symbols of the seven days that end with it."""
-    days = ticks.groupBy(utc_date("ts").alias("day")).agg(
-        F.count("*").alias("ticks"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRADE_IDENTITY), _SKETCH_BITS)).alias("trades"),
-        # Hashing first makes the empty symbol count, which the sketch would skip.
-        F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),
+    """Per day, an estimate of its distinct trades, its symbols, and those of the seven days that end with it.
+
+    The estimate depends only on the set of trades, not on repeats or on how the ticks are split into files.
+    """
+    dated = ticks.withColumn("day", utc_date("ts"))
+    trades = dated.groupBy(F.col("day").alias("trade_date")).agg(
+        F.count("*").alias("tick_count"),
+        F.approx_count_distinct(F.xxhash64(*TRADE_IDENTITY), _COUNT_ERROR).alias("distinct_trades"),
     )
-    same_day = F.col("day") == F.col("trade_date")
-    return (
-        days.withColumn("trade_date", F.explode(F.sequence("day", F.date_add("day", 6))))
+    symbols = (
+        dated.select("day", "symbol")
+        .distinct()
+        .withColumn("trade_date", F.explode(F.sequence("day", F.date_add("day", 6))))
         .groupBy("trade_date")
         .agg(
-            F.max(F.when(same_day, F.col("ticks"))).alias("tick_count"),
-            F.max(F.when(same_day, F.col("trades"))).alias("distinct_trades"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("symbols"))).alias("day_symbols"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("week_symbols"),
+            F.count_if(F.col("day") == F.col("trade_date")).alias("day_symbols"),
+            F.count_distinct("symbol").alias("week_symbols"),
         )
-        .where(F.col("tick_count").isNotNull())
     )
+    return trades.join(symbols, "trade_date")
 
 
 def hot_symbols_per_shard(ticks: DataFrame, min_percent: int = 5) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import timedelta
 from tapemill.queries.inputs_sql import VALID_TICKS, kept_candles, utc_date
 from tapemill.queries.markets import return_tail_quantiles
 from tapemill.queries.monitoring import distinct_activity_estimates, feed_delay_quantiles
+from tapemill.schemas import TICKS
 from tests.comparing import as_tuples, run_sql
+from tests.rows import ticks, write_table
 
 
 def is_quantile(estimate, values, share, tolerance=0.002):
@@ -60,3 +62,12 @@ def test_distinct_counts(spark, any_folder):
         exact = len(set(days[day])), len({trade[0] for trade in days[day]}), len(week)
         assert count == len(days[day])
         assert all(abs(estimate - value) <= 0.03 * value for estimate, value in zip(estimates, exact))
+
+
+def test_ticks_that_are_sent_again_in_another_file_change_only_the_tick_count(spark, tmp_path):
+    trades = [(number, 1 + number % 97, 1) for number in range(40_000)]
+    write_table(tmp_path / "ticks.parquet", TICKS, ticks(*trades), "first")
+    ((day, _, estimate, *symbols),) = as_tuples(distinct_activity_estimates(spark, str(tmp_path)))
+    write_table(tmp_path / "ticks.parquet", TICKS, ticks(*trades[::10], first_seq=50_000), "again")
+    assert as_tuples(distinct_activity_estimates(spark, str(tmp_path))) == [(day, 44_000, estimate, *symbols)]
+    assert abs(estimate - 40_000) <= 0.03 * 40_000
