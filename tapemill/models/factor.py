@@ -1,106 +1,105 @@
 """The market factor: the first principal component of all symbols' hourly returns.
 
-The symbols-by-hours matrix stays distributed by symbol, and no symbol is ever compared with another. A block Krylov
-iteration (Musco and Musco, 2015) multiplies it with a few vectors per pass. Those have one entry per hour, so their
-size follows the calendar and not the number of symbols or candles.
+The symbols-by-hours matrix A stays a table of its entries, and no symbol is ever compared with another. A restarted
+block Krylov iteration (Musco and Musco, 2015) multiplies AA' with a few vectors per pass. Vectors are tables too, on
+both sides of the matrix; only their inner products, 128 by 128 at most, are collected.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.analytics.correlations import return_vectors
 from tapemill.schemas import DOUBLE, LONG, TEXT, record
 from tapemill.session import materialize, no_rows
 
 FACTOR_SCHEMA = record(symbol=TEXT, return_count=LONG, loading=DOUBLE, explained_share=DOUBLE)
 
-# Fifty years of hours.
-MAX_HOURS = 440_000
-
 _BLOCK = 16
+_KEPT_ON_RESTART = 48
 _RELATIVE_RESIDUAL = 5e-5
 
+# Vectors that are shorter than this, relative to the longest, are mostly rounding error.
+_NEGLIGIBLE = 1e-5
+
+
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["vectors"].flatten().to_numpy().reshape(len(batch), -1)
 
-def _entries(batch: pa.RecordBatch, hours: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, column and value of each return in a batch, with every row scaled to length 1."""
-    rows = pc.list_parent_indices(batch["returns"]).to_numpy()
-    values = batch["returns"].flatten().to_numpy()
-    lengths = np.sqrt(np.bincount(rows, values * values))
-    return rows, np.searchsorted(hours, batch["hours"].flatten().to_numpy()), values / lengths[rows]
 
+def _multiply(entries: DataFrame, vectors: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Carry the vectors in ``block`` from one side of the matrix to the other."""
+    sums = ", ".join(f"sum(value * block[{number}])" for number in range(_BLOCK))
+    return entries.join(vectors, side).groupBy(other_side).agg(F.expr(f"array({sums})").alias("block"))
 
-def _hours(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hours that have a return, and the sum of the scaled returns in each."""
-    length = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value))
-    entries = vectors.withColumn("length", length).select("length", F.inline(F.arrays_zip("hours", "returns")))
-    totals = entries.groupBy("hours").agg(F.sum(F.col("returns") / F.col("length")).alias("total"))
-    table = totals.limit(MAX_HOURS + 1).toArrow().sort_by("hours")
-    if len(table) > MAX_HOURS:
-        raise ValueError(f"The returns lie on more than {MAX_HOURS} different times, so they are not hourly.")
-    return table["hours"].to_numpy(), table["total"].to_numpy()
 
+def _inner_products(space: DataFrame) -> np.ndarray:
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vectors in map(_as_matrix, batches):
+            yield pa.record_batch({"cell": np.arange(vectors.shape[1] ** 2), "value": (vectors.T @ vectors).ravel()})
 
-def _gram_product(vectors: DataFrame, hours: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """One pass over the matrix A that gives A'A times ``block``."""
-    shared = vectors.sparkSession.sparkContext.broadcast((hours, block))
+    cells = space.select("vectors").mapInArrow(partial_products, "cell long, value double")
+    summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return summed["value"].to_numpy().reshape(math.isqrt(len(summed)), -1)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_hours, directions = shared.value
-        product = np.zeros(directions.shape)
+
+def _combine(space: DataFrame, **weights: np.ndarray) -> DataFrame:
+    """Under each name, the combinations of the ``vectors`` that the columns of its matrix describe."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns, values = _entries(batch, all_hours)
-            for number, direction in enumerate(directions.T):
-                loadings = np.bincount(rows, values * direction[columns])
-                product[:, number] += np.bincount(columns, values * loadings[rows], len(all_hours))
-        cells = np.flatnonzero(product)
-        yield pa.record_batch({"cell": cells, "value": product.ravel()[cells]})
-
-    cells = vectors.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    summed = cells.toArrow()
-    shared.unpersist()
-    return np.bincount(summed["cell"].to_numpy(), summed["value"].to_numpy(), block.size).reshape(block.shape)
-
-
-def _leading_direction(vectors: DataFrame, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leading eigenvector of A'A and its product with A'A."""
-    basis = images = np.empty((len(hours), 0))
-    block = np.linalg.qr(np.random.default_rng(0).standard_normal((len(hours), _BLOCK))).Q
+            combined = {name: list(_as_matrix(batch) @ matrix) for name, matrix in weights.items()}
+            yield pa.record_batch({"symbol": batch["symbol"], **combined})
+
+    return space.mapInArrow(combine, ", ".join(["symbol string", *(f"{name} array<double>" for name in weights)]))
+
+
+def _best_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Ritz values, largest first, and their weights, from the inner products of a basis followed by its images."""
+    size = len(products) // 2
+    lengths, axes = np.linalg.eigh(products[:size, :size])
+    independent = lengths > _NEGLIGIBLE**2 * lengths[-1]
+    orthonormal = axes[:, independent] / np.sqrt(lengths[independent])
+    values, mixtures = np.linalg.eigh(orthonormal.T @ products[:size, size:] @ orthonormal)
+    return values[::-1][:_KEPT_ON_RESTART], orthonormal @ mixtures[:, ::-1][:, :_KEPT_ON_RESTART]
+
+
+def _leading_direction(entries: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
+    """The greatest eigenvalue of AA', and each symbol's ``loading`` in its unit eigenvector."""
+    noise = F.array(*(F.xxhash64("symbol", F.lit(number)) / 2.0**63 for number in range(_BLOCK)))
+    search = symbols.select("symbol", F.array().alias("basis"), F.array().alias("images"), noise.alias("block"))
     while True:
-        image = _gram_product(vectors, hours, block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        values, mixtures = np.linalg.eigh(basis.T @ images)
-        direction, product = basis @ mixtures[:, -1], images @ mixtures[:, -1]
-        block = np.linalg.qr(np.hstack([basis, image])).Q[:, basis.shape[1] :]
-        if block.size == 0 or np.linalg.norm(product - values[-1] * direction) <= _RELATIVE_RESIDUAL * values[-1]:
-            return direction, product
+        by_hour = _multiply(entries, search.select("symbol", "block"), "symbol", "window_start")
+        image = _multiply(entries, by_hour, "window_start", "symbol").withColumnRenamed("block", "image")
+        vectors = F.concat("basis", "block", "images", "image").alias("vectors")
+        space = materialize(search.join(image, "symbol").select("symbol", vectors))
+        products = _inner_products(space)
+        values, best = _best_directions(products)
+        basis, images = np.vstack([best, 0 * best]), np.vstack([0 * best, best])
+        residuals = np.pad(images - basis * values, ((0, 0), (0, _BLOCK)))[:, :_BLOCK]
+        errors = np.sqrt(np.abs(np.sum(residuals * (products @ residuals), axis=0)))
+        if errors[0] <= _RELATIVE_RESIDUAL * values[0]:
+            loadings = _combine(space, first=basis[:, :1])
+            return float(values[0]), loadings.select("symbol", F.col("first")[0].alias("loading"))
+        block = residuals / np.where(errors > _NEGLIGIBLE * values[0], errors, np.inf)
+        search = _combine(space, basis=basis, images=images, block=block)
 
 
 def market_factor(returns: DataFrame, min_returns: int = 15) -> DataFrame:
     """Each symbol's ``loading`` on the strongest common movement, and the share of all movement that it explains."""
-    spark = returns.sparkSession
-    moves = F.exists("returns", lambda value: value != 0)
-    vectors = materialize(return_vectors(returns).where((F.size("returns") >= min_returns) & moves))
-    symbols = vectors.count()
-    if symbols == 0:
-        return no_rows(spark, FACTOR_SCHEMA)
-
-    hours, hour_totals = _hours(vectors)
-    direction, product = _leading_direction(vectors, hours)
-    strength = direction @ product
-    explained_share = float(product @ product / strength / symbols)
-    shared = spark.sparkContext.broadcast((hours, direction * np.copysign(strength**-0.5, hour_totals @ direction)))
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_hours, weights = shared.value
-        for batch in batches:
-            rows, columns, values = _entries(batch, all_hours)
-            loadings = np.bincount(rows, values * weights[columns])
-            fitted = [np.bincount(rows), loadings, np.full(len(batch), explained_share)]
-            yield pa.record_batch([batch["symbol"], *fitted], names=FACTOR_SCHEMA.names)
-
-    return vectors.mapInArrow(load, FACTOR_SCHEMA)
+    returns, move = materialize(returns), F.col("log_return")
+    sizes = returns.groupBy("symbol").agg(F.count("*").alias("return_count"), F.sum(move * move).alias("energy"))
+    symbols = materialize(sizes.where((F.col("return_count") >= min_returns) & (F.col("energy") > 0)))
+    symbol_count = symbols.count()
+    if symbol_count == 0:
+        return no_rows(returns.sparkSession, FACTOR_SCHEMA)
+
+    scaled = (move / F.sqrt("energy")).alias("value")
+    entries = materialize(returns.join(symbols, "symbol").select("symbol", "window_start", scaled))
+    strength, loadings = _leading_direction(entries, symbols)
+    loading = F.col("loading") * math.copysign(1, loadings.agg(F.sum("loading")).first()[0])
+    fitted = {"loading": loading, "explained_share": F.lit(strength / symbol_count)}
+    return symbols.join(loadings, "symbol").withColumns(fitted).select(*FACTOR_SCHEMA.names)

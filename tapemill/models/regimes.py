@@ -1,12 +1,16 @@
 """Market regimes: whether a series is trending, moving sideways or turbulent, and how its signals fare in each phase.
 
 Two scale-free features describe the recent past, so one model serves all symbols and sizes. ``efficiency`` is the net
-move over the length of the path, from 0 (going nowhere) to 1 (a straight line). ``turbulence`` counts how many times
-the series' typical volatility has doubled, from -1 (half or less) to 3. k-means learns three centers from a histogram
-of the two, which has about 40,000 cells at most however many candles there are.
+move over the length of the path, from 0 (going nowhere) to 1 (a straight line). ``turbulence`` is the binary logarithm
+of one plus the recent volatility over the series' typical one so far: 0 at a standstill, 1 as usual, 2 at three times
+that. k-means learns the regimes from a histogram of the two in hundredths, whose size the range of a double bounds.
+
+Nothing looks ahead. Features use only earlier candles, and regimes and their hit rates are learned from what was known
+at a cut-off and then applied to the candles after it.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,10 +18,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapemill.functions.times import utc_midnight
 from tapemill.operators.averages import Periods, with_crossovers
-from tapemill.operators.candles import CANDLE_KEY, SERIES, priced
-from tapemill.operators.distribution import lookup_table
-from tapemill.operators.ordered import OrderedGroups
+from tapemill.operators.candles import CANDLE_KEY, priced
+from tapemill.operators.ordered import OrderedGroups, running_count, running_sum
 from tapemill.schemas import BUY
 from tapemill.session import materialize
 
@@ -28,7 +32,9 @@ TRUE_CROSSINGS = Periods(zero_warm_up=False)
 _REPORTED = (*CANDLE_KEY, "close_price", "signal_type", "drift")
 _FEATURES = ("efficiency", "turbulence")
 _FEATURE_DECIMALS = 2
-_LEAST_TURBULENCE, _MOST_TURBULENCE = -1, 3
+
+# Volatility is averaged in whole steps, this many to a doubling, so that the order of summation cannot show.
+_STEPS_PER_DOUBLING = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,83 +50,114 @@ class RegimeModel:
             distance = F.hypot(*((F.col(feature) - center) / width for feature, center, width in axes))
             return F.struct(distance, F.lit(name).alias("regime"))
 
-        return F.least(*map(candidate, self.centers))["regime"]
-
-
-# Used where too little varies to learn three centers.
-_TYPICAL_MODEL = RegimeModel({SIDEWAYS: [0.15, -0.3], TRENDING: [0.6, 0.0], TURBULENT: [0.15, 1.0]}, [0.2, 0.6])
+        if not self.centers:
+            return F.lit(None).cast("string")
+        return F.array_min(F.array(*map(candidate, self.centers)))["regime"]
 
 
 def regime_features(series: OrderedGroups, recent: int, periods: Periods) -> DataFrame:
     """Both features for each candle with ``recent`` returns, and whether its signal was right as many candles later."""
-    close, move = F.col("close_price"), F.col("move")
+    close, move, level = F.col("close_price"), F.col("move"), F.col("level")
 
     def describe(candles: DataFrame, window: WindowSpec) -> DataFrame:
         lately = window.rowsBetween(1 - recent, Window.currentRow)
         gain = (F.lead(close, recent).over(window) - close) * F.when(F.col("signal_type") == BUY, 1).otherwise(-1)
         steps = {
-            "move": F.log(close / F.lag(close).over(window)),
+            "move": F.log(close) - F.log(F.lag(close).over(window)),
             "was_right": F.when(F.col("signal_type").isNotNull(), gain > 0),
+            "outcome_at": F.lead("window_end", recent).over(window),
             "is_full": F.row_number().over(window) > recent,
         }
         sums = {"drift": F.sum(move), "path": F.sum(F.abs(move)), "energy": F.avg(move * move)}
         return candles.withColumns(steps).withColumns({name: total.over(lately) for name, total in sums.items()})
 
-    described = materialize(
+    def with_level(candles: DataFrame) -> DataFrame:
+        return candles.where("is_full").withColumn("level", F.floor(F.log2("energy") / 2 * _STEPS_PER_DOUBLING))
+
+    described = (
         with_crossovers(series.transform(priced), periods)
         .with_neighbours(describe, before=recent, after=recent)
-        .rows.where("is_full")
-        .select(*_REPORTED, "was_right", "path", (F.log2("energy") / 2).alias("log_volatility"))
+        .transform(with_level)
+        .running(level_total=running_sum(level), levels=running_count(level.isNotNull()))
     )
-    typical = lookup_table(described.groupBy(*SERIES).agg(F.avg("log_volatility").alias("typical")))
-    doublings = F.greatest(F.col("log_volatility") - F.col("typical"), F.lit(_LEAST_TURBULENCE))
-    return described.join(typical, list(SERIES)).select(
+    doublings = (level - F.try_divide("level_total", "levels")) / _STEPS_PER_DOUBLING
+    return described.rows.select(
         *_REPORTED,
         F.round(F.zeroifnull(F.try_divide(F.abs("drift"), "path")), _FEATURE_DECIMALS).alias("efficiency"),
-        F.round(F.least(doublings, F.lit(_MOST_TURBULENCE)), _FEATURE_DECIMALS).alias("turbulence"),
+        F.round(F.log2(1 + F.zeroifnull(F.pow(F.lit(2), doublings))), _FEATURE_DECIMALS).alias("turbulence"),
+        "window_end",
         "was_right",
+        "outcome_at",
     )
 
 
+def _named(centers: np.ndarray) -> dict[str, np.ndarray]:
+    """The most volatile of three centers is turbulent, and of the others the more efficient one is trending.
+
+    Of two, one is turbulent only if they differ more in turbulence than in efficiency. A single one is sideways.
+    """
+    efficiency_gap, turbulence_gap = np.ptp(centers, axis=0)
+    calm, named = sorted(centers, key=lambda center: center[1]), {}
+    if len(centers) > 2 or turbulence_gap > efficiency_gap:
+        named[TURBULENT] = calm.pop()
+    return named | dict(zip((SIDEWAYS, TRENDING), sorted(calm, key=lambda center: center[0])))
+
+
 def learn_regimes(histogram: DataFrame) -> RegimeModel:
-    """The most volatile of three centers is turbulent; of the others, the more efficient one is trending."""
+    """Three regimes, or as many as the histogram has cells."""
 
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("candles")) / F.sum("candles")
 
+    # Seeding draws per partition, so the small histogram gets one fixed order to make runs repeatable.
+    histogram = histogram.coalesce(1).sortWithinPartitions(*_FEATURES)
     variances = (mean(F.col(name) ** 2) - mean(F.col(name)) ** 2 for name in _FEATURES)
     cells, *variance = histogram.agg(F.count("*"), *variances).first()
-    if cells < len(_TYPICAL_MODEL.centers):
-        return _TYPICAL_MODEL
-    spread = np.sqrt(np.maximum(variance, 10.0 ** (-2 * _FEATURE_DECIMALS))).tolist()
+    if cells < 2:
+        return RegimeModel({SIDEWAYS: list(cell) for cell in histogram.select(*_FEATURES).collect()}, [1.0, 1.0])
+    spread = np.sqrt(np.maximum(variance, 10.0 ** (-2 * _FEATURE_DECIMALS))).round(6).tolist()
     scaled = F.array(*(F.col(name) / width for name, width in zip(_FEATURES, spread)))
-    # Seeding draws per partition, so the small histogram gets one fixed order to make runs repeatable.
-    points = histogram.coalesce(1).sortWithinPartitions(*_FEATURES).withColumn("features", array_to_vector(scaled))
-    fitted = KMeans(k=len(_TYPICAL_MODEL.centers), weightCol="candles", seed=1, tol=1e-2).fit(points)
-    centers = [(center * spread).tolist() for center in fitted.clusterCenters()]
-    if len(centers) < len(_TYPICAL_MODEL.centers):
-        return _TYPICAL_MODEL
-    *calmer, turbulent = sorted(centers, key=lambda center: center[1])
-    sideways, trending = sorted(calmer)
-    return RegimeModel({SIDEWAYS: sideways, TRENDING: trending, TURBULENT: turbulent}, spread)
-
+    points = histogram.withColumn("features", array_to_vector(scaled))
+    fitted = KMeans(k=min(cells, 3), weightCol="candles", seed=1, tol=1e-2).fit(points)
+    centers = _named(np.array(fitted.clusterCenters()))
+    return RegimeModel({name: (center * spread).tolist() for name, center in centers.items()}, spread)
 
-def market_regimes(series: OrderedGroups, recent: int = 20, periods: Periods = TRUE_CROSSINGS) -> DataFrame:
-    """Each candle's ``regime`` and any signal on it, with the share of right signals in that regime over all history.
 
-    ``trust_signals`` holds in the regimes whose ``regime_hit_rate`` is above that of all signals together.
-    """
-    features = regime_features(series, recent, periods)
-    counts = F.count("*").alias("candles"), F.count("was_right").alias("signals"), F.count_if("was_right").alias("hits")
-    histogram = materialize(features.groupBy(*_FEATURES).agg(*counts))
-    regime = learn_regimes(histogram).regime()
+def _scored(series: OrderedGroups, cutoff: date, recent: int, periods: Periods) -> DataFrame:
+    features = materialize(regime_features(series, recent, periods))
+    is_past = F.col("window_end") <= utc_midnight(cutoff)
+    outcome = F.when(F.col("outcome_at") <= utc_midnight(cutoff), F.col("was_right"))
+    counts = F.count("*").alias("candles"), F.count(outcome).alias("signals"), F.count_if(outcome).alias("hits")
+    histogram = materialize(features.where(is_past).groupBy(*_FEATURES).agg(*counts))
+    model = learn_regimes(histogram)
 
-    by_regime_and_overall = histogram.withColumn("regime", regime).rollup("regime")
+    by_regime_and_overall = histogram.withColumn("regime", model.regime()).rollup("regime")
     hit_rates = dict(by_regime_and_overall.agg(F.try_divide(F.sum("hits"), F.sum("signals"))).collect())
-    hit_rate = F.coalesce(*(F.when(F.col("regime") == name, hit_rates.get(name)) for name in _TYPICAL_MODEL.centers))
+    rates = (F.when(F.col("regime") == name, hit_rates.get(name)) for name in (TRENDING, SIDEWAYS, TURBULENT))
     return (
-        features.drop("was_right")
-        .withColumn("regime", regime)
-        .withColumn("regime_hit_rate", hit_rate.cast("double"))
+        features.where(~is_past)
+        .withColumn("regime", model.regime())
+        .withColumn("regime_hit_rate", F.coalesce(*rates).cast("double"))
         .withColumn("trust_signals", F.coalesce(F.col("regime_hit_rate") > F.lit(hit_rates.get(None)), F.lit(False)))
     )
+
+
+def market_regimes(
+    series: OrderedGroups, cutoff: date, recent: int = 20, periods: Periods = TRUE_CROSSINGS
+) -> DataFrame:
+    """For each candle after the cut-off, its ``regime`` and any signal, with that regime's earlier share of right ones.
+
+    ``trust_signals`` holds in the regimes whose ``regime_hit_rate`` was above that of all signals together. If no
+    candle precedes the cut-off, there are no regimes and nothing is trusted.
+    """
+    return _scored(series, cutoff, recent, periods).drop("window_end", "was_right", "outcome_at")
+
+
+def regime_hit_rates(
+    series: OrderedGroups, cutoff: date, recent: int = 20, periods: Periods = TRUE_CROSSINGS
+) -> DataFrame:
+    """How often the trusted and the untrusted signals after the cut-off turned out right, by window size."""
+    decided = _scored(series, cutoff, recent, periods).where(F.col("was_right").isNotNull())
+    return decided.groupBy("window_size", "trust_signals").agg(
+        F.count("*").alias("signals"), (F.count_if("was_right") / F.count("*")).alias("hit_rate")
+    )

@@ -37,6 +37,11 @@ def candle_range_forecast(spark: SparkSession, folder: str, cutoff: date = date(
     return forecasts.candle_range_forecast(read_valid(spark, folder, CANDLES), cutoff)
 
 
-def market_regimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Label each candle as part of a trending, sideways or turbulent phase, to tell when to trust its signals."""
-    return regimes.market_regimes(candle_series(spark, folder))
+def market_regimes(spark: SparkSession, folder: str, cutoff: date = date(2025, 3, 10)) -> DataFrame:
+    """Learn trending, sideways and turbulent phases before the cut-off, to tell which later signals to trust."""
+    return regimes.market_regimes(candle_series(spark, folder), cutoff)
+
+
+def regime_hit_rates(spark: SparkSession, folder: str, cutoff: date = date(2025, 3, 10)) -> DataFrame:
+    """Whether the signals that the learned phases trust were right more often after the cut-off than the others."""
+    return regimes.regime_hit_rates(candle_series(spark, folder), cutoff)

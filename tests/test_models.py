@@ -101,6 +101,17 @@ def test_the_market_factor_converges_even_on_pure_noise(spark):
     assert_first_component(frame(result), pd.DataFrame(noise).T)
 
 
+def test_the_market_factor_takes_any_number_of_distinct_times(spark):
+    number = F.col("id")
+    returns = spark.range(900_000).select(
+        (number % 3).cast("string").alias("symbol"),
+        F.timestamp_seconds(F.when(number % 3 == 1, number - 1).otherwise(number)).alias("window_start"),
+        F.lit(0.01).alias("log_return"),
+    )
+    fitted = as_tuples(factor.market_factor(returns).select("symbol", "loading", "explained_share"))
+    assert_same_rows(fitted, [("0", 0.5**0.5, 2 / 3), ("1", 0.5**0.5, 2 / 3), ("2", 0.0, 2 / 3)])
+
+
 def test_tiled_correlations_equal_the_whole_matrix(spark):
     rng = np.random.default_rng(3)
     matrix = pd.DataFrame(rng.normal(0, 1, (30, 14)), columns=[*"ABCDEFGHIJKL", "Ａ", "😀"])
@@ -227,25 +238,54 @@ def test_regimes_find_the_phases_that_were_planted(spark, whole_and_sliced):
         "turbulent": lambda: np.diff(rng.normal(0, 0.004, 31)),
     }
     planted = [(name, *step) for _ in range(4) for name, draw in phases.items() for step in enumerate(draw())]
-    series = corrected_series(candles_from_returns(spark, {"ACME": [move for *_, move in planted]}, 1))
-    found = frame(regimes.market_regimes(series)).sort_values("window_start")
-    assert len(found) == len(planted) - 19
+    series = corrected_series(candles_from_returns(spark, {"ACME": [move for *_, move in planted]}, 5))
+    found = frame(regimes.market_regimes(series, date(2024, 1, 3))).sort_values("window_start")
+    later = planted[38 * 12 - 1 :]
+    assert len(found) == len(later)
     for phase in phases:
-        labels = found.loc[[name == phase and place >= 20 for name, place, _ in planted[19:]], "regime"].tolist()
+        labels = found.loc[[name == phase and place >= 20 for name, place, _ in later], "regime"].tolist()
         assert labels.count(phase) > 0.9 * len(labels)
 
 
-def test_trust_follows_how_often_the_signals_of_a_regime_were_right(spark, any_folder):
-    found = frame(models.market_regimes(spark, any_folder)).sort_values("window_start")
-    later_close = found.groupby(["symbol", "window_size"])["close_price"].shift(-20)
-    gain = (later_close - found["close_price"]) * found["signal_type"].map({"BUY": 1, "SELL": -1})
-    was_right = gain.dropna() > 0
-    expected = found["regime"].map(was_right.groupby(found["regime"]).mean())
-    assert set(found["regime"]) == {"trending", "sideways", "turbulent"}
-    assert found["regime_hit_rate"].to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
-    assert (found["trust_signals"] == (expected > was_right.mean())).all()
+def test_later_candles_change_no_earlier_regime(spark, sample_folder):
+    log, cutoff = read_valid(spark, sample_folder, CANDLES), date(2025, 3, 10)
+    is_early = F.col("window_start") < utc_midnight(date(2025, 3, 14))
+    whole, cut = (regimes.market_regimes(corrected_series(rows), cutoff) for rows in (log, log.where(is_early)))
+    assert_same_rows(as_tuples(whole.where(is_early)), as_tuples(cut))
+    assert set(frame(cut)["regime"]) == {"trending", "sideways", "turbulent"}
 
 
-def test_a_series_that_never_moves_is_sideways(spark):
-    found = regimes.market_regimes(corrected_series(table(spark, CANDLES, candles([0.1] * 30))))
-    assert as_tuples(found.select("regime")) == [("sideways",)] * 10
+def test_hit_rates_are_those_of_the_signals_after_the_cut_off(spark, sample_folder):
+    found = frame(models.market_regimes(spark, sample_folder)).sort_values("window_start")
+    later_close = found.groupby(["symbol", "window_size"])["close_price"].shift(-20)
+    gain = (later_close - found["close_price"]) * found["signal_type"].map({"BUY": 1, "SELL": -1})
+    outcomes = (gain.dropna() > 0).groupby([found["window_size"], found["trust_signals"]])
+    expected = [(size, bool(trusted), len(right), float(right.mean())) for (size, trusted), right in outcomes]
+    assert_same_rows(as_tuples(models.regime_hit_rates(spark, sample_folder)), expected)
+
+
+def test_trusted_signals_are_right_more_often_on_later_candles_where_the_regime_matters(spark):
+    rng, steps = np.random.default_rng(6), np.arange(3_000)
+    # Crossings of a slow wave foretell its next stretch, while those of a jittering level are noise.
+    moves = {"WAVE": 0.001 * np.sin(steps / 35), "JITTER": np.diff(rng.normal(0, 0.001, len(steps) + 1))}
+    series = corrected_series(candles_from_returns(spark, moves, 5))
+    rates = dict(as_tuples(regimes.regime_hit_rates(series, date(2024, 1, 7)).select("trust_signals", "hit_rate")))
+    assert rates[True] > 0.9 and rates[False] < 0.6
+
+
+@pytest.mark.parametrize(
+    ("closes", "cutoff", "expected"),
+    [
+        ({"FLAT": [0.1] * 60}, date(2024, 1, 1), {("FLAT", None)}),
+        ({"FLAT": [0.1] * 60}, date(2024, 1, 3), {("FLAT", "sideways")}),
+        ({"ZIG": [1, 2] * 30, "UP": 2.0 ** np.arange(60)}, date(2024, 1, 3), {("ZIG", "sideways"), ("UP", "trending")}),
+    ],
+)
+def test_there_are_only_as_many_regimes_as_the_past_shows(spark, closes, cutoff, expected):
+    log = table(spark, CANDLES, [row for symbol, own in closes.items() for row in candles(own, symbol, 60)])
+    assert set(as_tuples(regimes.market_regimes(corrected_series(log), cutoff).select("symbol", "regime"))) == expected
+
+
+def test_turbulence_is_reported_unclipped(spark):
+    series = corrected_series(candles_from_returns(spark, {"ACME": [1e-6, -1e-6] * 200 + [1]}, 60))
+    assert frame(regimes.market_regimes(series, date(2024, 1, 3)))["turbulence"].max() > 17
