@@ -1,5 +1,6 @@
 """What the strategy would have earned with other periods, other matching rules or worse executions."""
 
+import operator
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial, reduce
@@ -7,13 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemill.functions.numbers import six_decimals, sum_where
-from tapemill.functions.times import utc_week
-from tapemill.operators.averages import Periods, crossing, trend, with_trailing_sums
+from tapemill.functions.numbers import compare_exactly, fits_cents, sum_where
+from tapemill.functions.times import utc_date, utc_week
+from tapemill.operators.averages import DEFAULT_PERIODS, Periods, crossing, trend, with_crossovers, with_trailing_sums
 from tapemill.operators.candles import SERIES, corrected_series, of_size
-from tapemill.operators.ledger import DISCARDED, execute_signals, realized_pnl
-from tapemill.operators.ordered import OrderedGroups
-from tapemill.schemas import EXACT, TOTAL, TRADE_CLOSED, TRADE_OPENED
+from tapemill.operators.ledger import DISCARDED, LOT_QUANTITY, execute_signals, realized_pnl
+from tapemill.operators.ordered import OrderedGroups, running_count, running_min, running_sum
+from tapemill.schemas import BUY, EXACT, PRICE, SELL, TOTAL, TRADE_CLOSED, TRADE_OPENED, VALUE
 from tapemill.session import concurrently, materialize
 
 PERIOD_GRID = tuple(Periods(short, long, zero_warm_up=False) for short in (5, 10, 20) for long in (30, 50, 100))
@@ -34,7 +35,10 @@ def _pair_columns(periods: Periods) -> list[Column]:
 
 
 def _grid_lots(series: OrderedGroups, grid: Sequence[Periods]) -> DataFrame:
-    """The lots of every series under every pair of periods. All pairs share one sort; only signals are multiplied."""
+    """The lots of every series under every pair of periods. All pairs share one sort; only signals are multiplied.
+
+    A closed lot lacks its ``pnl`` only if a price has more than 22 digits.
+    """
     lengths = sorted({length for periods in grid for length in (periods.short, periods.long)})
 
     def with_trends(candles: DataFrame, window: WindowSpec) -> DataFrame:
@@ -53,20 +57,28 @@ def _grid_lots(series: OrderedGroups, grid: Sequence[Periods]) -> DataFrame:
         .where(F.col("signal_type").isNotNull())
     )
     executions = execute_signals(materialize(signals), book_by=[*SERIES, *_PAIR]).rows
-    gain = six_decimals("closing.execute_price") - six_decimals("opening.execute_price")
+    entry_price, exit_price = F.col("opening.execute_price"), F.col("closing.execute_price")
     return executions.where(F.col("action") == TRADE_OPENED).select(
-        *SERIES, *_PAIR, F.col("closing.ts").alias("closed_at"), (gain * F.col("quantity")).alias("pnl")
+        *SERIES,
+        *_PAIR,
+        F.col("closing.ts").alias("closed_at"),
+        compare_exactly(operator.gt, exit_price, entry_price).alias("won"),
+        ((exit_price.try_cast(EXACT) - entry_price.try_cast(EXACT)) * F.col("quantity")).alias("pnl"),
     )
 
 
+def _total_pnl() -> Column:
+    """The profit of a group's closed lots, or null if it is too large to be stated."""
+    return F.when(F.count("pnl") == F.count("closed_at"), F.zeroifnull(F.sum("pnl")).try_cast(EXACT)).alias("pnl")
+
+
 def sma_parameter_sweep(series: OrderedGroups, grid: Sequence[Periods] = PERIOD_GRID) -> DataFrame:
     """Trade every series with every pair of periods on its own, and sum up the lots at unrounded prices."""
-    pnl = F.col("pnl")
     return _grid_lots(series, grid).groupBy(*SERIES, *_PAIR).agg(
         F.count("*").alias("lots_opened"),
-        F.count(pnl).alias("lots_closed"),
-        F.count_if(pnl > 0).alias("wins"),
-        sum_where(pnl.isNotNull(), pnl, EXACT).alias("pnl"),
+        F.count("closed_at").alias("lots_closed"),
+        F.count_if("won").alias("wins"),
+        _total_pnl(),
     )
 
 
@@ -76,15 +88,15 @@ def walk_forward_selection(candle_log: DataFrame, size: str = "1m", grid: Sequen
     profits = (
         _grid_lots(corrected_series(candles), grid)
         .groupBy("symbol", *_PAIR, utc_week("closed_at").alias("week_start"))
-        .agg(F.sum("pnl").alias("pnl"))
+        .agg(_total_pnl(), F.lit(True).alias("traded"))
     )
     weeks = candles.select("symbol", utc_week("window_start").alias("week_start")).distinct()
     by_week = Window.partitionBy("symbol", *_PAIR).orderBy("week_start")
-    best = F.min(F.struct(-F.col("prior_pnl"), *_PAIR, "prior_pnl", "week_pnl"))
+    best = F.min(F.struct(F.isnull("prior_pnl"), -F.col("prior_pnl"), *_PAIR, "prior_pnl", "week_pnl"))
     return (
         weeks.select("*", F.inline(F.array(*(F.struct(*_pair_columns(periods)) for periods in grid))))
         .join(profits, ["symbol", *_PAIR, "week_start"], "left")
-        .withColumn("week_pnl", F.coalesce("pnl", F.lit(0)).cast(EXACT))
+        .withColumn("week_pnl", F.when(F.col("traded"), F.col("pnl")).otherwise(0))
         .withColumns({"prior_pnl": F.lag("week_pnl").over(by_week), "prior_week": F.lag("week_start").over(by_week)})
         .where(F.date_add("prior_week", 7) == F.col("week_start"))
         .groupBy("symbol", "week_start")
@@ -128,3 +140,51 @@ def slippage_costs(executions: DataFrame, slippages_bps: Sequence[int] = SLIPPAG
             F.sum(pnl).cast(TOTAL).alias("realized_pnl"),
         )
     )
+
+
+def _daily_earnings(series: OrderedGroups, periods: Periods, quantity: int) -> DataFrame:
+    """Per series and date, what the strategy's lots and a single held lot earn after the long average has filled."""
+    signal, close = F.col("signal_type"), F.col("close_price").cast(PRICE)
+    # A SELL with nothing held takes the count to a new low, from which the lots are then measured.
+    lots = F.col("net") - F.least("lowest_net", F.lit(0))
+
+    def look_back(candles: DataFrame, window: WindowSpec) -> DataFrame:
+        gain = (close - F.lag(close).over(window)) * quantity
+        return candles.withColumns({"gain": gain, "lots_before": F.lag(lots).over(window)})
+
+    return (
+        with_crossovers(series, periods)
+        .running(place=running_count(), net=running_sum(F.when(signal == BUY, 1).when(signal == SELL, -1).otherwise(0)))
+        .running(lowest_net=running_min("net"))
+        .with_neighbours(look_back, before=1)
+        .rows.where(F.col("place") > periods.long)
+        .groupBy(*SERIES, utc_date("window_start"))
+        .agg(
+            F.sum(F.col("gain") * F.col("lots_before")).alias("strategy"),
+            F.sum("gain").alias("hold"),
+            F.count_if(lots > 0).alias("invested"),
+            F.count("*").alias("candles"),
+        )
+    )
+
+
+def strategy_vs_buy_and_hold(
+    candle_log: DataFrame, periods: Periods = DEFAULT_PERIODS, quantity: int = LOT_QUANTITY
+) -> DataFrame:
+    """Per series, the profit of trading its crossovers and of holding one lot, in total and per unit of daily risk.
+
+    The Sharpe ratios are not annualized, and are null unless two days' earnings differ.
+    """
+
+    def sharpe(side: str) -> Column:
+        ratio = F.try_divide(F.sum(side).cast("double") / F.count("*"), F.stddev_samp(side))
+        return F.when(F.min(side) != F.max(side), ratio).alias(f"{side}_sharpe")
+
+    sides = ("strategy", "hold")
+    days = _daily_earnings(corrected_series(candle_log.where(fits_cents("close_price"))), periods, quantity)
+    return days.groupBy(*SERIES).agg(
+        *(F.sum(side).cast(VALUE).alias(f"{side}_pnl") for side in sides),
+        (F.sum("invested") / F.sum("candles")).alias("invested_share"),
+        F.count("*").alias("day_count"),
+        *map(sharpe, sides),
+    )

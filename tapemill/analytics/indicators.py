@@ -19,13 +19,17 @@ def with_previous_candle(series: OrderedGroups, within: tuple[str, ...] = ()) ->
     return series.with_neighbours(look_back, before=1, within=within)
 
 
-def hourly_returns(candle_log: DataFrame) -> DataFrame:
-    """The ``log_return`` of each 1h candle against the candle that starts exactly one hour earlier."""
+def hourly_growth(candle_log: DataFrame) -> DataFrame:
+    """The 1h candles with their ``growth`` since the candle that starts exactly one hour earlier, if there is one."""
     past_the_hour = F.pmod(F.unix_micros("window_start"), F.lit(HOUR * MICROS_PER_SECOND))
     series = corrected_series(priced(of_size(candle_log, "1h")))
     paired = with_previous_candle(series.transform(lambda rows: rows.withColumn("_phase", past_the_hour)), ("_phase",))
-    adjacent = paired.rows.where(plus_seconds("previous_start", HOUR) == F.col("window_start"))
-    return adjacent.select("symbol", "window_start", F.log("growth").alias("log_return"))
+    return paired.rows.where(plus_seconds("previous_start", HOUR) == F.col("window_start"))
+
+
+def hourly_returns(candle_log: DataFrame) -> DataFrame:
+    """The logarithm of each ``hourly_growth``, as ``log_return``."""
+    return hourly_growth(candle_log).select("symbol", "window_start", F.log("growth").alias("log_return"))
 
 
 def moving_average_bands(series: OrderedGroups, period: int = 20, deviations: float = 2.0) -> DataFrame:

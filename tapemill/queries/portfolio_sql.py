@@ -5,6 +5,7 @@ from tapemill.queries.inputs_sql import (
     TRADABLE_SIGNALS,
     VALID_CANDLES,
     VALID_TRADE_EVENTS,
+    crossings,
     fits_cents,
     kept_candles,
     lifo_lots,
@@ -195,3 +196,50 @@ select trade_id, symbol,
         as outcome,
     window_start as hit_at
 from trades left join hits using (trade_id)"""
+
+PORTFOLIO_VALUE_AT_RISK = f"""with {kept_candles("window_size = '1h' and close_price > 0")},
+exposures as (
+    select symbol, sum(quantity) * (select arg_max(close_price, window_start) from kept_candles where symbol = t.symbol)
+        as exposure
+    from trades t where status = 'OPEN' group by symbol
+),
+losses as (
+    select symbol, c.window_start, -exposure * (c.close_price / p.close_price - 1) as loss
+    from exposures join kept_candles c using (symbol) join kept_candles p using (symbol)
+    where p.window_start = c.window_start - interval 1 hour
+),
+tail as (
+    select window_start, sum(loss) as total, count(*) over () as scenarios from losses group by window_start
+    qualify (row_number() over (order by total desc, window_start) - 1) * 20 < scenarios
+),
+parts as (select symbol, sum(loss) as loss from losses semi join tail using (window_start) group by symbol)
+select symbol, exposure, coalesce(loss, 0) / (select nullif(count(*), 0) from tail) as contribution,
+    (select coalesce(max(scenarios), 0) from tail) as scenario_count, (select min(total) from tail) as value_at_risk,
+    (select avg(total) from tail) as expected_shortfall
+from exposures left join parts using (symbol)"""
+
+STRATEGY_VS_BUY_AND_HOLD = f"""with {kept_candles(fits_cents("close_price"))},
+{crossings("kept_candles", "window_start")}, {lifo_lots("crossings", "candle_no", "symbol, window_size")},
+moves as (
+    select *, close_price::decimal(18,6) as price,
+        (price - lag(price) over (partition by symbol, window_size order by candle_no))::decimal(28,6) * 10 as gain
+    from averaged qualify candle_no > 50
+),
+held as (
+    select m.symbol, m.window_size, m.window_start, gain,
+        count(*) filter (opening.candle_no < m.candle_no) as lots_before,
+        count(lot_no) filter (closing.candle_no is distinct from m.candle_no) as lots_after
+    from moves m left join lots on lots.symbol = m.symbol and opening.window_size = m.window_size
+        and m.candle_no between opening.candle_no and coalesce(closing.candle_no, 1e18)
+    group by all
+),
+days as (
+    select symbol, window_size, sum(gain * lots_before::int) as strategy, sum(gain) as hold,
+        count(*) filter (lots_after > 0) as invested, count(*) as candle_count
+    from held group by symbol, window_size, {utc_date("window_start")}
+)
+select symbol, window_size, sum(strategy)::decimal(32,6) as strategy_pnl, sum(hold)::decimal(32,6) as hold_pnl,
+    sum(invested) / sum(candle_count) as invested_share, count(*) as day_count,
+    if(min(strategy) < max(strategy), avg(strategy) / stddev_samp(strategy), null) as strategy_sharpe,
+    if(min(hold) < max(hold), avg(hold) / stddev_samp(hold), null) as hold_sharpe
+from days group by all"""

@@ -34,6 +34,8 @@ ORDER_DEPENDENT = [
     "max_drawdown",
     "capital_in_use",
     "sma_parameter_sweep",
+    "strategy_vs_buy_and_hold",
+    "portfolio_value_at_risk",
     "volume_bars",
     "moving_average_bands",
     "realized_volatility",
@@ -65,10 +67,18 @@ def test_lookups_beyond_the_broadcast_limit_are_shuffled_instead(spark, odd_fold
     finally:
         spark.conf.unset(MAX_BROADCAST_BYTES_SETTING)
     result.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    # Only a Bloom filter may be broadcast, as its size is fixed.
+    assert all("_filter_word" in join for join in re.findall("Broadcast.*Join.*", capsys.readouterr().out))
     assert_matches_sql(result, sql_of(name), odd_folder)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_candles", "closed_candles_with_grace", "drop_late_ticks", "grace_period_losses"]
+)
+def test_lateness_is_the_same_under_the_plans_for_large_logs(spark, odd_folder, sliced, no_broadcasts, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), sql_of(name), odd_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)
@@ -87,6 +97,7 @@ def test_query_runs_on_empty_tables(spark, empty_folder, name):
         ("top_movers", r"row_number\(\), 5, Partial"),
         ("hot_symbols_per_shard", r"ReadSchema: struct<symbol:string,shard_no:int>"),
         ("multi_resolution_candles", r"partial_min_by"),
+        ("daily_bars", r"HashAggregate.*\n.*\n.*\nFunctions .*partial_min_by"),
     ],
 )
 def test_work_is_cut_down_before_the_shuffle(spark, sample_folder, capsys, name, expected):
