@@ -10,7 +10,8 @@ from tapemill.operators.conform import conform_events
 from tapemill.schemas import CANDLES, SIGNALS, TICKS, TRADE_EVENTS, Kind
 from tapemill.session import concurrently
 from tapemill.sources.events import read_events, write_events
-from tapemill.sources.stores import save_table
+from tapemill.sources.folders import Folder
+from tapemill.sources.stores import save_table, staging_folder
 
 EXPORT_FORMATS = ("avro", "messages")
 
@@ -41,20 +42,25 @@ def _fingerprint(records: DataFrame) -> tuple:
 
 
 def export_events(log: DataFrame, kind: Kind, output: str, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
-    """Append the valid events to one folder per format, check that all read back alike, and return what they hold."""
+    """Publish the valid events as the kind's next ``version=N``, with one folder per format, and return the records.
+
+    A version appears only once all formats read back alike. Each is complete, so an export can safely be repeated.
+    """
     spark = log.sparkSession
     events, _ = conform_events(log, kind)
+    versions = Folder(spark, output) / kind.name
+    staging = staging_folder(versions)
 
-    def round_trip(file_format: str) -> tuple[DataFrame, tuple]:
-        folder = f"{output}/{file_format}/{kind.name}"
+    def round_trip(file_format: str) -> tuple:
+        folder = (staging / file_format).path
         write_events(events, kind, folder, file_format)
-        records = read_events(spark, kind, folder, file_format)
-        return records, _fingerprint(records)
+        return _fingerprint(read_events(spark, kind, folder, file_format))
 
-    copies, fingerprints = zip(*concurrently(spark, *(partial(round_trip, name) for name in formats)))
-    if len(set(fingerprints)) > 1:
-        raise RuntimeError(f"The {kind.name} records under {output} differ between {' and '.join(formats)}.")
-    return copies[0]
+    if len(set(concurrently(spark, *(partial(round_trip, name) for name in formats)))) > 1:
+        raise RuntimeError(f"The {kind.name} records under {staging.path} differ between {' and '.join(formats)}.")
+    published = versions / f"version={max(map(int, versions.partitions('version')), default=-1) + 1}"
+    staging.rename(published)
+    return read_events(spark, kind, (published / formats[0]).path, formats[0])
 
 
 def last_per_key(records: DataFrame, kind: Kind) -> DataFrame:

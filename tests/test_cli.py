@@ -47,7 +47,7 @@ def test_notifications_take_their_letterhead_from_the_command_line(spark, odd_fo
         ("backfill", "candles"),
         ("merge-trades", "trades"),
         ("conform", "signal/dead_letters"),
-        ("export", "messages/trade_event"),
+        ("export", "trade_event/version=0/messages"),
         ("query latest_open_trade", "."),
     ],
 )

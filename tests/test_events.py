@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapemill.operators.conform import conform_events
+from tapemill.plans import exchange
 from tapemill.plans.exchange import export_events, sort_out
 from tapemill.schemas import EVENT_KINDS, SIGNALS, TICKS, TRADE_EVENTS
 from tapemill.sources.events import read_events, write_events
@@ -55,8 +56,17 @@ def test_a_stream_of_events_resumes_where_it_stopped(spark, tmp_path):
     assert sorted(row.seq for row in read_events(spark, TICKS, target).collect()) == [1, 2]
 
 
-def test_an_export_whose_forms_differ_is_reported(spark, tmp_path):
-    log = table(spark, TICKS, ticks((0, 1, 1)))
-    export_events(log, TICKS, str(tmp_path), ["avro"])
+def test_a_repeated_export_holds_the_same_records(spark, tmp_path):
+    log = table(spark, TICKS, ticks((0, 1, 1), (1, 2, 1)))
+    first, second = (sorted(as_tuples(export_events(log, TICKS, str(tmp_path)))) for _ in range(2))
+    assert len(first) == 2 and first == second
+
+
+def test_an_export_whose_forms_differ_is_reported_and_not_published(spark, tmp_path, monkeypatch):
+    def lose_a_message(events, kind, folder, file_format):
+        write_events(events.where("seq > 1") if file_format == "messages" else events, kind, folder, file_format)
+
+    monkeypatch.setattr(exchange, "write_events", lose_a_message)
     with pytest.raises(RuntimeError, match="differ between avro and messages"):
-        export_events(log, TICKS, str(tmp_path))
+        export_events(table(spark, TICKS, ticks((0, 1, 1), (1, 2, 1))), TICKS, str(tmp_path))
+    assert list(tmp_path.glob("tick/version=*")) == []
