@@ -28,6 +28,7 @@ from tapemill.sources.tables import read_table, read_valid, table_path
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.consumers import NotificationService, PortfolioService, UniqueEventService
 from tapemill.streaming.fills import FillService
+from tapemill.streaming.imports import BrokerImport
 from tapemill.streaming.ingestion import IngestionService
 from tapemill.streaming.relay import OutboxRelay
 from tapemill.streaming.service import Service
@@ -88,9 +89,16 @@ def _tick_source(command: ArgumentParser) -> Settings:
     return lambda _, args: {"tick_source": replace(_source(args), location=args.ticks)}
 
 
+def _field_names(command: ArgumentParser) -> Settings:
+    meaning = "what the producers call a column, for example ts=time or tick.price=last"
+    command.add_argument("--field-names", nargs="+", type=_option, default=[], metavar="COLUMN=FIELD", help=meaning)
+    return lambda _, args: {"field_names": dict(args.field_names)}
+
+
 _SERVICES = {
     "live": (LiveSystem, "feed frames to notification messages, through all stages", [_symbols, _periods, _letterhead]),
     "ingest": (IngestionService, "feed frames to ticks", [_symbols]),
+    "import": (BrokerImport, "outside producers' broker records to event logs", [_field_names]),
     "candles": (CandleService, "ticks to closed candles", [_sizes, _clock]),
     "signals": (SignalService, "candles to crossover signals", [_periods]),
     "trades": (TradingService, "signals to the lot table and its outbox", [_quantity]),
@@ -226,7 +234,7 @@ def _add_jobs(commands) -> None:
     _job(commands, "backfill", "upsert candles rebuilt from ticks into the candle history").set_defaults(run=_backfill)
     _job(commands, "merge-trades", "upsert the outbox into a dump of the lot table").set_defaults(run=_merge_trades)
     _job(commands, "conform", "split the event logs into valid and dead-letter tables").set_defaults(run=_conform)
-    export = _job(commands, "export", "write the event logs as keyed record files")
+    export = _job(commands, "export", "publish the event logs as a new version of keyed record files")
     export.add_argument("--formats", nargs="+", default=EXPORT_FORMATS, help="avro, parquet, orc, json or messages")
     export.set_defaults(run=_export)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tapemill.functions.times import from_epoch_millis
 from tapemill.operators.conform import require_columns
-from tapemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, Kind, record
+from tapemill.schemas import BROKER_RECORDS, DOUBLE, INT, LONG, TEXT, TIME, Kind, record
 from tapemill.sources.tables import stream_files, trigger_for
 
 MESSAGE_FORMATS = ("messages", "kafka")
@@ -114,7 +114,7 @@ def read_events(
         stored = stream_files(spark, source, schema, spark_format, **options)
     else:
         stored = spark.read.format(spark_format).schema(schema).options(**options).load(source).select(*schema.names)
-    return decode_messages(stored, kind) if file_format in MESSAGE_FORMATS else stored
+    return decode_messages(stored, kind) if file_format in MESSAGE_FORMATS and kind != BROKER_RECORDS else stored
 
 
 @dataclass(frozen=True)
