@@ -46,11 +46,6 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def constant_array(numbers: Iterable[float], element_type: str) -> Column:
-    """One or more numbers as a single literal, which is much cheaper to build and plan than a literal for each."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
-
-
 def constant_table(spark: SparkSession, records: Iterable[Mapping], fields: str) -> DataFrame:
     """A table of settings, such as templates, that executors can read without starting Python."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapemill.llm.columns import bind, single_spaced, whole_text
 from tapemill.llm.rows import document_key, keep_marked, with_keeper
-from tapemill.operators.distribution import broadcast_if_small, lookup_table
+from tapemill.operators.distribution import broadcast_if_small, lookup_table, sparse_join
 from tapemill.session import materialize
 
 _LANES = ("first", "second")
@@ -110,8 +110,8 @@ def _confirmed_groups(docs: DataFrame, polynomial: Polynomial) -> DataFrame:
     pending = materialize(with_keeper(rows, "fingerprint").drop("fingerprint"))
     confirmed = pending.limit(0)
     while True:
-        suspects = lookup_table(pending.where(F.col("group_size") > 1).select("doc", "keeper").distinct())
-        chunks = texts.join(suspects, "doc").select("doc", "keeper", _chunks(polynomial.chunk_bytes))
+        suspects = materialize(pending.where(F.col("group_size") > 1).select("doc", "keeper").distinct())
+        chunks = sparse_join(texts, suspects, ["doc"]).select("doc", "keeper", _chunks(polynomial.chunk_bytes))
         differences = materialize(_first_differences(chunks))
         if differences.isEmpty():
             return confirmed.unionByName(pending)

@@ -146,7 +146,8 @@ class Lattice:
         for start, end in zip(layers[:-1].tolist(), layers[1:].tolist()):
             edges = slice(self.first_edges[start], self.first_edges[end])
             self.log_probs[edges] += log_sums[self.targets[edges]]
-            log_sums[start:end] = np.logaddexp.reduceat(self.log_probs[edges], self.first_edges[start:end] - edges.start)
+            firsts = self.first_edges[start:end] - edges.start
+            log_sums[start:end] = np.logaddexp.reduceat(self.log_probs[edges], firsts)
         self.log_probs -= np.repeat(log_sums, degrees)
         self._shares = np.exp(self.log_probs, dtype=np.float32)
         # A node's last edge takes whatever rounding leaves over.
@@ -158,7 +159,7 @@ class Lattice:
         return range(self.first_edges[node], self.first_edges[node + 1])
 
     def descend(self, uniforms: np.ndarray) -> np.ndarray:
-        """Draw a path through every unit from one uniform number per byte. Its edges fill its first bytes; -1 follows."""
+        """Draw a path through every unit from a uniform number per byte. Its edges fill its first bytes, then -1."""
         taken = np.full(len(uniforms), -1, np.int32)
         slots, nodes = self.unit_starts[:-1], self._entries
         while len(slots):

@@ -37,7 +37,9 @@ def _kgrams(texts: DataFrame, sizes: Sequence[int], *keep: str) -> DataFrame:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], sizes: Sequence[int]) -> DataFrame:
-    records = [{**asdict(template), "template": number, "k": sizes[number]} for number, template in enumerate(templates)]
+    records = [
+        {**asdict(template), "template": number, "k": k} for number, (template, k) in enumerate(zip(templates, sizes))
+    ]
     table = constant_table(spark, records, "template: int, k: int, label: string, wording: string, min_score: double")
     return table.select("*", _words(F.col("wording")))
 
@@ -45,11 +47,12 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], sizes: S
 def _diagonals(docs: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The hits on each diagonal. One whose words differ from the template's, despite the hash, is left out."""
     index = _kgrams(templates, sizes, "template", "k", "min_score").where(F.col("size") == F.col("k"))
-    index = index.select("hash", "template", "min_score", F.col("place").alias("origin"), F.col("kgram").alias("wanted"))
+    index = index.drop("size", "k").withColumnsRenamed({"place": "origin", "kgram": "wanted"})
     hits = _kgrams(docs.select(document_key(), _words(whole_text())), sizes, "doc").join(lookup_table(index), "hash")
     true_hit = F.when(F.col("kgram") == F.col("wanted"), F.struct("origin", "place"))
     diagonal = (F.col("place") - F.col("origin")).alias("diagonal")
-    return hits.groupBy("doc", "template", "min_score", diagonal).agg(F.collect_set(true_hit).alias("hits"))
+    votes = hits.groupBy("doc", "template", "min_score", diagonal).agg(F.collect_set(true_hit).alias("hits"))
+    return votes.where(F.size("hits") > 0)
 
 
 def _merge_neighbours(diagonals: DataFrame, max_shift: int) -> DataFrame:

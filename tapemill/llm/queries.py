@@ -17,6 +17,7 @@ from tapemill.llm.sharding import assign_shards
 from tapemill.llm.simhash import near_duplicates
 from tapemill.llm.substring_dedup import remove_repeated_passages
 from tapemill.llm.tokens import Vocabulary, token_pieces
+from tapemill.session import materialize
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
@@ -59,7 +60,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     checksum = F.crc32(whole_text().cast("binary"))
     records = read_documents(spark, folder).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(records, SHARDS).select(*records.columns, law, "shard", "slot", grown_shard)
+    return assign_shards(materialize(records), SHARDS).select(*records.columns, law, "shard", "slot", grown_shard)
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:

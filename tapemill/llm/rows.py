@@ -1,20 +1,16 @@
 """Telling documents apart, numbering rows, choosing the row that stays of a group, and applying such verdicts."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.llm.columns import constant_array, free_name, whole_text
-from tapemill.operators.distribution import broadcast_if_small, lookup_table
+from tapemill.llm.columns import free_name, whole_text
+from tapemill.operators.distribution import lookup_table, number_in_place, sparse_join
 from tapemill.session import materialize
 
 DOCUMENT_KEY_TYPE = "struct<id: long, text_hash: long>"
 
-# monotonically_increasing_id() holds a row's place in its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 def document_key() -> Column:
     """The column ``doc``: the id, and a hash of the text that tells rows with the same or no id apart.
@@ -39,12 +35,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
     tie, origin = free_name(rows, "tie"), free_name(rows, "origin")
     marked = rows.withColumns({tie: _row_hash(), origin: F.spark_partition_id()})
     ranges = marked.repartitionByRange(*order, tie, origin).sortWithinPartitions(*order, tie).drop(tie, origin)
-    stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    counts = dict(stored.select(range_no.alias("range_no")).groupBy("range_no").count().collect())
-    firsts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0) + 1)), initial=0))
-    number = constant_array(firsts, "long")[range_no] + F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
-    return stored.withColumn(name, number), firsts[-1]
+    return number_in_place(materialize(ranges), name)
 
 
 def with_keeper(rows: DataFrame, group: str) -> DataFrame:
@@ -73,10 +64,10 @@ def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     marks = verdicts.groupBy(F.col("doc").alias(key)).agg(F.every("kept").alias("all"), F.some("kept").alias("some"))
     losing = materialize(marks.where(~F.col("all")))
     keyed = docs.withColumn(key, document_key())
-    untouched = keyed.join(broadcast_if_small(losing.select(key)), key, "left_anti").drop(key)
+    untouched = sparse_join(keyed, losing.select(key), [key], "left_anti").drop(key)
     thinned = losing.where("some").select(key)
     if thinned.isEmpty():
         return untouched
-    repeats = keyed.join(broadcast_if_small(thinned), key, "left_semi")
+    repeats = sparse_join(keyed, thinned, [key])
     chosen = repeats.groupBy(key).agg(F.min_by(F.struct("*"), _row_hash()).alias("row"))
     return untouched.union(chosen.select("row.*").drop(key))

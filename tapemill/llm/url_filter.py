@@ -13,7 +13,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.llm.columns import constant_array, lower_ascii, matches_of, with_fields
+from tapemill.functions.numbers import constant_array
+from tapemill.llm.columns import lower_ascii, matches_of, with_fields
 from tapemill.session import materialize
 
 NGRAM_SIZES = (3, 4, 5)
@@ -87,9 +88,8 @@ def train_url_model(
         return UrlModel([0.0], -math.inf)
     ngrams = sample.select("label", _ngrams(_host(F.col("url")), _path(F.col("url"))).alias("ngrams"))
     features = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets).transform(ngrams)
-    fitted = LogisticRegression(family="binomial", regParam=regularization, standardization=False, tol=1e-4).fit(
-        features
-    )
+    regression = LogisticRegression(family="binomial", regParam=regularization, standardization=False, tol=1e-4)
+    fitted = regression.fit(features)
     return UrlModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

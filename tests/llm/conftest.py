@@ -1,23 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Take the plans of a corpus whose lookup tables are too large to broadcast."""
-    settings = (MAX_BROADCAST_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
-
-
 @pytest.fixture(params=["odd", "empty"])
-def awkward(request, spark, without_broadcasts):
+def awkward(request, spark, no_broadcasts):
     """Odd rows or none at all, and the same as a table with clashing columns."""
     rows = odd_rows() if request.param == "odd" else []
     return rows, with_clashing_columns(documents(spark, rows))

@@ -33,7 +33,8 @@ def test_the_report_equals_a_search_at_every_place(spark, sample_folder, sample_
             if words[place : place + len(wanted)] == wanted
         ]
         places, labels = [place for place, _ in found], sorted({label for _, label in found})
-        assert row[1:6] == (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels))
+        first, last = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(found), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
         assert ("mit" in row.labels) == ("MIT License" in sample_texts[row.doc_id])
 
@@ -74,7 +75,8 @@ def test_rows_with_the_same_or_no_id_get_the_spans_of_their_own_text(spark):
 def test_odd_rows_all_come_back(awkward):
     rows, docs = awkward
     scanned = tuples(scan_licenses(docs), "doc_id", "n_words", "licenses")
-    assert Counter(row[:2] for row in scanned if row[2] == []) == Counter((id_, len(words_of(text))) for id_, text in rows)
+    expected = Counter((doc_id, len(words_of(text))) for doc_id, text in rows)
+    assert Counter(row[:2] for row in scanned if row[2] == []) == expected
 
 
 def test_a_template_without_words_is_refused(spark):

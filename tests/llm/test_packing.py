@@ -87,8 +87,9 @@ def test_word_by_word_encoding_and_cuts_at_the_limit_are_exact(spark):
 
 def test_assembled_sequences_give_the_documents_back(spark):
     texts, name = [prose(number, 3 * number) for number in range(20)], "byte_bpe_50k.json"
+    rows, vocabulary = list(enumerate(texts)), Vocabulary(read_tokenizer(name), end_id=1)
     first, again = (
-        pack_pieces(token_pieces(documents(spark, list(enumerate(texts)), parts), Vocabulary(read_tokenizer(name), 1), 64), 64)
+        pack_pieces(token_pieces(documents(spark, rows, parts), vocabulary, max_length=64), capacity=64)
         for parts in (1, 4)
     )
     assert sorted(tuples(first)) == sorted(tuples(again))

@@ -25,7 +25,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in run(spark, str(tmp_path)).collect()} == set(expected)
 
 
-@pytest.mark.parametrize("stage, odd_rows_left", list(zip(dict(STAGES).values(), [7, 9, 8, 14, None])), ids=dict(STAGES))
+@pytest.mark.parametrize(
+    ("stage", "odd_rows_left"), list(zip(dict(STAGES).values(), [7, 9, 8, 14, None])), ids=dict(STAGES)
+)
 def test_every_stage_takes_odd_rows(spark, awkward, stage, odd_rows_left):
     rows, docs = awkward
     docs = docs.withColumn("n_chars", F.lit(None).cast("long"))

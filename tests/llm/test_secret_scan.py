@@ -42,7 +42,9 @@ KEYS = {
     "ec_private_key": der(0x30, der(2, b"\1"), der(4, filler(32)), der(0xA1, der(3, filler(53)))),
     "pkcs8_private_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, filler(32)))),
     "encrypted_private_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, filler(200))),
-    "openssh_private_key": b"openssh-key-v1\0" + sized(b"none", b"none", b"") + b"\0\0\0\1" + sized(filler(51), filler(136)),
+    "openssh_private_key": b"".join(
+        [b"openssh-key-v1\0", sized(b"none", b"none", b""), (1).to_bytes(4), sized(filler(51), filler(136))]
+    ),
 }
 PUBLIC_KEY = der(0x30, ALGORITHM, der(3, filler(33)))
 
@@ -66,7 +68,8 @@ def test_the_findings_equal_a_plain_search(spark, sample_folder, sample_texts):
     for row in findings:
         spans = plain_base_spans(sample_texts[row.doc_id])
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
-        assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], hashlib.sha256(listed.encode()).hexdigest(), listed)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], digest, listed)
 
 
 def test_base_patterns_at_their_boundaries(spark):

@@ -28,7 +28,8 @@ def all_segmentations(text: str, vocabulary: PieceVocabulary, alpha: float) -> d
         pieces = [(processor.piece_to_id(rest[:length]), rest[length:]) for length in range(1, len(rest) + 1)]
         return [(piece, *later) for piece, after in pieces if piece for later in spellings(after)] if rest else [()]
 
-    weights = {ids: math.exp(alpha * vocabulary.scores[list(ids)].sum()) for ids in spellings(f" {text}".replace(" ", "▁"))}
+    marked = f" {text}".replace(" ", "▁")
+    weights = {ids: math.exp(alpha * vocabulary.scores[list(ids)].sum()) for ids in spellings(marked)}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -87,5 +88,6 @@ def test_blanks_marks_and_unbroken_runs_make_an_exact_round_trip(spark, vocabula
 
 def test_decoding_skips_ids_that_spell_nothing(spark, vocabulary):
     the, stray_byte = vocabulary.spellings.index(b" the"), int(vocabulary.byte_pieces[0xC3])
-    lists = spark.createDataFrame([([1, the, None, -1, 10**6, the, 2],), ([stray_byte],), ([],), (None,)], "ids array<int>")
+    rows = [([1, the, None, -1, 10**6, the, 2],), ([stray_byte],), ([],), (None,)]
+    lists = spark.createDataFrame(rows, "ids array<int>")
     assert tuples(lists.select(decode_pieces(F.col("ids"), vocabulary))) == [("the the",), ("\ufffd",), ("",), (None,)]

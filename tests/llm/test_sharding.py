@@ -41,7 +41,8 @@ def test_the_shuffle_depends_on_the_seed_but_not_on_the_partitioning(spark):
 
 def test_the_manifest_holds_every_document_once(spark, sample_folder, sample_texts):
     manifest = shard_manifest(spark, sample_folder)
-    expected = [(id_, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None) for id_, text in sample_texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data), "rows", None) for doc_id, data in encoded.items()]
     assert sorted(tuples(manifest, "doc_id", "size", "text_crc32", "law", "grown_shard")) == sorted(expected)
     assert_gapless(tuples(manifest, "shard", "slot"), 24)
 

@@ -53,10 +53,12 @@ def test_a_text_that_drifts_stays_in_one_chain(spark):
 def test_every_link_is_found_among_crowded_fingerprints(spark, max_distance, parts):
     draw = random.Random(1)
     centres = [draw.getrandbits(64) for _ in range(20)]
-    values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for centre in centres for flips in [*range(8)] * 3}
+    flipped = [(centre, draw.sample(range(64), flips)) for centre in centres * 3 for flips in range(8)]
+    values = {centre ^ sum(1 << bit for bit in bits) for centre, bits in flipped}
     values |= {draw.getrandbits(14) << 50 for _ in range(400)}
-    found = {frozenset(value % 2**64 for value in link) for link in tuples(hamming_links(as_table(spark, values), max_distance, parts))}
-    assert found == {frozenset(pair) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance}
+    links = tuples(hamming_links(as_table(spark, values), max_distance, parts))
+    expected = {frozenset(pair) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance}
+    assert {frozenset(value % 2**64 for value in link) for link in links} == expected
 
 
 def test_the_allocation_is_the_cheapest_valid_one():

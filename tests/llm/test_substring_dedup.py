@@ -55,7 +55,7 @@ def test_runs_periods_and_passages_around_the_window_size_are_cut_exactly(spark,
     draw, texts = random.Random(window), ["a " * window, "b " * (window + 1), "c d " * window, "e " * (window - 1)]
     for number in range(60):
         shared = prose(number, window - 1 + number % 4)
-        texts += [f"{prose(draw.random(), draw.randrange(9))} {shared} {prose(draw.random(), side)}" for side in (0, 40)]
+        texts += [f"{prose(draw.random(), draw.randrange(9))} {shared} {prose(draw.random(), end)}" for end in (0, 40)]
         texts.append(" ".join(draw.choices("xy", [1, number % 9 + 1], k=200)))
     rows = list(enumerate(texts))
     assert_cut_exactly(rows, remove_repeated_passages(documents(spark, rows), window), window)

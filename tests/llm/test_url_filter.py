@@ -15,12 +15,13 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
         name = "".join(draw.choices("bdfghklmnprtvaeiou", k=7))
         site = draw.choice(["casino", "library", "garden", "museum"])
         page = draw.choice(["warez", "news", "casino", "help", "about"])
-        urls.append((f"https://{name}-{site}.example/{page}/{draw.randrange(999)}", site == "casino" or page == "warez"))
+        url = f"https://{name}-{site}.example/{page}/{draw.randrange(999)}"
+        urls.append((url, site == "casino" or page == "warez"))
     return urls
 
 
 def test_the_model_judges_unseen_urls_by_host_and_path(spark):
-    training, held_out = (spark.createDataFrame(made_up_urls(seed, 500), "url string, blocked boolean") for seed in (1, 2))
+    training, held_out = (spark.createDataFrame(made_up_urls(seed, 500), ["url", "blocked"]) for seed in (1, 2))
     judged = tuples(judge_urls(held_out, train_url_model(training, max_examples=300)), "verdict", "blocked")
     assert sum((verdict == "block") == blocked for verdict, blocked in judged) >= 495
 
@@ -47,7 +48,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_a_rule_overrides_the_model(spark):
     pages = spark.createDataFrame([("http://a.org/",), ("http://a.com/",)], "url string")
-    assert tuples(judge_urls(pages, UrlModel([0.0], 5.0), [Rule("allow", "org")]), "verdict") == [("allow",), ("block",)]
+    judged = judge_urls(pages, UrlModel([0.0], 5.0), [Rule("allow", "org")])
+    assert tuples(judged, "verdict") == [("allow",), ("block",)]
 
 
 @pytest.mark.parametrize(
