@@ -55,7 +55,12 @@ def test_odd_rows_each_get_a_slot(awkward):
 
 
 def test_identical_rows_are_shared_among_tasks(spark):
-    assigned = assign_shards(spark.range(4000, numPartitions=8).select(F.lit(1).alias("doc_id")), 3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assigned = assign_shards(spark.range(4000, numPartitions=8).select(F.lit(1).alias("doc_id")), 3)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(Counter(tuples(assigned.select(F.spark_partition_id()))).values()) <= 1000
     assert_gapless(tuples(assigned, "shard", "slot"), 3)
 
 
