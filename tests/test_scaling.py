@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 
 from tapemill.operators import lateness
 from tapemill.operators.distribution import sparse_join
-from tapemill.schemas import SIGNALS, TICKS, TRADE_EVENTS
+from tapemill.schemas import FRAMES, SIGNALS, TICKS, TRADE_EVENTS
+from tapemill.session import materialize
 from tapemill.sources.stores import Table
+from tapemill.streaming import ingestion
 from tapemill.streaming.consumers import PortfolioService, UniqueEventService
 from tapemill.streaming.fills import FillService
 from tapemill.streaming.trading import TradingService
 from tests.comparing import as_tuples, assert_same_rows
 from tests.measuring import scanned_rows, shuffled_rows
-from tests.rows import signals, table, ticks, trade_events, write_table
+from tests.rows import frames, signals, table, ticks, trade_events, write_table
 
 HISTORY = 30_000
 
@@ -51,6 +53,19 @@ def test_late_ticks_are_found_without_sorting_the_others(spark, sliced, monkeypa
     assert max(sizes) < 100
 
 
+def test_ingestion_shuffles_each_frame_once_and_no_tick(spark, tmp_path, monkeypatch):
+    frame = '{"type":"trade","data":[%s]}' % ",".join(['{"s":"ACME","p":1,"v":1,"t":0}'] * 5)
+    service = ingestion.IngestionService(spark, "", str(tmp_path / "output"), str(tmp_path / "progress"), ["ACME"])
+    plans = []
+    monkeypatch.setattr(ingestion, "materialize", lambda rows: plans.append(rows.select("*")) or materialize(rows))
+    monkeypatch.setattr(service.ticks, "append", lambda rows, _: plans.append(rows))
+    service.process(table(spark, FRAMES, frames(*[frame] * 100)), 0)
+    parsed, appended = plans
+    assert (shuffled_rows(parsed), shuffled_rows(appended)) == (100, 0)
+    assert parsed.where("frame_text is not null").isEmpty()
+    assert sorted(row.seq for row in appended.collect()) == list(range(1, 501))
+
+
 def long_history(kind):
     """Many rows, and one more that reaches back to the oldest of them."""
     if kind is SIGNALS:
