@@ -77,7 +77,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The sequence and offset of each piece of ``docs``, with a checksum in place of its token ids."""
     definition = read_tokenizer("word_bpe_49k.json", tokenizer_folder)
-    pieces = token_pieces(docs, Vocabulary(definition, END_OF_DOCUMENT, drops_white_space=True), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, Vocabulary(definition, END_OF_DOCUMENT, splits_words=True), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -1,24 +1,30 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tapemill.llm.batches import small_batches, word_blocks
+from tapemill.llm.batches import small_batches
 from tapemill.llm.columns import whole_text
 
 ID_BYTES = 4
 
-_BATCH_BYTES = 2**21
-_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 256
+_BATCH_BYTES = 2**23
+_MOST_REMEMBERED = 2**20
+
+# A word's stem is its leading run of Latin letters, if nothing or an ASCII digit or mark follows.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_STEM_AND_REST = rf"^(?P<stem>{_LETTER}+)(?P<rest>[!-@].*)?$"
+_LETTERS = "".join(re.findall(_LETTER, bytes(range(256)).decode("latin-1")))
 
 _PIECE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -29,43 +35,76 @@ _PIECE = pa.struct(
 class Vocabulary:
     """A ``tokenizers`` definition in JSON, and the id that ends each document.
 
-    Set ``drops_white_space`` only for a tokenizer that encodes each word on its own. Words are then encoded once per
-    task instead of once per occurrence, which is several times faster.
+    Set ``splits_words`` only for a tokenizer that drops white space and encodes each run of letters on its own. Words
+    are then encoded once per task instead of once per occurrence, which is many times faster.
     """
 
     definition: bytes
     end_id: int
-    drops_white_space: bool = False
+    splits_words: bool = False
 
 
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Encoder:
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        unlimited = {**json.loads(vocabulary.definition), "truncation": None, "padding": None}
-        self._tokenizer = Tokenizer.from_str(json.dumps(unlimited))
-        self._vocabulary = vocabulary
-        self._known: dict[bytes, bytes] = {}
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+class _Memo(dict[str, bytes]):
+    """Ids that are computed when first looked up. It starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode = encode
 
-    def _encode_each(self, texts: tuple[bytes, ...]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [_as_bytes(found.ids) for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= _MOST_REMEMBERED:
+            self.clear()
+        return self.setdefault(text, self._encode(text))
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for unknown in batched(set(words).difference(self._known), _WORDS_PER_CALL):
-            self._known.update(zip(unknown, self._encode_each(unknown)))
-        return b"".join(map(self._known.__getitem__, words))
+    def of_all(self, texts: list[str]) -> pa.Array:
+        return pa.array(list(map(self.__getitem__, texts)), pa.binary())
+
+
+class _WordEncoder:
+    """Encodes a batch of texts through its distinct words.
+
+    Most of a tokenizer's time goes into normalising and splitting. A stem needs neither beyond respelling each letter,
+    so it goes straight to the tokenizer's model. All else takes the full route.
+    """
 
-    def encode(self, text: bytes) -> bytes:
-        if self._vocabulary.drops_white_space:
-            parts = [self._encode_words(words) for _, words in word_blocks(text, 0)]
-        else:
-            parts = self._encode_each((text,))
-        return b"".join([*parts, _as_bytes([self._vocabulary.end_id])])
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        normalizer, splitter, tokenize = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model.tokenize
+        letters = [normalizer.normalize_str(letter) if normalizer else letter for letter in _LETTERS]
+        spellings = [splitter.pre_tokenize_str(letter)[0][0] if splitter else letter for letter in letters]
+        self._spellings = dict(zip(map(ord, _LETTERS), spellings))
+        self._stems = _Memo(lambda stem: _as_bytes([token.id for token in tokenize(stem)]))
+        self._rests = _Memo(partial(_encode_whole, tokenizer))
+        probe = f"{_LETTERS}, it's 42 Words"
+        if self.encode(pa.array([probe])) != [_encode_whole(tokenizer, probe)]:
+            raise ValueError("The tokenizer does not encode each run of letters on its own.")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        stems, rests = stems.fill_null("").dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
+        respelled = " ".join(stems.dictionary.to_numpy(False)).translate(self._spellings).split(" ")
+        stem_ids, rest_ids = self._stems.of_all(respelled), self._rests.of_all(rests.dictionary.to_pylist())
+        return pc.binary_join_element_wise(stem_ids.take(stems.indices), rest_ids.take(rests.indices), b"")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        by_text = pc.ascii_split_whitespace(texts)
+        words = by_text.flatten().dictionary_encode()
+        ids = pa.ListArray.from_arrays(by_text.offsets, self._ids_of(words.dictionary).take(words.indices))
+        return pc.binary_join(ids, b"").to_pylist()
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[bytes]]:
+    unlimited = {**json.loads(vocabulary.definition), "truncation": None, "padding": None}
+    tokenizer = Tokenizer.from_str(json.dumps(unlimited))
+    if vocabulary.splits_words:
+        return _WordEncoder(tokenizer).encode
+    return lambda texts: [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
@@ -77,15 +116,15 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary)
+        encode, end = _encoder(vocabulary), _as_bytes([vocabulary.end_id])
         for batch in small_batches(batches, _BATCH_BYTES):
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.encode(text)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
                     part = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
                     pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -5,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tapemill.llm.batches import read_tokenizer
@@ -81,10 +83,18 @@ def test_odd_rows_are_all_packed(awkward):
 
 def test_word_by_word_encoding_and_cuts_at_the_limit_are_exact(spark):
     texts = ["a " * 4095, "a " * 4096, "it's x<|endoftext|>y <|ENDOFTEXT|> e \u0301e\u0301 ΟΔΟΣ İ\u2003\xa012,5 ''s"]
+    parts = [*map(chr, range(0x180)), *"sS'' .,aZé", "'ll", "\u0301", "\u0338", "<|endoftext|>", "the"]
+    texts += ["".join(random.Random(seed).choices(parts + [" "] * 100, k=3_000)) for seed in range(30)]
     rows = list(enumerate(texts))
     assert_packed(pack_documents(documents(spark, rows)).collect(), rows)
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word(spark):
+    vocabulary = Vocabulary(read_tokenizer("byte_bpe_50k.json"), end_id=1, splits_words=True)
+    with pytest.raises(PythonException, match="each run of letters"):
+        token_pieces(documents(spark, [(1, "a b")], 1), vocabulary, 8).collect()
+
+
 def test_assembled_sequences_give_the_documents_back(spark):
     texts, name = [prose(number, 3 * number) for number in range(20)], "byte_bpe_50k.json"
     rows, vocabulary = list(enumerate(texts)), Vocabulary(read_tokenizer(name), end_id=1)
