@@ -87,5 +87,5 @@ def test_odd_rows_keep_exactly_one_row_per_component(awkward):
     found, left = tuples(near_duplicates(docs)), drop_near_duplicates(docs)
     assert Counter(row[:3] for row in found) == expected_components(rows)
     assert left.dtypes == docs.dtypes
-    kept = Counter([-6, 1, 4, 5, 7, 7, 2**62, None])
+    kept = Counter([-6, 1, 4, 5, 7, 7, 2**62, None] if rows else [])
     assert Counter(row.doc_id for row in left.collect()) == Counter(row[0] for row in found if row[4]) == kept
