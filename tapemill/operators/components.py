@@ -7,12 +7,13 @@ steps grows with the logarithm of a component's size rather than with the length
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.operators.distribution import lookup_table
 from tapemill.session import materialize
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(least, end, "left")
+    return edges.join(lookup_table(least), end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
