@@ -1,13 +1,13 @@
 """Cutting out every passage that the corpus holds more than once, with recompression to find where to look.
 
-1. Texts are recompressed, and each window of words is represented by one of its high-level interior symbols. About ten
+1. Texts are recompressed, and each window of words is represented by one of its high-level interior symbols. Several
    neighbouring windows share one. A symbol that occurs once in the corpus proves that its windows do too.
 2. The remaining windows, whose symbol is shared, are verified by a 128-bit cryptographic digest of their words.
 3. The words under the windows that neither step found to be unique are removed.
 
 Both searches ask which keys occur exactly once. That is an aggregation which combines before the shuffle, so a passage
-in a third of all documents is no hot key. A text's unique windows are held as ``bounds``: a sorted array in which the
-starts and ends of their spans alternate.
+in a third of all documents is no hot key. The windows of a text that are still suspect are held as ``bounds``: a sorted
+array in which the starts and ends of their spans alternate. Texts without any take no part in the later joins.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,7 +24,7 @@ from tapemill.llm.batches import offsets_of, portions, word_blocks
 from tapemill.llm.columns import free_name, whole_text, with_fields
 from tapemill.llm.recompression import MAX_WINDOW, NO_ANCHOR, window_anchors
 from tapemill.llm.rows import DOCUMENT_KEY_TYPE, document_key
-from tapemill.operators.distribution import broadcast_if_small, lookup_table
+from tapemill.operators.distribution import sparse_join
 from tapemill.session import materialize
 
 _PORTION_WORDS = 2**16
@@ -34,8 +34,26 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)})
 
 
+def _span_batch(docs: pa.Array, starts: np.ndarray, windows: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
+    columns = [docs, starts.astype(np.int32), windows.astype(np.int32), keys]
+    return pa.record_batch(columns, names=["doc", "start", "windows", "key"])
+
+
+def _anchored_spans(docs: pa.Array, first_words: np.ndarray, words: list[list[bytes]], window: int) -> pa.RecordBatch:
+    """Anchors depend on nothing outside their window, so unrelated blocks of words are recompressed end to end."""
+    anchors, keys = window_anchors(np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64), window)
+    offsets = offsets_of([len(block) for block in words])
+    changes = np.union1d(np.flatnonzero(np.diff(anchors)) + 1, offsets)
+    block = np.searchsorted(offsets, changes[:-1], side="right") - 1
+    starts, ends = changes[:-1], np.minimum(changes[1:], offsets[block + 1] - window + 1)
+    real = (starts < ends) & (anchors[starts] != NO_ANCHOR)
+    block, starts, ends = block[real], starts[real], ends[real]
+    starts_in_text = starts - offsets[block] + first_words[block]
+    return _span_batch(docs.take(block), starts_in_text, ends - starts, pa.array(keys[anchors[starts]].view(np.int64)))
+
+
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Spans of consecutive windows that have the same anchor symbol, with its ``key``."""
+    """Spans of consecutive windows that have the same anchor symbol, with its ``key``; and each text's whole span."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,35 +63,21 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
                 for first_word, words in word_blocks(text.as_py(), window - 1)
                 if len(words) >= window
             )
+            all_windows = np.zeros(len(batch), np.int32)
             for portion in portions(blocks, lambda block: len(block[2]), _PORTION_WORDS):
-                # Anchors depend on nothing outside their window, so unrelated blocks can be recompressed end to end.
-                rows, first_words, words = zip(*portion)
-                hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-                anchors, keys = window_anchors(hashes, window)
-                offsets = offsets_of([len(block) for block in words])
-                changes = np.union1d(np.flatnonzero(np.diff(anchors)) + 1, offsets)
-                block = np.searchsorted(offsets, changes[:-1], side="right") - 1
-                starts, ends = changes[:-1], np.minimum(changes[1:], offsets[block + 1] - window + 1)
-                real = (starts < ends) & (anchors[starts] != NO_ANCHOR)
-                block, starts, ends = block[real], starts[real], ends[real]
-                shift = np.array(first_words)[block] - offsets[block]
-                yield pa.record_batch(
-                    {
-                        "doc": batch["doc"].take(np.array(rows)[block]),
-                        "start": (starts + shift).astype(np.int32),
-                        "windows": (ends - starts).astype(np.int32),
-                        "key": keys[anchors[starts]].view(np.int64),
-                    }
-                )
+                rows, first_words, words = map(list, zip(*portion))
+                yield _anchored_spans(batch["doc"].take(rows), np.array(first_words), words, window)
+                np.add.at(all_windows, rows, [len(block) - window + 1 for block in words])
+            yield _span_batch(batch["doc"], np.zeros_like(all_windows), all_windows, pa.nulls(len(batch), pa.int64()))
 
     return texts.mapInArrow(find, f"doc {DOCUMENT_KEY_TYPE}, start int, windows int, key long")
 
 
 def _suspect_digests(text: bytes, bounds: list[int], window: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Block by block, the starts and digests of the windows outside ``bounds``."""
+    """Block by block, the starts and digests of the windows within ``bounds``."""
     for first_word, words in word_blocks(text, window - 1):
         places = np.arange(len(words) - window + 1)
-        places = places[np.searchsorted(bounds, places + first_word, side="right") % 2 == 0]
+        places = places[np.searchsorted(bounds, places + first_word, side="right") % 2 == 1]
         if len(places):
             spaced = b" ".join(words)
             offsets = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
@@ -89,40 +93,37 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
             blocks = (
                 (row, starts, keys)
                 for row, (text, bounds) in enumerate(zip(batch["text"], batch["bounds"]))
-                for starts, keys in _suspect_digests(text.as_py(), bounds.as_py() or [], window)
+                for starts, keys in _suspect_digests(text.as_py(), bounds.as_py(), window)
             )
             for portion in portions(blocks, lambda block: len(block[2]), _PORTION_WORDS):
                 rows, starts, keys = zip(*portion)
-                row_of_window = np.repeat(rows, [len(block) for block in keys])
-                yield pa.record_batch(
-                    {
-                        "doc": batch["doc"].take(row_of_window),
-                        "start": np.concatenate(starts).astype(np.int32),
-                        "windows": np.ones(len(row_of_window), np.int32),
-                        "key": pa.array(chain.from_iterable(keys), pa.binary()),
-                    }
-                )
+                owners = batch["doc"].take(np.repeat(rows, [len(block) for block in keys]))
+                digests = pa.array(chain.from_iterable(keys), pa.binary())
+                yield _span_batch(owners, np.concatenate(starts), np.ones(len(digests)), digests)
 
     return texts.mapInArrow(digest, f"doc {DOCUMENT_KEY_TYPE}, start int, windows int, key binary")
 
 
-def _occurring_once(spans: DataFrame) -> DataFrame:
-    """``doc`` and a row for either ``bound`` of the spans whose key no other span has."""
+def _occurring_once(spans: DataFrame, *also_by: Column) -> DataFrame:
+    """``doc`` and ``bounds`` of the spans whose key no other span has, and of one for each group without a key."""
     # Flat, fixed-width aggregates keep this a hash aggregation. Of a single row, the least value is its value.
     fields = {"id": "doc.id", "text_hash": "doc.text_hash", "start": "start", "windows": "windows"}
-    by_key = spans.groupBy("key").agg(F.count("*").alias("n"), *(F.min(old).alias(new) for new, old in fields.items()))
-    bounds = F.explode(F.array("start", F.col("start") + F.col("windows"))).alias("bound")
-    return by_key.where(F.col("n") == 1).select(F.struct("id", "text_hash").alias("doc"), bounds)
+    values = (F.min(old).alias(new) for new, old in fields.items())
+    single = spans.groupBy("key", *also_by).agg(F.count("*").alias("spans"), *values).where("spans = 1 OR key IS NULL")
+    bounds = F.array("start", F.col("start") + F.col("windows"))
+    return single.select(F.struct("id", "text_hash").alias("doc"), bounds.alias("bounds"))
 
 
-def _merged(bounds: DataFrame) -> DataFrame:
-    """Gather each text's ``bounds``. Where one span ends and the next starts, the two cancel."""
-    ordered = bounds.groupBy("doc").agg(F.sort_array(F.collect_list("bound")).alias("all"))
+def _remainder(spans: DataFrame) -> DataFrame:
+    """Per text, what is left of its spans without those that lie inside them. A bound that two share cancels."""
+    # A text's spans are scattered over all tasks, so gathering them ahead of the shuffle would be wasted.
+    by_text = spans.repartition("doc").groupBy("doc")
+    gathered = by_text.agg(F.sort_array(F.flatten(F.collect_list("bounds"))).alias("all"))
 
-    def is_single(bound, index):
+    def is_single(bound: Column, index: Column) -> Column:
         return ~bound.eqNullSafe(F.get("all", index - 1)) & ~bound.eqNullSafe(F.get("all", index + 1))
 
-    return ordered.select("doc", F.filter("all", is_single).alias("bounds"))
+    return materialize(gathered.select("doc", F.filter("all", is_single).alias("bounds")).where(F.size("bounds") > 0))
 
 
 def _spans_of(marked: np.ndarray) -> np.ndarray:
@@ -133,10 +134,8 @@ def _spans_of(marked: np.ndarray) -> np.ndarray:
 def _cut(text: bytes, bounds: list[int], window: int) -> tuple:
     word_starts = np.append(_spans_of(_IN_WORD[np.frombuffer(text, np.uint8)])[:, 0], len(text))
     covered = np.zeros(len(word_starts) - 1, bool)
-    repeated = [0, *bounds, len(covered) - window + 1]
-    for start, end in zip(repeated[::2], repeated[1::2]):
-        if start < end:
-            covered[start : end + window - 1] = True
+    for start, end in zip(bounds[::2], bounds[1::2]):
+        covered[start : end + window - 1] = True
     removed = _spans_of(covered)
     kept = [0, *word_starts[removed.ravel()].tolist(), len(text)]
     rest = b"".join(text[start:end] for start, end in zip(kept[::2], kept[1::2]))
@@ -161,9 +160,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         return pa.array((_cut(text.as_py(), own.as_py() or [], window) for text, own in zip(texts, bounds)), _CUT)
 
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    by_symbol = materialize(_merged(_occurring_once(_stretches(texts, window))))
-    by_digest = _occurring_once(_suspect_windows(texts.join(broadcast_if_small(by_symbol), "doc", "left"), window))
+    suspects = _remainder(_occurring_once(_stretches(texts, window), F.when(F.isnull("key"), F.col("doc"))))
+    cleared = _occurring_once(_suspect_windows(sparse_join(texts, suspects, ["doc"]), window))
     key, bounds = free_name(docs, "doc"), free_name(docs, "bounds")
-    unique = _merged(by_digest.union(by_symbol.select("doc", F.explode("bounds")))).toDF(key, bounds)
-    joined = docs.withColumn(key, document_key()).join(lookup_table(unique), key, "left")
+    repeated = _remainder(suspects.union(cleared)).toDF(key, bounds)
+    joined = sparse_join(docs.withColumn(key, document_key()), repeated, [key], "left")
     return with_fields(joined, cut_texts(whole_text().cast("binary"), bounds)).drop(key, bounds)
