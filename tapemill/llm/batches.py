@@ -9,11 +9,23 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 _SPACE = re.compile(rb"\s")
 _BLOCK_BYTES = 2**19
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MiB at a time, unless the session already names a size.
+
+    Both sides of a task hold several copies of a batch outside the heap, which at Spark's default of 64 MiB can take an
+    executor over its memory limit.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.llm.batches import prefer_small_batches
 from tapemill.llm.columns import bind, single_spaced, whole_text
 from tapemill.llm.rows import document_key, keep_marked, with_keeper
 from tapemill.operators.distribution import broadcast_if_small, lookup_table, sparse_join
@@ -76,6 +77,7 @@ def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> Data
 
     A text's first chunk is hashed where it is read. Only the later chunks of long texts are dealt out to other tasks.
     """
+    prefer_small_batches(docs.sparkSession)
     size = polynomial.chunk_bytes
     texts = docs.select(document_key(), _normalized().alias("data"))
     head = polynomial.share(F.substring("data", 1, size), F.lit(0))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.llm.batches import prefer_small_batches
 from tapemill.llm.columns import with_fields
 from tapemill.llm.key_formats import decode_base64, is_signed_token, private_key_kind
 
@@ -85,6 +86,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         found = {row: spans for row, _, spans in _findings(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
+    prefer_small_batches(docs.sparkSession)
     return with_fields(docs, F.struct(find_secrets(F.make_valid_utf8("text")).alias("secrets")))
 
 
@@ -108,4 +110,5 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         changed = {row: _masked(text, spans, mask) for row, text, spans in _findings(texts) if spans}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(mask_secrets(F.make_valid_utf8("text")), "text"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.llm.batches import offsets_of, small_batches
+from tapemill.llm.batches import offsets_of, prefer_small_batches, small_batches
 from tapemill.llm.columns import whole_text
 from tapemill.llm.lattice import Lattice, PieceVocabulary
 
@@ -140,6 +140,7 @@ def sample_segmentations(
                 sampled = _sample_batch(batch, vocabulary, samples, alpha)
             yield sampled
 
+    prefer_small_batches(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long")
     row_seed = F.xxhash64(F.lit(seed).cast("long"), doc_id)
     texts = docs.select(doc_id.alias("doc_id"), row_seed.alias("seed"), whole_text().cast("binary").alias("text"))

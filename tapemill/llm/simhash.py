@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tapemill.llm.batches import word_blocks
+from tapemill.llm.batches import prefer_small_batches, word_blocks
 from tapemill.llm.columns import whole_text
 from tapemill.llm.hamming import BITS, hamming_links
 from tapemill.llm.rows import document_key, keep_marked, with_keeper
@@ -56,6 +56,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     fingerprinted = docs.select(document_key(), simhash(whole_text(), shingle_words).alias("fingerprint"))
     rows = materialize(fingerprinted.withColumn("row_no", F.monotonically_increasing_id()))
     distinct = materialize(rows.select("fingerprint").distinct())

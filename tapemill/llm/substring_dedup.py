@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tapemill.llm.batches import offsets_of, portions, word_blocks
+from tapemill.llm.batches import offsets_of, portions, prefer_small_batches, word_blocks
 from tapemill.llm.columns import free_name, whole_text, with_fields
 from tapemill.llm.recompression import MAX_WINDOW, NO_ANCHOR, window_anchors
 from tapemill.llm.rows import DOCUMENT_KEY_TYPE, document_key
@@ -159,6 +159,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     def cut_texts(texts: pa.Array, bounds: pa.Array) -> pa.Array:
         return pa.array((_cut(text.as_py(), own.as_py() or [], window) for text, own in zip(texts, bounds)), _CUT)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
     suspects = _remainder(_occurring_once(_stretches(texts, window), F.when(F.isnull("key"), F.col("doc"))))
     cleared = _occurring_once(_suspect_windows(sparse_join(texts, suspects, ["doc"]), window))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tapemill.llm.batches import small_batches
+from tapemill.llm.batches import prefer_small_batches, small_batches
 from tapemill.llm.columns import whole_text
 
 ID_BYTES = 4
@@ -126,5 +126,6 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
                     pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
