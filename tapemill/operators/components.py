@@ -7,24 +7,25 @@ steps grows with the logarithm of a component's size rather than with the length
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.distribution import lookup_table
+from tapemill.operators.distribution import look_up, lookup_table
 from tapemill.session import materialize
 
 
-def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(lookup_table(least), end, "left")
+def _least_neighbours(edges: DataFrame, end: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge to that end's least neighbour."""
-    return _with_least_neighbour(edges, "low").select("high", F.coalesce("least", "low").alias("low"))
+def _large_star(stored: DataFrame) -> DataFrame:
+    """Move the lower end of each edge to that end's least neighbour. The root of a large component is a hot key."""
+    edges = look_up(stored, _least_neighbours(stored, "low"), "low")
+    return edges.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all of its lower neighbours to the least of these."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(edges, "high").select(high.alias("high"), F.col("least").alias("low")).distinct()
+    joined = edges.join(lookup_table(_least_neighbours(edges, "high")), "high", "left")
+    return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

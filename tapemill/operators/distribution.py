@@ -1,4 +1,4 @@
-"""Moving and reading few rows: broadcasts behind a size check, filters ahead of joins, and numbering in place."""
+"""Moving rows sparingly and evenly: measured broadcasts, salted and filtered joins, and numbering in place."""
 
 import operator
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tapemill.functions.numbers import constant_array
 from tapemill.session import materialize
@@ -20,6 +20,10 @@ _BYTES_PER_VALUE = 16
 _MAX_TASKS_PER_SPLIT = 8
 _MAX_LISTED_VALUES = 500
 
+# The cells of a salted join grow with the table, so that only so many keys can need more than one.
+_MIN_CELL_ROWS = 2**10
+_MAX_CROWDED_KEYS = 2**18
+
 # A Bloom filter of 64-bit words. With more keys to a word than this, it would let most rows pass.
 _MIN_FILTER_WORDS = 2**16
 _MAX_KEYS_PER_WORD = 32
@@ -38,7 +42,10 @@ def _size(value: Column, data_type: DataType) -> Column:
         return reduce(operator.add, (_size(value[field.name], field.dataType) for field in data_type))
     if isinstance(data_type, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda total, item: total + _size(item, data_type.elementType))
-    elif isinstance(data_type, StringType):
+    elif isinstance(data_type, MapType):
+        keys = _size(F.map_keys(value), ArrayType(data_type.keyType))
+        content = keys + _size(F.map_values(value), ArrayType(data_type.valueType))
+    elif isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     else:
         return F.lit(_BYTES_PER_VALUE)
@@ -68,6 +75,35 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A shuffle join that deals the ``rows`` of a crowded key over many cells, and copies its partners to each.
+
+    ``rows`` are cheap to read and mostly distinct: a row's cell is a hash of its values, so a retried task chooses the
+    same one. Only the hashes of the crowded keys are broadcast. The keys must have the same types on both sides.
+    """
+    hashed, cells = F.xxhash64(*keys).alias("_key_hash"), F.coalesce("_cells", F.lit(1))
+    cell_rows = max(_MIN_CELL_ROWS, rows.count() // _MAX_CROWDED_KEYS)
+    needed = rows.groupBy(hashed).agg(F.ceil(F.count("*") / cell_rows).alias("_cells"))
+    crowded = F.broadcast(materialize(needed.where(F.col("_cells") > 1)))
+
+    def in_cells(side: DataFrame, cell: Column) -> DataFrame:
+        return side.select("*", hashed).join(crowded, "_key_hash", "left").select(*side.columns, cell.alias("_cell"))
+
+    dealt = in_cells(rows, F.pmod(F.xxhash64(*rows.columns), cells))
+    copied = in_cells(partners, F.explode(F.sequence(F.lit(0), cells - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_cell"], how).drop("_cell")
+
+
+def look_up(stored: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Left-join distinct rows to the entry of their key: by broadcast if the entries are small, and else salted."""
+    entries = materialize(entries)
+    if is_small(entries):
+        return stored.join(F.broadcast(entries), key, "left")
+    return salted_join(stored, entries, [key], "left")
+
+
 def sparse_join(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_anti"] = "inner"
 ) -> DataFrame:

@@ -44,6 +44,14 @@ def no_broadcasts(spark):
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Turn adaptive execution off, so that it neither merges small partitions nor splits large ones."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 @pytest.fixture
 def sliced(spark):
     """Treat even tiny groups as hot, so that small inputs take the path of very large ones."""

@@ -1,11 +1,13 @@
 """Work must follow what is asked for, not the size of the log or of the history behind it."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapemill.operators import lateness
-from tapemill.operators.distribution import sparse_join
+from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING, is_small, look_up, salted_join, sparse_join
 from tapemill.schemas import FRAMES, SIGNALS, TICKS, TRADE_EVENTS
 from tapemill.session import materialize
 from tapemill.sources.stores import Table
@@ -29,6 +31,31 @@ def test_rows_without_a_partner_bypass_a_sparse_join(spark, no_broadcasts, how):
     assert_same_rows(as_tuples(joined), as_tuples(rows.join(partners, "id", how)))
 
 
+@pytest.mark.parametrize("value", ["text", "binary(text)", "map(1, text)", "map(text, 1)", "array(struct(text))"])
+def test_long_values_of_any_type_count_against_the_broadcast_limit(spark, no_broadcasts, value):
+    spark.conf.set(MAX_BROADCAST_BYTES_SETTING, "1000")
+    short, long = (spark.range(1).select(F.lit("x" * length).alias("text")) for length in (10, 2_000))
+    assert is_small(short.selectExpr(value)) and not is_small(long.selectExpr(value))
+
+
+def crowded_rows(spark):
+    """A third of the rows share the key 0, and another third have none."""
+    return spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_pairs_the_same_rows_as_a_plain_one(spark, how):
+    rows, partners = crowded_rows(spark), spark.range(200).selectExpr("id DIV 2 AS key", "id AS other")
+    salted, plain = salted_join(rows, partners, ["key"], how), rows.join(partners, "key", how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
+
+
+def test_a_lookup_spreads_hot_keys_without_broadcasts_or_adaptive_execution(spark, no_broadcasts, fixed_plans):
+    joined = look_up(crowded_rows(spark), spark.range(100).selectExpr("id AS key", "id AS entry"), "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 22_000
+
+
 def test_ticks_of_undisturbed_windows_are_not_shuffled_to_their_deadlines(spark, request):
     seconds = [number / 10 for number in range(24_000)]
     seconds[5_000] = 30
@@ -98,8 +125,8 @@ def test_a_one_row_batch_reads_and_writes_little_of_a_long_history(spark, tmp_pa
     lookups = []
     for owner, name in [(Table, "read"), (FillService, "_rows_in")]:
 
-        def recorded(*arguments, look_up=getattr(owner, name), **options):
-            lookups.append(look_up(*arguments, **options))
+        def recorded(*arguments, read=getattr(owner, name), **options):
+            lookups.append(read(*arguments, **options))
             return lookups[-1]
 
         monkeypatch.setattr(owner, name, recorded)
