@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.columns import free_name, whole_text
-from tapemill.operators.distribution import lookup_table, number_in_place, sparse_join
+from tapemill.operators.distribution import look_up, number_in_place, sparse_join
 from tapemill.session import materialize
 
 DOCUMENT_KEY_TYPE = "struct<id: long, text_hash: long>"
@@ -42,11 +42,11 @@ def with_keeper(rows: DataFrame, group: str) -> DataFrame:
     """Add ``keeper`` (the key of the group's least document), ``group_size``, and ``kept`` for exactly one row each.
 
     ``rows`` are stored and have ``doc`` and a unique ``row_no``. Groups are combined before the shuffle and joined
-    back, so no task has to hold one.
+    back by broadcast or with salt, so no task receives all of a large one.
     """
     rank = F.struct(F.col("doc.id").isNull().alias("lacks_id"), "doc", "row_no")
     groups = rows.groupBy(group).agg(F.min(rank).alias("least"), F.count("*").alias("members"))
-    joined = rows.join(lookup_table(groups.where(F.col("members") > 1)), group, "left")
+    joined = look_up(rows, groups.where(F.col("members") > 1), group)
     verdicts = {
         "keeper": F.coalesce("least.doc", "doc"),
         "group_size": F.coalesce("members", F.lit(1)),
