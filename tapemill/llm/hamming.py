@@ -3,7 +3,8 @@
 Split the bits into m parts and give each a threshold of -1 or more, such that the thresholds add up to the distance
 minus m plus 1. Two fingerprints within the distance are then within the threshold in at least one part (Qin et al.,
 2018). Every such allocation finds every link, so each fingerprint chooses the one with the fewest expected candidates,
-and keeps away from parts in which it has a crowded value. Only counts of bits and of bit blocks are collected.
+and keeps away from parts in which it has a crowded value. Such values are also split over many tasks. Only counts of
+bits and of bit blocks are collected.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.llm.columns import constant_table
+from tapemill.operators.distribution import salted_join
 
 BITS = 64
 
@@ -179,4 +181,4 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, parts: int | None
     probes = probes.select("fingerprint", "part", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
     one, other = F.col("fingerprint"), F.col("other")
     verified = (other < one) & (F.bit_count(one.bitwiseXOR(other)) <= max_distance)
-    return probes.join(index.hint("merge"), ["part", "value"]).where(verified).select("fingerprint", "other")
+    return salted_join(index, probes, ["part", "value"]).where(verified).select("fingerprint", "other")

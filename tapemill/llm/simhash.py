@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash (Charikar, 2002).
 
 Copies collapse to one fingerprint before any search, so a large group of them costs one row. Links between distinct
-fingerprints are exact, and are closed into components without ever leaving the cluster.
+fingerprints are exact. The task that finds them passes on only a spanning forest, so a dense group of near copies is
+never stored pair by pair, and the forests are closed into components without ever leaving the cluster.
 """
 
 from itertools import repeat
@@ -14,10 +15,11 @@ from xxhash import xxh64_intdigest
 
 from tapemill.llm.batches import prefer_small_batches, word_blocks
 from tapemill.llm.columns import whole_text
+from tapemill.llm.forests import spanning_links
 from tapemill.llm.hamming import BITS, hamming_links
 from tapemill.llm.rows import document_key, keep_marked, with_keeper
 from tapemill.operators.components import connected_components
-from tapemill.operators.distribution import lookup_table
+from tapemill.operators.distribution import look_up
 from tapemill.session import materialize
 
 SEED = 42
@@ -60,10 +62,10 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     fingerprinted = docs.select(document_key(), simhash(whole_text(), shingle_words).alias("fingerprint"))
     rows = materialize(fingerprinted.withColumn("row_no", F.monotonically_increasing_id()))
     distinct = materialize(rows.select("fingerprint").distinct())
-    links = hamming_links(distinct, max_distance)
+    links = spanning_links(hamming_links(distinct, max_distance))
     components = connected_components(distinct, "fingerprint", links, "fingerprint", "other")
-    merged = lookup_table(components.where(F.col("component") != F.col("fingerprint")))
-    members = rows.join(merged, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    merged = components.where(F.col("component") != F.col("fingerprint"))
+    members = look_up(rows, merged, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
     return with_keeper(materialize(members), "component")
 
 

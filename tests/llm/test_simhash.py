@@ -61,6 +61,13 @@ def test_every_link_is_found_among_crowded_fingerprints(spark, max_distance, par
     assert {frozenset(value % 2**64 for value in link) for link in links} == expected
 
 
+def test_no_link_is_lost_where_a_crowded_value_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tapemill.operators.distribution._MIN_CELL_ROWS", 5)
+    values = {1 << one | 1 << other for one, other in product(range(0, 64, 2), repeat=2)}
+    expected = {frozenset(pair) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= 3}
+    assert set(map(frozenset, tuples(hamming_links(as_table(spark, values), 3)))) == expected
+
+
 def test_the_allocation_is_the_cheapest_valid_one():
     costs = np.random.default_rng(0).exponential(size=(3, 4, 50)).cumsum(axis=1)
 
