@@ -20,6 +20,7 @@ ID_BYTES = 4
 
 _BATCH_BYTES = 2**23
 _MOST_REMEMBERED = 2**20
+_MOST_REMEMBERED_BYTES = 2**25
 
 # A word's stem is its leading run of Latin letters, if nothing or an ASCII digit or mark follows.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -53,15 +54,21 @@ def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 class _Memo(dict[str, bytes]):
-    """Ids that are computed when first looked up. It starts afresh when it is full."""
+    """Ids that are computed when first looked up. It starts afresh when it is full.
+
+    Sizes count as well as entries, since in a script without spaces a single word can be a whole paragraph.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
+        self._encode, self._size = encode, 0
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= _MOST_REMEMBERED:
+        if len(self) >= _MOST_REMEMBERED or self._size >= _MOST_REMEMBERED_BYTES:
             self.clear()
-        return self.setdefault(text, self._encode(text))
+            self._size = 0
+        ids = self[text] = self._encode(text)
+        self._size += len(text) + len(ids)
+        return ids
 
     def of_all(self, texts: list[str]) -> pa.Array:
         return pa.array(list(map(self.__getitem__, texts)), pa.binary())

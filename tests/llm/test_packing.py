@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from tapemill.llm import tokens
 from tapemill.llm.batches import read_tokenizer
 from tapemill.llm.packing import assemble_sequences, pack_pieces, plan_best_fit
 from tapemill.llm.queries import pack_documents, packed_pieces
@@ -89,6 +90,13 @@ def test_word_by_word_encoding_and_cuts_at_the_limit_are_exact(spark):
     assert_packed(pack_documents(documents(spark, rows)).collect(), rows)
 
 
+def test_long_words_do_not_pile_up_in_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_REMEMBERED_BYTES", 10_000)
+    memo, words = tokens._Memo(str.encode), [f"{number:01000}" for number in range(100)] * 2
+    assert memo.of_all(words).to_pylist() == [word.encode() for word in words]
+    assert len(memo) <= 5
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word(spark):
     vocabulary = Vocabulary(read_tokenizer("byte_bpe_50k.json"), end_id=1, splits_words=True)
     with pytest.raises(PythonException, match="each run of letters"):
