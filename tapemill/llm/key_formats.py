@@ -2,6 +2,7 @@
 
 import base64
 import json
+import re
 
 # Tags of the distinguished encoding rules (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -13,6 +14,9 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# A block of base64 in a key or certificate file (RFC 7468).
+_ARMOURED_BLOCK = re.compile(r"-----BEGIN [A-Z ]+-----([A-Za-z0-9+/\s]*+)[=\s]*+-----END ", re.ASCII)
+
 # The least and greatest size of a token's signature in bytes, by algorithm (RFC 7518, 8037 and 8812).
 _SIGNATURE_SIZES = {
     "HS256": (32, 32),
@@ -95,6 +99,20 @@ def private_key_kind(data: bytes) -> str | None:
         return None
 
 
+def _decoded(digits: str) -> bytes:
+    """The data that base64 digits spell, or none if there cannot be that many."""
+    return b"" if len(digits.rstrip("=")) % 4 == 1 else decode_base64(digits)
+
+
+def encoded_key_kind(digits: str) -> str | None:
+    """The format of the private key that base64 digits spell, bare or as a whole key file with nothing after it."""
+    data = _decoded(digits)
+    if not data.rstrip().endswith(b"-----"):
+        return private_key_kind(data)
+    blocks = (_decoded("".join(block.split())) for block in _ARMOURED_BLOCK.findall(data.decode("latin-1")))
+    return next(filter(None, map(private_key_kind, blocks)), None)
+
+
 def is_signed_token(text: str) -> bool:
     """Whether three base64 parts hold a JSON header that names an algorithm, a payload, and a signature of its size."""
     try:

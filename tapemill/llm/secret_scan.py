@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapemill.llm.batches import prefer_small_batches
 from tapemill.llm.columns import with_fields
-from tapemill.llm.key_formats import decode_base64, is_signed_token, private_key_kind
+from tapemill.llm.key_formats import encoded_key_kind, is_signed_token, private_key_kind
 
 # By kind, a pattern whose one group is the secret, and the fewest characters that the secret may have.
 BASE_PATTERNS = {
@@ -23,13 +23,14 @@ BASE_PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 
-# Every key format opens with a sequence tag or a magic word, which fixes how its base64 and hex start. Base64 may be
-# wrapped over lines, also with the escapes of a JSON string.
+# Every key format opens with a sequence tag, a magic word or a line of dashes, which fixes how its base64 and hex
+# start. Base64 may be wrapped over lines, also with the escapes of a JSON string.
 _LINE_BREAK = r"(?:\\[rn]|[\t\n\r ])+"
 _BASE64 = re.compile(
-    rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?=M[A-I][A-Za-z0-9+/]{{38}}|b3BlbnNzaC1rZXktdjEA)"
-    rf"((?:[A-Za-z0-9+/]{{40,}}+{_LINE_BREAK})*+)[A-Za-z0-9+/]*+={{0,2}}"
+    rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?=M[A-I][A-Za-z0-9+/]{{38}}|b3BlbnNzaC1rZXktdjEA|LS0tLS1CRUdJTi)"
+    rf"(?:[A-Za-z0-9+/]{{40,}}+{_LINE_BREAK})*+[A-Za-z0-9+/]*+={{0,2}}"
 )
+_LINE = re.compile(rf"([A-Za-z0-9+/=]+)(?:{_LINE_BREAK})?")
 _HEX = re.compile(r"(?<![0-9a-f])(?:30|6f70656e737368)[0-9a-f]{40,}", re.ASCII | re.IGNORECASE)
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{12,}+\.[\w-]*+\.[\w-]{40,}", re.ASCII)
 
@@ -47,19 +48,20 @@ def _base_spans(text: str) -> Iterator[Span]:
         yield from ((kind, *match.span(1)) for match in matches if len(match[1]) >= shortest)
 
 
-def _base64_key(candidate: re.Match) -> Span | None:
-    """A key's last line may be short, or it may be full and followed by an unrelated word."""
-    for end in (candidate.end(), candidate.end(1)):
-        lines = re.split(f"({_LINE_BREAK})", candidate.string[candidate.start() : end])
-        lines = lines if lines[-1] else lines[:-2]
-        digits = "".join(lines[::2]).rstrip("=")
-        if len(digits) % 4 != 1 and (kind := private_key_kind(decode_base64(digits))):
-            return kind, candidate.start(), candidate.start() + sum(map(len, lines))
-    return None
+def _key_in(lines: list[re.Match]) -> list[Span]:
+    kind = encoded_key_kind("".join(line[1] for line in lines))
+    return [(kind, lines[0].start(1), lines[-1].end(1))] if kind else []
+
+
+def _base64_keys(candidate: re.Match) -> list[Span]:
+    """A candidate may be a wrapped key, such a key and an unrelated word, or a list with one key to a line."""
+    lines = list(_LINE.finditer(candidate.string, *candidate.span()))
+    return _key_in(lines) or _key_in(lines[:-1]) or [span for line in lines for span in _key_in([line])]
 
 
 def _confirmed_spans(text: str) -> Iterator[Span]:
-    yield from filter(None, map(_base64_key, _BASE64.finditer(text)))
+    for candidate in _BASE64.finditer(text):
+        yield from _base64_keys(candidate)
     for match in _HEX.finditer(text):
         if len(match[0]) % 2 == 0 and (kind := private_key_kind(bytes.fromhex(match[0]))):
             yield kind, *match.span()

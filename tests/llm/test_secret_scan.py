@@ -89,6 +89,23 @@ def test_a_key_must_be_complete(kind, key):
     assert not any(private_key_kind(key[:size]) for size in range(len(key)))
 
 
+def test_each_key_of_a_list_without_padding_is_found(spark):
+    key, noise = (base64.b64encode(data).decode() for data in (KEYS["pkcs8_private_key"], filler(48)))
+    assert "=" not in key
+    assert secrets_in(spark, [f"{key}\n{noise}\n{key} {key} end"]) == [[("pkcs8_private_key", key)] * 3]
+
+
+def test_a_key_file_is_found_under_a_second_layer_of_base64(spark):
+    def setting(*blocks: bytes) -> str:
+        armoured = (b"-----BEGIN KEY-----\n" + base64.encodebytes(block) + b"-----END KEY-----\n" for block in blocks)
+        return base64.b64encode(b"".join(armoured)).decode()
+
+    values = {kind: setting(PUBLIC_KEY, key) for kind, key in KEYS.items()}
+    cases = {f"key-data: {value}\nname: test": [(kind, value)] for kind, value in values.items()}
+    cases |= {setting(PUBLIC_KEY): [], setting(RSA[:-1]): []}
+    assert secrets_in(spark, list(cases)) == list(cases.values())
+
+
 def test_keys_are_found_bare_wrapped_escaped_and_in_hex(spark):
     cases = {}
     for kind, key in KEYS.items():
