@@ -68,6 +68,26 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
+def _sample_fraction(spark: SparkSession) -> float:
+    return min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows(spark))
+
+
+def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Where rows with the same ``key`` are copies, leave one of each hot key, ahead of a sort that would gather them.
+
+    They combine where they are read. A thin sample names at most one key per task, so no other exceeds a task's share.
+    """
+    spark = rows.sparkSession
+    fraction = _sample_fraction(spark)
+    counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
+    largest = counts.where(F.col("count") > min_hot_rows(spark) * fraction).orderBy(F.desc("count"))
+    hot_keys = [row[key] for row in largest.take(task_count(spark))]
+    if not hot_keys:
+        return rows
+    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys)
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates([key]))
+
+
 def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
@@ -79,7 +99,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     bounds everything which is collected here or broadcast later.
     """
     spark = rows.sparkSession
-    fraction = min(1.0, _SLICES_PER_HOT_LIMIT * _SAMPLES_PER_SLICE / min_hot_rows(spark))
+    fraction = _sample_fraction(spark)
     sample = rows.select(*keys, _place(order).alias("_place")).sample(fraction, seed=1).persist()
     try:
         sampled = sample.count()

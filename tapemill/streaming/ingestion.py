@@ -14,6 +14,7 @@ from tapemill.operators.frames import (
     rejection_reason,
     watchlist_ticks,
 )
+from tapemill.operators.ordered import without_hot_copies
 from tapemill.schemas import FRAMES, INT, LONG, TICKS, record
 from tapemill.session import concurrently, materialize
 from tapemill.sources.stores import Log
@@ -41,8 +42,9 @@ class IngestionService(Service):
         self._seen = Log(self.spark, f"{self.progress}/seen_frames", record(frame_no=LONG), "frame_no")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        frames = self._seen.unseen(without_hot_copies(rows, "frame_no"), batch)
         # The one shuffle both brings repeats together and puts the frames in order. Ticks are numbered where they lie.
-        frames = self._seen.unseen(rows, batch).repartitionByRange("frame_no").dropDuplicates(["frame_no"])
+        frames = frames.repartitionByRange("frame_no").dropDuplicates(["frame_no"])
         text_if_rejected = F.when(rejection_reason().isNotNull(), F.col("frame_text"))
         parsed = parse_frames(frames.sortWithinPartitions("frame_no")).withColumn("frame_text", text_if_rejected)
         parsed = materialize(parsed)

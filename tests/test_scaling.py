@@ -93,6 +93,16 @@ def test_ingestion_shuffles_each_frame_once_and_no_tick(spark, tmp_path, monkeyp
     assert sorted(row.seq for row in appended.collect()) == list(range(1, 501))
 
 
+def test_the_copies_of_a_much_repeated_frame_combine_before_they_are_shuffled(spark, sliced, tmp_path, monkeypatch):
+    first, *others = frames(*['{"type":"trade","data":[{"s":"ACME","p":1,"v":1,"t":0}]}'] * 20)
+    service = ingestion.IngestionService(spark, "", str(tmp_path / "output"), str(tmp_path / "progress"), ["ACME"])
+    plans = []
+    monkeypatch.setattr(ingestion, "materialize", lambda rows: plans.append(rows.select("*")) or materialize(rows))
+    service.process(table(spark, FRAMES, [first] * 3_000 + others * 2), 0)
+    assert shuffled_rows(plans[0]) < 300
+    assert as_tuples(service.ticks.read().orderBy("frame_no").select("seq")) == [(seq,) for seq in range(1, 21)]
+
+
 def long_history(kind):
     """Many rows, and one more that reaches back to the oldest of them."""
     if kind is SIGNALS:
