@@ -44,6 +44,9 @@ class Vocabulary:
     end_id: int
     splits_words: bool = False
 
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps({**json.loads(self.definition), "truncation": None, "padding": None}))
+
 
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -106,10 +109,8 @@ class _WordEncoder:
         return pc.binary_join(ids, b"").to_pylist()
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[bytes]]:
-    unlimited = {**json.loads(vocabulary.definition), "truncation": None, "padding": None}
-    tokenizer = Tokenizer.from_str(json.dumps(unlimited))
-    if vocabulary.splits_words:
+def _encoder(tokenizer: Tokenizer, splits_words: bool) -> Callable[[pa.Array], list[bytes]]:
+    if splits_words:
         return _WordEncoder(tokenizer).encode
     return lambda texts: [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
 
@@ -121,9 +122,12 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     are cut, into full pieces and a rest. A null or empty text is the end id alone. Every row gives its pieces, also
     one that is repeated or has no id.
     """
+    # A broadcast is loaded once per Python worker, however many tasks that worker runs.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(vocabulary.tokenizer())
+    splits_words, end = vocabulary.splits_words, _as_bytes([vocabulary.end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(vocabulary), _as_bytes([vocabulary.end_id])
+        encode = _encoder(tokenizer.value, splits_words)
         for batch in small_batches(batches, _BATCH_BYTES):
             pieces = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
