@@ -1,13 +1,15 @@
 """Cutting out every passage that the corpus holds more than once, with recompression to find where to look.
 
-1. Texts are recompressed, and each window of words is represented by one of its high-level interior symbols. Several
-   neighbouring windows share one. A symbol that occurs once in the corpus proves that its windows do too.
-2. The remaining windows, whose symbol is shared, are verified by a 128-bit cryptographic digest of their words.
-3. The words under the windows that neither step found to be unique are removed.
-
-Both searches ask which keys occur exactly once. That is an aggregation which combines before the shuffle, so a passage
-in a third of all documents is no hot key. The windows of a text that are still suspect are held as ``bounds``: a sorted
-array in which the starts and ends of their spans alternate. Texts without any take no part in the later joins.
+1. Texts are recompressed, and each window of words is represented by one of its high-level interior symbols. The
+   neighbouring windows that share one form a *stretch*. A symbol that occurs once proves that its windows do too.
+2. Stretches with a shared symbol are verified whole, by a 128-bit cryptographic digest of their words. That settles
+   copies and the inside of every long repeat.
+3. Where a symbol's stretches differ, as at the ends of a repeat, one of each kind is verified window by window.
+4. The words under the windows that no step found to be unique are removed.
+
+The stretches of a crowded symbol are split over many tasks, and window digests combine before the shuffle, so a passage
+in a third of all documents is no hot key. A set of a text's windows is held as *bounds*: a sorted array in which the
+starts and ends of its spans alternate. Texts without any take no part in the later joins.
 """
 
 from collections.abc import Iterator
@@ -16,12 +18,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tapemill.llm.batches import offsets_of, portions, prefer_small_batches, word_blocks
-from tapemill.llm.columns import free_name, whole_text, with_fields
+from tapemill.llm.columns import bind, free_name, whole_text, with_fields
 from tapemill.llm.recompression import MAX_WINDOW, NO_ANCHOR, window_anchors
 from tapemill.llm.rows import DOCUMENT_KEY_TYPE, document_key
 from tapemill.operators.distribution import sparse_join
@@ -30,30 +32,46 @@ from tapemill.session import materialize
 _PORTION_WORDS = 2**16
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
+# Crowded symbols are looked for in a sample. They decide where stretches are compared, and never the result.
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_STRETCHES = 32
+_MAX_CROWDED_SYMBOLS = 2**18
+
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)})
 
 
-def _span_batch(docs: pa.Array, starts: np.ndarray, windows: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
-    columns = [docs, starts.astype(np.int32), windows.astype(np.int32), keys]
-    return pa.record_batch(columns, names=["doc", "start", "windows", "key"])
+def _digests(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The digest of the words from each start up to its end."""
+    spaced = b" ".join(words)
+    offsets = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+    passages = zip(offsets[starts].tolist(), (offsets[ends] - 1).tolist())
+    return pa.array([blake2b(spaced[start:end], digest_size=16).digest() for start, end in passages], pa.binary())
 
 
-def _anchored_spans(docs: pa.Array, first_words: np.ndarray, words: list[list[bytes]], window: int) -> pa.RecordBatch:
+def _stretch_batch(docs: pa.Array, first_words: np.ndarray, blocks: list[list[bytes]], window: int) -> pa.RecordBatch:
     """Anchors depend on nothing outside their window, so unrelated blocks of words are recompressed end to end."""
-    anchors, keys = window_anchors(np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64), window)
-    offsets = offsets_of([len(block) for block in words])
+    words = list(chain.from_iterable(blocks))
+    anchors, symbols = window_anchors(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), window)
+    offsets = offsets_of([len(block) for block in blocks])
     changes = np.union1d(np.flatnonzero(np.diff(anchors)) + 1, offsets)
     block = np.searchsorted(offsets, changes[:-1], side="right") - 1
     starts, ends = changes[:-1], np.minimum(changes[1:], offsets[block + 1] - window + 1)
-    real = (starts < ends) & (anchors[starts] != NO_ANCHOR)
+    real = starts < ends
     block, starts, ends = block[real], starts[real], ends[real]
-    starts_in_text = starts - offsets[block] + first_words[block]
-    return _span_batch(docs.take(block), starts_in_text, ends - starts, pa.array(keys[anchors[starts]].view(np.int64)))
+    return pa.record_batch(
+        {
+            "doc": docs.take(block),
+            "start": (starts - offsets[block] + first_words[block]).astype(np.int32),
+            "windows": (ends - starts).astype(np.int32),
+            "symbol": pa.array(symbols.view(np.int64)).take(pa.array(np.ma.masked_equal(anchors[starts], NO_ANCHOR))),
+            "digest": _digests(words, starts, ends + window - 1),
+        }
+    )
 
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Spans of consecutive windows that have the same anchor symbol, with its ``key``; and each text's whole span."""
+    """Spans of consecutive windows that have the same anchor ``symbol`` or none, with the ``digest`` of their words."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,67 +81,117 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
                 for first_word, words in word_blocks(text.as_py(), window - 1)
                 if len(words) >= window
             )
-            all_windows = np.zeros(len(batch), np.int32)
             for portion in portions(blocks, lambda block: len(block[2]), _PORTION_WORDS):
                 rows, first_words, words = map(list, zip(*portion))
-                yield _anchored_spans(batch["doc"].take(rows), np.array(first_words), words, window)
-                np.add.at(all_windows, rows, [len(block) - window + 1 for block in words])
-            yield _span_batch(batch["doc"], np.zeros_like(all_windows), all_windows, pa.nulls(len(batch), pa.int64()))
+                yield _stretch_batch(batch["doc"].take(rows), np.array(first_words), words, window)
+
+    return texts.mapInArrow(find, f"doc {DOCUMENT_KEY_TYPE}, start int, windows int, symbol long, digest binary")
+
+
+def _stretches_in_cells(texts: DataFrame, window: int) -> DataFrame:
+    """All stretches. Those with a crowded symbol or none have their input partition as ``cell``, the others null."""
+    sampled = _stretches(texts.sample(_SAMPLE_SHARE, seed=0), window).groupBy("symbol").count()
+    frequent = sampled.where(F.col("count") >= _MIN_SAMPLED_STRETCHES).orderBy(F.desc("count"), "symbol")
+    crowded = F.broadcast(materialize(frequent.limit(_MAX_CROWDED_SYMBOLS)))
+    cell = F.when(F.isnotnull("count") | F.isnull("symbol"), F.spark_partition_id())
+    return _stretches(texts, window).join(crowded, "symbol", "left").withColumn("cell", cell).drop("count")
+
+
+def _compared(stretches: DataFrame) -> DataFrame:
+    """The stretches that may be repeated, after comparing those with the same symbol and cell.
+
+    One that has an equal is repeated. If its symbol may also stand in other words, the first of such equals is the
+    ``witness`` for their windows, and a stretch without an equal is ``doubtful``.
+    """
+    order = Window.partitionBy("symbol", "cell").orderBy("digest", "doc", "start")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def as_before(name: str) -> Column:
+        return F.lag(name).over(order).eqNullSafe(F.col(name))
+
+    marked = stretches.withColumns(
+        {
+            "follows": as_before("digest"),
+            "leads": F.lead("digest").over(order).eqNullSafe(F.col("digest")),
+            "varies": F.isnotnull("cell") | (F.first("digest").over(whole) != F.last("digest").over(whole)),
+            "repeated_row": as_before("doc") & as_before("start"),
+        }
+    )
+    follows, leads, varies = F.col("follows"), F.col("leads"), F.col("varies")
+    return marked.where((follows | leads | varies) & ~F.col("repeated_row")).select(
+        "doc",
+        F.array("start", F.col("start") + F.col("windows")).alias("span"),
+        (varies & ~follows & leads).alias("witness"),
+        (varies & ~follows & ~leads).alias("doubtful"),
+    )
+
+
+def _merged(spans: Column) -> Column:
+    """The bounds of a list of spans. A bound that two share cancels: neighbours join, and an inner span is cut out."""
 
-    return texts.mapInArrow(find, f"doc {DOCUMENT_KEY_TYPE}, start int, windows int, key long")
+    def singles(ordered: Column) -> Column:
+        def is_single(bound: Column, index: Column) -> Column:
+            return ~bound.eqNullSafe(F.get(ordered, index - 1)) & ~bound.eqNullSafe(F.get(ordered, index + 1))
 
+        return F.filter(ordered, is_single)
 
-def _suspect_digests(text: bytes, bounds: list[int], window: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Block by block, the starts and digests of the windows within ``bounds``."""
+    return bind(F.sort_array(F.flatten(spans)), singles)
+
+
+def _suspects(compared: DataFrame) -> DataFrame:
+    """Per text, the ``bounds`` of all windows that may be repeated, and of the ``witness`` and ``doubtful`` ones."""
+    roles = {"bounds": F.lit(True), "witness": F.col("witness"), "doubtful": F.col("doubtful")}
+    bounds = (_merged(F.collect_set(F.when(holds, F.col("span")))).alias(role) for role, holds in roles.items())
+    # A text's spans are scattered over all tasks, so gathering them ahead of the shuffle would be wasted.
+    return materialize(compared.repartition("doc").groupBy("doc").agg(*bounds))
+
+
+def _within(bounds: list[int], places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, places, side="right") % 2 == 1
+
+
+def _open_windows(text: bytes, witness: list[int], doubtful: list[int], window: int) -> Iterator[tuple]:
+    """Block by block, for the windows within either bounds: their starts, whether they are doubtful, their digests."""
     for first_word, words in word_blocks(text, window - 1):
-        places = np.arange(len(words) - window + 1)
-        places = places[np.searchsorted(bounds, places + first_word, side="right") % 2 == 1]
+        starts = np.arange(len(words) - window + 1) + first_word
+        is_doubtful = _within(doubtful, starts)
+        places = np.flatnonzero(is_doubtful | _within(witness, starts))
         if len(places):
-            spaced = b" ".join(words)
-            offsets = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
-            passages = zip(offsets[places].tolist(), (offsets[places + window] - 1).tolist())
-            yield places + first_word, [blake2b(spaced[start:end], digest_size=16).digest() for start, end in passages]
+            yield starts[places].astype(np.int32), is_doubtful[places], _digests(words, places, places + window)
 
 
-def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Each window that is not yet known to be unique, with its digest as ``key``."""
+def _window_digests(texts: DataFrame, window: int) -> DataFrame:
+    """The ``digest`` of each window that is doubtful or a witness."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = (
-                (row, starts, keys)
-                for row, (text, bounds) in enumerate(zip(batch["text"], batch["bounds"]))
-                for starts, keys in _suspect_digests(text.as_py(), bounds.as_py(), window)
+                (row, *found)
+                for row, values in enumerate(zip(batch["text"], batch["witness"], batch["doubtful"]))
+                for found in _open_windows(*(value.as_py() for value in values), window)
             )
-            for portion in portions(blocks, lambda block: len(block[2]), _PORTION_WORDS):
-                rows, starts, keys = zip(*portion)
-                owners = batch["doc"].take(np.repeat(rows, [len(block) for block in keys]))
-                digests = pa.array(chain.from_iterable(keys), pa.binary())
-                yield _span_batch(owners, np.concatenate(starts), np.ones(len(digests)), digests)
+            for portion in portions(blocks, lambda block: len(block[1]), _PORTION_WORDS):
+                rows, starts, doubtful, digests = zip(*portion)
+                owners = batch["doc"].take(np.repeat(rows, [len(block) for block in starts]))
+                columns = [owners, np.concatenate(starts), np.concatenate(doubtful), pa.concat_arrays(digests)]
+                yield pa.record_batch(columns, names=["doc", "start", "doubtful", "digest"])
 
-    return texts.mapInArrow(digest, f"doc {DOCUMENT_KEY_TYPE}, start int, windows int, key binary")
+    return texts.mapInArrow(digest, f"doc {DOCUMENT_KEY_TYPE}, start int, doubtful boolean, digest binary")
 
 
-def _occurring_once(spans: DataFrame, *also_by: Column) -> DataFrame:
-    """``doc`` and ``bounds`` of the spans whose key no other span has, and of one for each group without a key."""
+def _occurring_once(windows: DataFrame) -> DataFrame:
+    """``doc`` and ``bounds`` of each doubtful window whose digest no other window has."""
     # Flat, fixed-width aggregates keep this a hash aggregation. Of a single row, the least value is its value.
-    fields = {"id": "doc.id", "text_hash": "doc.text_hash", "start": "start", "windows": "windows"}
-    values = (F.min(old).alias(new) for new, old in fields.items())
-    single = spans.groupBy("key", *also_by).agg(F.count("*").alias("spans"), *values).where("spans = 1 OR key IS NULL")
-    bounds = F.array("start", F.col("start") + F.col("windows"))
-    return single.select(F.struct("id", "text_hash").alias("doc"), bounds.alias("bounds"))
+    fields = {"id": "doc.id", "text_hash": "doc.text_hash", "start": "start"}
+    values = (F.min(F.when(F.col("doubtful"), F.col(old))).alias(new) for new, old in fields.items())
+    single = windows.groupBy("digest").agg(F.count("*").alias("uses"), *values).where("uses = 1 AND start IS NOT NULL")
+    return single.select(F.struct("id", "text_hash").alias("doc"), F.array("start", F.col("start") + 1).alias("bounds"))
 
 
 def _remainder(spans: DataFrame) -> DataFrame:
-    """Per text, what is left of its spans without those that lie inside them. A bound that two share cancels."""
-    # A text's spans are scattered over all tasks, so gathering them ahead of the shuffle would be wasted.
-    by_text = spans.repartition("doc").groupBy("doc")
-    gathered = by_text.agg(F.sort_array(F.flatten(F.collect_list("bounds"))).alias("all"))
-
-    def is_single(bound: Column, index: Column) -> Column:
-        return ~bound.eqNullSafe(F.get("all", index - 1)) & ~bound.eqNullSafe(F.get("all", index + 1))
-
-    return materialize(gathered.select("doc", F.filter("all", is_single).alias("bounds")).where(F.size("bounds") > 0))
+    """Per text, what is left of its spans without those that lie inside them."""
+    left = spans.repartition("doc").groupBy("doc").agg(_merged(F.collect_list("bounds")).alias("bounds"))
+    return materialize(left.where(F.size("bounds") > 0))
 
 
 def _spans_of(marked: np.ndarray) -> np.ndarray:
@@ -161,9 +229,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
-    suspects = _remainder(_occurring_once(_stretches(texts, window), F.when(F.isnull("key"), F.col("doc"))))
-    cleared = _occurring_once(_suspect_windows(sparse_join(texts, suspects, ["doc"]), window))
+    suspects = _suspects(_compared(_stretches_in_cells(texts, window)))
+    unsettled = suspects.where(F.size("witness") + F.size("doubtful") > 0).drop("bounds")
+    cleared = _occurring_once(_window_digests(sparse_join(texts, unsettled, ["doc"]), window))
     key, bounds = free_name(docs, "doc"), free_name(docs, "bounds")
-    repeated = _remainder(suspects.union(cleared)).toDF(key, bounds)
+    repeated = _remainder(suspects.select("doc", "bounds").union(cleared)).toDF(key, bounds)
     joined = sparse_join(docs.withColumn(key, document_key()), repeated, [key], "left")
     return with_fields(joined, cut_texts(whole_text().cast("binary"), bounds)).drop(key, bounds)

@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tapemill.llm import substring_dedup
 from tapemill.llm.queries import repeated_passage_cuts
 from tapemill.llm.queries_sql import REPEATED_PASSAGE_CUTS
 from tapemill.llm.recompression import NO_ANCHOR, window_anchors
+from tapemill.llm.rows import document_key
 from tapemill.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import documents, prose, tuples, words_of
@@ -61,6 +64,38 @@ def test_runs_periods_and_passages_around_the_window_size_are_cut_exactly(spark,
     assert_cut_exactly(rows, remove_repeated_passages(documents(spark, rows), window), window)
 
 
+def keyed_texts(docs):
+    return docs.select(document_key(), F.col("text").cast("binary").alias("text"))
+
+
+@pytest.mark.parametrize("crowded_from", [1, 4, 10**6])
+def test_copies_and_edited_copies_are_cut_exactly_whichever_symbols_are_crowded(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(substring_dedup, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(substring_dedup, "_MIN_SAMPLED_STRETCHES", crowded_from)
+    draw, texts = random.Random(0), []
+    for number in range(40):
+        words = prose(number, 150).split()
+        texts += [" ".join(words)] * (number % 4)
+        for _ in range(number % 3):
+            texts.append(" ".join(word if draw.random() < 0.98 else str(draw.random()) for word in words))
+    rows = list(enumerate(texts))
+    rows += rows[::9] * 2
+    assert_cut_exactly(rows, remove_repeated_passages(documents(spark, rows)), 35)
+
+
+def test_copies_are_settled_without_looking_at_single_windows(spark):
+    texts = keyed_texts(documents(spark, [(number, prose(number // 2, 2_000)) for number in range(20)]))
+    compared = substring_dedup._compared(substring_dedup._stretches_in_cells(texts, 35)).collect()
+    assert sum(row.span[1] - row.span[0] for row in compared) == 20 * (2_000 - 34)
+    assert sum(row.span[1] - row.span[0] for row in compared if row.witness or row.doubtful) < 400
+
+
+def test_a_passage_in_very_many_texts_is_split_over_tasks(spark):
+    docs = spark.range(8_000, numPartitions=8).select(F.col("id").alias("doc_id"), F.lit(prose(0, 40)).alias("text"))
+    cells = substring_dedup._stretches_in_cells(keyed_texts(docs), 35).groupBy("symbol", "cell").count()
+    assert cells.agg(F.max("count")).first()[0] == 1_000
+
+
 def test_the_white_space_between_kept_words_stays(spark):
     cleaned = remove_repeated_passages(documents(spark, [(1, " p\tq\na b  c\nr\n"), (2, "a\nb c")]), window=3)
     assert tuples(cleaned.orderBy("doc_id"), "text", "removed") == [(" p\tq\nr\n", [(2, 5)]), ("", [(0, 3)])]
