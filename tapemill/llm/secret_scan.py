@@ -42,10 +42,11 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 Span = tuple[str, int, int]
 
 
-def _base_spans(text: str) -> Iterator[Span]:
+def _base_spans(text: str, whole_matches: bool) -> Iterator[Span]:
+    group = 0 if whole_matches else 1
     for kind, (pattern, shortest) in BASE_PATTERNS.items():
         matches = re.finditer(pattern, text, re.ASCII)
-        yield from ((kind, *match.span(1)) for match in matches if len(match[1]) >= shortest)
+        yield from ((kind, *match.span(group)) for match in matches if len(match[1]) >= shortest)
 
 
 def _key_in(lines: list[re.Match]) -> list[Span]:
@@ -68,24 +69,24 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
     yield from (("signed_token", *match.span()) for match in _TOKEN.finditer(text) if is_signed_token(match[0]))
 
 
-def _findings(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+def _findings(texts: pa.Array, whole_matches: bool = False) -> Iterator[tuple[int, str, list[Span]]]:
     """The row number, text and spans of each text that has a candidate."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)).to_pylist():
         text = texts[row].as_py()
-        yield row, text, sorted([*_base_spans(text), *_confirmed_spans(text)], key=lambda span: span[1])
+        yield row, text, sorted([*_base_spans(text, whole_matches), *_confirmed_spans(text)], key=lambda span: span[1])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: an array of ``(kind, start, end)`` in code points, with the end excluded.
 
     Spans are ordered by start, then by kind as in ``BASE_PATTERNS``, with confirmed keys and tokens last. Those of
-    different kinds may overlap. For an assignment, the span is the value. Every row is scanned on its own, and a null
-    or empty text gets an empty array.
+    different kinds may overlap. For an assignment, the span is the value, or with ``whole_matches`` everything from
+    the keyword to the end of the value. Every row is scanned on its own, and a null or empty text gets an empty array.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def find_secrets(texts: pa.Array) -> pa.Array:
-        found = {row: spans for row, _, spans in _findings(texts)}
+        found = {row: spans for row, _, spans in _findings(texts, whole_matches)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
     prefer_small_batches(docs.sparkSession)

@@ -51,7 +51,7 @@ PUBLIC_KEY = der(0x30, ALGORITHM, der(3, filler(33)))
 
 def plain_base_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -72,6 +72,18 @@ def test_the_findings_equal_a_plain_search(spark, sample_folder, sample_texts):
         assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], digest, listed)
 
 
+def test_the_findings_give_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        f"😀 Token = '{'0' * 24}'": (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"passwd=short my_apikey:AKIA{'X' * 16}": (1, 1, 0, "assign:16:43,access:23:43"),
+        f"{'0' * 23}api_key=abcdef": (1, 0, 1, "hex:0:24,assign:23:37"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in cases.values()]
+    assert [row[1:] for row in secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()] == expected
+
+
 def test_base_patterns_at_their_boundaries(spark):
     cases = {
         "😀é API_KEY' :  \"abc.12\"": [("assign", "abc.12")],
