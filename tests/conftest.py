@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING
+from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tapemill.operators.ordered import MIN_HOT_ROWS_SETTING
 from tapemill.session import build_session
 from tests.odd_tables import ALL_KINDS, write_odd_tables
@@ -63,6 +63,14 @@ def sliced(spark):
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Aim at 1,000 rows a task, so that small inputs need more tasks than the session has shuffle partitions."""
+    spark.conf.set(ROWS_PER_TASK_SETTING, "1000")
+    yield
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def whole_and_sliced(request):
     if request.param == "sliced":

@@ -23,3 +23,7 @@ def shuffled_rows(rows: DataFrame) -> int:
 
 def scanned_rows(rows: DataFrame) -> int:
     return _run_and_total(rows, "Scan parquet", "numOutputRows")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return _run_and_total(rows, "Exchange", "numPartitions")

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tapemill.analytics.audits import signal_replay_audit
 from tapemill.operators import lateness
 from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING, is_small, look_up, salted_join, sparse_join
+from tapemill.operators.ordered import OrderedGroups, running_count
 from tapemill.schemas import FRAMES, SIGNALS, TICKS, TRADE_EVENTS
 from tapemill.session import materialize
 from tapemill.sources.stores import Table
@@ -16,7 +18,7 @@ from tapemill.streaming.consumers import PortfolioService, UniqueEventService
 from tapemill.streaming.fills import FillService
 from tapemill.streaming.trading import TradingService
 from tests.comparing import as_tuples, assert_same_rows
-from tests.measuring import scanned_rows, shuffled_rows
+from tests.measuring import scanned_rows, shuffle_partitions, shuffled_rows
 from tests.rows import frames, signals, table, ticks, trade_events, write_table
 
 HISTORY = 30_000
@@ -103,6 +105,38 @@ def test_the_copies_of_a_much_repeated_frame_combine_before_they_are_shuffled(sp
     assert as_tuples(service.ticks.read().orderBy("frame_no").select("seq")) == [(seq,) for seq in range(1, 21)]
 
 
+@pytest.mark.parametrize("keys", [1, 2_000], ids=["one hot group", "many groups"])
+def test_more_ordered_rows_make_more_tasks_and_not_larger_ones(spark, sliced, small_tasks, keys):
+    groups = OrderedGroups.of(spark.range(100_000).selectExpr(f"id % {keys} AS key", "id"), ["key"], ["id"])
+    counted = groups.running(place=running_count()).rows.where(f"place = id DIV {keys} + 1")
+    paired = groups.with_neighbours(lambda rows, window: rows.withColumn("back", F.lag("id").over(window)), before=1)
+    for rows in (counted, paired.rows.where(f"id < {keys} OR back = id - {keys}")):
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 100_000 and max(sizes) < 4_000
+
+
+def swinging_candles(spark):
+    """400 minutes of 100 symbols. Every seventh candle is sent again with another close."""
+    numbers = spark.range(40_000).union(spark.range(40_000, 80_000, 7))
+    return numbers.selectExpr("id AS seq", "id % 40000 DIV 100 AS minute").selectExpr(
+        "seq",
+        "string(seq % 100) AS symbol",
+        "if(seq % 2 = 0, '1m', '5m') AS window_size",
+        "timestamp_seconds(60 * minute) AS window_start",
+        "timestamp_seconds(60 * minute + 60) AS window_end",
+        "10 + sin(minute / 9 + seq % 100) + seq DIV 40000 AS close_price",
+    )
+
+
+def test_the_replay_audit_deals_a_long_log_out_to_many_tasks_in_one_shuffle(spark, request):
+    log = swinging_candles(spark)
+    expected = as_tuples(signal_replay_audit(log))
+    request.getfixturevalue("small_tasks")
+    audit = signal_replay_audit(log)
+    assert expected and shuffle_partitions(audit) > 24 and shuffled_rows(audit) < 1.5 * log.count()
+    assert_same_rows(as_tuples(audit), expected)
+
+
 def long_history(kind):
     """Many rows, and one more that reaches back to the oldest of them."""
     if kind is SIGNALS:
