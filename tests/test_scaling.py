@@ -10,6 +10,7 @@ from tapemill.analytics.audits import signal_replay_audit
 from tapemill.operators import lateness
 from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING, is_small, look_up, salted_join, sparse_join
 from tapemill.operators.ordered import OrderedGroups, running_count
+from tapemill.plans.replay import warm_start_signals
 from tapemill.schemas import FRAMES, SIGNALS, TICKS, TRADE_EVENTS
 from tapemill.session import materialize
 from tapemill.sources.stores import Table
@@ -137,6 +138,17 @@ def test_the_replay_audit_deals_a_long_log_out_to_many_tasks_in_one_shuffle(spar
     assert_same_rows(as_tuples(audit), expected)
 
 
+def test_a_warm_start_deals_a_long_history_out_to_many_tasks(spark, request):
+    log = swinging_candles(spark)
+    later = F.col("window_start") + F.expr("INTERVAL 400 MINUTES")
+    new = log.select("seq", "symbol", F.col("close_price").alias("price"), F.lit(1).alias("volume"), later.alias("ts"))
+    expected = as_tuples(warm_start_signals(log, new))
+    request.getfixturevalue("small_tasks")
+    raised = warm_start_signals(log, new)
+    assert expected and shuffle_partitions(raised) > 24
+    assert_same_rows(as_tuples(raised), expected)
+
+
 def long_history(kind):
     """Many rows, and one more that reaches back to the oldest of them."""
     if kind is SIGNALS:
