@@ -3,10 +3,11 @@
 Fields whose JSON type matters are read as variants, since Spark's other types cannot all tell 5 from "5".
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 _STRICT_PARSING = {
     "allowSingleQuotes": "false",
@@ -17,6 +18,11 @@ _STRICT_PARSING = {
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 
+# Nothing can follow an object whose only closing brace is at the end of the text.
+_FLAT_OBJECT = r"\A[ \t\r\n]*+\{[^}]*+\}[ \t\r\n]*+\z"
+# What Spark makes of the other JSON types in a string field. It puts quotes around a number that overflows.
+_MAYBE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
+
 
 def once(value: Column) -> Column:
     """A value that is computed once per row. Spark would otherwise repeat it in each filter that uses it."""
@@ -44,6 +50,32 @@ def read_object(text: Column | str, fields: str, extract: Callable[[Column], Col
     return F.transform(F.array(parsed), check)[0]
 
 
+def with_record(rows: DataFrame, name: str, text: str, fields: Mapping[str, DataType]) -> DataFrame:
+    """Add the struct ``name`` of scalar ``fields`` as by ``read_object``. A string field takes only a JSON string.
+
+    Most records are flat and leave no doubt about their strings. Those need neither the seal nor variants, which cost
+    several times as much as the parsing itself.
+    """
+    strings = [field for field, data_type in fields.items() if data_type == StringType()]
+    types = {field: data_type.simpleString() for field, data_type in fields.items()}
+    fault, plain = "_".join([*fields, "fault"]), F.col(name)
+
+    def listed(others: Mapping[str, str]) -> str:
+        return ", ".join(f"`{field}`: {data_type}" for field, data_type in {**types, **others}.items())
+
+    def from_variants(found: Column) -> Column:
+        return F.struct(*((as_text(found[key]) if key in strings else found[key]).alias(key) for key in fields))
+
+    options = {**_STRICT_PARSING, "columnNameOfCorruptRecord": fault}
+    parsed = F.when(F.col(text).rlike(_FLAT_OBJECT), F.from_json(text, f"struct<{listed({fault: 'string'})}>", options))
+    is_clear = plain.isNotNull() & plain[fault].isNull()
+    for field in strings:
+        is_clear &= plain[field].isNull() | ~plain[field].rlike(_MAYBE_NO_STRING)
+    sealed = read_object(text, listed(dict.fromkeys(strings, "variant")), from_variants)
+    found = F.when(is_clear, F.struct(*(plain[field].alias(field) for field in fields))).otherwise(sealed)
+    return rows.withColumn(name, parsed).withColumn(name, found)
+
+
 def read_objects_in(text: Column | str, name: str, fields: str) -> Column:
     """The array ``name`` of a JSON object, read one element at a time, so that only those that do not fit are null."""
 

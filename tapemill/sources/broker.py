@@ -7,9 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
-from tapemill.functions.json_values import as_text, once, read_object
+from tapemill.functions.json_values import once, with_record
 from tapemill.functions.times import from_epoch_millis
 from tapemill.operators.conform import is_valid
 from tapemill.schemas import CANDLES, INT, LONG, SIGNALS, TEXT, TICKS, TIME, TRADE_EVENTS, Kind, record
@@ -82,21 +82,16 @@ def decode_values(opened: DataFrame, kind: Kind, field_names: Mapping[str, str])
     """Add the fields in ``value``, where times are epoch milliseconds, and any ``reason`` to reject the record."""
     content = value_kind(kind)
     names = {field.name: field_names.get(field.name, field.name) for field in content.schema}
-    written_as, readers = {TEXT: VariantType(), TIME: LONG}, {TEXT: as_text, TIME: from_epoch_millis}
-    types = (written_as.get(field.dataType, field.dataType).simpleString() for field in content.schema)
-    wire = (f"`{name}`: {data_type}" for name, data_type in zip(names.values(), types))
 
-    def event(value: Column) -> Column:
-        def read(name: str, data_type: DataType) -> Column:
-            written = value[names[name]]
-            return (readers[data_type](written) if data_type in readers else written).alias(name)
-
-        return F.struct(*(read(field.name, field.dataType) for field in content.schema))
+    def read(field: StructField) -> Column:
+        written = F.col("event")[names[field.name]]
+        return (from_epoch_millis(written) if field.dataType == TIME else written).alias(field.name)
 
     reason = (
         F.when(F.col("seq").isNull(), "bad_envelope")
         .when(F.col("event").isNull(), "unreadable")
         .when(~is_valid(content), "incomplete")
     )
-    parsed = opened.withColumn("event", once(read_object("value", ", ".join(wire), event)))
-    return parsed.select("*", "event.*").withColumn("reason", reason).drop("event")
+    wire = {names[field.name]: LONG if field.dataType == TIME else field.dataType for field in content.schema}
+    parsed = with_record(opened, "event", "value", wire).withColumn("event", once(F.col("event")))
+    return parsed.select("*", *map(read, content.schema)).withColumn("reason", reason).drop("event")

@@ -4,9 +4,12 @@ import json
 import math
 import re
 
+from pyspark.sql import functions as F
+
+from tapemill.functions.json_values import as_text, read_object, with_record
 from tapemill.operators.frames import classify_frames, parse_frames
 from tapemill.operators.outbox import decode_payloads
-from tapemill.schemas import FRAMES, OUTBOX
+from tapemill.schemas import DOUBLE, FRAMES, INT, LONG, OUTBOX, TEXT
 from tests.comparing import as_tuples
 from tests.rows import changes, frames, table
 
@@ -92,3 +95,24 @@ def test_no_payload_is_readable_unless_it_is_valid_json(spark):
     readable = [row.payload for row in decoded.where("image is not null").select("payload").collect()]
     assert PAYLOAD in readable
     assert [text for text in readable if not as_object(text)] == []
+
+
+def test_a_record_reads_the_same_with_and_without_the_seal(spark):
+    written = {"s": '"1m"', "p": "1.5", "t": "17", "fault": "2"}
+    scalars = "5 -0.0 1E+3 1e999 -1e999 2147483648 9223372036854775808 01 NaN true false null [] [1] {} 'A'".split()
+    values = [*scalars, *map(json.dumps, [*scalars, "", " ", "5\n", '"', "é😀", "\ud800", {"s": "A"}])]
+
+    def spelled(fields):
+        return "{%s}" % ",".join(f'"{name}":{value}' for name, value in fields.items())
+
+    whole = spelled(written)
+    texts = [None, "{}", *damaged(whole), *(f"{space}{whole}{space}" for space in " \n\x0b\0")]
+    texts += [spelled({**written, name: value}) for name in [*written, "other"] for value in values]
+    texts += [f'{whole[:-1]},"{name}":{value}}}' for name in written for value in values]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = with_record(rows, "found", "text", {"s": TEXT, "p": DOUBLE, "t": LONG, "fault": INT})
+    fields = "s: variant, p: double, t: long, fault: int"
+    sealed = read_object("text", fields, lambda value: value.withField("s", as_text(value["s"])))
+    both = found.withColumn("sealed", sealed).collect()
+    assert [row for row in both if row.found != row.sealed] == []
+    assert found.where(F.col("text") == whole).first().found == ("1m", 1.5, 17, 2)

@@ -3,13 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemill.cli import main
-from tapemill.schemas import BROKER_RECORDS
+from tapemill.schemas import BROKER_RECORDS, TICKS
+from tapemill.sources.broker import FIELD_NAMES, decode_values, open_envelopes
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.imports import BrokerImport
 from tests.comparing import as_tuples
-from tests.rows import at, write_table
+from tests.rows import at, table, write_table
 from tests.test_streaming import fail_after_writing, folders_in
 
 
@@ -52,6 +54,16 @@ def test_records_that_cannot_be_used_are_kept_whole_with_the_reason(spark, tmp_p
     assert as_tuples(service.logs["trade-events"].read().select("trade_id", "open_price", "pnl")) == [(4, 1.5, None)]
 
 
+def test_flat_records_are_decoded_without_a_seal_or_variants(spark, monkeypatch):
+    for costly in ("xxhash64", "schema_of_variant"):
+        monkeypatch.setattr(F, costly, lambda _: F.raise_error("A flat record took the slow way.").cast("string"))
+    values = [tick(1.5), {**tick(2), "symbol": "3M", "venues": ["X"]}, json.dumps(tick(None), indent=2) + "\n"]
+    records = table(spark, BROKER_RECORDS, [broker_record(*numbered) for numbered in enumerate(values)])
+    decoded = decode_values(open_envelopes(records), TICKS, FIELD_NAMES["tick"]).orderBy("seq")
+    expected = [("ACME", 1.5, None), ("3M", 2, None), ("ACME", None, "incomplete")]
+    assert as_tuples(decoded.select("symbol", "price", "reason")) == expected
+
+
 def test_field_names_come_from_the_command_line(spark, tmp_path):
     value = {"s": "A", "last": 3, "volume": 1, "timestamp": 0}
     write_table(tmp_path / "input", BROKER_RECORDS, [broker_record(0, value)])

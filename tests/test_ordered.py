@@ -68,6 +68,13 @@ def test_only_hot_groups_are_sliced_and_their_slices_are_even(spark):
     assert max(row["count"] for row in slices) < 12_000
 
 
+def test_hot_rows_can_be_read_again_instead_of_stored(spark, sliced, monkeypatch):
+    monkeypatch.delattr("tapemill.operators.ordered.materialize")
+    groups = OrderedGroups.of(spark.range(600).selectExpr("id % 2 as key", "id"), ["key"], ["id"], store_hot=False)
+    assert groups.hot is not None
+    assert_same_rows(as_tuples(groups.running(n=running_count()).rows), [(n % 2, n, n // 2 + 1) for n in range(600)])
+
+
 def test_many_equally_large_groups_are_not_hot(spark, sliced):
     assert OrderedGroups.of(spark.range(50_000).selectExpr("id % 1000 as key", "id"), ["key"], ["id"]).hot is None
 
