@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.times import floor_time, plus_seconds, size_seconds, time_order
+from tapemill.operators.distribution import sized_for_aggregation, sized_shuffle
 from tapemill.operators.ordered import OrderedGroups
 from tapemill.schemas import OHLCV, TEXT, TIME, record
 
@@ -86,9 +87,18 @@ def ohlcv_candles(ticks: DataFrame, size: str, time_col: str = "ts", order: Sequ
 
 
 def multi_resolution_candles(ticks: DataFrame, sizes: Sequence[str] = WINDOW_SIZES, time_col: str = "ts") -> DataFrame:
-    """Candles of all ``sizes`` from one pass over the ticks; open and close follow arrival order."""
-    smallest = merge_candles(as_candles(ticks), ["symbol", floor_time(time_col, common_seconds(sizes)).alias("_start")])
-    candles = merge_candles(in_windows(smallest, "_start", sizes), ["symbol", *WINDOW])
+    """Candles of all ``sizes`` from one merge of the ticks; open and close follow arrival order.
+
+    The ticks should be cheap to scan: a first pass estimates how many candles they make, to set the number of tasks.
+    """
+    keys = ["symbol", "_start"]
+    placed = as_candles(ticks).withColumn("_start", floor_time(time_col, common_seconds(sizes)))
+    count = placed.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    smallest = merge_candles(sized_for_aggregation(placed, keys, count), keys)
+    # No window reaches across two spans, so each small candle is shuffled once and only then copied for every size.
+    span = F.floor(F.unix_seconds("_start") / float(math.lcm(*map(size_seconds, sizes))))
+    spans = sized_shuffle(smallest.withColumn("_span", F.hash("symbol", span)), ["_span"], count * len(sizes))
+    candles = merge_candles(in_windows(spans, "_start", sizes), ["symbol", "_span", *WINDOW])
     return candles.select(*CANDLE_COLUMNS, "tick_count")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.analytics.audits import signal_replay_audit
 from tapemill.operators import lateness
+from tapemill.operators.candles import WINDOW_SIZES, multi_resolution_candles, ohlcv_candles
 from tapemill.operators.distribution import MAX_BROADCAST_BYTES_SETTING, is_small, look_up, salted_join, sparse_join
 from tapemill.operators.ordered import OrderedGroups, running_count
 from tapemill.plans.replay import warm_start_signals
@@ -149,6 +150,33 @@ def test_a_warm_start_deals_a_long_history_out_to_many_tasks(spark, request):
     assert_same_rows(as_tuples(raised), expected)
 
 
+def steady_ticks(spark, minutes, per_minute):
+    """Ticks of one symbol at even intervals, half of them before the epoch."""
+    return spark.range(minutes * per_minute).selectExpr(
+        "id AS seq",
+        "'ACME' AS symbol",
+        "10 + sin(id) AS price",
+        "double(id % 7) AS volume",
+        f"timestamp_seconds(id * 60 DIV {per_minute} - 30 * {minutes}) AS ts",
+    )
+
+
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES, ("2m", "3m", "7m")], ids=["nested", "overlapping"])
+def test_more_candles_are_merged_in_more_tasks_and_not_in_larger_ones(spark, small_tasks, sizes):
+    log = steady_ticks(spark, minutes=20_000, per_minute=10)
+    candles = multi_resolution_candles(log, sizes)
+    assert max(row["count"] for row in candles.groupBy(F.spark_partition_id()).count().collect()) < 1_500
+    assert shuffled_rows(candles) < 41_000
+    assert Counter(candles.collect()) == Counter(row for size in sizes for row in ohlcv_candles(log, size).collect())
+
+
+def test_ticks_are_dealt_out_first_where_their_candles_would_overfill_the_shuffle_partitions(spark, small_tasks):
+    log = steady_ticks(spark, minutes=150_000, per_minute=1)
+    candles = multi_resolution_candles(log, ["1m"])
+    assert shuffle_partitions(candles) - candles.rdd.getNumPartitions() > 100
+    assert Counter(candles.collect()) == Counter(ohlcv_candles(log, "1m").collect())
+
+
 def long_history(kind):
     """Many rows, and one more that reaches back to the oldest of them."""
     if kind is SIGNALS:
