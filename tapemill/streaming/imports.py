@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ class BrokerImport(Service):
 
     ``field_names`` tells what the producers call a column where that is not their usual name for it. A key is a column,
     such as ``ts``, or a kind of record and a column, such as ``tick.ts``.
+
+    A filter does not reach the source of a micro-batch, so picking each topic out of it would fetch all of it each
+    time. Instead each of the ``topics`` is taken out of what the one before it left, and the busiest should come first.
     """
 
     reads = BROKER_RECORDS
@@ -45,22 +48,22 @@ class BrokerImport(Service):
         return [*self.logs.values(), self.dead_letters]
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        opened = open_envelopes(rows)
-        rejected = concurrently(self.spark, *(partial(self._import, opened, topic, batch) for topic in self.topics))
-        is_known = F.col("topic").isin(*self.topics).eqNullSafe(True)
-        rejected.append(opened.where(~is_known).withColumn("reason", F.lit("unknown_topic")))
-        letters = (records.select(*_DEAD_LETTER_SCHEMA.names) for records in rejected)
-        self.dead_letters.append(reduce(DataFrame.union, letters), batch)
+        accepted, left = {}, open_envelopes(rows).withColumn("reason", F.lit("unknown_topic"))
+        for topic in self.topics:
+            accepted[topic], left = self._import(left, topic)
+        concurrently(self.spark, *(partial(log.append, accepted[topic], batch) for topic, log in self.logs.items()))
+        self.dead_letters.append(left, batch)
 
     def _names(self, kind: Kind) -> dict[str, str]:
         prefix = f"{kind.name}."
         own = {key.removeprefix(prefix): name for key, name in self.field_names.items() if key.startswith(prefix)}
         return {**FIELD_NAMES[kind.name], **self.field_names, **own}
 
-    def _import(self, opened: DataFrame, topic: str, batch: int) -> DataFrame:
-        """Append a topic's accepted records to its log, and return the others."""
-        kind, is_rejected = self.topics[topic], F.col("reason").isNotNull()
-        decoded = decode_values(opened.where(F.col("topic") == topic), kind, self._names(kind))
-        stored = materialize(decoded.withColumn("value", F.when(is_rejected, F.col("value"))))
-        self.logs[topic].append(stored.where(~is_rejected), batch)
-        return stored.where(is_rejected)
+    def _import(self, records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
+        """Split off a topic's accepted records. Of those left, the other topics' are not parsed and stay unchanged."""
+        kind, is_own, is_left = self.topics[topic], F.col("topic") == topic, F.col("reason").isNotNull()
+        given = records.withColumnsRenamed({"value": "_value", "reason": "_reason"})
+        decoded = decode_values(given.withColumn("value", F.when(is_own, F.col("_value"))), kind, self._names(kind))
+        judged = decoded.withColumn("reason", F.when(is_own, F.col("reason")).otherwise(F.col("_reason")))
+        stored = materialize(judged.withColumn("value", F.when(is_left, F.col("_value"))).drop("_value", "_reason"))
+        return stored.where(~is_left), stored.where(is_left).select(*records.columns)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tapemill.streaming.service import Service
+
 
 def _total(node, name: str, metric: str) -> int:
     if node.nodeName() == "AdaptiveSparkPlan":
@@ -27,3 +29,10 @@ def scanned_rows(rows: DataFrame) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return _run_and_total(rows, "Exchange", "numPartitions")
+
+
+def fetched_rows(service: Service) -> int:
+    """Let a service catch up. A row counts each time that it is read from the stream's source."""
+    query = service._start(None)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)

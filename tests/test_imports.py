@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tapemill.cli import main
 from tapemill.schemas import BROKER_RECORDS, TICKS
-from tapemill.sources.broker import FIELD_NAMES, decode_values, open_envelopes
+from tapemill.sources.broker import FIELD_NAMES, TOPICS, decode_values, open_envelopes
 from tapemill.streaming.candles import CandleService
 from tapemill.streaming.imports import BrokerImport
-from tests.comparing import as_tuples
+from tests.comparing import as_tuples, assert_same_rows
+from tests.measuring import fetched_rows
 from tests.rows import at, table, write_table
 from tests.test_streaming import fail_after_writing, folders_in
 
@@ -54,6 +55,29 @@ def test_records_that_cannot_be_used_are_kept_whole_with_the_reason(spark, tmp_p
     assert as_tuples(service.logs["trade-events"].read().select("trade_id", "open_price", "pnl")) == [(4, 1.5, None)]
 
 
+def test_a_batch_is_fetched_once_for_all_topics(spark, tmp_path):
+    records = [broker_record(0, tick(1), topic=topic) for topic in (*TOPICS, "news")]
+    write_table(tmp_path / "input", BROKER_RECORDS, records)
+    assert fetched_rows(BrokerImport(spark, *folders_in(tmp_path))) == len(records)
+
+
+def test_odd_and_repeated_records_are_judged_by_their_own_topic_alone(spark, tmp_path):
+    opening = {"id": 4, "symbol": "", "quantity": 10, "openPrice": 1.5, "status": "OPEN", "createdAt": 0}
+    rejected = [
+        *((broker_record(0, value, topic=topic), "unreadable") for topic in TOPICS for value in (None, "")),
+        *((broker_record(None, tick(1), topic=topic), "bad_envelope") for topic in TOPICS),
+        *((broker_record(1, tick(1), topic=topic), "incomplete") for topic in ("candles", "signals", "trade-events")),
+        (broker_record(1, opening), "incomplete"),
+        *((broker_record(None, value, topic=topic), "unknown_topic") for topic in (None, "") for value in (None, "{}")),
+    ]
+    accepted = [broker_record(2, {**tick(3), "open": "no"}), broker_record(2, opening, topic="trade-events")]
+    write_table(tmp_path / "input", BROKER_RECORDS, [*accepted, *(record for record, _ in rejected)] * 2)
+    service = BrokerImport(spark, *folders_in(tmp_path)).catch_up()
+    assert_same_rows(as_tuples(service.dead_letters.read()), [(*record.values(), why) for record, why in rejected] * 2)
+    symbols = {topic: as_tuples(log.read().select("symbol")) for topic, log in service.logs.items()}
+    assert symbols == {"raw-ticks": [("ACME",)] * 2, "candles": [], "signals": [], "trade-events": [("",)] * 2}
+
+
 def test_flat_records_are_decoded_without_a_seal_or_variants(spark, monkeypatch):
     for costly in ("xxhash64", "schema_of_variant"):
         monkeypatch.setattr(F, costly, lambda _: F.raise_error("A flat record took the slow way.").cast("string"))
