Read each batch and its ticks once in stream_signal_fills

Symptom: stream_signal_fills fetched every batch from its sources twice, and repeated the scan and join that look up the ticks near its signals.
Evidence: On 3.8 million input rows it read 15,087,052 rows, with 7 Parquet scans, 18 shuffles and 4 broadcasts; the as-of join evaluated the tick lookup once to size its groups and once to sort them.
Fix: Take the touched buckets from the batch as stored, skip the search for earlier signals in the first batch, and store the looked-up ticks once ahead of the as-of join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 574 s, shuffle 2.95 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.41 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 411 -> 377 MB; at 6 GB of input CPU 2688 -> 2025 s, shuffle 17.44 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 8.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 646 -> 738 MB; with hot keys, at 1 GB of input CPU 721 -> 604 s, shuffle 2.93 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.42 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 411 -> 377 MB.

@@ -88,6 +88,9 @@ class Log(Store):
     def read(self) -> DataFrame:
         return self._read(self.writes())
 
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._read([batch])
+
     def read_from(self, lowest: int, before: int) -> DataFrame:
         """The rows at or above position ``lowest`` in the batches before ``before``."""
         reached = bisect_left(range(before), lowest, key=lambda batch: self._note(batch)["earlier_high_water"])

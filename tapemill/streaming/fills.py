@@ -66,9 +66,13 @@ class FillService(Service):
     def process(self, rows: DataFrame, batch: int) -> None:
         self._timeline.append(rows.sortWithinPartitions("bucket", "symbol"), batch)
         is_signal = F.col("signal_type").isNotNull()
-        affected = self._rows_in(_buckets(rows, and_offset=-1), batch).where(is_signal)
-        signals = materialize(without_repeats(affected, SIGNALS))
-        ticks = self._rows_in(_buckets(signals, and_offset=1), batch).where(~is_signal)
+        arrived = self._timeline.read_batch(batch)
+        # The first batch is the whole timeline, so there are no earlier signals to look up.
+        affected = arrived if batch == 0 else self._rows_in(_buckets(arrived, and_offset=-1), batch)
+        signals = materialize(without_repeats(affected.where(is_signal), SIGNALS))
+        nearby = self._rows_in(_buckets(signals, and_offset=1), batch)
+        # The as-of join reads its input more than once, which would repeat the lookup's scan and join each time.
+        ticks = materialize(nearby.where(~is_signal).select("symbol", "ts", "seq", "price"))
         fills = signal_fills(signals.withColumnRenamed("price", "execute_price"), ticks, self.within_seconds)
         self.fills.upsert(fills, batch)
 
