@@ -1,15 +1,14 @@
 """Preparing event logs for other systems: sorting out invalid rows, and exporting the rest with a check."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapemill.operators.conform import conform_events
 from tapemill.schemas import CANDLES, SIGNALS, TICKS, TRADE_EVENTS, Kind
 from tapemill.session import concurrently
-from tapemill.sources.events import read_events, write_events
+from tapemill.sources.events import keyed_records, read_events, write_events
 from tapemill.sources.folders import Folder
 from tapemill.sources.stores import save_table, staging_folder
 
@@ -35,28 +34,36 @@ def sort_out(log: DataFrame, kind: Kind, output: str) -> tuple[DataFrame, DataFr
     return stored_valid, stored_invalid
 
 
-def _fingerprint(records: DataFrame) -> tuple:
+def _with_row_hash(records: DataFrame) -> DataFrame:
+    """Hash each row in a column of its own, which costs less than hashing inside an observed aggregate."""
+    return records.withColumn("_row_hash", F.xxhash64(*records.columns, *map(F.isnull, records.columns)))
+
+
+def _fingerprint() -> tuple[Column, Column]:
     """The number of rows and a sum of their hashes, which depends on neither their order nor their files."""
-    row_hash = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
-    return tuple(records.agg(F.count("*"), F.sum(row_hash.cast("decimal(19,0)"))).first())
+    return F.count("*").alias("row_count"), F.sum(F.col("_row_hash").cast("decimal(19,0)")).alias("hash_sum")
 
 
 def export_events(log: DataFrame, kind: Kind, output: str, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
     """Publish the valid events as the kind's next ``version=N``, with one folder per format, and return the records.
 
     A version appears only once all formats read back alike. Each is complete, so an export can safely be repeated.
+    The log is read once: each further format is written from the one before it, which is checked on the way.
     """
     spark = log.sparkSession
     events, _ = conform_events(log, kind)
     versions = Folder(spark, output) / kind.name
     staging = staging_folder(versions)
 
-    def round_trip(file_format: str) -> tuple:
-        folder = (staging / file_format).path
-        write_events(events, kind, folder, file_format)
-        return _fingerprint(read_events(spark, kind, folder, file_format))
+    records, fingerprints = keyed_records(events, kind), set()
+    for file_format in formats:
+        folder, passing = (staging / file_format).path, Observation()
+        write_events(_with_row_hash(records).observe(passing, *_fingerprint()), kind, folder, file_format)
+        fingerprints.add(tuple(passing.get.values()))
+        records = read_events(spark, kind, folder, file_format)
+    fingerprints.add(tuple(_with_row_hash(records).agg(*_fingerprint()).first()))
 
-    if len(set(concurrently(spark, *(partial(round_trip, name) for name in formats)))) > 1:
+    if len(formats) > 1 and len(fingerprints) > 1:
         raise RuntimeError(f"The {kind.name} records under {staging.path} differ between {' and '.join(formats)}.")
     published = versions / f"version={max(map(int, versions.partitions('version')), default=-1) + 1}"
     staging.rename(published)

@@ -60,12 +60,17 @@ def _fields(kind: Kind, convert_time: Callable[[str], Column], within: str = "")
     ]
 
 
+def keyed_records(events: DataFrame, kind: Kind) -> DataFrame:
+    """The events as they read back from any format: with their ``record_key``, and with times cut to milliseconds."""
+    fields = _fields(kind, lambda time: F.timestamp_millis(F.unix_millis(time)))
+    return events.select(*fields, record_key(kind).alias("record_key"))
+
+
 def _encode(events: DataFrame, kind: Kind, file_format: str) -> DataFrame:
-    key = record_key(kind)
     if file_format in MESSAGE_FORMATS:
         value = F.to_json(F.struct(*_fields(kind, F.unix_millis)), {"ignoreNullFields": "false"})
-        return events.select(key.alias("key"), value.alias("value"))
-    return events.select(*_fields(kind, lambda time: F.timestamp_millis(F.unix_millis(time))), key.alias("record_key"))
+        return events.select(record_key(kind).alias("key"), value.alias("value"))
+    return keyed_records(events, kind)
 
 
 def write_events(

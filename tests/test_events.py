@@ -8,7 +8,7 @@ from tapemill.schemas import EVENT_KINDS, SIGNALS, TICKS, TRADE_EVENTS
 from tapemill.sources.events import read_events, write_events
 from tapemill.sources.tables import read_table
 from tests.comparing import as_tuples, assert_same_rows
-from tests.rows import at, signals, table, ticks
+from tests.rows import at, signals, table, ticks, trade_events
 
 
 @pytest.mark.parametrize("kind", EVENT_KINDS, ids=lambda kind: kind.name)
@@ -70,3 +70,44 @@ def test_an_export_whose_forms_differ_is_reported_and_not_published(spark, tmp_p
     with pytest.raises(RuntimeError, match="differ between avro and messages"):
         export_events(table(spark, TICKS, ticks((0, 1, 1), (1, 2, 1))), TICKS, str(tmp_path))
     assert list(tmp_path.glob("tick/version=*")) == []
+
+
+def test_a_value_damaged_in_the_first_form_is_reported_and_not_published(spark, tmp_path, monkeypatch):
+    def damage_avro(events, kind, folder, file_format):
+        written = events.withColumn("price", F.lit(0.0)) if file_format == "avro" else events
+        write_events(written, kind, folder, file_format)
+
+    monkeypatch.setattr(exchange, "write_events", damage_avro)
+    with pytest.raises(RuntimeError, match="differ between avro and messages"):
+        export_events(table(spark, TICKS, ticks((0, 1, 1))), TICKS, str(tmp_path))
+    assert list(tmp_path.glob("tick/version=*")) == []
+
+
+def test_an_export_reads_its_log_once_for_all_formats(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(seq):
+        reads.add(1)
+        return seq
+
+    log = table(spark, TICKS, ticks((0.001999, 1, 1), (1, 2, 1)))
+    log = log.withColumn("seq", F.udf(counted, "long").asNondeterministic()("seq"))
+    assert export_events(log, TICKS, str(tmp_path), ["avro", "messages", "parquet", "orc", "json"]).count() == 2
+    assert reads.value == 2
+
+
+def test_every_form_holds_each_valid_position_once(spark, tmp_path):
+    rows = trade_events((1, "OPEN", None), (1, "CLOSED", -0.0), (2, None, None), (2, "CLOSED", float("nan")))
+    rows += [{**rows[0], "seq": 5, "symbol": None}, {**rows[0], "seq": 6, "symbol": ""}, {**rows[0], "seq": None}]
+    export_events(table(spark, TRADE_EVENTS, rows * 2), TRADE_EVENTS, str(tmp_path))
+    for file_format in exchange.EXPORT_FORMATS:
+        stored = read_events(spark, TRADE_EVENTS, str(tmp_path / "trade_event/version=0" / file_format), file_format)
+        found = sorted(as_tuples(stored.select("seq", "record_key", "pnl")))
+        assert found == [(1, "ACME", None), (2, "ACME", 0), (6, "", None)]
+
+
+@pytest.mark.parametrize("kind", [TICKS, SIGNALS], ids=lambda kind: kind.name)
+def test_an_empty_log_is_published_as_an_empty_version(spark, empty_folder, tmp_path, kind):
+    for log in (table(spark, kind, []), read_table(spark, empty_folder, kind)):
+        assert export_events(log, kind, str(tmp_path)).isEmpty()
+    assert len(list(tmp_path.glob(f"{kind.name}/version=*/*"))) == 2 * len(exchange.EXPORT_FORMATS)
